@@ -2,21 +2,29 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.generators import DEFAULT_SEED, DEFAULT_START
+from shoptrail.generators.clickstream import generate_clickstream
+from shoptrail.generators.order_events import generate_order_events, made_up_writer
 from shoptrail.ml import logistic
 from shoptrail.ml.split import DEFAULT_SPLIT, Split
 from shoptrail.operators.aggregator import Aggregator
 from shoptrail.plans import app_log, attribution, averages, people, words
 from shoptrail.plans.order_reports import NO_REPORTS, Reports, order_reports
+from shoptrail.sinks.clickstream import export_clickstream
+from shoptrail.sinks.order_events import append_event_json, append_event_log
 from shoptrail.sources.app_log import parse_app_log
 from shoptrail.sources.bad_lines import DROP, BadLines
-from shoptrail.sources.clickstream import parse_clickstream
+from shoptrail.sources.clickstream import parse_clickstream, parse_purchases, parse_visits
 from shoptrail.sources.libsvm import parse_examples
 from shoptrail.sources.lines import read_lines
 from shoptrail.sources.order_events import parse_order_json, parse_order_log
 from shoptrail.sources.people import (
+    PEOPLE_FEEDS,
     parse_employees,
     parse_people,
     parse_people_inferring_schema,
@@ -28,6 +36,22 @@ log = logging.getLogger(__name__)
 # The order service writes its local time into JSON files, although the dates end in Z.
 ORDER_JSON_ZONE = "Europe/Warsaw"
 
+PARSERS = {
+    "order_log": parse_order_log,
+    "order_json": parse_order_json,
+    "app_log": parse_app_log,
+    "visit_log": parse_visits,
+    "purchase_log": parse_purchases,
+    "libsvm": parse_examples,
+    "employees_json": parse_employees,
+    **{feed: partial(parse_people, feed=feed) for feed in PEOPLE_FEEDS},
+}
+
+
+def ingest(spark: SparkSession, path: str, text_format: str, bad_lines: BadLines = DROP) -> DataFrame:
+    """Text files in one of the formats of ``PARSERS`` as a typed table."""
+    return PARSERS[text_format](read_lines(spark, path), bad_lines=bad_lines)
+
 
 def report_on_order_log(
     spark: SparkSession, path: str, reports: Reports = NO_REPORTS, k: int = 10, bad_lines: BadLines = DROP
@@ -124,3 +148,33 @@ def evaluate_classifier(
     if model_folder:
         classifier.save(model_folder)
     return summary
+
+
+def write_made_up_order_logs(
+    spark: SparkSession,
+    log_folder: str,
+    json_folder: str,
+    order_count: int,
+    seed: int = DEFAULT_SEED,
+    start: datetime = DEFAULT_START,
+    unfinished_share: float = 0.1,
+) -> None:
+    """Append the same load-test events to a text log and to JSON files."""
+    events = generate_order_events(spark, order_count, seed, start, unfinished_share)
+    append_event_log(events, log_folder, **made_up_writer(seed))
+    append_event_json(events, json_folder)
+
+
+def write_made_up_clickstream(
+    spark: SparkSession,
+    visit_folder: str,
+    purchase_folder: str,
+    visit_count: int,
+    seed: int = DEFAULT_SEED,
+    start: datetime = DEFAULT_START,
+    mode: str = "error",
+) -> None:
+    """Write load-test visit and purchase logs under Spark's save ``mode``."""
+    clicks = generate_clickstream(spark, visit_count, seed, start)
+    visits, purchases = clicks.where(attribution.is_visit()), clicks.where(attribution.is_purchase())
+    export_clickstream(visits, purchases, visit_folder, purchase_folder, mode=mode)

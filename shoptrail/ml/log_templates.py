@@ -2,7 +2,8 @@
 
 Messages of one logger, level and number of words are compared position by position. The fixed words of a
 template always appear together, so they occur in exactly as many messages as each other, while the values
-filled in come and go independently. Messages that agree in their fixed words form a cluster, and the cluster's
+filled in come and go independently. A lone word, as in ``job started`` and ``job failed``, is fixed if its
+position has very few variants. Messages that agree in their fixed words form a cluster, and the cluster's
 template keeps each word on which all its messages agree.
 """
 
@@ -14,6 +15,9 @@ from shoptrail.storage import materialize
 
 WILDCARD = "<*>"
 _SHAPE = ["logger", "log_level", "word_count"]
+# A position that only ever holds this few words, each in at least this many messages, holds keywords.
+_KEYWORD_VARIANTS = 3
+_KEYWORD_USES = 5
 
 
 def assign_templates(entries: DataFrame, min_share: float = 0.02) -> DataFrame:
@@ -52,28 +56,32 @@ def _fingerprint(*columns: str) -> Column:
 
 
 def _fixed_words(messages: DataFrame, min_share: float) -> DataFrame:
-    """Per message, its frequent words that occur exactly as often as another of its words."""
-    slot = [*_SHAPE, "position", "word"]
+    """Per message, its frequent words that are keywords or occur exactly as often as another of its words."""
+    position = [*_SHAPE, "position"]
     placed = messages.select("message_id", *_SHAPE, "line_count", F.posexplode("words").alias("position", "word"))
-    sizes = messages.groupBy(*_SHAPE).agg(F.count("*").alias("shape_messages"))
-    repeated = (
-        placed.groupBy(*slot)
-        .agg(F.count("*").alias("in_messages"), F.sum("line_count").alias("in_lines"))
-        .where(F.col("in_messages") > 1)
+    support = F.struct(F.count("*").alias("messages"), F.sum("line_count").alias("lines"))
+    vocabulary = materialize(placed.groupBy(*position, "word").agg(support.alias("support")))
+
+    uses = F.col("support.messages")
+    positions = vocabulary.groupBy(*position).agg(F.count("*").alias("variants"), F.sum(uses).alias("all_uses"))
+    is_keyword = (F.col("variants") <= _KEYWORD_VARIANTS) & (uses >= _KEYWORD_USES)
+    frequent = (
+        attach(vocabulary.where(uses > 1), positions, position)
+        .where(uses >= min_share * F.col("all_uses"))
+        .select(*position, "word", "support", is_keyword.alias("is_keyword"))
     )
-    frequent = attach(repeated, sizes, _SHAPE).where(F.col("in_messages") >= min_share * F.col("shape_messages"))
     found = (
-        attach(placed, frequent, slot)
+        attach(placed, frequent, [*position, "word"])
         .groupBy("message_id")
-        .agg(F.collect_list(F.struct("position", "word", F.struct("in_messages", "in_lines").alias("support"))).alias("found"))
+        .agg(F.collect_list(F.struct("position", "word", "support", "is_keyword")).alias("found"))
     )
 
-    def has_companion(entry: Column) -> Column:
-        return F.exists("found", lambda other: (other["support"] == entry["support"]) & (other["position"] != entry["position"]))
+    def is_fixed(word: Column) -> Column:
+        equally_frequent = F.filter("found", lambda other: other["support"] == word["support"])
+        return word["is_keyword"] | (F.size(equally_frequent) > 1)
 
-    return found.select("message_id", F.sort_array(F.filter("found", has_companion)).alias("fixed_words")).where(
-        F.size("fixed_words") > 0
-    )
+    fixed_words = F.sort_array(F.filter("found", is_fixed))
+    return found.select("message_id", fixed_words.alias("fixed_words")).where(F.size("fixed_words") > 0)
 
 
 def _agreed_words(clustered: DataFrame) -> DataFrame:

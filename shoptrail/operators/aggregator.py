@@ -119,9 +119,8 @@ def register_aggregate(spark: SparkSession, name: str, aggregator: Aggregator) -
     def to_result(*columns: pa.Array) -> Any:
         return aggregator.finish(fold(columns))[0]
 
-    grouped = F.ArrowUDFType.GROUPED_AGG
-    spark.udf.register(f"{name}_partial", F.arrow_udf(to_buffer, StructType([_BUFFER]), grouped))
-    spark.udf.register(name, F.arrow_udf(to_result, result.dataType, grouped))
+    spark.udf.register(f"{name}_partial", F.arrow_udf(to_buffer, StructType([_BUFFER])))
+    spark.udf.register(name, F.arrow_udf(to_result, result.dataType))
 
 
 def _map_partitions(rows: DataFrame, to_records: Callable, schema: StructType) -> DataFrame:

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from shoptrail.storage import Location
+from tests.awkward_data import write_awkward_tables, write_empty_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -33,6 +36,22 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    """Runs a test on the shared tables and again on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def setting(spark):
     """Changes a session setting for one test."""
@@ -54,3 +73,28 @@ def setting(spark):
 def many_partitions(setting):
     """Keeps Spark from merging a small input into one partition, which would hide errors at the seams."""
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def stop_after_commits(monkeypatch):
+    """Runs a job that is stopped right after each table commit and started again, until it gets through."""
+    create_marker = Location.create_marker
+
+    def commit_then_stop(location):
+        create_marker(location)
+        raise InterruptedError("stopped on purpose")
+
+    def run(job, error=InterruptedError):
+        with monkeypatch.context() as patch:
+            patch.setattr(Location, "create_marker", commit_then_stop)
+            for attempt in range(20):
+                try:
+                    result = job()
+                except error as stop:
+                    assert "stopped on purpose" in str(stop)
+                else:
+                    assert attempt > 0, "the job committed nothing"
+                    return result
+        pytest.fail("the job makes no progress")
+
+    return run
