@@ -1,49 +1,40 @@
 """Strict reading of JSON objects.
 
-Left alone, Spark's JSON parsers ignore whatever follows the first value and turn numbers into strings on
-request. These expressions accept only one complete object, and tell a value's JSON type.
+Left alone, Spark's JSON parsers ignore whatever follows the first value, and read any value as a string when
+asked for one. These expressions accept only one complete object whose fields have their declared types.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
-from shoptrail.functions.logic import let
+from shoptrail.functions.logic import any_of, let
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
-
-# Declared Spark type -> the types that a JSON value may have in order to be read as it.
-_ACCEPTED_TYPES = {
-    "string": ("STRING",),
-    "int": ("BIGINT",),
-    "bigint": ("BIGINT",),
-    "double": ("BIGINT", "DECIMAL", "DOUBLE"),
-}
-
-
-def _sealed(text: Column) -> Column:
-    """Put ``text`` first in a list whose second element holds its hash.
-
-    A parser finds that hash in second place only if the text was exactly one JSON value.
-    """
-    return F.concat(F.lit('{"parts":['), text, F.lit(',{"seal":'), F.xxhash64(text).cast("string"), F.lit("}]}"))
+_WITH_NULLS = {"ignoreNullFields": "false"}
+# How Spark spells a list, object, truth value or number that it was asked to read as a string.
+_OTHER_KINDS = r'\A(?:[\[{]|(?:true|false|"-?Infinity"|-?[\d.]++(?:[eE][+-]?\d++)?)\z)'
 
 
 def parse_object(text: Column, fields: str) -> Column:
     """A struct of the given DDL ``fields``; null unless the text is one complete object that fits them.
 
-    Other fields are ignored. Declare a field as ``variant`` to check its type with :func:`fits`.
+    A field fits if it is absent, null or of its type; a whole number is also a double, and anything is a
+    ``variant``. Other fields are ignored.
     """
-    schema = f"parts array<struct<{fields}, seal variant>>, damage string"
+    declared = StructType.fromDDL(fields)
 
     def checked(parsed: Column) -> Column:
-        seal = F.get(parsed["parts"], 1)["seal"].try_cast("bigint")
-        is_whole = parsed["damage"].isNull() & (seal == F.xxhash64(text))
-        return F.when(is_whole, F.get(parsed["parts"], 0))
+        record, seal = F.get(parsed["parts"], 0), F.get(parsed["parts"], 1)["seal"]
+        is_whole = parsed["damage"].isNull() & (seal == _seal(text))
+        is_typed = F.when(_may_be_coerced(record, declared), _has_true_strings(text, declared)).otherwise(True)
+        return F.when(is_whole & is_typed, record)
 
+    schema = f"parts array<struct<{fields}, seal string>>, damage string"
     return let(F.from_json(_sealed(text), schema, _STRICT), checked)
 
 
@@ -51,21 +42,44 @@ def parse_any_object(text: Column) -> Column:
     """The text as a variant; null unless it is one complete object in which no key is repeated."""
 
     def checked(parsed: Column) -> Column:
-        is_whole = F.try_variant_get(parsed, "$.parts[1].seal", "bigint") == F.xxhash64(text)
+        is_whole = F.try_variant_get(parsed, "$.parts[1].seal", "string") == _seal(text)
         return F.when(is_whole, F.try_variant_get(parsed, "$.parts[0]", "variant"))
 
     return F.when(text.rlike(r"\A\s*\{"), let(F.try_parse_json(_sealed(text)), checked))
 
 
-def is_missing(value: Column) -> Column:
-    """Whether a variant field is absent or null."""
-    return value.isNull() | F.is_variant_null(value)
+def _seal(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
+
+def _sealed(text: Column) -> Column:
+    """Put ``text`` first in a list whose second element holds its hash.
+
+    A parser finds that hash in second place only if the text was exactly one JSON value.
+    """
+    return F.concat(F.lit('{"parts":['), text, F.lit(',{"seal":"'), _seal(text), F.lit('"}]}'))
+
+
+def _may_be_coerced(value: Column, data_type: DataType) -> Column:
+    """Whether any string in a parsed value reads like another kind of JSON value, as few real strings do."""
+    if isinstance(data_type, StructType):
+        return any_of(_may_be_coerced(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return F.exists(value, lambda element: _may_be_coerced(element, data_type.elementType))
+    return value.rlike(_OTHER_KINDS) if isinstance(data_type, StringType) else F.lit(False)
+
+
+def _has_true_strings(text: Column, schema: StructType) -> Column:
+    """Whether the string fields come out the same when read as variants, which keep a value's kind."""
+    as_strings, as_written = (
+        F.to_json(F.from_json(text, reading), _WITH_NULLS) for reading in (schema, _strings_as_variants(schema))
+    )
+    return as_strings == as_written
 
 
-def fits(value: Column, data_type: str) -> Column:
-    """Whether a variant field is missing or can be read as ``data_type`` without changing its kind."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    accepted = kind.isin(*_ACCEPTED_TYPES[data_type])
-    if data_type == "int":
-        accepted &= value.try_cast("int").isNotNull()
-    return is_missing(value) | accepted
+def _strings_as_variants(data_type: DataType) -> DataType:
+    if isinstance(data_type, StructType):
+        return StructType([StructField(field.name, _strings_as_variants(field.dataType)) for field in data_type])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_strings_as_variants(data_type.elementType))
+    return VariantType() if isinstance(data_type, StringType) else data_type

@@ -146,7 +146,7 @@ def evaluate_classifier(
     for step, loss in enumerate(classifier.losses):
         log.info("objective after %d iterations: %.9f", step, loss)
     if model_folder:
-        classifier.save(model_folder)
+        classifier.save(spark, model_folder)
     return summary
 
 

@@ -28,8 +28,7 @@ def score_late_shipments(events: DataFrame, late_seconds: int = 3 * DAY, split:
     described = shipped.select(
         "order_id",
         (F.col("shipped_at") >= plus_seconds("approved_at", late_seconds)).alias("is_late"),
-        # In a struct, an unknown category joins like any other.
-        F.struct(F.get("order_items", 0)["category"].alias("name")).alias("category"),
+        F.get("order_items", 0)["category"].alias("category"),
         F.coalesce(total_quantity(F.col("order_items")), F.lit(0)).alias("units"),
         F.weekday(utc_date("created_at")).alias("weekday"),
     )

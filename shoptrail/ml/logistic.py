@@ -11,17 +11,20 @@ from itertools import product
 from statistics import fmean
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.ml.metrics import roc_auc
 from shoptrail.ml.split import DEFAULT_SPLIT, Split
-from shoptrail.ml.vectors import count_features, vector_size, with_vectors
+from shoptrail.ml.vectors import count_features, dot_product, stored_vectors, vector_size
 from shoptrail.operators.lookup import table_from_records
+from shoptrail.sinks.batch_table import BatchTable
 from shoptrail.storage import materialize
 
+_EXAMPLE_COLUMNS = ("label", "indices", "values")
+_WEIGHT_SCHEMA = "feature_index int, is_bias boolean, weight double"
 _BALLAST_VALUE = 1e15
 # Weights are reported to this many decimals, which is coarser than anything the ballast can cause.
 _WEIGHT_DECIMALS = 12
@@ -41,36 +44,41 @@ DEFAULT_TRAINING = Training()
 
 @dataclass(frozen=True)
 class Classifier:
-    """A trained model, with the objective before training and after each iteration."""
+    """A trained model: a weight for each feature from 1 on, the bias, and the objective after each iteration."""
 
-    model: LogisticRegressionModel
+    feature_weights: Sequence[float]
+    bias: float
     losses: Sequence[float] = ()
 
     @classmethod
-    def load(cls, folder: str) -> "Classifier":
-        """Read a saved classifier. Its training history is not kept."""
-        return cls(LogisticRegressionModel.load(str(folder)))
+    def load(cls, spark: SparkSession, folder: str) -> "Classifier | None":
+        """The classifier last saved in ``folder``, without its losses, or ``None`` if there is none."""
+        weights = [row["weight"] for row in sorted(BatchTable(spark, folder, _WEIGHT_SCHEMA).read().collect())]
+        return cls(weights[:-1], weights[-1]) if weights else None
 
-    def save(self, folder: str) -> None:
-        """Write the classifier to a new folder."""
-        self.model.save(str(folder))
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the weights as the current model of ``folder``, all at once or not at all."""
+        table = BatchTable(spark, folder, _WEIGHT_SCHEMA)
+        table.replace(self.weights(spark), f"model {len(table.batches) + 1}")
 
-    @property
-    def feature_count(self) -> int:
-        """The number of features besides the bias."""
-        return self.model.numFeatures - 1
+    def margin(self) -> Column:
+        """The log-odds of label 1 for an example. Features that the model doesn't know are ignored."""
+        return dot_product(self.feature_weights) + self.bias
 
     def score(self, examples: DataFrame) -> DataFrame:
-        """Replace each example's features by ``score``, its probability of label 1. Unknown ones are ignored."""
-        vectors = with_vectors(examples, self.feature_count)
-        score = vector_to_array(F.col("probability"))[1]
-        return self.model.transform(vectors).select(*vectors.drop("features").columns, score.alias("score"))
+        """Replace each example's features by ``score``, its probability of label 1."""
+        return examples.withColumn("score", 1 / (1 + F.exp(-self.margin()))).drop("indices", "values")
+
+    def mean_log_loss(self, examples: DataFrame) -> float:
+        """The loss without the penalty, from the margin, since a probability can come out as exactly 0 or 1."""
+        errors = examples.select((self.margin() * (1 - 2 * F.col("label"))).alias("error"))
+        return errors.agg(F.avg(F.greatest("error", F.lit(0.0)) + F.log1p(F.exp(-F.abs("error"))))).first()[0]
 
     def weights(self, spark: SparkSession) -> DataFrame:
         """One row per feature, the bias last."""
-        weights = (self.model.coefficients.toArray().round(_WEIGHT_DECIMALS) + 0.0).tolist()
+        weights = [*self.feature_weights, self.bias]
         records = [(index, index == len(weights), weight) for index, weight in enumerate(weights, start=1)]
-        return table_from_records(spark, records, "feature_index int, is_bias boolean, weight double")
+        return table_from_records(spark, records, _WEIGHT_SCHEMA)
 
     def loss_history(self, spark: SparkSession) -> DataFrame:
         """The objective after 0, 1, ... iterations."""
@@ -79,14 +87,17 @@ class Classifier:
 
 def train(examples: DataFrame, training: Training = DEFAULT_TRAINING) -> Classifier:
     """Fit a classifier to all examples, from zero weights. With no example it has no losses and stays zero."""
-    examples = materialize(examples.select("label", "indices", "values", F.lit(1).alias("copies")))
-    return _fit(with_vectors(examples, count_features(examples)), training)
+    examples = materialize(examples.select(*_EXAMPLE_COLUMNS))
+    return _fit(stored_vectors(examples, count_features(examples)), training)
 
 
 def _fit(vectors: DataFrame, training: Training) -> Classifier:
-    """Fit rows of ``label``, ``features`` and ``copies``."""
-    rows, total_weight = vectors.agg(F.count("*"), F.sum("copies")).first()
-    data = vectors.select("label", "features", F.col("copies").cast("double"))
+    """Fit rows of ``label`` and ``features``, each standing for its number of ``copies`` if that is given."""
+    copies = F.col("copies") if "copies" in vectors.columns else F.lit(1)
+    data = vectors.select("label", "features", copies.cast("double").alias("copies"))
+    rows, total_weight = data.agg(F.count("*"), F.sum("copies")).first()
+    if rows == 0:
+        return Classifier([0.0] * (vector_size(vectors) - 1), 0.0)
     if rows == 1:
         # The solver needs two rows to estimate a variance; doubling leaves the mean loss as it is.
         data = data.union(data)
@@ -99,8 +110,9 @@ def _fit(vectors: DataFrame, training: Training) -> Classifier:
         maxIter=training.max_iterations,
         tol=training.tolerance,
     )
-    model = solver.fit(data.union(_ballast(vectors.sparkSession, vector_size(vectors), total_weight or 1)))
-    return Classifier(model, tuple(model.summary.objectiveHistory) if rows else ())
+    model = solver.fit(data.union(_ballast(vectors.sparkSession, vector_size(vectors), total_weight)))
+    bias, *weights = (model.coefficients.toArray().round(_WEIGHT_DECIMALS) + 0.0).tolist()
+    return Classifier(weights, bias, model.summary.objectiveHistory)
 
 
 def _ballast(spark: SparkSession, size: int, total_weight: float) -> DataFrame:
@@ -119,16 +131,16 @@ def train_and_evaluate(
     examples: DataFrame, split: Split = DEFAULT_SPLIT, training: Training = DEFAULT_TRAINING
 ) -> tuple[Classifier, DataFrame]:
     """Train on one side of a split. Returns the classifier and a row on the run, with the other side's AUC."""
-    sides = materialize(split.by_content(examples, ["label", "indices", "values"]))
-    classifier = _fit(with_vectors(sides.where("is_train"), count_features(sides)), training)
+    sides = materialize(split.by_content(examples, _EXAMPLE_COLUMNS))
+    classifier = _fit(stored_vectors(sides.where("is_train"), count_features(sides)), training)
     area = roc_auc(classifier.score(sides.where(~F.col("is_train"))), weight="copies")
 
-    def count_where(condition):
+    def count_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
 
     counts = sides.agg(
         count_where(F.lit(True)).alias("example_count"),
-        F.lit(classifier.feature_count).alias("feature_count"),
+        F.lit(len(classifier.feature_weights)).alias("feature_count"),
         count_where(F.col("is_train")).alias("train_count"),
         count_where(~F.col("is_train")).alias("test_count"),
         F.lit(len(classifier.losses[1:])).alias("iterations"),
@@ -142,7 +154,7 @@ def score_held_out(
 ) -> DataFrame:
     """Every example with its side, ``is_train``, and for the test side the ``score`` of a model of the other."""
     sides = materialize(split.by_key(examples, key))
-    scored = train(sides.where("is_train"), training).score(sides)
+    scored = _fit(stored_vectors(sides.where("is_train"), count_features(sides)), training).score(sides)
     return scored.withColumn("score", F.when(~F.col("is_train"), F.col("score")))
 
 
@@ -155,11 +167,8 @@ def search_penalty(
     lowest mean over the folds, the larger on a tie. ``parallelism`` models are trained at a time.
     """
     spark = examples.sparkSession
-    folded = examples.select(
-        F.pmod(key, F.lit(folds)).alias("fold"), "label", "indices", "values", F.lit(1).alias("copies")
-    )
-    folded = materialize(folded)
-    vectors = materialize(with_vectors(folded, count_features(folded)))
+    folded = materialize(examples.select(F.pmod(key, F.lit(folds)).alias("fold"), *_EXAMPLE_COLUMNS))
+    vectors = stored_vectors(folded, count_features(folded))
     sizes = dict(vectors.groupBy("fold").count().collect())
     trials = list(product(penalties, sorted(sizes))) if len(sizes) > 1 else []
 
@@ -167,7 +176,7 @@ def search_penalty(
         penalty, fold = trial
         to_convergence = Training(penalty, max_iterations=500, tolerance=1e-5)
         classifier = _fit(vectors.where(F.col("fold") != fold), to_convergence)
-        return _mean_log_loss(classifier, vectors.where(F.col("fold") == fold))
+        return classifier.mean_log_loss(folded.where(F.col("fold") == fold))
 
     with ThreadPoolExecutor(parallelism) as pool:
         losses = dict(zip(trials, pool.map(inheritable_thread_target(spark)(run), trials)))
@@ -179,10 +188,3 @@ def search_penalty(
     ]
     schema = "penalty double, fold int, train_count bigint, test_count bigint, test_loss double, is_best boolean"
     return table_from_records(spark, records, schema)
-
-
-def _mean_log_loss(classifier: Classifier, vectors: DataFrame) -> float:
-    """Computed from the margin, since a probability can round to exactly 0 or 1."""
-    wrong_margin = vector_to_array(F.col("rawPrediction"))[1] * (1 - 2 * F.col("label"))
-    loss = F.greatest(wrong_margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(wrong_margin)))
-    return classifier.model.transform(vectors).agg(F.avg(loss)).first()[0]

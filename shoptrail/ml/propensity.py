@@ -7,7 +7,7 @@ from shoptrail.functions.times import DAY, HOUR, elapsed_seconds
 from shoptrail.ml.tabular import base_rate, fit_and_score, shrunk_log_odds
 from shoptrail.operators.joins import attach
 from shoptrail.operators.running import with_preceding, with_trailing_count
-from shoptrail.plans.attribution import BY_DAY, PAIR, is_visit, moments
+from shoptrail.plans.attribution import BY_DAY, PAIR, is_visit, leading_to_purchases, moments
 from shoptrail.storage import materialize
 
 # Whose history describes a visit -> the number of visits that its purchase rate needs to outweigh the prior.
@@ -24,8 +24,7 @@ def score_visits(clicks: DataFrame, horizon_seconds: int = HOUR, holdout_seconds
     second = F.unix_seconds("happened_at")
     cutoff = (clicks.where(is_visit()).agg(F.max(second)).first()[0] or 0) - holdout_seconds
 
-    described = materialize(_described_visits(clicks, horizon_seconds))
-    visits = materialize(clicks.where(is_visit()).join(described, [*PAIR, "happened_at"]))
+    visits = materialize(_described_visits(clicks, horizon_seconds))
     training = visits.where(second + horizon_seconds <= cutoff)
     features = _features(base_rate(training, "is_converted"), horizon_seconds)
     scored = fit_and_score(training, visits.where(second > cutoff), features, "is_converted", penalty=0.001)
@@ -33,26 +32,33 @@ def score_visits(clicks: DataFrame, horizon_seconds: int = HOUR, holdout_seconds
 
 
 def _described_visits(clicks: DataFrame, horizon_seconds: int) -> DataFrame:
-    """Per client, product and time with a visit: the outcome, and the earlier clicks of each and of both."""
-    # With time running backward, the purchases that trail a visit are the ones that follow it.
-    backward = moments(clicks).withColumn("countdown", -F.unix_seconds("happened_at"))
-    timeline = materialize(
-        with_trailing_count(backward, PAIR, "countdown", "purchases", horizon_seconds).select(
-            *PAIR, *BY_DAY, "visits", "purchases", (F.col("trailing_count") > 0).alias("is_converted")
-        )
-    )
+    """Each visit with its outcome and the earlier clicks of its client, of its product and of the two together.
+
+    A client's or product's history is taken at the start of the day. That loses little, and makes it a table
+    per day in place of a running total over every click.
+    """
 
     def history_of(owner: str) -> dict[str, str]:
         return {f"{owner}_{count}": count for count in ("visits", "purchases")}
 
-    described = with_preceding(timeline, PAIR, BY_DAY, history_of("pair"), {"pair_seen_at": "happened_at"})
-    described = described.where(F.col("visits") > 0)
+    moment = [*PAIR, "happened_at"]
+    timeline = materialize(moments(clicks))
+    pair_history = with_preceding(timeline, PAIR, BY_DAY, history_of("pair"), {"pair_seen_at": "happened_at"})
+    visits = attach(clicks.where(is_visit()), pair_history.drop("visits", "purchases"), moment)
     for owner in ("client", "product"):
         key = f"{owner}_id"
-        totals = timeline.groupBy(key, *BY_DAY).agg(*(F.sum(name).alias(name) for name in ("visits", "purchases")))
-        history = with_preceding(totals, [key], BY_DAY, history_of(owner))
-        described = attach(described, history.select(key, "happened_at", *history_of(owner)), [key, "happened_at"])
-    return described
+        days = timeline.groupBy(key, "day").agg(*(F.sum(name).alias(name) for name in ("visits", "purchases")))
+        history = with_preceding(days, [key], ["day"], history_of(owner))
+        visits = attach(visits, history.drop("visits", "purchases"), [key, "day"])
+    labelled = attach(visits, _converting_moments(clicks, horizon_seconds), moment, "left")
+    return labelled.fillna({"is_converted": False}).drop("kind", "day", *PAIR)
+
+
+def _converting_moments(clicks: DataFrame, horizon_seconds: int) -> DataFrame:
+    # With time running backward, the purchases that trail a visit are the ones that follow it.
+    backward = moments(leading_to_purchases(clicks)).withColumn("countdown", -F.unix_seconds("happened_at"))
+    counted = with_trailing_count(backward, PAIR, "countdown", "purchases", horizon_seconds)
+    return counted.where(F.col("trailing_count") > 0).select(*PAIR, "happened_at", F.lit(True).alias("is_converted"))
 
 
 def _features(prior: float, horizon_seconds: int) -> list[Column]:

@@ -1,10 +1,15 @@
 """From parsed examples, with their ``indices`` and ``values``, to the vectors that Spark ML takes."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from shoptrail.storage import scratch_folder
+
 
 def count_features(examples: DataFrame) -> int:
     """The largest index written in any example; 0 if there is none."""
@@ -33,23 +38,33 @@ def with_bias(examples: DataFrame, feature_count: int) -> DataFrame:
     )
 
 
-def with_vectors(examples: DataFrame, feature_count: int) -> DataFrame:
-    """Replace ``indices`` and ``values`` by ``features``, a sparse vector that ends in the bias.
+def stored_vectors(examples: DataFrame, feature_count: int) -> DataFrame:
+    """Store the examples with ``features``, a sparse vector of the bias and then the features in order.
 
-    No built-in function makes a sparse vector, but the JSON reader can, which keeps the rows out of Python.
+    No built-in function makes a sparse vector. Writing the struct that Spark stores vectors as, and reading it
+    back as one, keeps the rows out of Python, and training has to read them several times anyway.
     """
     stored_form = F.struct(
-        F.lit(0).alias("type"),
-        F.col("vector_size").alias("size"),
-        F.transform("feature_indices", lambda index: index - 1).alias("indices"),
-        F.col("feature_values").alias("values"),
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(feature_count + 1).alias("size"),
+        F.array_prepend("indices", 0).alias("indices"),
+        F.array_prepend("values", 1.0).alias("values"),
     )
-    text = F.to_json(F.struct(stored_form.alias("vector")))
-    vector = F.from_json(text, StructType([StructField("vector", VectorUDT())]))["vector"]
-    features = vector.alias("features", metadata={"ml_attr": {"num_attrs": feature_count + 1}})
-    return with_bias(examples, feature_count).select(*examples.drop("indices", "values").columns, features)
+    others = examples.drop("indices", "values").schema
+    features = StructField("features", VectorUDT(), metadata={"ml_attr": {"num_attrs": feature_count + 1}})
+    folder = scratch_folder(examples.sparkSession, "vectors")
+    examples.select(*others.names, stored_form.alias("features")).write.parquet(folder)
+    return examples.sparkSession.read.schema(StructType([*others.fields, features])).parquet(folder)
 
 
 def vector_size(vectors: DataFrame) -> int:
-    """The length of the ``features`` that :func:`with_vectors` made."""
+    """The length of the ``features`` that :func:`stored_vectors` made."""
     return vectors.schema["features"].metadata["ml_attr"]["num_attrs"]
+
+
+def dot_product(weights: Sequence[float]) -> Column:
+    """The sum of an example's values, each times the weight of its index; other indices count as 0."""
+    # Parsed once when the query is planned. A list given to ``lit`` would be sent to the JVM element by element.
+    table = F.from_json(F.lit(json.dumps(list(weights))), "array<double>")
+    terms = F.zip_with("indices", "values", lambda index, value: F.get(table, index - 1) * value)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.coalesce(term, F.lit(0.0)))

@@ -15,13 +15,16 @@ MAX_BANDS = 4096
 
 
 def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to ``details``, which has only a few rows per key.
+    """Join ``rows``, in which a key may be hot, to ``details``, which has few rows per key. Null is a key too.
 
-    Storing the details first shows Spark their true size. It broadcasts them if they are within its limit,
-    and otherwise splits the hot partitions of ``rows``, which it can't do when a join reads straight from an
-    aggregation or a window.
+    Spark broadcasts the details if their stored size is within its limit. Otherwise adaptive execution splits
+    the hot partitions of ``rows``, but only if the join doesn't read straight from an aggregation and no later
+    step counts on its partitioning. Storing the details sees to the first, and joining on a struct of the keys,
+    which no later step can use, to the second.
     """
-    return rows.join(materialize(details), list(keys), how)
+    key = F.struct(*keys).alias("_key")
+    stored = materialize(details).select(key, *details.drop(*keys).columns)
+    return rows.select(key, "*").join(stored, "_key", how).drop("_key")
 
 
 def spread_join(

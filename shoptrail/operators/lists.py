@@ -24,13 +24,11 @@ def collect_pages(rows: DataFrame, key: str, value: str, page_size: int) -> Data
 
     No task holds more of a key than one page, so this works for a key of any size.
     """
-    # Wrapped in a struct, a null key joins with itself.
-    present = rows.where(F.col(value).isNotNull()).select(F.struct(key).alias("_key"), value)
-    numbered = number_rows(present, [F.asc("_key"), F.asc(value)])
-    firsts = numbered.groupBy("_key").agg(F.min("place").alias("_first"))
+    numbered = number_rows(rows.where(F.col(value).isNotNull()).select(key, value), [F.asc(key), F.asc(value)])
+    firsts = numbered.groupBy(key).agg(F.min("place").alias("_first"))
     page_no = F.floor((F.col("place") - F.col("_first")) / page_size) + 1
     return (
-        attach(numbered, firsts, ["_key"])
-        .groupBy(F.col("_key")[key].alias(key), page_no.alias("page_no"))
+        attach(numbered, firsts, [key])
+        .groupBy(key, page_no.alias("page_no"))
         .agg(F.sort_array(F.collect_list(value)).alias("values"))
     )

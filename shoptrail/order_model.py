@@ -66,8 +66,7 @@ JSON_FIELDS = {
 REQUIRED_COLUMNS = ("event_id", "event_name", "status", "order_id")
 JSON_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
-ITEM_FIELDS = {"id": "string", "description": "string", "quantity": "int", "price": "double", "category": "string"}
-ITEM_TYPE = f"struct<{', '.join(f'{name}: {data_type}' for name, data_type in ITEM_FIELDS.items())}>"
+ITEM_TYPE = "struct<id: string, description: string, quantity: int, price: double, category: string>"
 ARCHIVE_SCHEMA = f"""
     event_id string, event_name string, status string, order_id string, customer_id string,
     order_items array<{ITEM_TYPE}>, created_date timestamp, validated_date timestamp,

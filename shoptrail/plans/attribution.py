@@ -33,15 +33,27 @@ def moments(clicks: DataFrame, *aggregates: Column) -> DataFrame:
     return clicks.groupBy(*PAIR, "happened_at").agg(*counts, *aggregates).withColumn("day", utc_date("happened_at"))
 
 
+def _with_last_purchase(clicks: DataFrame, how: str) -> DataFrame:
+    """Join each click to ``last_purchase_at``, when its client last bought its product."""
+    last_purchases = clicks.where(is_purchase()).groupBy(*PAIR).agg(F.max("happened_at").alias("last_purchase_at"))
+    return attach(clicks, last_purchases, PAIR, how)
+
+
+def leading_to_purchases(clicks: DataFrame) -> DataFrame:
+    """The purchases and the visits up to them. Most visits lead to none, and need not be sorted by time."""
+    bought = _with_last_purchase(clicks, "inner")
+    return bought.where(F.col("happened_at") <= F.col("last_purchase_at")).drop("last_purchase_at")
+
+
 def visits_before_purchase(clicks: DataFrame) -> DataFrame:
     """Per client and product, the number of pairs of a purchase and an earlier visit, where there is any."""
-    pairs = count_ordered_pairs(moments(clicks), PAIR, BY_DAY, first="visits", second="purchases")
+    pairs = count_ordered_pairs(moments(leading_to_purchases(clicks)), PAIR, BY_DAY, "visits", "purchases")
     return pairs.where(F.col("pair_count") > 0).select(*PAIR, "pair_count")
 
 
 def purchase_visit_pairs(clicks: DataFrame) -> DataFrame:
     """Every purchase with every earlier visit of the same client to the same product."""
-    clicks = materialize(clicks.select("kind", "line_id", *PAIR, "happened_at"))
+    clicks = materialize(leading_to_purchases(clicks).select("kind", "line_id", *PAIR, "happened_at"))
     purchases = clicks.where(is_purchase()).drop("kind").toDF("purchase_line_id", *PAIR, "purchased_at")
     visits = clicks.where(is_visit()).drop("kind").toDF("visit_line_id", *PAIR, "visited_at")
     return (
@@ -53,12 +65,9 @@ def purchase_visit_pairs(clicks: DataFrame) -> DataFrame:
 
 def last_visit_attribution(clicks: DataFrame) -> DataFrame:
     """Every purchase with the latest earlier visit, if any; among visits at one time, the last line."""
-    visit = F.max(F.when(is_visit(), F.col("line_id")))
-    timeline = materialize(
-        moments(clicks, visit.alias("line_id")).select(
-            *PAIR, *BY_DAY, "purchases", F.when(F.col("visits") > 0, F.struct("happened_at", "line_id")).alias("visit")
-        )
-    )
+    last_line = F.max(F.when(is_visit(), F.col("line_id"))).alias("line_id")
+    visit = F.when(F.col("visits") > 0, F.struct("happened_at", "line_id")).alias("visit")
+    timeline = materialize(moments(leading_to_purchases(clicks), last_line).select(*PAIR, *BY_DAY, "purchases", visit))
     latest = with_preceding(timeline, PAIR, BY_DAY, maxima={"last_visit": "visit"})
     at_purchases = latest.where(F.col("purchases") > 0).select(*PAIR, "happened_at", "last_visit")
     return attach(clicks.where(is_purchase()), at_purchases, [*PAIR, "happened_at"]).select(
@@ -94,10 +103,9 @@ def product_conversion(clicks: DataFrame) -> DataFrame:
 def unconverted_interest(clicks: DataFrame) -> DataFrame:
     """Per client and product, the visits that no purchase followed."""
     time, last_purchase = F.col("happened_at"), F.col("last_purchase_at")
-    last_purchases = clicks.where(is_purchase()).groupBy(*PAIR).agg(F.max(time).alias("last_purchase_at"))
     return (
-        attach(clicks.where(is_visit()), last_purchases, PAIR, "left")
-        .where(last_purchase.isNull() | (time >= last_purchase))
+        _with_last_purchase(clicks, "left")
+        .where(is_visit() & (last_purchase.isNull() | (time >= last_purchase)))
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("visit_count"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.ml import logistic
 from shoptrail.queries import inputs
 from shoptrail.queries.shared_sql import CLICKS, ENTRIES, LOG_EVENTS, ORDER_TIMES, TIMED_EVENTS, days_between, runs
-from shoptrail.storage import Location, scratch_folder
+from shoptrail.storage import scratch_folder
 from shoptrail.streaming.app_log import ErrorShareAlerts
 from shoptrail.streaming.clickstream import VisitsBeforePurchase, VisitSessions
 from shoptrail.streaming.orders import (
@@ -139,6 +139,6 @@ def stream_score_examples(spark: SparkSession, data_dir: str, folder: str | None
     """Arriving vectors scored by a saved classifier, which the first run fits to all examples."""
     folder = folder or scratch_folder(spark, "example-scores")
     model_folder = f"{folder}/model"
-    if not Location(spark, model_folder).names():
-        logistic.train(inputs.examples(spark, data_dir)).save(model_folder)
+    if logistic.Classifier.load(spark, model_folder) is None:
+        logistic.train(inputs.examples(spark, data_dir)).save(spark, model_folder)
     return ExampleScores(spark, folder, model_folder).catch_up(inputs.stream(spark, data_dir, "libsvm_lines"))

@@ -26,12 +26,8 @@ def append_event_log(
 
     Events with other names are skipped, since no reader of the log could decode them.
     """
-    line = F.format_string(
-        "%s INFO %s --- [%s] %s:%s",
-        format_utc("logged_at", TIME_FORMAT),
-        F.lit(pid),
-        F.lit(thread),
-        "event_name",
-        F.to_json(F.struct(*_payload_fields()), _JSON_OPTIONS),
-    )
+    pid_text = F.lit(pid).cast("string")
+    header = [format_utc("logged_at", TIME_FORMAT), " INFO ", pid_text, " --- [", thread, "] "]
+    payload = F.to_json(F.struct(*_payload_fields()), _JSON_OPTIONS)
+    line = F.concat(*map(F.lit, header), F.col("event_name"), F.lit(":"), payload)
     events.where(F.col("event_name").isin(EVENT_NAMES)).select(line).write.mode("append").text(str(folder))

@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.logic import all_of, any_of, let
-from shoptrail.functions.strict_json import fits, is_missing, parse_object
-from shoptrail.functions.times import parse_utc, reread_in_zone
+from shoptrail.functions.logic import all_of, let
+from shoptrail.functions.strict_json import parse_object
+from shoptrail.functions.times import reread_in_zone
 from shoptrail.operators.evaluation import with_columns_once
 from shoptrail.order_model import (
     CREATED,
     DATE_COLUMNS,
     EVENT_NAMES,
-    ITEM_FIELDS,
+    ITEM_TYPE,
     JSON_FIELDS,
     REQUIRED_COLUMNS,
     STAGES,
@@ -20,17 +20,11 @@ from shoptrail.sources.bad_lines import DROP, BadLines
 from shoptrail.sources.log_header import split_log_line
 
 _NAME_PATTERN = r"([\w$]++):"
-_DATE_PATTERN = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
+_DATE_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
 
-_TEXT_COLUMNS = (*REQUIRED_COLUMNS, "customer_id")
 _REQUIRED_FIELDS = [JSON_FIELDS[column] for column in REQUIRED_COLUMNS]
-# Variants keep a value's JSON type. Dates need none: no value but a string can look like a date.
 _PAYLOAD_SCHEMA = ", ".join(
-    [
-        *(f"{JSON_FIELDS[column]} variant" for column in _TEXT_COLUMNS),
-        *(f"{stage.json_field} string" for stage in STAGES),
-        f"items array<struct<{', '.join(f'{name} variant' for name in ITEM_FIELDS)}>>",
-    ]
+    f"{field} array<{ITEM_TYPE}>" if field == "items" else f"{field} string" for field in JSON_FIELDS.values()
 )
 
 
@@ -83,44 +77,24 @@ def _with_envelope(lines: DataFrame) -> DataFrame:
 
 
 def _with_event(rows: DataFrame, text: Column) -> DataFrame:
-    payload = F.col("_payload")
-    values = {
-        **{column: payload[JSON_FIELDS[column]].try_cast("string") for column in _TEXT_COLUMNS},
-        "order_items": F.transform(payload["items"], _item),
-        **{stage.date_column: _date(payload[stage.json_field]) for stage in STAGES},
-    }
-    reason = F.when(_is_well_formed(payload), None).otherwise(_diagnosis(text))
+    written = {column: F.col(f"_payload.{field}") for column, field in JSON_FIELDS.items()}
+    dates = {column: _date(written[column]) for column in DATE_COLUMNS}
+    has_fields = all_of(written[column].isNotNull() for column in REQUIRED_COLUMNS)
+    has_real_dates = all_of(written[column].isNull() | date.isNotNull() for column, date in dates.items())
+    reason = F.when(has_fields & has_real_dates, None).otherwise(_diagnosis(text))
     parsed = with_columns_once(rows, _payload=parse_object(text, _PAYLOAD_SCHEMA))
-    return parsed.withColumns({**values, "reason": reason}).drop("_payload")
-
-
-def _item(item: Column) -> Column:
-    fields = [item[name].try_cast(data_type).alias(name) for name, data_type in ITEM_FIELDS.items()]
-    return F.when(item.isNotNull(), F.struct(*fields))
+    return parsed.withColumns({**written, **dates, "reason": reason}).drop("_payload")
 
 
 def _date(text: Column) -> Column:
-    return F.when(text.rlike(_DATE_PATTERN), parse_utc(F.rtrim(text, F.lit("Z"))))
-
-
-def _is_well_formed(payload: Column) -> Column:
-    def item_fits(item: Column) -> Column:
-        return all_of(fits(item[name], data_type) for name, data_type in ITEM_FIELDS.items())
-
-    dates = [payload[stage.json_field] for stage in STAGES]
-    return (
-        all_of(~is_missing(payload[name]) for name in _REQUIRED_FIELDS)
-        & all_of(fits(payload[JSON_FIELDS[column]], "string") for column in _TEXT_COLUMNS)
-        & all_of(date.isNull() | _date(date).isNotNull() for date in dates)
-        & (payload["items"].isNull() | F.forall(payload["items"], item_fits))
-    )
+    return F.when(text.rlike(_DATE_PATTERN), text.try_cast("timestamp"))
 
 
 def _diagnosis(text: Column) -> Column:
     """Why a payload was turned down. Only such payloads pay for this second, more lenient reading."""
 
     def reason(head: Column) -> Column:
-        lacks_field = any_of(is_missing(head[name]) for name in _REQUIRED_FIELDS)
-        return F.when(head.isNull(), "bad_json").when(lacks_field, "missing_field").otherwise("bad_value")
+        has_fields = all_of(head[name].cast("string").isNotNull() for name in _REQUIRED_FIELDS)
+        return F.when(head.isNull(), "bad_json").when(has_fields, "bad_value").otherwise("missing_field")
 
     return let(parse_object(text, ", ".join(f"{name} variant" for name in _REQUIRED_FIELDS)), reason)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shoptrail.functions.logic import let
-from shoptrail.functions.strict_json import fits, is_missing, parse_object
+from shoptrail.functions.strict_json import parse_any_object, parse_object
 from shoptrail.functions.text import non_empty, small_integer, split_at, trim_blanks
 from shoptrail.operators.evaluation import with_columns_once
 from shoptrail.operators.nested import conform
@@ -37,18 +37,17 @@ def _delimited_person(line: Column, separator: str, has_job: bool) -> Column:
 
 def _json_person(line: Column, number_field: str) -> Column:
     def person(parsed: Column) -> Column:
-        name, raw_number = parsed["name"], parsed[number_field]
-        number = raw_number.try_cast("bigint")
-        in_range = is_missing(raw_number) | number.between(-_LARGEST_INTEGER, _LARGEST_INTEGER)
-        is_typed = fits(name, "string") & fits(raw_number, "bigint") & in_range
+        number = parsed[number_field]
+        in_range = number.isNull() | number.between(-_LARGEST_INTEGER, _LARGEST_INTEGER)
+        complaint = F.when(parse_any_object(line).isNull(), "bad_json").otherwise("bad_value")
         return _record(
-            name=name.try_cast("string"),
+            name=parsed["name"],
             **{number_field: number},
             job=F.lit(None).cast("string"),
-            reason=F.when(parsed.isNull(), "bad_json").when(is_typed, None).otherwise("bad_value"),
+            reason=F.when(parsed.isNull() | ~in_range, complaint),
         )
 
-    return let(parse_object(line, f"name variant, {number_field} variant"), person)
+    return let(parse_object(line, f"name string, {number_field} bigint"), person)
 
 
 PEOPLE_FEEDS: dict[str, Callable[[Column], Column]] = {

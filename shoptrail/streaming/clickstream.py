@@ -40,21 +40,30 @@ class VisitsBeforePurchase(StreamJob):
         self.purchases.append(rows.where(is_purchase()).withColumn("second", second), batch)
 
     def _recount(self, clicks: DataFrame) -> DataFrame:
-        """The counts at all purchases from a key's first new click to one window after its last."""
-        second, window = F.col("second"), self.window_seconds
-        new = clicks.withColumn("second", F.unix_seconds("happened_at"))
-        reach = [(F.min(second) - window).alias("since"), (F.max(second) + window).alias("until")]
-        overall = new.agg(*reach).first()
+        """The counts at all purchases that the new clicks can affect.
+
+        Time is cut into periods one window long. A click affects its own period and the next, and a period's
+        counts need the history of the one before it.
+        """
+        window = self.window_seconds
+        period = F.floor(F.col("second") / window).alias("period")
+        new = clicks.select(*PAIR, F.unix_seconds("happened_at").alias("second"))
+
+        def periods_around(*offsets: int) -> DataFrame:
+            return new.select(*PAIR, F.explode(F.array(*(period + offset for offset in offsets))).alias("period")).distinct()
+
+        # As literals, the bounds let the scan skip the parts of the history that are out of reach.
+        since, until = new.agg(F.min("second") - 2 * window, F.max("second") + 2 * window).first()
         nearby = (
             self.history.read()
-            .where(second.between(overall["since"], overall["until"]))
-            .join(new.groupBy(*PAIR).agg(*reach), PAIR)
-            .where(second.between(F.col("since"), F.col("until")))
-            .groupBy(*_MOMENT, "since")
+            .where(F.col("second").between(since, until))
+            .groupBy(*_MOMENT)
             .agg(F.sum("visits").alias("visits"), F.sum("purchases").alias("purchases"))
+            .select("*", period)
+            .join(periods_around(-1, 0, 1), [*PAIR, "period"], "left_semi")
         )
-        counted = with_trailing_count(nearby, PAIR, "second", "visits", window)
-        return counted.where((F.col("purchases") > 0) & (second - window >= F.col("since")))
+        counted = with_trailing_count(nearby, PAIR, "second", "visits", window).where(F.col("purchases") > 0)
+        return counted.join(periods_around(0, 1), [*PAIR, "period"], "left_semi")
 
     def result(self) -> DataFrame:
         return attach(self.purchases.read(), self.counts.read(), _MOMENT).select(

@@ -12,7 +12,9 @@ class ExampleScores(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model_folder: str):
         super().__init__(spark, folder)
-        self.classifier = Classifier.load(model_folder)
+        self.classifier = Classifier.load(spark, model_folder)
+        if self.classifier is None:
+            raise FileNotFoundError(f"no classifier is saved in {model_folder}")
         self.scores = self._table("scores", "line_id bigint, label double, score double")
 
     def transform(self, lines: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from shoptrail.storage import Location
@@ -84,13 +85,13 @@ def stop_after_commits(monkeypatch):
         create_marker(location)
         raise InterruptedError("stopped on purpose")
 
-    def run(job, error=InterruptedError):
+    def run(job):
         with monkeypatch.context() as patch:
             patch.setattr(Location, "create_marker", commit_then_stop)
             for attempt in range(20):
                 try:
                     result = job()
-                except error as stop:
+                except (InterruptedError, StreamingQueryException) as stop:
                     assert "stopped on purpose" in str(stop)
                 else:
                     assert attempt > 0, "the job committed nothing"

@@ -76,18 +76,19 @@ def test_only_one_complete_json_object_is_accepted(spark, parse):
 @pytest.mark.parametrize(
     ("data_type", "good", "bad"),
     [
-        ("string", ['"1"', '""', "null"], ["1", "true", "{}", "[]"]),
-        ("int", ["-1", "2147483647", "null"], ["2147483648", "1.0", "1e2", '"1"']),
+        ("string", ['"1"', '""', '"\\u00e9\\n\\/\U0001f331"', "null"], ["1", "-1.5E-3", "1e999", "true", "{}", "[]"]),
+        ("int", ["-1", "2147483647", "null"], ["2147483648", "1.0", "1e2", '"1"', '""']),
         ("double", ["1", "1.5", "1e2", "null"], ['"1.5"', '"NaN"', "false"]),
     ],
 )
 def test_json_values_must_be_of_the_declared_kind(spark, data_type, good, bad):
-    expected = {f'{{"a":{value}}}': value in good for value in good + bad}
-
-    def fits(line):
-        return strict_json.fits(strict_json.parse_object(line, "a variant")["a"], data_type)
-
-    assert_maps(spark, "string", fits, expected)
+    layouts = {
+        f"a {data_type}": ['{"a":%s}', '{"\\u0061" :\t%s, "other": {"a": 1}}'],
+        f"list array<struct<a: {data_type}>>": ['{"list":[null,{},{"a":%s}]}'],
+    }
+    for fields, texts in layouts.items():
+        expected = {layout % value: value in good for layout in texts for value in good + bad}
+        assert_maps(spark, "string", lambda x, fields=fields: strict_json.parse_object(x, fields).isNotNull(), expected)
 
 
 def test_a_label_takes_its_field_by_position_or_by_name(spark):

@@ -5,7 +5,6 @@ from statistics import fmean
 
 import numpy as np
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shoptrail.ml import logistic
@@ -135,7 +134,7 @@ def test_cross_validation_matches_exact_fits(spark, awkward_dir):
 
 def test_a_saved_classifier_scores_a_stream_once_despite_stops(spark, awkward_dir, tmp_path, stop_after_commits):
     problem = Problem.read(awkward_dir)
-    scored = stop_after_commits(lambda: streams.stream_score_examples(spark, awkward_dir, tmp_path), StreamingQueryException)
+    scored = stop_after_commits(lambda: streams.stream_score_examples(spark, awkward_dir, tmp_path))
     rows = by_line(scored)
     assert list(rows.line_id) == list(problem.ids)
     assert np.abs(rows.score - problem.scores(problem.minimiser())).max() < 0.002

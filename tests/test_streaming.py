@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from shoptrail.queries import inputs, streams
 from shoptrail.queries.catalog import equivalent_sql
@@ -36,7 +35,7 @@ def test_the_result_is_right_after_every_arrival_and_survives_stops(spark, tmp_p
         for name in TABLES_READ[query]:
             write_table(data, name, tables[name][part::3], files=1)
             if part == 1:
-                result = stop_after_commits(lambda: query(spark, data, folder), StreamingQueryException)
+                result = stop_after_commits(lambda: query(spark, data, folder))
             else:
                 result = query(spark, data, folder)
             assert_same_rows(result, run_sql(data, equivalent_sql(query)))
