@@ -17,10 +17,10 @@ from shoptrail.plans.order_reports import Reports
 from shoptrail.queries.catalog import all_queries
 from shoptrail.session import get_session
 from shoptrail.sinks.tables import store_table
+from shoptrail.sources.arrivals import arriving_files, arriving_lines
 from shoptrail.sources.bad_lines import ACTIONS, BadLines
 from shoptrail.sources.tables import SCHEMAS
 from shoptrail.streaming import app_log, clickstream, orders
-from shoptrail.streaming.job import arriving_files, arriving_lines
 
 # Streaming job -> its class and the kinds of table that it reads.
 STREAM_JOBS = {
@@ -60,6 +60,10 @@ class _Commands:
         return command
 
 
+def _on_path(job: Callable[..., DataFrame]) -> Runner:
+    return lambda spark, args: job(spark, args.path, bad_lines=args.bad_lines)
+
+
 def _add_order_reports(commands: _Commands) -> None:
     def chosen(args: Namespace) -> Reports:
         return Reports(**{switch.name: getattr(args, switch.name) for switch in fields(Reports)})
@@ -89,11 +93,7 @@ def _add_log_jobs(commands: _Commands) -> None:
         "turn text files into a typed table",
         lambda spark, args: jobs.ingest(spark, args.path, args.format, args.bad_lines),
     ).add_argument("--format", required=True, choices=jobs.PARSERS)
-    commands.add_parsing(
-        "app-log-stats",
-        "lines per logger, thread and day",
-        lambda spark, args: jobs.summarise_app_log(spark, args.path, args.bad_lines),
-    )
+    commands.add_parsing("app-log-stats", "lines per logger, thread and day", _on_path(jobs.summarise_app_log))
     commands.add_parsing(
         "visits-before-purchase",
         "visits that preceded purchases, per client and product",
@@ -117,7 +117,7 @@ def _add_people_jobs(commands: _Commands) -> None:
         ("average-salary", "the mean salary in JSON files", jobs.average_salary),
         ("average-salary-sql", "the same through a registered SQL aggregate", jobs.average_salary_by_sql),
     ):
-        commands.add_parsing(name, summary, lambda spark, args, job=job: job(spark, args.path, bad_lines=args.bad_lines))
+        commands.add_parsing(name, summary, _on_path(job))
     commands.add(
         "label-rows",
         "comma-separated files as labelled string columns",

@@ -13,6 +13,7 @@ STATE_SCHEMA = """
     order_id string, created_at timestamp, validated_at timestamp, approved_at timestamp, shipped_at timestamp,
     completed_at timestamp, current_stage string, event_count bigint, last_logged_at timestamp
 """
+_UNTIL = "arrivals-until-"
 
 
 class OrderState:
@@ -31,14 +32,20 @@ class OrderState:
             self._table.merge(materialize(_summarise(events)), batch, _combine)
 
     def apply_by_month(self, events: DataFrame) -> None:
-        """Apply whole months of arrivals as one batch each, oldest first, going on after the last applied.
+        """Apply an archive in one batch per month of arrival, oldest first, reading it once.
 
-        The events are read once. A month that is still receiving events belongs in :meth:`apply`, in parts.
+        Each batch is named after its last arrival. A later call, after a stop or on an archive that has grown,
+        takes only the events that arrived after that.
         """
-        monthly = events.withColumn("month", utc_month("logged_at").cast("string"))
-        summaries = materialize(_summarise(monthly, "month"), partition_by=["month"])
-        for (month,) in sorted(summaries.select("month").distinct().collect()):
-            self._table.merge(summaries.where(F.col("month") == month).drop("month"), month, _combine)
+        applied = [int(name.removeprefix(_UNTIL)) for name in self._table.batches if name.startswith(_UNTIL)]
+        if applied:
+            events = events.where(F.col("logged_at") > F.timestamp_micros(F.lit(max(applied))))
+        monthly = _summarise(events.withColumn("month", utc_month("logged_at")), "month")
+        summaries = materialize(monthly, partition_by=["month"])
+        months = summaries.groupBy("month").agg(F.unix_micros(F.max("last_logged_at")))
+        for month, last_arrival in sorted(months.collect()):
+            batch = summaries.where(F.col("month") == month).drop("month")
+            self._table.merge(batch, f"{_UNTIL}{last_arrival}", _combine)
 
 
 def _summarise(events: DataFrame, *also_by: str) -> DataFrame:

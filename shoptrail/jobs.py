@@ -142,7 +142,8 @@ def evaluate_classifier(
     bad_lines: BadLines = DROP,
 ) -> DataFrame:
     """Train a classifier on part of a LIBSVM file and measure it on the rest, logging each iteration's loss."""
-    classifier, summary = logistic.train_and_evaluate(parse_examples(read_lines(spark, path), bad_lines), split, training)
+    examples = parse_examples(read_lines(spark, path), bad_lines)
+    classifier, summary = logistic.train_and_evaluate(examples, split, training)
     for step, loss in enumerate(classifier.losses):
         log.info("objective after %d iterations: %.9f", step, loss)
     if model_folder:

@@ -34,8 +34,9 @@ def assign_templates(entries: DataFrame, min_share: float = 0.02) -> DataFrame:
         .agg(F.count("*").alias("line_count"))
         .withColumn("word_count", F.size("words"))
     )
+    compared = messages.join(_fixed_words(messages, min_share), "message_id", "left")
     cluster_id = _fingerprint(*_SHAPE, "fixed_words").alias("cluster_id")
-    clustered = materialize(messages.join(_fixed_words(messages, min_share), "message_id", "left").select("*", cluster_id))
+    clustered = materialize(compared.select("message_id", "words", cluster_id))
     templates = attach(clustered.select("message_id", "cluster_id"), _agreed_words(clustered), ["cluster_id"])
 
     agreed = F.coalesce("agreed", "words")

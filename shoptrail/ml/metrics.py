@@ -56,7 +56,7 @@ def feature_roc_auc(examples: DataFrame) -> DataFrame:
     """
     examples = materialize(examples.select("label", "indices", "values"))
     totals = _tally(examples, []).first()
-    written = examples.select("label", F.inline(F.arrays_zip("indices", "values"))).toDF("label", "feature_index", "score")
+    written = examples.select("label", F.inline(F.arrays_zip("indices", "values")).alias("feature_index", "score"))
     levels = materialize(_tally(written, ["feature_index", "score"]))
 
     is_set = F.col("score") != 0

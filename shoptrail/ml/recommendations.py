@@ -19,7 +19,7 @@ _PURCHASE_WEIGHT = 2
 _POPULAR_PER_PLACE = 5
 
 
-def recommend(clicks: DataFrame, k: int = 5, neighbours: int = 50) -> DataFrame:
+def recommend(clicks: DataFrame, k: int = 5, neighbours: int = 10) -> DataFrame:
     """For each client, up to ``k`` products that they have neither visited nor bought.
 
     A product's ``score`` adds up, over the client's products, their interest in each times the share of its
@@ -30,7 +30,7 @@ def recommend(clicks: DataFrame, k: int = 5, neighbours: int = 50) -> DataFrame:
     return _pick(_similar(interests, neighbours).unionByName(_popular(interests, k)), interests, k)
 
 
-def evaluate(clicks: DataFrame, k: int = 5, neighbours: int = 50, holdout_seconds: int = 7 * DAY) -> DataFrame:
+def evaluate(clicks: DataFrame, k: int = 5, neighbours: int = 10, holdout_seconds: int = 7 * DAY) -> DataFrame:
     """Learn without the last ``holdout_seconds``, and count the suggestions that clients then took up.
 
     Gives one row for :func:`recommend` and one for suggesting only popular products. Clients count if they
@@ -65,12 +65,11 @@ def _audiences(interests: DataFrame) -> DataFrame:
 
 def _similar(interests: DataFrame, neighbours: int) -> DataFrame:
     partners = top_partners(interests, "client_id", "product_id", neighbours).withColumnRenamed("item", "product_id")
-    affinity = F.col("shared_owners") / (F.col("audience") + 1)
-    links = partners.join(_audiences(interests), "product_id").select("product_id", "partner", affinity.alias("affinity"))
+    links = partners.drop("place").join(_audiences(interests), "product_id")
     return attach(interests, links, ["product_id"]).select(
         "client_id",
         F.col("partner").alias("product_id"),
-        (F.col("interest") * F.col("affinity")).alias("score"),
+        (F.col("interest") * F.col("shared_owners") / (F.col("audience") + 1)).alias("score"),
         F.lit(0).alias("audience"),
     )
 
@@ -84,7 +83,8 @@ def _popular(interests: DataFrame, k: int) -> DataFrame:
 
 def _pick(candidates: DataFrame, interests: DataFrame, k: int) -> DataFrame:
     # Scores are cut to nine decimals so that the order of a floating-point sum can't decide a place.
-    totals = candidates.groupBy(*PAIR).agg(F.round(F.sum("score"), 9).alias("score"), F.max("audience").alias("audience"))
+    score = F.round(F.sum("score"), 9)
+    totals = candidates.groupBy(*PAIR).agg(score.alias("score"), F.max("audience").alias("audience"))
     order = [F.desc("score"), *by_amount("audience", "product_id")]
     picked = top_k_per_group(totals.join(interests, PAIR, "left_anti"), ["client_id"], order, k)
     return picked.withColumn("basis", F.when(F.col("score") > 0, "similar").otherwise("popular")).drop("audience")

@@ -116,5 +116,6 @@ def _with_opening_line(lines: DataFrame) -> DataFrame:
         F.when(opens, F.col("line_id")).alias("own_opening"),
         F.when(~opens, F.col("line")).alias("continuation"),
     )
-    carried = with_preceding(marked, ["log_file"], ["section", "block", "line_id"], maxima={"opening_id": "own_opening"})
+    position = ["section", "block", "line_id"]
+    carried = with_preceding(marked, ["log_file"], position, maxima={"opening_id": "own_opening"})
     return carried.where(F.col("continuation").isNotNull() & F.col("opening_id").isNotNull())

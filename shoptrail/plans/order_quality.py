@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.logic import any_of
+from shoptrail.functions.times import elapsed_seconds
 from shoptrail.operators.lookup import enrich
+from shoptrail.operators.quantiles import exact_percentiles
 from shoptrail.order_model import EVENT_NAMES, STAGES, Stage
-from shoptrail.plans.lifecycle import stage_times
+from shoptrail.plans.lifecycle import event_time, stage_times
 
 STAGE_RECORDS = [(stage.event_name, number, stage.status) for number, stage in enumerate(STAGES, start=1)]
 STAGE_RECORD_SCHEMA = "event_name string, stage_no int, expected_status string"
@@ -66,10 +68,22 @@ def lifecycle_issues(events: DataFrame) -> DataFrame:
     return orders.select("order_id", F.explode(found).alias("issue"))
 
 
+def arrival_delays(events: DataFrame) -> DataFrame:
+    """Per event name, exact percentiles of the seconds from a delivery's business time to its arrival.
+
+    They tell how far back a load must be ready to correct, and how long a streaming job must keep its state.
+    """
+    delays = events.select("event_name", elapsed_seconds(event_time(), "logged_at").alias("delay")).dropna()
+    percents = {"p50_seconds": 50, "p99_seconds": 99, "max_seconds": 100}
+    percentiles = exact_percentiles(delays, ["event_name"], "delay", percents)
+    return percentiles.withColumnRenamed("value_count", "delivery_count")
+
+
 def reconcile(text_events: DataFrame, json_events: DataFrame) -> DataFrame:
     """The events that the text and JSON copies of the log hold a different number of times."""
     identity = ["event_id", "order_id", "event_name"]
-    both = text_events.select(*identity, F.lit(True).alias("in_text")).union(json_events.select(*identity, F.lit(False)))
+    from_text = text_events.select(*identity, F.lit(True).alias("in_text"))
+    both = from_text.union(json_events.select(*identity, F.lit(False)))
     text_count, json_count = F.col("text_count"), F.col("json_count")
     finding = F.when(json_count == 0, "only_text").when(text_count == 0, "only_json").otherwise("count_differs")
     return (

@@ -38,7 +38,8 @@ def priced_items() -> Column:
 
 def total_quantity(items: Column) -> Column:
     """The number of units in a list of items."""
-    return F.aggregate(items, F.lit(0).cast("bigint"), lambda units, item: units + F.coalesce(item["quantity"], F.lit(0)))
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(items, zero, lambda units, item: units + F.coalesce(item["quantity"], zero))
 
 
 def total_price(items: Column) -> Column:

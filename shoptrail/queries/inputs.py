@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.sources.app_log import parse_app_log
+from shoptrail.sources.arrivals import arriving_files
 from shoptrail.sources.clickstream import parse_clickstream, parse_visits
 from shoptrail.sources.libsvm import parse_examples
 from shoptrail.sources.tables import SCHEMAS, read_table, read_text_table, table_path
 from shoptrail.storage import scratch_folder
-from shoptrail.streaming.job import arriving_files
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:

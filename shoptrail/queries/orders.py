@@ -50,6 +50,14 @@ def slowest_orders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 SLOWEST_ORDERS_SQL = f"{_ranking_sql('created_at', 'completed_at', 'INT')} QUALIFY place <= 10"
 
 
+def slowest_orders_by_aggregator(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The slowest orders, with each order's times picked by a user-defined, mergeable aggregate."""
+    return lifecycle.slowest_by_aggregator(events(spark, data_dir), TOTAL, k)
+
+
+SLOWEST_ORDERS_BY_AGGREGATOR_SQL = SLOWEST_ORDERS_SQL
+
+
 def slowest_shipments(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The orders that waited the most whole days from approval to shipping."""
     return lifecycle.slowest(events(spark, data_dir), SHIPPING, k)
@@ -146,6 +154,23 @@ ORDER_LIFECYCLE_AUDIT_SQL = f"""
 """
 
 
+def event_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their business time the events of each name arrive."""
+    return order_quality.arrival_delays(events(spark, data_dir))
+
+
+EVENT_ARRIVAL_DELAYS_SQL = f"""
+    WITH {TIMED_EVENTS},
+    sorted AS (
+        SELECT event_name, count(*) AS n, list_sort(list((epoch_us(logged_at) - epoch_us(event_time)) // 1000000)) AS s
+        FROM timed_events GROUP BY 1
+    )
+    SELECT event_name, n AS delivery_count, s[(n * 50 + 99) // 100] AS p50_seconds,
+        s[(n * 99 + 99) // 100] AS p99_seconds, s[n] AS max_seconds
+    FROM sorted
+"""
+
+
 def order_stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day's new orders, how many reached each later stage."""
     return lifecycle.stage_funnel(events(spark, data_dir))

@@ -42,10 +42,9 @@ def field_types(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     shape = F.coalesce(F.schema_of_variant(parse_any_object(line)), line)
-    samples = lines.where(line.rlike(r"\A\s*\{")).groupBy(shape.alias("shape")).agg(F.min(line).alias("line"))
-    sightings = materialize(
-        samples.select("line").mapInArrow(_sightings, "field_path string, kind string, ancestors array<string>").distinct()
-    )
+    samples = lines.where(line.rlike(r"\A\s*\{")).groupBy(shape.alias("shape")).agg(F.min(line)).drop("shape")
+    walked = samples.mapInArrow(_sightings, "field_path string, kind string, ancestors array<string>")
+    sightings = materialize(walked.distinct())
     mixed = _path_types(sightings).where(F.col("data_type") == "string").select(F.col("field_path").alias("above"))
     hidden = sightings.select("ancestors", F.explode("ancestors").alias("above")).join(mixed, "above", "left_semi")
     return _path_types(sightings.join(hidden, "ancestors", "left_anti"))
@@ -53,9 +52,8 @@ def field_types(lines: DataFrame) -> DataFrame:
 
 def _path_types(sightings: DataFrame) -> DataFrame:
     kinds = F.sort_array(F.collect_set("kind"))
-    data_type = (
-        F.when(F.size(kinds) == 1, F.get(kinds, 0)).when(kinds == F.lit(["bigint", "double"]), "double").otherwise("string")
-    )
+    is_numeric = kinds == F.lit(["bigint", "double"])
+    data_type = F.when(F.size(kinds) == 1, F.get(kinds, 0)).when(is_numeric, "double").otherwise("string")
     return sightings.groupBy("field_path").agg(data_type.alias("data_type"))
 
 

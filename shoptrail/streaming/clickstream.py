@@ -50,7 +50,8 @@ class VisitsBeforePurchase(StreamJob):
         new = clicks.select(*PAIR, F.unix_seconds("happened_at").alias("second"))
 
         def periods_around(*offsets: int) -> DataFrame:
-            return new.select(*PAIR, F.explode(F.array(*(period + offset for offset in offsets))).alias("period")).distinct()
+            periods = F.array(*(period + offset for offset in offsets))
+            return new.select(*PAIR, F.explode(periods).alias("period")).distinct()
 
         # As literals, the bounds let the scan skip the parts of the history that are out of reach.
         since, until = new.agg(F.min("second") - 2 * window, F.max("second") + 2 * window).first()

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: reading arriving files, and applying each micro-batch exactly once."""
+"""What all streaming jobs share: state that may grow large, and applying each micro-batch exactly once."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.sinks.batch_table import BatchTable
-from shoptrail.storage import Location, runs_locally
+from shoptrail.storage import runs_locally
 
 # Used unless the session says otherwise. Without a watermark the state must be free to outgrow the heap.
 _STATE_DEFAULTS = {
@@ -21,23 +21,6 @@ _STATE_DEFAULTS = {
 }
 
 
-def arriving_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder, or of a single file, under a declared schema."""
-    path = str(path)
-    if Location(spark, path).file_size() is not None:
-        # The file source takes a folder or a pattern, so a single file is given as a pattern.
-        parent, _, name = path.rpartition("/")
-        path = f"{parent or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
-
-
-def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the lines of the text files that appear in a folder. Such lines have no ``line_id``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    return reader.text(str(folder)).select(F.lit(None).cast("bigint").alias("line_id"), F.col("value").alias("line"))
-
-
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the micro-batch that first holds it. Needs the ``update`` output mode.
 
@@ -45,7 +28,8 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     shuffle. ``current_timestamp`` is fixed per micro-batch, so a row is new if it has only seen one value of it.
     """
     sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return sightings.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")).where("_is_new").drop("_is_new")
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return sightings.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
 
 
 class StreamJob(ABC):

@@ -91,7 +91,8 @@ class OverdueShipments(StreamJob):
         self.clock = self._table("clock", "logged_at timestamp")
 
     def transform(self, events: DataFrame) -> DataFrame:
-        orders = events.groupBy("order_id").agg(*stage_times([APPROVED, SHIPPED]), F.max("logged_at").alias("logged_at"))
+        last_arrival = F.max("logged_at").alias("logged_at")
+        orders = events.groupBy("order_id").agg(*stage_times([APPROVED, SHIPPED]), last_arrival)
         return orders.withColumn("due_at", plus_seconds("approved_at", self.allowed_seconds))
 
     def apply(self, rows: DataFrame, batch: str) -> None:

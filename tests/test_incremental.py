@@ -24,6 +24,13 @@ def test_order_state_resumes_with_the_first_unapplied_month(spark, data_root, tm
     assert_same_rows(state, run_sql(data, orders.ORDER_STATE_UPSERT_SQL))
 
 
+def test_order_state_picks_up_the_rest_of_a_month_that_was_still_open(spark, awkward_dir, tmp_path):
+    events = inputs.events(spark, awkward_dir)
+    OrderState(spark, tmp_path).apply_by_month(events.where(F.col("logged_at") < utc("2024-02-03")))
+    OrderState(spark, tmp_path).apply_by_month(events)
+    assert_same_rows(OrderState(spark, tmp_path).read(), run_sql(awkward_dir, orders.ORDER_STATE_UPSERT_SQL))
+
+
 def test_daily_counts_survive_a_stop_after_every_write(spark, awkward_dir, tmp_path, stop_after_commits):
     counts = stop_after_commits(lambda: orders.daily_stage_counts_refresh(spark, awkward_dir, tmp_path))
     assert_same_rows(counts, run_sql(awkward_dir, orders.DAILY_STAGE_COUNTS_REFRESH_SQL))

@@ -125,7 +125,8 @@ def test_made_up_order_logs_hold_the_same_well_formed_events(spark, tmp_path):
 def test_made_up_click_logs_feed_a_streaming_job(run, tmp_path):
     logs = [str(tmp_path / "visits"), str(tmp_path / "purchases")]
     cli.main(["generate-clickstream", *logs, "--count", "300"])
-    rows = run("stream", "visits-before-purchase", *logs, "--text", "--files-per-batch", 5, "--folder", tmp_path / "job")
+    options = ["--text", "--files-per-batch", 5, "--folder", tmp_path / "job"]
+    rows = run("stream", "visits-before-purchase", *logs, *options)
     assert 10 < len(rows) < 60
     assert all(purchased_at - visited_at == timedelta(seconds=1) for *_, purchased_at, _, visited_at in rows)
 

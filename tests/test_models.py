@@ -94,7 +94,7 @@ def test_recommendations_follow_taste_and_fall_back_on_popular_products(spark):
 
 
 def test_recommendations_are_taken_up_more_often_than_popular_products(spark, data_root):
-    rates = {row["method"]: row["hit_rate"] for row in records(models.recommendation_hit_rate(spark, data_root / "sf0.1"))}
+    rates = dict(tuples(models.recommendation_hit_rate(spark, data_root / "sf0.1").select("method", "hit_rate")))
     assert rates["collaborative"] > 1.2 * rates["popularity"]
 
 

@@ -22,7 +22,8 @@ def test_flattening_refuses_paths_that_give_one_name(spark):
 
 
 def test_unnesting_names_the_leaves_by_position(spark):
-    rows = table_from_records(spark, [([(1, ("x",)), None],), ([],), (None,)], "l array<struct<a: int, b: struct<c: string>>>")
+    schema = "l array<struct<a: int, b: struct<c: string>>>"
+    rows = table_from_records(spark, [([(1, ("x",)), None],), ([],), (None,)], schema)
     assert records(unnest(rows, "l", ["one", "two"])) == [{"one": 1, "two": "x"}, {"one": None, "two": None}]
     with pytest.raises(ValueError, match="2 fields"):
         unnest(rows, "l", ["one"])

@@ -111,7 +111,8 @@ def test_a_gap_of_exactly_the_limit_continues_a_session(spark):
 
 
 def test_spans_merge_when_nested_or_starting_together(spark):
-    spans = [("a", after(start), after(end), 1) for start, end in [(0, 5), (0, 900), (10, 20), (950, 951), (1012, 1013)]]
+    seconds = [(0, 5), (0, 900), (10, 20), (950, 951), (1012, 1013)]
+    spans = [("a", after(start), after(end), 1) for start, end in seconds]
     table = table_from_records(spark, spans, "key string, started_at timestamp, ended_at timestamp, n int")
     expected = [("a", after(0), after(951), 4), ("a", after(1012), after(1013), 1)]
     assert_same_rows(merge_spans(table, "key", 60, ["n"]), expected)

@@ -7,9 +7,9 @@ import pytest
 from shoptrail.queries import inputs, streams
 from shoptrail.queries.catalog import equivalent_sql
 from shoptrail.queries.event_logs import ORDER_LOG_QUARANTINE_SQL
+from shoptrail.sources.arrivals import arriving_lines
 from shoptrail.streaming.app_log import ErrorShareAlerts
 from shoptrail.streaming.clickstream import VisitSessions
-from shoptrail.streaming.job import arriving_lines
 from shoptrail.streaming.orders import OrderCompletion, OrderLogIngest, OverdueShipments
 from tests.awkward_data import awkward_tables, write_empty_tables, write_table
 from tests.helpers import assert_same_rows, run_sql, tuples, utc
@@ -82,8 +82,10 @@ def test_late_ordinary_lines_withdraw_an_error_alert(deliver):
     def lines(level, clock, count):
         return [(0, "a.log", f"2024-03-01 {clock}.000 {level} 1 --- [main] a.B : x")] * count
 
-    assert len(deliver(ErrorShareAlerts, "app_log", *lines("ERROR", "10:05:00", 3), *lines("INFO", "10:09:59", 12))) == 2
-    assert deliver(ErrorShareAlerts, "app_log", *lines("INFO", "10:10:00", 1)) == [("a.B", utc("2024-03-01 10:00"), 15, 3)]
+    one_in_five = lines("ERROR", "10:05:00", 3) + lines("INFO", "10:09:59", 12)
+    assert len(deliver(ErrorShareAlerts, "app_log", *one_in_five)) == 2
+    left = deliver(ErrorShareAlerts, "app_log", *lines("INFO", "10:10:00", 1))
+    assert left == [("a.B", utc("2024-03-01 10:00"), 15, 3)]
 
 
 def test_a_running_job_merges_the_sessions_that_a_late_visit_bridges(spark, tmp_path):
