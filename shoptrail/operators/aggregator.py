@@ -5,6 +5,7 @@ folded into a small buffer within each input partition, and only buffers are shu
 """
 
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -97,42 +98,75 @@ def combine_by_key(
     return aggregate(rows, aggregator, [value], keys)
 
 
-def register_aggregate(spark: SparkSession, name: str, aggregator: Aggregator) -> None:
-    """Make an aggregate with one result column callable from SQL, as ``name`` and ``name_partial``.
+def register_aggregate(spark: SparkSession, name: str, aggregator: Aggregator, keys: str | None = None) -> None:
+    """Make an aggregate with one result column callable from SQL.
 
-    ``name(x)`` works wherever a built-in aggregate does, but Spark gives it each group in one piece. It also
-    accepts the buffers that ``name_partial(x)`` returns, which is the form for groups of any size::
+    ``name(x)`` aggregates a column in any query, but Spark hands it each group in one piece. For groups of any
+    size, the table function ``name_parts`` first folds each partition into buffers, which ``name`` also takes::
 
-        SELECT name(part) FROM (SELECT name_partial(x) AS part FROM pieces GROUP BY piece)
+        SELECT name(part) FROM name_parts(TABLE(SELECT x FROM t))
+
+    ``keys`` declares, as DDL, the grouping columns that the table function is to expect first and pass on.
     """
     (result,) = StructType.fromDDL(aggregator.result).fields
+    key_fields = StructType.fromDDL(keys).fields if keys else []
+    parts_schema = StructType([*key_fields, StructField("part", StructType([_BUFFER]))])
+    parts_type = pa.struct(to_arrow_schema(parts_schema))
+
+    def as_parts(records: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        return _to_batches(((*key, (buffer,)) for *key, buffer in records), parts_type)
+
+    class Parts:
+        def __init__(self):
+            self.buffers = _OpenBuffers(aggregator, len(key_fields))
+
+        def eval(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            return as_parts(self.buffers.add(batch))
 
-    def fold(columns: Sequence[pa.Array]) -> Any:
+        def terminate(self) -> Iterator[pa.RecordBatch]:
+            return as_parts(self.buffers.drain())
+
+    def whole(*columns: pa.Array) -> Any:
         first = columns[0]
-        if pa.types.is_struct(first.type) and first.type.names == [_BUFFER.name]:
-            return aggregator.merge_pickled(pc.struct_field(first, 0).drop_null().to_pylist())
-        return aggregator.add(aggregator.start(), *columns)
+        if first.type == parts_type["part"].type:
+            buffer = aggregator.merge_pickled(pc.struct_field(first, 0).drop_null().to_pylist())
+        else:
+            buffer = aggregator.add(aggregator.start(), *columns)
+        return aggregator.finish(buffer)[0]
+
+    spark.udtf.register(f"{name}_parts", F.arrow_udtf(Parts, returnType=parts_schema))
+    spark.udf.register(name, F.arrow_udf(whole, result.dataType))
+
 
-    def to_buffer(*columns: pa.Array) -> dict:
-        return {_BUFFER.name: pickle.dumps(fold(columns))}
+class _OpenBuffers:
+    """The buffers that one task is filling. Its methods yield records of a key and a pickled buffer."""
 
-    def to_result(*columns: pa.Array) -> Any:
-        return aggregator.finish(fold(columns))[0]
+    def __init__(self, aggregator: Aggregator, key_count: int):
+        self._aggregator = aggregator
+        self._key_count = key_count
+        self._buffers = defaultdict(aggregator.start)
 
-    spark.udf.register(f"{name}_partial", F.arrow_udf(to_buffer, StructType([_BUFFER])))
-    spark.udf.register(name, F.arrow_udf(to_result, result.dataType))
+    def add(self, batch: pa.RecordBatch) -> Iterator[tuple]:
+        for key, inputs in _split_by_key(batch, self._key_count):
+            self._buffers[key] = self._aggregator.add(self._buffers[key], *inputs)
+        if len(self._buffers) >= MAX_OPEN_BUFFERS:
+            yield from self.drain()
+
+    def drain(self) -> Iterator[tuple]:
+        while self._buffers:
+            key, buffer = self._buffers.popitem()
+            yield (*key, pickle.dumps(buffer))
+
+
+def _to_batches(records: Iterator[tuple], record_type: pa.StructType) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(records, _OUTPUT_BATCH_ROWS)):
+        yield pa.RecordBatch.from_struct_array(pa.array(chunk, type=record_type))
 
 
 def _map_partitions(rows: DataFrame, to_records: Callable, schema: StructType) -> DataFrame:
     """Run a function from Arrow batches to tuples over every partition."""
     record_type = pa.struct(to_arrow_schema(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = to_records(batches)
-        while chunk := list(islice(records, _OUTPUT_BATCH_ROWS)):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, type=record_type))
-
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(lambda batches: _to_batches(to_records(batches), record_type), schema)
 
 
 def _split_by_key(batch: pa.RecordBatch, key_count: int) -> Iterator[tuple[tuple, list[pa.Array]]]:
@@ -152,19 +186,10 @@ def _split_by_key(batch: pa.RecordBatch, key_count: int) -> Iterator[tuple[tuple
 
 
 def _fold_partition(aggregator: Aggregator, key_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    buffers = {}
+    buffers = _OpenBuffers(aggregator, key_count)
     for batch in batches:
-        for key, inputs in _split_by_key(batch, key_count):
-            buffers[key] = aggregator.add(buffers[key] if key in buffers else aggregator.start(), *inputs)
-        if len(buffers) >= MAX_OPEN_BUFFERS:
-            yield from _drain(buffers)
-    yield from _drain(buffers)
-
-
-def _drain(buffers: dict) -> Iterator[tuple]:
-    while buffers:
-        key, buffer = buffers.popitem()
-        yield (*key, pickle.dumps(buffer))
+        yield from buffers.add(batch)
+    yield from buffers.drain()
 
 
 def _merge_groups(

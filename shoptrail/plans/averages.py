@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from shoptrail.functions.records import quoted
 from shoptrail.operators.aggregator import Aggregator, aggregate, combine_by_key, register_aggregate
 
-_ROWS_PER_PIECE = 1_000_000
-
 
 def add_elementwise(one: tuple, other: tuple) -> tuple:
     """Merge two buffers of sums."""
@@ -56,15 +54,15 @@ def average_salary_by_sql(
 ) -> DataFrame:
     """The same mean from SQL text. The ``function`` and the ``view`` stay registered for further queries.
 
-    The view is aggregated in pieces of bounded size, so that no task receives all salaries.
+    Each partition of the view is folded where it lies, so that no salary is shuffled.
     """
     spark = employees.sparkSession
     register_aggregate(spark, function, mean)
     employees.select("name", "salary").createOrReplaceTempView(view)
+    # On its own, a Python aggregate of no rows gives no row; as a subquery it gives null.
     return spark.sql(f"""
-        WITH pieces AS (
-            SELECT salary, monotonically_increasing_id() DIV {_ROWS_PER_PIECE} AS piece FROM {quoted(view)}
-        ),
-        parts AS (SELECT {quoted(f"{function}_partial")}(salary) AS part FROM pieces GROUP BY piece)
-        SELECT (SELECT {quoted(function)}(part) FROM parts) AS average_salary
+        SELECT (
+            SELECT {quoted(function)}(part)
+            FROM {quoted(f"{function}_parts")}(TABLE(SELECT salary FROM {quoted(view)}))
+        ) AS average_salary
     """)

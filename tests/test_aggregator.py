@@ -52,9 +52,9 @@ def test_a_task_hands_on_its_buffers_when_it_holds_too_many(monkeypatch):
 
 
 def test_any_sql_text_can_call_a_registered_aggregate_directly_or_in_two_levels(spark, numbers):
-    register_aggregate(spark, "own_mean", MEAN)
+    register_aggregate(spark, "own_mean", MEAN, keys="key bigint")
     numbers.createOrReplaceTempView("numbers")
     expected = tuples(numbers.groupBy("key").avg("value"))
     assert_same_rows(spark.sql("SELECT key, own_mean(value) FROM numbers GROUP BY key"), expected)
-    parts = "SELECT key, own_mean_partial(value) AS part FROM numbers GROUP BY key, side"
-    assert_same_rows(spark.sql(f"SELECT key, own_mean(part) FROM ({parts}) GROUP BY key"), expected)
+    parts = "own_mean_parts(TABLE(SELECT key, value FROM numbers))"
+    assert_same_rows(spark.sql(f"SELECT key, own_mean(part) FROM {parts} GROUP BY key"), expected)
