@@ -40,9 +40,18 @@ def spread_join(
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"unknown kind of join: {how!r}")
     hot_keys = materialize(_hot_keys(left, right, keys, band_rows))
-    joined = _banded(left, hot_keys, keys, "left", "right").join(
-        _banded(right, hot_keys, keys, "right", "left"), [*keys, "_left_band", "_right_band"], how
-    )
+    if hot_keys.isEmpty():
+        on = list(keys)
+        sides = left.withColumn("_left_copied", F.lit(False)), right.withColumn("_right_copied", F.lit(False))
+    else:
+        on = [*keys, "_left_band", "_right_band"]
+        # With an explicit count, Spark won't merge partitions whose input is small but whose output is not.
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sides = (
+            _banded(left, hot_keys, keys, "left", "right").repartition(tasks, *on),
+            _banded(right, hot_keys, keys, "right", "left").repartition(tasks, *on),
+        )
+    joined = sides[0].join(sides[1], on, how)
     is_matched = F.col("_left_copied").isNotNull() & F.col("_right_copied").isNotNull()
     # A copied row has partners for certain, so a copy that met an empty band is not an unmatched row.
     is_unmatched = ~F.coalesce("_left_copied", "_right_copied")

@@ -17,7 +17,8 @@ PUNCTUATION = "-+.^:,"
 def words(texts: DataFrame, column: str = "text") -> DataFrame:
     """One row per ``word`` in a column of lines or whole documents."""
     line = F.col("line")
-    lines = texts.select(F.explode(F.split(column, r"\r\n|\n|\r")).alias("line"))
+    with_line_feeds = F.replace(F.replace(column, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    lines = texts.select(F.explode(F.split(with_line_feeds, "\n")).alias("line"))
     tokens = F.split(F.regexp_replace(F.rtrim(line), f"[{PUNCTUATION}]", ""), " ")
     return lines.where((line == "") | (F.rtrim(line) != "")).select(F.explode(tokens).alias("word"))
 

@@ -8,7 +8,7 @@ from shoptrail.queries import inputs
 from shoptrail.queries.shared_sql import ENTRIES, LOG_TIME, UUID, runs
 from shoptrail.sources import app_log as app_log_format
 from shoptrail.sources.bad_lines import DROP, BadLines
-from shoptrail.sources.tables import read_table, read_text_table
+from shoptrail.sources.tables import read_spread_table, read_table
 
 
 def app_log_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ APP_LOG_STATS_SQL = f"""
 
 def parse_app_log(spark: SparkSession, data_dir: str, bad_lines: BadLines = DROP) -> DataFrame:
     """The log as a typed table of time, level, process, thread, logger and message."""
-    return app_log_format.parse_app_log(read_text_table(spark, data_dir, "app_log"), bad_lines)
+    return app_log_format.parse_app_log(read_spread_table(spark, data_dir, "app_log"), bad_lines)
 
 
 PARSE_APP_LOG_SQL = f"WITH {ENTRIES} SELECT * FROM entries"

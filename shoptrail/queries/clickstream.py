@@ -13,7 +13,7 @@ from shoptrail.sinks.tables import store_table
 from shoptrail.sources.bad_lines import DROP, BadLines
 from shoptrail.sources.clickstream import parse_clickstream, parse_purchases
 from shoptrail.sources.lines import read_lines
-from shoptrail.sources.tables import read_table, read_text_table
+from shoptrail.sources.tables import read_spread_table, read_table
 from shoptrail.storage import scratch_folder
 
 _LOGS = ("visit_log", "purchase_log")
@@ -36,7 +36,7 @@ def ingest_clickstream(
     spark: SparkSession, data_dir: str, folder: str | None = None, bad_lines: BadLines = DROP
 ) -> DataFrame:
     """Both logs as one stored, typed table."""
-    clicks = parse_clickstream(*(read_text_table(spark, data_dir, name) for name in _LOGS), bad_lines)
+    clicks = parse_clickstream(*(read_spread_table(spark, data_dir, name) for name in _LOGS), bad_lines)
     return store_table(clicks, folder or scratch_folder(spark, "clickstream"))
 
 
@@ -46,7 +46,7 @@ INGEST_CLICKSTREAM_SQL = f"WITH {CLICKS} SELECT * FROM clicks"
 def write_clickstream_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the typed visits and purchases as clean logs, and give their lines as read back."""
     folders = {kind: scratch_folder(spark, f"{kind}-export") for kind in ("visit", "purchase")}
-    purchases = parse_purchases(read_text_table(spark, data_dir, "purchase_log"))
+    purchases = parse_purchases(read_spread_table(spark, data_dir, "purchase_log"))
     export_clickstream(inputs.visits(spark, data_dir), purchases, *folders.values(), mode="overwrite")
     return DataFrame.union(
         *(read_lines(spark, folder).select(F.lit(kind).alias("kind"), "line") for kind, folder in folders.items())

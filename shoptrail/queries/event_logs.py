@@ -14,7 +14,7 @@ from shoptrail.sources.bad_lines import DROP, BadLines, rejected_lines
 from shoptrail.sources.json_schema import field_types
 from shoptrail.sources.lines import read_lines
 from shoptrail.sources.order_events import classify_order_log, parse_envelopes, parse_order_json, parse_order_log
-from shoptrail.sources.tables import read_text_table
+from shoptrail.sources.tables import read_spread_table
 from shoptrail.storage import scratch_folder
 
 
@@ -69,7 +69,7 @@ ORDER_JSON_REPORTS_SQL = f"""
 
 def parse_event_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-log lines as header fields, event name and raw payload."""
-    return parse_envelopes(read_text_table(spark, data_dir, "order_log"))
+    return parse_envelopes(read_spread_table(spark, data_dir, "order_log"))
 
 
 PARSE_EVENT_ENVELOPE_SQL = f"WITH {ENVELOPES} SELECT * EXCLUDE (line) FROM envelopes WHERE logged_at IS NOT NULL"
@@ -79,7 +79,7 @@ def decode_order_log(
     spark: SparkSession, data_dir: str, folder: str | None = None, bad_lines: BadLines = DROP
 ) -> DataFrame:
     """The text event log as a stored, typed table."""
-    events = parse_order_log(read_text_table(spark, data_dir, "order_log"), bad_lines)
+    events = parse_order_log(read_spread_table(spark, data_dir, "order_log"), bad_lines)
     return store_table(events, folder or scratch_folder(spark, "decoded-events"))
 
 
@@ -88,7 +88,7 @@ DECODE_ORDER_LOG_SQL = f"WITH {LOG_EVENTS} SELECT * EXCLUDE (envelope_name) FROM
 
 def order_log_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The event-log lines that can't be decoded, stored with the reason."""
-    rejected = rejected_lines(classify_order_log(read_text_table(spark, data_dir, "order_log")))
+    rejected = rejected_lines(classify_order_log(read_spread_table(spark, data_dir, "order_log")))
     return store_table(rejected, folder or scratch_folder(spark, "quarantine"))
 
 
@@ -99,7 +99,7 @@ def ingest_order_json(
     spark: SparkSession, data_dir: str, folder: str | None = None, bad_lines: BadLines = DROP
 ) -> DataFrame:
     """The JSON event lines as a stored, typed table."""
-    events = parse_order_json(read_text_table(spark, data_dir, "order_json"), bad_lines)
+    events = parse_order_json(read_spread_table(spark, data_dir, "order_json"), bad_lines)
     return store_table(events, folder or scratch_folder(spark, "json-events"))
 
 
@@ -108,13 +108,13 @@ INGEST_ORDER_JSON_SQL = f"WITH {JSON_EVENTS} SELECT * FROM json_events"
 
 def infer_order_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path in the JSON event lines with its type, so that new and changed fields show."""
-    return field_types(read_text_table(spark, data_dir, "order_json"))
+    return field_types(read_spread_table(spark, data_dir, "order_json"))
 
 
 def reconcile_order_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the text or the JSON copy of the log lost or repeated."""
-    text_events = parse_order_log(read_text_table(spark, data_dir, "order_log"))
-    return reconcile(text_events, parse_order_json(read_text_table(spark, data_dir, "order_json")))
+    text_events = parse_order_log(read_spread_table(spark, data_dir, "order_log"))
+    return reconcile(text_events, parse_order_json(read_spread_table(spark, data_dir, "order_json")))
 
 
 RECONCILE_ORDER_LOGS_SQL = f"""
@@ -137,7 +137,7 @@ def write_event_log(
 ) -> DataFrame:
     """Append the archive to a text event log, and give the log's lines as read back."""
     folder = folder or scratch_folder(spark, "event-log")
-    append_event_log(read_text_table(spark, data_dir, "order_events"), folder, pid, thread)
+    append_event_log(read_spread_table(spark, data_dir, "order_events"), folder, pid, thread)
     lines = parse_envelopes(read_lines(spark, folder).select("line", F.col("line").alias("text")))
     header = F.left("text", F.length("text") - F.length("payload"))
     return lines.select(_payload_ids("payload"), header.alias("header"), "payload")
@@ -146,6 +146,6 @@ def write_event_log(
 def write_event_json(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Append the archive to JSON-lines files, and give their lines as read back."""
     folder = folder or scratch_folder(spark, "event-json")
-    append_event_json(read_text_table(spark, data_dir, "order_events"), folder)
+    append_event_json(read_spread_table(spark, data_dir, "order_events"), folder)
     field_names = F.array_join(F.sort_array(F.json_object_keys("line")), ",")
     return read_lines(spark, folder).select(_payload_ids("line"), field_names.alias("field_names"), "line")

@@ -7,7 +7,7 @@ from shoptrail.sources.app_log import parse_app_log
 from shoptrail.sources.arrivals import arriving_files
 from shoptrail.sources.clickstream import parse_clickstream, parse_visits
 from shoptrail.sources.libsvm import parse_examples
-from shoptrail.sources.tables import SCHEMAS, read_table, read_text_table, table_path
+from shoptrail.sources.tables import SCHEMAS, read_spread_table, read_table, table_path
 from shoptrail.storage import scratch_folder
 
 
@@ -18,27 +18,27 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the application log."""
-    return parse_app_log(read_text_table(spark, data_dir, "app_log"))
+    return parse_app_log(read_spread_table(spark, data_dir, "app_log"))
 
 
 def visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed visits."""
-    return parse_visits(read_text_table(spark, data_dir, "visit_log"))
+    return parse_visits(read_spread_table(spark, data_dir, "visit_log"))
 
 
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed visits and purchases."""
-    return parse_clickstream(*(read_text_table(spark, data_dir, name) for name in ("visit_log", "purchase_log")))
+    return parse_clickstream(*(read_spread_table(spark, data_dir, name) for name in ("visit_log", "purchase_log")))
 
 
 def examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed labelled vectors."""
-    return parse_examples(read_text_table(spark, data_dir, "libsvm_lines"))
+    return parse_examples(read_spread_table(spark, data_dir, "libsvm_lines"))
 
 
 def text_files(spark: SparkSession, data_dir: str, table: str, feed: str | None = None) -> str:
     """Unpack a table of lines, or one feed of it, unchanged into text files, and return their folder."""
-    lines = read_text_table(spark, data_dir, table)
+    lines = read_spread_table(spark, data_dir, table)
     folder = scratch_folder(spark, feed or table)
     (lines.where(F.col("feed") == feed) if feed else lines).select("line").write.text(folder)
     return folder

@@ -12,7 +12,7 @@ from shoptrail.ml.split import DEFAULT_SPLIT, Split
 from shoptrail.queries import inputs
 from shoptrail.sources.bad_lines import DROP, BadLines
 from shoptrail.sources.libsvm import parse_examples
-from shoptrail.sources.tables import read_text_table
+from shoptrail.sources.tables import read_spread_table
 from shoptrail.storage import materialize
 
 _DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
@@ -34,7 +34,7 @@ _EXAMPLES = rf"""
 
 def load_labeled_vectors(spark: SparkSession, data_dir: str, bad_lines: BadLines = DROP) -> DataFrame:
     """The sparse labelled vectors, with a constant bias feature after the last one found."""
-    examples = materialize(parse_examples(read_text_table(spark, data_dir, "libsvm_lines"), bad_lines))
+    examples = materialize(parse_examples(read_spread_table(spark, data_dir, "libsvm_lines"), bad_lines))
     return vectors.with_bias(examples, vectors.count_features(examples))
 
 

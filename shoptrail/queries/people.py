@@ -6,7 +6,7 @@ from shoptrail import jobs
 from shoptrail.queries import inputs
 from shoptrail.sources.bad_lines import DROP, BadLines
 from shoptrail.sources.people import parse_people_feeds
-from shoptrail.sources.tables import read_text_table
+from shoptrail.sources.tables import read_spread_table
 
 _PERSONS = """
     delimited AS (
@@ -83,7 +83,7 @@ PEOPLE_RUNTIME_SCHEMA_SQL = """
 
 def ingest_people_feeds(spark: SparkSession, data_dir: str, bad_lines: BadLines = DROP) -> DataFrame:
     """The comma-separated, semicolon-separated and JSON feeds of people as one typed table."""
-    return parse_people_feeds(read_text_table(spark, data_dir, "person_lines"), bad_lines)
+    return parse_people_feeds(read_spread_table(spark, data_dir, "person_lines"), bad_lines)
 
 
 INGEST_PEOPLE_FEEDS_SQL = f"""

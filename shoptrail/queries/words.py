@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import jobs
 from shoptrail.plans import words
-from shoptrail.sources.tables import read_text_table
+from shoptrail.sources.tables import read_spread_table
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of occurrences of every word."""
-    return words.word_counts(read_text_table(spark, data_dir, "documents"))
+    return words.word_counts(read_spread_table(spark, data_dir, "documents"))
 
 
 WORD_COUNT_SQL = r"""
@@ -24,7 +24,7 @@ WORD_COUNT_SQL = r"""
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The most frequent words."""
-    return jobs.find_top_words(spark, read_text_table(spark, data_dir, "documents"), k)
+    return jobs.find_top_words(spark, read_spread_table(spark, data_dir, "documents"), k)
 
 
 TOP_WORDS_SQL = f"""
@@ -35,4 +35,4 @@ TOP_WORDS_SQL = f"""
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent words, found in memory that doesn't grow with the vocabulary."""
-    return words.frequent_words(read_text_table(spark, data_dir, "documents"))
+    return words.frequent_words(read_spread_table(spark, data_dir, "documents"))

@@ -12,11 +12,13 @@ DEFAULT_SETTINGS = {
     # Unlike the legacy default, this type has the statistics that let filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# Noting the Python line behind every column expression takes longer than building the expression.
+_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
 def get_session(name: str = "shoptrail", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one. Master and resources come from ``spark-submit`` or from ``settings``."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,13 +53,20 @@ class BatchTable:
         """The names of the applied batches, oldest first."""
         return [commit.batch for commit in self._commits]
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` in its (key) columns."""
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows. Both arguments narrow them at the scan, before a key's versions are compared.
+
+        Args:
+            matching: Keeps the rows that agree with one of its rows. Its columns must be among the keys.
+            where: A condition that, once a key meets it, all the key's later versions meet too.
+        """
         live = self._live_commits()
         if not live:
             return table_from_records(self._spark, [], self._schema)
         reader = self._spark.read.schema(f"{self._schema}, _version bigint, _removed boolean")
         rows = reader.parquet(*map(self._data_folder, live))
+        if where is not None:
+            rows = rows.where(where | F.col("_removed"))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if self._keys and len(live) > 1:

@@ -43,8 +43,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of text that is about to be parsed, on all cores even if it is stored as one row group."""
+def read_spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table whose rows are costly to parse or format, on all cores even if it is stored as one row group."""
     rows = read_table(spark, data_dir, name)
     size = Location(spark, table_path(data_dir, name)).file_size()
     is_lone_file = size is not None and size in _SHARE_OUT_BYTES

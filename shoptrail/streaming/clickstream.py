@@ -92,7 +92,9 @@ class VisitSessions(StreamJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         spans = slot_spans(rows, ["client_id"], "happened_at", self.gap_seconds, {"visit_count": is_visit()})
-        before = self.sessions.read(matching=rows.select("client_id").distinct())
+        (reach,) = rows.agg(F.unix_seconds(F.min("happened_at")) - self.gap_seconds).first()
+        is_within_reach = F.col("ended_at") >= F.timestamp_seconds(F.lit(reach))
+        before = self.sessions.read(matching=rows.select("client_id").distinct(), where=is_within_reach)
         after = merge_spans(before.unionByName(spans.drop("slot")), "client_id", self.gap_seconds, ["visit_count"])
         changed = after.join(before, [*self._KEYS, "visit_count"], "left_anti")
         self.sessions.upsert(changed, batch, remove=before.join(after, self._KEYS, "left_anti"))

@@ -133,8 +133,9 @@ def test_spread_join_equals_the_plain_join(spark, how):
 
 
 def test_spread_join_shares_a_hot_key_among_tasks(spark, setting):
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    left, right = (spark.range(400).select(F.lit("hot").alias("key"), F.col("id").alias(name)) for name in "lr")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    one_task = spark.range(0, 400, 1, 1)
+    left, right = (one_task.select(F.lit("hot").alias("key"), F.col("id").alias(name)) for name in "lr")
     sizes = dict(spread_join(left, right, ["key"], band_rows=25).groupBy(F.spark_partition_id()).count().collect())
     assert sum(sizes.values()) == 400 * 400
     assert max(sizes.values()) < 400 * 400 / 4
