@@ -20,7 +20,7 @@ from shoptrail.sinks.tables import store_table
 from shoptrail.sources.arrivals import arriving_files, arriving_lines
 from shoptrail.sources.bad_lines import ACTIONS, BadLines
 from shoptrail.sources.tables import SCHEMAS
-from shoptrail.streaming import app_log, clickstream, orders
+from shoptrail.streaming import app_log, clickstream, orders, scoring
 
 # Streaming job -> its class and the kinds of table that it reads.
 STREAM_JOBS = {
@@ -32,6 +32,7 @@ STREAM_JOBS = {
     "visits-before-purchase": (clickstream.VisitsBeforePurchase, ["visit_log", "purchase_log"]),
     "visit-sessions": (clickstream.VisitSessions, ["visit_log"]),
     "error-share-alerts": (app_log.ErrorShareAlerts, ["app_log"]),
+    "example-scores": (scoring.ExampleScores, ["libsvm_lines"]),
 }
 
 Runner = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -175,6 +176,14 @@ def _add_generators(commands: _Commands) -> None:
         command.add_argument("--start", type=_instant, default=DEFAULT_START, help="an ISO time, by default in UTC")
 
 
+def _options_for(job: Callable, name: str, **options) -> dict:
+    """The options that were given, provided that the job takes them."""
+    given = {option: value for option, value in options.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{name} takes no {' or '.join(sorted(unknown))}")
+    return given
+
+
 def _run_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     job_class, tables = STREAM_JOBS[args.job]
     if len(args.inputs) != len(tables) or (args.text and "order_events" in tables):
@@ -185,7 +194,7 @@ def _run_stream(spark: SparkSession, args: Namespace) -> DataFrame:
         else arriving_files(spark, path, SCHEMAS[table], args.files_per_batch)
         for path, table in zip(args.inputs, tables)
     ]
-    job = job_class(spark, args.folder)
+    job = job_class(spark, args.folder, **_options_for(job_class, args.job, model_folder=args.model))
     job.start(*streams, interval=args.interval).awaitTermination()
     return job.result()
 
@@ -196,19 +205,23 @@ def _add_streams(commands: _Commands) -> None:
     command.add_argument("inputs", nargs="+", help="the folders in which files arrive")
     command.add_argument("--folder", required=True, help="where the job keeps its progress and tables")
     command.add_argument("--text", action="store_true", help="the files are plain text, not Parquet")
+    command.add_argument("--model", metavar="FOLDER", help="the saved classifier for example-scores")
     command.add_argument("--files-per-batch", type=int)
     command.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
 
 
+def _run_query(spark: SparkSession, args: Namespace) -> DataFrame:
+    query = all_queries()[args.name]
+    return query(spark, args.data_dir, **_options_for(query, args.name, folder=args.folder, k=args.top))
+
+
 def _add_catalog(commands: _Commands) -> None:
     commands.add("list", "list the ready-made queries", None, gives_table=False)
-    command = commands.add(
-        "query",
-        "run a ready-made query on a folder of Parquet tables",
-        lambda spark, args: all_queries()[args.name](spark, args.data_dir),
-    )
+    command = commands.add("query", "run a ready-made query on a folder of Parquet tables", _run_query)
     command.add_argument("name", choices=all_queries(), metavar="name")
     command.add_argument("data_dir")
+    command.add_argument("--folder", help="where a query that maintains a stored table keeps it")
+    command.add_argument("--top", type=int, metavar="K", help="the length of a top list")
 
 
 def build_parser() -> ArgumentParser:

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import DAY, MICROS_PER_SECOND, utc_date
 from shoptrail.plans.lifecycle import event_time
 from shoptrail.sinks.batch_table import BatchTable
-from shoptrail.storage import materialize
 
-_LEDGER_SCHEMA = "event_day date, event_name string, event_id string"
+_LEDGER_SCHEMA = "event_day date, event_name string, event_id string, load string"
 _SUMMARY_SCHEMA = "event_day date, event_name string, event_count bigint, refreshed_by string"
 
 
@@ -28,10 +27,11 @@ class DailyCounts:
         if name in self._summary.batches:
             return
         dated = events.select(utc_date(event_time()).alias("event_day"), "event_name", "event_id")
-        entries = materialize(dated.where(F.col("event_day").isNotNull()).distinct())
-        # Sorted by day, the ledger's row groups let the filter below skip the days that aren't touched.
+        entries = dated.where(F.col("event_day").isNotNull()).distinct().withColumn("load", F.lit(name))
+        # Sorted by day, the ledger's row groups let the filters below skip other loads and untouched days.
         self._ledger.append(entries.sortWithinPartitions("event_day"), name)
-        days = [day for (day,) in entries.select("event_day").distinct().collect()]
+        touched = self._ledger.read().where(F.col("load") == name).select("event_day").distinct()
+        days = [day for (day,) in touched.collect()]
         counts = (
             self._ledger.read()
             .where(F.col("event_day").isin(days))
@@ -45,5 +45,6 @@ class DailyCounts:
         last_micros = events.agg(F.unix_micros(F.max("logged_at"))).first()[0] or 0
         is_recent = F.col("logged_at") > F.timestamp_micros(F.lit(last_micros - recent_seconds * MICROS_PER_SECOND))
         self.load(events.where(~is_recent), f"history-{last_micros}")
-        self.load(events.where(is_recent), recent_load := f"recent-{last_micros}")
+        recent_load = f"recent-{last_micros}"
+        self.load(events.where(is_recent), recent_load)
         return self.read().withColumn("was_refreshed", F.col("refreshed_by") == recent_load).drop("refreshed_by")

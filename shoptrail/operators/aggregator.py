@@ -18,17 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from shoptrail.operators.lookup import table_from_records
 
 # A task hands on its buffers once it holds this many, so its memory doesn't grow with the number of keys.
 MAX_OPEN_BUFFERS = 100_000
-# A key's buffers, up to one per input partition, are merged in this many lanes before the lanes are merged.
+# Without keys, the buffers, one per input partition, are merged in this many lanes before the lanes are merged.
 MERGE_LANES = 64
 _OUTPUT_BATCH_ROWS = 10_000
 _BUFFER = StructField("_buffer", BinaryType())
-_LANE = StructField("_lane", IntegerType())
 
 
 @dataclass(frozen=True)
@@ -63,16 +62,12 @@ def aggregate(
     Keys are columns of plain values, such as text, whole numbers or dates. Null is a key like any other.
     """
     key_fields = [StructField(name, rows.schema[name].dataType) for name in keys]
-    buffer_schema = StructType([*key_fields, _BUFFER])
     columns = rows.select(*keys, *(F.col(name).alias(f"_input_{index}") for index, name in enumerate(inputs)))
-    buffers = _map_partitions(columns, partial(_fold_partition, aggregator, len(keys)), buffer_schema)
-
-    laned = buffers.select((F.spark_partition_id() % MERGE_LANES).alias(_LANE.name), "*")
-    lanes = _merge_groups(laned, aggregator, lambda buffer: (pickle.dumps(buffer),), [_BUFFER]).drop(_LANE.name)
+    fold = partial(_fold_partition, aggregator, len(keys))
+    buffers = _map_partitions(columns, fold, StructType([*key_fields, _BUFFER]))
     if not keys:
-        empty = [(pickle.dumps(aggregator.start()),)]
-        lanes = lanes.union(table_from_records(rows.sparkSession, empty, buffer_schema.toDDL()))
-    return _merge_groups(lanes, aggregator, aggregator.finish, StructType.fromDDL(aggregator.result).fields)
+        buffers = _merged_into_lanes(buffers, aggregator)
+    return _merge_groups(buffers, aggregator, aggregator.finish, StructType.fromDDL(aggregator.result).fields)
 
 
 def combine_by_key(
@@ -192,6 +187,14 @@ def _fold_partition(aggregator: Aggregator, key_count: int, batches: Iterator[pa
     yield from buffers.drain()
 
 
+def _merged_into_lanes(buffers: DataFrame, aggregator: Aggregator) -> DataFrame:
+    """Cut a whole table's buffers down to a few, and add an empty one so that there is at least one."""
+    laned = buffers.select((F.spark_partition_id() % MERGE_LANES).alias("_lane"), _BUFFER.name)
+    lanes = _merge_groups(laned, aggregator, lambda buffer: (pickle.dumps(buffer),), [_BUFFER]).drop("_lane")
+    empty = [(pickle.dumps(aggregator.start()),)]
+    return lanes.union(table_from_records(buffers.sparkSession, empty, buffers.schema.toDDL()))
+
+
 def _merge_groups(
     buffers: DataFrame, aggregator: Aggregator, emit: Callable[[Any], tuple], emitted: Sequence[StructField]
 ) -> DataFrame:

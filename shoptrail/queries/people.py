@@ -47,7 +47,7 @@ ADULT_COUNT_SQL = f"""
 
 def people_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """People per age in the JSON feed, read without a declared schema and queried in SQL."""
-    return jobs.profile_ages(spark, _feed_files(spark, data_dir, "people_json"))
+    return jobs.profile_ages(spark, _feed_files(spark, data_dir, "people_json"), view="people_json")
 
 
 PEOPLE_AGE_PROFILE_SQL = f"""
@@ -59,7 +59,7 @@ PEOPLE_AGE_PROFILE_SQL = f"""
 
 def teenager_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teenagers of the comma-separated feed, each as a label and a field map."""
-    return jobs.label_teenagers(spark, _feed_files(spark, data_dir, "people_txt"))
+    return jobs.label_teenagers(spark, _feed_files(spark, data_dir, "people_txt"), view="people_txt")
 
 
 TEENAGER_LABELS_SQL = f"""
@@ -71,7 +71,7 @@ TEENAGER_LABELS_SQL = f"""
 
 def people_runtime_schema(spark: SparkSession, data_dir: str, columns: str = "name age") -> DataFrame:
     """Every line of the comma-separated feed as string columns that are named at run time, with a label."""
-    return jobs.label_delimited_rows(spark, _feed_files(spark, data_dir, "people_txt"), columns)
+    return jobs.label_delimited_rows(spark, _feed_files(spark, data_dir, "people_txt"), columns, view="people_fields")
 
 
 PEOPLE_RUNTIME_SCHEMA_SQL = """

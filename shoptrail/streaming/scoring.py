@@ -8,10 +8,14 @@ from shoptrail.streaming.job import StreamJob
 
 
 class ExampleScores(StreamJob):
-    """Stores the probability of label 1 for each well-formed LIBSVM line, by the model in ``model_folder``."""
+    """Stores the probability of label 1 for each well-formed LIBSVM line.
 
-    def __init__(self, spark: SparkSession, folder: str, model_folder: str):
+    The classifier is loaded from ``model_folder``, by default ``model`` in the job's own folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, model_folder: str | None = None):
         super().__init__(spark, folder)
+        model_folder = model_folder or f"{self.folder}/model"
         self.classifier = Classifier.load(spark, model_folder)
         if self.classifier is None:
             raise FileNotFoundError(f"no classifier is saved in {model_folder}")

@@ -19,7 +19,7 @@ from tests.helpers import utc
 
 ALL_SCHEMAS = SCHEMAS | {"orders": "o_orderkey bigint", "events": "event_id bigint"}
 # The last two sort differently by code point than by UTF-16 unit.
-ODD_TEXTS = ["", " ", "a", "A", "a ", "é", "～", "\U0001f331"]
+ODD_TEXTS = ["", " ", "a", "A", "a ", "é", "\uff5e", "\U0001f331"]
 
 
 def write_table(data_dir: Path, name: str, rows: list, files: int = 3) -> None:
@@ -72,7 +72,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "airline_rates": [(pick([None, *ODD_TEXTS]), pick([None, -1, 9, 2**31 - 1])) for _ in range(80)]
         + [("unrated", None)],
         "documents": list(
-            enumerate([None, *("".join(rng.choices("ab  .,^-\t\r\n é", k=size)) for size in range(60))])
+            enumerate([None, *("".join(rng.choices("ab  .,^-\t\r\n\u00a0é", k=size)) for size in range(60))])
         ),
         "orders": [(number,) for number in range(20)],
         "events": [(1,)] * 20,
@@ -104,7 +104,7 @@ def _items(rng: random.Random) -> list | None:
     def item() -> dict:
         return {
             "id": "item",
-            "description": _rarely(rng, "plain", None, 'two\nlines "quoted" ] OrderShipped:{   \U0001f331'),
+            "description": _rarely(rng, "plain", None, 'two\nlines "quoted" ] OrderShipped:{ \u2028 \U0001f331'),
             "quantity": _rarely(rng, rng.randint(1, 5), None, 0, -1),
             "price": _rarely(rng, rng.randint(1, 400) / 4, None, float("nan"), float("inf")),
             "category": rng.choice(["LAPTOPS", "LAPTOPS", "laptops", "SOFTWARE", None]),
@@ -171,7 +171,7 @@ def _app_line(rng: random.Random) -> str:
     level = rng.choice(["ERROR", "ERROR", " WARN", " INFO", "DEBUG", "error"])
     logger = _rarely(rng, rng.choice(["a.B", "a.B", "a-1.b.C$_d"]), "Plain", "a..B", "a.[B]", "a_b.C")
     order = order_id(rng.randrange(70))
-    message = rng.choice(["", " ", "  two 007 ", " x] a.B:  ", f" {order}/{order.upper()}", f"f{order}0"])
+    message = rng.choice(["", " ", "  two 007 ", " x] a.B: \u2028", f" {order}/{order.upper()}", f"f{order}0"])
     return f"{written} {level} 1 --- [{rng.choice(['main', ' main'])}] {logger}{rng.choice(['', '   '])}:{message}"
 
 
@@ -199,6 +199,6 @@ def _person(rng: random.Random) -> tuple[str, str]:
         fields = {"name": _rarely(rng, name, None, 5), "age" if feed == "people_json" else "salary": number}
         text = json.dumps(_rarely(rng, fields, {}, {"Age": "x", **fields}, {"desk": {"floor": [1]}, **fields}))
         return feed, _rarely(rng, text, "", text[:-1], f"{text},", f"[{text}]")
-    age = rng.choice(["12", " 13", "\t+019 ", "18", "20", "-18", "", "age", "18.5", "1234567890", "١٨"])
+    age = rng.choice(["12", " 13", "\t+019 ", "18", "20", "-18", "", "age", "18.5", "1234567890", "\u0661\u0668"])
     fields = [name, age, rng.choice(["", " Buyer\t"]), "more"][: rng.randint(1, 4)]
     return feed, (";" if feed == "people_csv" else ",").join(fields)

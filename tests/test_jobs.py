@@ -105,12 +105,17 @@ def test_people_commands(run):
     assert run("average-salary", employees) == run("average-salary-sql", employees) == [(750_000_000.0,)]
 
 
-def test_training_reports_each_iteration_and_saves_the_model(run, tmp_path, caplog):
+def test_training_reports_each_iteration_and_saves_a_model_that_a_stream_can_use(run, tmp_path, caplog):
     lines = [f"{int(number > 0)} 3:{number / 10}" for number in range(-30, 30)]
     (report,) = run("train-classifier", lines, "--max-iterations", 2, "--model", tmp_path / "model")
     assert (report[0], report[1], report[4], report[6]) == (60, 3, 2, 1.0)
     assert sum("objective after" in message for message in caplog.messages) == 3
-    assert any((tmp_path / "model").iterdir())
+
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "new.txt").write_text("0 3:-9\n1 3:9\n")
+    options = ["--text", "--model", tmp_path / "model", "--folder", tmp_path / "job"]
+    scores = run("stream", "example-scores", tmp_path / "inbox", *options)
+    assert [(label, score > 0.5) for _, label, score in scores] == [(0, False), (1, True)]
 
 
 def test_made_up_order_logs_hold_the_same_well_formed_events(spark, tmp_path):
@@ -138,6 +143,14 @@ def test_queries_are_listed_and_printed(data_dir, capsys):
     assert "only showing top 2 rows" in capsys.readouterr().out
 
 
+def test_a_query_takes_the_options_that_it_has_parameters_for(spark, run, data_dir, tmp_path):
+    assert len(run("query", "slowest_orders", data_dir, "--top", 3)) == 3
+    rejected = run("query", "order_log_quarantine", data_dir, "--folder", tmp_path)
+    assert rejected == tuples(spark.read.parquet(str(tmp_path)))
+    with pytest.raises(SystemExit, match="takes no folder"):
+        run("query", "slowest_orders", data_dir, "--folder", tmp_path)
+
+
 def test_keeping_bad_lines_needs_a_quarantine():
     with pytest.raises(SystemExit):
         cli.main(["adult-count", "people.txt", "--bad-lines", "keep"])
