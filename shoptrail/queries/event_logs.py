@@ -13,10 +13,22 @@ from shoptrail.sinks.tables import store_table
 from shoptrail.sources.bad_lines import DROP, BadLines, rejected_lines
 from shoptrail.sources.json_schema import field_types
 from shoptrail.sources.lines import read_lines
-from shoptrail.sources.order_events import classify_order_log, parse_envelopes, parse_order_json, parse_order_log
+from shoptrail.sources.order_events import (
+    bind_order_json,
+    classify_order_log,
+    parse_envelopes,
+    parse_order_json,
+    parse_order_log,
+)
 from shoptrail.sources.tables import read_spread_table
 from shoptrail.storage import scratch_folder
 
+# Two fields that only some writers send, and the quantity widened to text.
+_CHANNEL_RECORD = """
+    orderId string, eventName string, channel string,
+    items array<struct<quantity: string, price: double, giftWrap: boolean>>
+"""
+
 
 def order_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event counts, slowest orders, slowest shipments and top customers from the text event log."""
@@ -111,6 +123,19 @@ def infer_order_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_types(read_spread_table(spark, data_dir, "order_json"))
 
 
+def order_json_as_custom_record(spark: SparkSession, data_dir: str, record: str = _CHANNEL_RECORD) -> DataFrame:
+    """The JSON events, read under their inferred nested schema and bound to a record that the caller declares."""
+    return bind_order_json(read_spread_table(spark, data_dir, "order_json"), record)
+
+
+ORDER_JSON_AS_CUSTOM_RECORD_SQL = f"""
+    WITH {JSON_EVENTS}
+    SELECT order_id AS orderId, event_name AS eventName, j->>'channel' AS channel,
+        from_json(j->'items', '[{{"quantity": "VARCHAR", "price": "DOUBLE", "giftWrap": "BOOLEAN"}}]') AS items
+    FROM json_payloads WHERE fault IS NULL
+"""
+
+
 def reconcile_order_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the text or the JSON copy of the log lost or repeated."""
     text_events = parse_order_log(read_spread_table(spark, data_dir, "order_log"))

@@ -20,7 +20,7 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BadLines:
-    """``drop`` bad lines, ``keep`` them aside in the Parquet folder ``quarantine``, or ``fail`` the job."""
+    """``drop`` bad lines, ``keep`` them by appending to the Parquet folder ``quarantine``, or ``fail`` the job."""
 
     action: str = "drop"
     quarantine: str | None = None

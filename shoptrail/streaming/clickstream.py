@@ -18,6 +18,12 @@ from shoptrail.streaming.job import StreamJob
 
 _MOMENT = [*PAIR, "second"]
 _MOMENT_SCHEMA = "client_id string, product_id string, second bigint"
+_PERIOD = [*PAIR, "period"]
+
+
+def _shifted_periods(rows: DataFrame, *offsets: int) -> DataFrame:
+    periods = F.array(*(F.col("period") + offset for offset in offsets))
+    return rows.select(*PAIR, F.explode(periods).alias("period")).distinct()
 
 
 class VisitsBeforePurchase(StreamJob):
@@ -46,25 +52,21 @@ class VisitsBeforePurchase(StreamJob):
         counts need the history of the one before it.
         """
         window = self.window_seconds
-        period = F.floor(F.col("second") / window).alias("period")
-        new = clicks.select(*PAIR, F.unix_seconds("happened_at").alias("second"))
-
-        def periods_around(*offsets: int) -> DataFrame:
-            periods = F.array(*(period + offset for offset in offsets))
-            return new.select(*PAIR, F.explode(periods).alias("period")).distinct()
-
+        period = F.floor(F.col("second") / window)
+        new = clicks.withColumn("second", F.unix_seconds("happened_at")).withColumn("period", period)
         # As literals, the bounds let the scan skip the parts of the history that are out of reach.
         since, until = new.agg(F.min("second") - 2 * window, F.max("second") + 2 * window).first()
+        history = self.history.read().where(F.col("second").between(since, until)).withColumn("period", period)
+
+        with_purchases = history.where(F.col("purchases") > 0).select(*_PERIOD).distinct()
+        affected = with_purchases.join(_shifted_periods(new, 0, 1), _PERIOD, "left_semi")
         nearby = (
-            self.history.read()
-            .where(F.col("second").between(since, until))
-            .groupBy(*_MOMENT)
+            history.join(_shifted_periods(affected, -1, 0), _PERIOD, "left_semi")
+            .groupBy(*_PERIOD, "second")
             .agg(F.sum("visits").alias("visits"), F.sum("purchases").alias("purchases"))
-            .select("*", period)
-            .join(periods_around(-1, 0, 1), [*PAIR, "period"], "left_semi")
         )
-        counted = with_trailing_count(nearby, PAIR, "second", "visits", window).where(F.col("purchases") > 0)
-        return counted.join(periods_around(0, 1), [*PAIR, "period"], "left_semi")
+        counted = with_trailing_count(nearby, PAIR, "second", "visits", window)
+        return counted.where(F.col("purchases") > 0).join(affected, _PERIOD, "left_semi")
 
     def result(self) -> DataFrame:
         return attach(self.purchases.read(), self.counts.read(), _MOMENT).select(

@@ -16,7 +16,7 @@ from shoptrail.sources.order_events import parse_order_json
 from shoptrail.sources.people import parse_employees
 from tests.helpers import lines_table, records
 
-NOISE = [*'{}[]",:\\ .-+0123456789eE\t/u_', "é", "\u0663", "\u0085", "\u2028", "\ufeff", "\x00", "null", "true", "{}", "[]"]
+NOISE = [*'{}[]",:\\ .-+0123456789eE\t/u_', *"é\u0663\u0085\u2028\ufeff\x00", "null", "true", "{}", "[]"]
 _TOKEN = re.compile(r'"[^"]*"|[\w.]+')
 
 
