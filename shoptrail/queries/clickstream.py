@@ -111,12 +111,13 @@ PRODUCT_CONVERSION_SQL = f"""
     WITH {CLICKS},
     marked AS (
         SELECT *, EXISTS (FROM visits v WHERE {_SAME_PAIR} AND v.happened_at < p.happened_at) AS follows_visit
-        FROM clicks p
+        FROM purchases p
+        UNION ALL SELECT *, false FROM visits
     )
     SELECT product_id, count(*) FILTER (kind = 'visit') AS visit_count,
         count(*) FILTER (kind = 'purchase') AS purchase_count,
         count(DISTINCT client_id) FILTER (kind = 'visit') AS visitor_count,
-        count(DISTINCT client_id) FILTER (kind = 'purchase' AND follows_visit) AS converted_count,
+        count(DISTINCT client_id) FILTER (follows_visit) AS converted_count,
         converted_count / nullif(visitor_count, 0) AS conversion_rate
     FROM marked GROUP BY product_id
 """
