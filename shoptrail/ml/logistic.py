@@ -119,9 +119,9 @@ def _ballast(spark: SparkSession, size: int, total_weight: float) -> DataFrame:
     """A row that adds 1 to every feature's variance and next to nothing to the objective.
 
     Even with ``standardization=False`` Spark searches in coordinates divided by each feature's standard
-    deviation. That pins the constant bias to zero, and blows up the penalty on rare features so much that the
-    search needs hundreds of iterations. With value ``M`` and a weight share of ``1 / M**2``, this row's part in
-    the variance is 1 while its part in the loss is about ``1 / M``, and some ten iterations reach the minimum.
+    deviation. That pins the constant bias to zero, and blows up the penalty on rare features so much that 20
+    iterations end far from the minimum. With value ``M`` and a weight share of ``1 / M**2``, this row's part in
+    the variance is 1 while its part in the loss is about ``1 / M``.
     """
     features = array_to_vector(F.array_repeat(F.lit(_BALLAST_VALUE), size))
     return spark.range(0, 1, 1, 1).select(F.lit(0.0), features, F.lit(total_weight / _BALLAST_VALUE**2))

@@ -1,8 +1,8 @@
 """For each item, the items that share the most owners with it, exactly.
 
-Pairing all items of every owner is quadratic, and a crawler or a guest account owns nearly every item. Such
-*wide* owners are therefore never paired out. Each gets one bit of a mask kept with every item, and the wide
-owners that two items share are the bits that their masks share. An item's best partners are then among
+Pairing all items of every owner is quadratic, and a crawler or a guest account owns nearly every item. The
+widest owners are therefore not paired out. Each gets one bit of a mask kept with every item, and the wide owners
+that two items share are the bits that their masks share. An item's best partners are then among
 
 * the items it meets through some other owner, whose count is completed from the masks, and
 * the best few items by shared bits alone. Those depend only on the item's mask, so they are found once per
@@ -73,10 +73,12 @@ def _best_by_mask(masks: DataFrame, k: int, band_rows: int) -> DataFrame:
     others = by_bit.withColumnRenamed("mask", "partner_mask")
     # Two masks meet at every bit they share; only the meeting at the highest one is kept.
     at_highest_bit = F.call_function("shiftrightunsigned", _shared_mask(), F.col("bit_no")) == 1
-    scored = (
+    overlaps = (
         spread_join(by_bit.select("bit_no", "mask"), others, ["bit_no"], band_rows=band_rows)
         .where(at_highest_bit)
-        .select("mask", F.explode("first_items").alias("partner"), F.bit_count(_shared_mask()).alias("shared_owners"))
+        .select("mask", "first_items", F.bit_count(_shared_mask()).alias("shared_owners"))
     )
-    pairs = attach(masks, _best(scored, "mask", k + 1), ["mask"])
+    best_masks = _best(overlaps.withColumn("partner", F.array_min("first_items")), "mask", k + 1)
+    best_items = _best(best_masks.withColumn("partner", F.explode("first_items")).drop("place"), "mask", k + 1)
+    pairs = attach(masks, best_items.select("mask", "partner", "shared_owners"), ["mask"])
     return pairs.where(F.col("item") != F.col("partner")).select("item", "partner", "shared_owners")
