@@ -18,14 +18,24 @@ from pyspark.sql.types import StructType
 from shoptrail.operators.lookup import table_from_records
 from shoptrail.storage import Location
 
-_FULL, _CHANGES = "full", "changes"
-
 
 class _Commit(NamedTuple):
-    kind: str
+    """A data folder that holds the changes of all versions from ``since`` to ``version``."""
+
+    version: int
+    since: int
     data_name: str
     batch: str
 
+    @classmethod
+    def from_marker(cls, marker: str) -> "_Commit":
+        version, since, data_name, batch = marker.split("_", 3)
+        return cls(int(version), int(since), data_name, unquote(batch))
+
+    @property
+    def marker(self) -> str:
+        return f"{self.version:012d}_{self.since}_{self.data_name}_{quote(self.batch, safe='')}"
+
 
 class BatchTable:
     """A stored table with one writer. An instance sees the state at its creation, plus its own changes.
@@ -33,20 +43,24 @@ class BatchTable:
     Args:
         schema: The table's columns, as DDL.
         keys: The columns that identify a row, for :meth:`upsert`. They must not be null.
-        max_changes: After this many upserts the next one writes the whole table, which keeps reads short.
+        fold_every: With 16, every 16th batch also takes in the 15 before it, every 256th the 255 before it, and
+            so on. Reads then span few folders, and a row is rewritten only a few times. ``None`` never folds.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str] = (), max_changes: int = 16
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str] = (), fold_every: int | None = 16
     ):
+        if fold_every is not None and fold_every < 2:
+            raise ValueError("fold_every must be at least 2")
         self._spark = spark
         self._folder = str(folder).rstrip("/")
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._keys = list(keys)
-        self._max_changes = max_changes
-        markers = (name.split("_", 3) for name in Location(spark, f"{self._folder}/commits").names())
-        self._commits = [_Commit(kind, data_name, unquote(batch)) for _, kind, data_name, batch in markers]
+        self._fold_every = fold_every
+        self._commits = [_Commit.from_marker(name) for name in Location(spark, f"{self._folder}/commits").names()]
+        if any(commit.version != version for version, commit in enumerate(self._commits)):
+            raise RuntimeError(f"{folder} has lost a commit, or has had two writers at once")
 
     @property
     def batches(self) -> list[str]:
@@ -63,24 +77,22 @@ class BatchTable:
         live = self._live_commits()
         if not live:
             return table_from_records(self._spark, [], self._schema)
-        reader = self._spark.read.schema(f"{self._schema}, _version bigint, _removed boolean")
-        rows = reader.parquet(*map(self._data_folder, live))
+        rows = self._scan(live)
         if where is not None:
             rows = rows.where(where | F.col("_removed"))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if self._keys and len(live) > 1:
-            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
+        if len(live) > 1:
+            rows = self._newest(rows)
         return rows.where(~F.col("_removed")).select(*self._columns)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add rows to a table without keys."""
-        self._commit(self._present(rows), _CHANGES, batch)
+        self._commit(self._present(rows), batch)
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make ``rows`` the whole content."""
-        self._commit(self._present(rows), _FULL, batch)
+        self._commit(self._present(rows), batch, replaces_all=True)
 
     def upsert(self, rows: DataFrame, batch: str, remove: DataFrame | None = None) -> None:
         """Insert or update ``rows`` and take out the keys in ``remove``. No key may occur twice among them."""
@@ -88,11 +100,7 @@ class BatchTable:
         if remove is not None:
             removals = remove.select(*self._keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if len(self._live_commits()) <= self._max_changes:
-            self._commit(changes, _CHANGES, batch)
-        else:
-            unchanged = self.read().join(changes, self._keys, "left_anti")
-            self.replace(unchanged.unionByName(rows.select(*self._columns)), batch)
+        self._commit(changes, batch)
 
     def merge(self, rows: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``combine`` of the new rows and the stored ones with their keys, which gives one row per key."""
@@ -106,23 +114,50 @@ class BatchTable:
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current state doesn't use, for whatever enforces retention on the storage."""
-        return [self._data_folder(commit) for commit in self._commits[: -len(self._live_commits())]]
+        return [self._data_folder(commit) for commit in sorted(set(self._commits) - set(self._live_commits()))]
 
     def _live_commits(self) -> list[_Commit]:
-        full = [index for index, commit in enumerate(self._commits) if commit.kind == _FULL]
-        return self._commits[max(full, default=0) :]
+        """The commits that together make the current state, newest first."""
+        live, version = [], len(self._commits) - 1
+        while version >= 0:
+            live.append(self._commits[version])
+            version = live[-1].since - 1
+        return live
+
+    def _commits_to_fold(self, version: int) -> list[_Commit]:
+        span = 1
+        while self._fold_every and (version + 1) % (span * self._fold_every) == 0:
+            span *= self._fold_every
+        return [commit for commit in self._live_commits() if commit.version > version - span]
 
     def _data_folder(self, commit: _Commit) -> str:
         return f"{self._folder}/data/{commit.data_name}"
 
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, _removed boolean, _version bigint")
+        return reader.parquet(*map(self._data_folder, commits))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Each key's latest version. A key has at most one row per folder, so the windows are tiny."""
+        if not self._keys:
+            return rows
+        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._columns, F.lit(False).alias("_removed"))
 
-    def _commit(self, rows: DataFrame, kind: str, batch: str) -> None:
+    def _commit(self, changes: DataFrame, batch: str, replaces_all: bool = False) -> None:
         if batch in self.batches:
             return
-        commit, version = _Commit(kind, uuid.uuid4().hex, batch), len(self._commits)
-        rows.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(self._data_folder(commit))
-        marker = f"{version:012d}_{kind}_{commit.data_name}_{quote(batch, safe='')}"
-        Location(self._spark, f"{self._folder}/commits/{marker}").create_marker()
+        version = len(self._commits)
+        since = 0 if replaces_all else version
+        rows = changes.withColumn("_version", F.lit(version).cast("bigint"))
+        if not replaces_all and (folded := self._commits_to_fold(version)):
+            since, rows = folded[-1].since, self._newest(self._scan(folded).unionByName(rows))
+        if since == 0:
+            rows = rows.where(~F.col("_removed"))
+        commit = _Commit(version, since, uuid.uuid4().hex, batch)
+        rows.write.parquet(self._data_folder(commit))
+        Location(self._spark, f"{self._folder}/commits/{commit.marker}").create_marker()
         self._commits.append(commit)

@@ -33,7 +33,7 @@ class VisitsBeforePurchase(StreamJob):
         super().__init__(spark, folder)
         self.window_seconds = window_seconds
         self.history = self._table("history", f"{_MOMENT_SCHEMA}, visits bigint, purchases bigint")
-        self.purchases = self._table("purchases", f"line_id bigint, {_MOMENT_SCHEMA}")
+        self.purchases = self._output_log("purchases", f"line_id bigint, {_MOMENT_SCHEMA}")
         self.counts = self._table("counts", f"{_MOMENT_SCHEMA}, trailing_count bigint, trailing_tick bigint", _MOMENT)
 
     def transform(self, visit_lines: DataFrame, purchase_lines: DataFrame) -> DataFrame:

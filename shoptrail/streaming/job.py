@@ -78,6 +78,10 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: str, keys: Sequence[str] = ()) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
+    def _output_log(self, name: str, schema: str) -> BatchTable:
+        """A table that batches only append to and never read, so its rows need never be rewritten."""
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, fold_every=None)
+
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         rows.persist()
         try:

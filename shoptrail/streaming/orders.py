@@ -17,8 +17,8 @@ class OrderLogIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = self._table("events", f"line_id bigint, envelope_name string, {ARCHIVE_SCHEMA}")
-        self.quarantine = self._table("quarantine", "line_id bigint, reason string, line string")
+        self.events = self._output_log("events", f"line_id bigint, envelope_name string, {ARCHIVE_SCHEMA}")
+        self.quarantine = self._output_log("quarantine", "line_id bigint, reason string, line string")
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return classify_order_log(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))

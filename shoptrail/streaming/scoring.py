@@ -19,7 +19,7 @@ class ExampleScores(StreamJob):
         self.classifier = Classifier.load(spark, model_folder)
         if self.classifier is None:
             raise FileNotFoundError(f"no classifier is saved in {model_folder}")
-        self.scores = self._table("scores", "line_id bigint, label double, score double")
+        self.scores = self._output_log("scores", "line_id bigint, label double, score double")
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return self.classifier.score(parse_examples(lines))

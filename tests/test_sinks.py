@@ -91,16 +91,33 @@ def test_a_table_is_not_stored_over_other_files(spark, tmp_path):
 SCHEMA = "key string, n bigint"
 
 
-def test_a_batch_table_follows_upserts_and_removals_through_compaction(spark, tmp_path):
+def test_a_batch_table_follows_upserts_and_removals_as_its_folders_are_folded(spark, tmp_path):
+    steps = [("abc", ""), ("b", "a"), ("ad", "c"), ("e", "dz"), ("c", "b"), ("f", "a"), ("b", "")]
     expected = {}
-    for number, (changed, removed) in enumerate([("abc", ""), ("b", "a"), ("ad", "c"), ("e", "dz"), ("c", "b")]):
-        table = BatchTable(spark, tmp_path, SCHEMA, ["key"], max_changes=2)
+    for number, (changed, removed) in enumerate(steps):
+        table = BatchTable(spark, tmp_path, SCHEMA, ["key"], fold_every=2)
         rows, gone = (table_from_records(spark, [(key, number) for key in keys], SCHEMA) for keys in (changed, removed))
         table.upsert(rows, f"load_{number}: 100%/day", remove=gone)
         expected = {key: n for key, n in expected.items() if key not in removed} | dict.fromkeys(changed, number)
-        assert dict(tuples(table.read())) == expected
-    assert table.batches == [f"load_{number}: 100%/day" for number in range(5)]
-    assert len(table.superseded_folders()) == 3
+        assert tuples(table.read()) == tuples(table.read(where=F.col("n") >= 0)) == sorted(expected.items())
+    assert table.batches == [f"load_{number}: 100%/day" for number in range(7)]
+    assert len(table.superseded_folders()) == 4
+
+
+def test_folding_keeps_appended_repeats_and_brings_nothing_back_from_before_a_replacement(spark, tmp_path):
+    table = BatchTable(spark, tmp_path, SCHEMA, fold_every=2)
+    old, new = (table_from_records(spark, [(key, 1)], SCHEMA) for key in ("old", "new"))
+    steps = [(table.append, old), (table.append, old), (table.replace, new), (table.append, new), (table.append, new)]
+    for number, (write, rows) in enumerate(steps):
+        write(rows, str(number))
+    assert tuples(table.read()) == [("new", 1)] * 3
+
+
+def test_a_table_that_had_two_writers_is_refused(spark, tmp_path):
+    for writer in [BatchTable(spark, tmp_path, SCHEMA) for _ in range(2)]:
+        writer.append(table_from_records(spark, [("a", 1)], SCHEMA), "first")
+    with pytest.raises(RuntimeError, match="two writers"):
+        BatchTable(spark, tmp_path, SCHEMA)
 
 
 def test_a_batch_counts_once_and_only_if_it_finished(spark, tmp_path):
