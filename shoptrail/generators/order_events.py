@@ -56,16 +56,28 @@ def generate_order_events(
     times = [F.timestamp_millis(F.unix_millis(F.lit(start)) + order.integer("creation", 0, span_days * DAY * 1000))]
     for stage in STAGES[1:]:
         times.append(plus_seconds(times[-1], _wait_seconds(order.within(F.lit(stage.name)), WAITS[stage])))
+    orders = spark.range(order_count).withColumns({"order_id": order.uuid("order"), "times": F.array(*times)})
+
     is_unfinished = order.fraction("unfinished") < unfinished_share
     stage_count = F.when(is_unfinished, order.integer("stages", 1, len(STAGES) - 1)).otherwise(len(STAGES))
-    orders = spark.range(order_count).select(
-        "id", order.uuid("order").alias("order_id"), F.slice(F.array(*times), 1, stage_count.cast("int")).alias("times")
-    )
+    stage_numbers = F.sequence(F.lit(0), stage_count.cast("int") - 1)
+    return _as_events(orders.withColumn("stage_no", F.explode(stage_numbers)), seed)
+
+
+def made_up_writer(seed: int = DEFAULT_SEED) -> dict[str, Column]:
+    """A ``pid`` and a ``thread`` for each event, to pass to ``append_event_log``."""
+    event = Draws(seed, F.col("event_id"))
+    thread = F.concat(F.lit("thread-"), event.integer("thread", *THREAD_NUMBERS).cast("string"))
+    return {"pid": event.integer("pid", *PROCESS_IDS), "thread": thread}
 
-    stage_no, time = F.col("stage_no"), F.col("time")
+
+def _as_events(stages: DataFrame, seed: int) -> DataFrame:
+    stage_no = F.col("stage_no")
+    time = F.col("times")[stage_no]
+    order = Draws(seed, F.col("id"))
     event = order.within(stage_no)
     customer = Draws(seed, order.integer("customer", *CUSTOMER_NUMBERS))
-    return orders.select("id", "order_id", F.posexplode("times").alias("stage_no", "time")).select(
+    return stages.select(
         event.uuid("event").alias("event_id"),
         F.lit([stage.event_name for stage in STAGES])[stage_no].alias("event_name"),
         F.lit([stage.status for stage in STAGES])[stage_no].alias("status"),
@@ -77,13 +89,6 @@ def generate_order_events(
     )
 
 
-def made_up_writer(seed: int = DEFAULT_SEED) -> dict[str, Column]:
-    """A ``pid`` and a ``thread`` for each event, to pass to ``append_event_log``."""
-    event = Draws(seed, F.col("event_id"))
-    thread = F.concat(F.lit("thread-"), event.integer("thread", *THREAD_NUMBERS).cast("string"))
-    return {"pid": event.integer("pid", *PROCESS_IDS), "thread": thread}
-
-
 def _wait_seconds(draws: Draws, waits: list[Wait]) -> Column:
     options = [(wait.percent, draws.integer("length", wait.low, wait.high) * wait.unit) for wait in waits]
     return draws.weighted("kind of wait", options)

@@ -19,7 +19,7 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 def arriving_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that appear in a folder, or of a single file, under a declared schema."""
     path = str(path)
-    if Location(spark, path).file_size() is not None:
+    if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         parent, _, name = path.rpartition("/")
         path = f"{parent or '.'}/{{{name}}}"

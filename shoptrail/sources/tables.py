@@ -27,8 +27,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
 }
 
-# A lone file in this size range is worth sharing out before it is parsed. Below it one task is quicker than
-# a shuffle; above it the file has row groups enough for Spark to split.
+# A table of very few files is worth sharing out if its size is in this range. Below it one task is quicker than
+# a shuffle; above it the files have row groups enough for Spark to split.
 _SHARE_OUT_BYTES = range(256 * 2**10, 2**30)
 
 
@@ -46,6 +46,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table whose rows are costly to parse or format, on all cores even if it is stored as one row group."""
     rows = read_table(spark, data_dir, name)
-    size = Location(spark, table_path(data_dir, name)).file_size()
-    is_lone_file = size is not None and size in _SHARE_OUT_BYTES
-    return rows.repartition(spark.sparkContext.defaultParallelism) if is_lone_file else rows
+    cores = spark.sparkContext.defaultParallelism
+    size = Location(spark, table_path(data_dir, name)).size_if_few(cores // 2)
+    return rows.repartition(cores) if size in _SHARE_OUT_BYTES else rows
