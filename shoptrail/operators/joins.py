@@ -22,9 +22,11 @@ def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     step counts on its partitioning. Storing the details sees to the first, and joining on a struct of the keys,
     which no later step can use, to the second.
     """
-    key = F.struct(*keys).alias("_key")
-    stored = materialize(details).select(key, *details.drop(*keys).columns)
-    return rows.select(key, "*").join(stored, "_key", how).drop("_key")
+    key = F.struct(*(F.col(name).cast(rows.schema[name].dataType).alias(name) for name in keys))
+    # Structs are slow to compare, so a hash goes first and decides nearly every comparison of the sort.
+    on = {"_key_hash": F.xxhash64(key), "_key": key}
+    stored = materialize(details).withColumns(on).drop(*keys)
+    return rows.withColumns(on).join(stored, list(on), how).drop(*on)
 
 
 def spread_join(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators import running
 from shoptrail.operators.cooccurrence import top_partners
 from shoptrail.operators.frequent import frequent_values
-from shoptrail.operators.joins import spread_join
+from shoptrail.operators.joins import attach, spread_join
 from shoptrail.operators.lists import collect_pages
 from shoptrail.operators.lookup import enrich, table_from_records
 from shoptrail.operators.quantiles import exact_percentiles
@@ -118,6 +118,12 @@ def test_spans_merge_when_nested_or_starting_together(spark):
     assert_same_rows(merge_spans(table, "key", 60, ["n"]), expected)
 
 
+def test_details_are_attached_by_null_keys_and_by_keys_of_a_narrower_type(spark):
+    rows = table_from_records(spark, [(1, None), (None, 1), (2, 2)], "a bigint, b bigint")
+    details = table_from_records(spark, [(1, None, "first"), (None, 1, "second")], "a int, b int, note string")
+    assert_same_rows(attach(rows, details, ["a", "b"], "left"), [(1, None, "first"), (None, 1, "second"), (2, 2, None)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
 def test_spread_join_equals_the_plain_join(spark, how):
     rng = random.Random(4)
