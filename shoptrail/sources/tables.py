@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.order_model import ARCHIVE_SCHEMA
-from shoptrail.storage import Location
 
 LINES_SCHEMA = "line_id bigint, line string"
 
@@ -27,9 +26,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
 }
 
-# A table of very few files is worth sharing out if its size is in this range. Below it one task is quicker than
-# a shuffle; above it the files have row groups enough for Spark to split.
-_SHARE_OUT_BYTES = range(256 * 2**10, 2**30)
+SPREAD_SETTING = "spark.shoptrail.input.partitions"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,9 +40,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows out over ``spark.shoptrail.input.partitions`` tasks, or leave them be if that is unset.
+
+    The setting is for tables stored in fewer row groups than there are cores, which Spark can't split.
+    """
+    partitions = rows.sparkSession.conf.get(SPREAD_SETTING, None)
+    return rows.repartition(int(partitions)) if partitions else rows
+
+
 def read_spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to parse or format, on all cores even if it is stored as one row group."""
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = Location(spark, table_path(data_dir, name)).size_if_few(cores // 2)
-    return rows.repartition(cores) if size in _SHARE_OUT_BYTES else rows
+    """A table whose rows are costly enough to parse or format that the session may ask to ``spread`` them."""
+    return spread(read_table(spark, data_dir, name))

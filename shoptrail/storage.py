@@ -62,11 +62,6 @@ class Location:
         """Whether this is a single file."""
         return self._files.isFile(self._path)
 
-    def size_if_few(self, max_entries: int) -> int:
-        """The bytes in this file, or in a folder of at most ``max_entries`` files; otherwise 0."""
-        entries = self._files.listStatus(self._path)
-        return sum(entry.getLen() for entry in entries) if len(entries) <= max_entries else 0
-
     def create_marker(self) -> None:
         """Create an empty file here, failing if there is one already."""
         self._files.create(self._path, False).close()
