@@ -21,3 +21,10 @@ def field_map(names: Sequence[str]) -> Column:
     """A map from each of the given column names to that column's value as text."""
     values = [F.col(quoted(name)).cast("string") for name in names]
     return F.map_from_arrays(F.lit(list(names)), F.array(*values))
+
+
+def content_digest(*columns: Column | str) -> Column:
+    """An aggregate, as text, that changes with any row of a group and not with their order. Repeats count."""
+    # A hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.concat_ws("-", F.count("*"), F.sum(row_hash.cast("decimal(28)")))

@@ -69,9 +69,14 @@ def period_start(instant: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * MICROS_PER_SECOND)))
 
 
+def day_number(instant: Column | str) -> Column:
+    """The number of an instant's UTC day, counted from 1 January 1970."""
+    return F.floor(F.unix_seconds(instant) / DAY).cast("int")
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar date of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY).cast("int"))
+    return F.date_from_unix_date(day_number(instant))
 
 
 def utc_month(instant: Column | str) -> Column:

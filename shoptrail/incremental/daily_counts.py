@@ -3,48 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.records import content_digest
 from shoptrail.functions.times import DAY, MICROS_PER_SECOND, utc_date
 from shoptrail.plans.lifecycle import event_time
 from shoptrail.sinks.batch_table import BatchTable
+from shoptrail.storage import materialize
 
-_LEDGER_SCHEMA = "event_day date, event_name string, event_id string, load string"
+_LEDGER_SCHEMA = "event_day date, event_name string, event_id string"
 _SUMMARY_SCHEMA = "event_day date, event_name string, event_count bigint, refreshed_by string"
 
 
 class DailyCounts:
-    """The summary in ``folder``, and a ledger of event ids by which an event in several loads counts once."""
+    """The summary in ``folder``, and a ledger of event ids by which an event in several loads counts once.
+
+    Both are stored by day.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._ledger = BatchTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
-        self._summary = BatchTable(spark, f"{folder}/summary", _SUMMARY_SCHEMA, keys=["event_day", "event_name"])
+        day, keys = F.unix_date("event_day"), ["event_day", "event_name"]
+        self._ledger = BatchTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, partition=day)
+        self._summary = BatchTable(spark, f"{folder}/summary", _SUMMARY_SCHEMA, keys, partition=day)
 
     def read(self) -> DataFrame:
         """The count per day and event name, with the load that last wrote the day as ``refreshed_by``."""
         return self._summary.read()
 
     def load(self, events: DataFrame, name: str) -> None:
-        """Recount the days that ``events`` touch and replace those days' rows; other days stay as they are."""
+        """Recount the days that ``events`` touch and replace those days' rows; other days aren't even read."""
         if name in self._summary.batches:
             return
         dated = events.select(utc_date(event_time()).alias("event_day"), "event_name", "event_id")
-        entries = dated.where(F.col("event_day").isNotNull()).distinct().withColumn("load", F.lit(name))
-        # Sorted by day, the ledger's row groups let the filters below skip other loads and untouched days.
-        self._ledger.append(entries.sortWithinPartitions("event_day"), name)
-        touched = self._ledger.read().where(F.col("load") == name).select("event_day").distinct()
-        days = [day for (day,) in touched.collect()]
+        entries = materialize(dated.where(F.col("event_day").isNotNull()).distinct())
+        days = self._ledger.partitions_of(entries)
+        self._ledger.append(entries.subtract(self._ledger.read(partitions=days)), name)
         counts = (
-            self._ledger.read()
-            .where(F.col("event_day").isin(days))
+            self._ledger.read(partitions=days)
             .groupBy("event_day", "event_name")
-            .agg(F.count_distinct("event_id").alias("event_count"), F.lit(name).alias("refreshed_by"))
+            .agg(F.count("event_id").alias("event_count"), F.lit(name).alias("refreshed_by"))
         )
-        self._summary.upsert(counts.sortWithinPartitions("event_day"), name)
+        self._summary.upsert(counts, name)
 
     def load_history_then_recent(self, events: DataFrame, recent_seconds: int = 7 * DAY) -> DataFrame:
-        """Load an archive's older arrivals, then its recent ones; ``was_refreshed`` marks the days they touched."""
-        last_micros = events.agg(F.unix_micros(F.max("logged_at"))).first()[0] or 0
+        """Load an archive's older arrivals, then its recent ones; ``was_refreshed`` marks the days they touched.
+
+        The loads are named after the archive's content, so they are skipped only if no row has been added.
+        """
+        digest = content_digest("event_id", "event_name", event_time(), "logged_at")
+        last_micros, content = events.agg(F.coalesce(F.unix_micros(F.max("logged_at")), F.lit(0)), digest).first()
         is_recent = F.col("logged_at") > F.timestamp_micros(F.lit(last_micros - recent_seconds * MICROS_PER_SECOND))
-        self.load(events.where(~is_recent), f"history-{last_micros}")
-        recent_load = f"recent-{last_micros}"
+        self.load(events.where(~is_recent), f"history-{recent_seconds}-{content}")
+        recent_load = f"recent-{recent_seconds}-{content}"
         self.load(events.where(is_recent), recent_load)
         return self.read().withColumn("was_refreshed", F.col("refreshed_by") == recent_load).drop("refreshed_by")

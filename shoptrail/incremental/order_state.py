@@ -1,64 +1,72 @@
 """A stored table of each order's current state."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.records import content_digest
 from shoptrail.functions.times import utc_month
 from shoptrail.order_model import STAGES
 from shoptrail.plans.lifecycle import current_stage, stage_times
 from shoptrail.sinks.batch_table import BatchTable
 from shoptrail.storage import materialize
 
-STATE_SCHEMA = """
-    order_id string, created_at timestamp, validated_at timestamp, approved_at timestamp, shipped_at timestamp,
-    completed_at timestamp, current_stage string, event_count bigint, last_logged_at timestamp
+_TIMES = [stage.time_column for stage in STAGES]
+# An archive's events are counted per month, so that a month can be applied again once it has grown.
+_STORED_SCHEMA = f"""
+    order_id string, {", ".join(f"{name} timestamp" for name in _TIMES)}, last_logged_at timestamp,
+    batch_events bigint, archive_months array<struct<month: date, events: bigint>>
 """
-_UNTIL = "arrivals-until-"
 
 
 class OrderState:
     """The table in ``folder``. How the events are divided into batches doesn't affect its content."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = BatchTable(spark, folder, STATE_SCHEMA, keys=["order_id"])
+        self._table = BatchTable(spark, folder, _STORED_SCHEMA, keys=["order_id"], bucketed=True)
 
     def read(self) -> DataFrame:
         """The state after the last complete batch."""
-        return self._table.read()
+        event_count = F.aggregate("archive_months", "batch_events", lambda total, month: total + month.events)
+        stage = current_stage().alias("current_stage")
+        return self._table.read().select("order_id", *_TIMES, stage, event_count.alias("event_count"), "last_logged_at")
 
     def apply(self, events: DataFrame, batch: str) -> None:
         """Insert the batch's new orders and update its known ones, unless it was applied before."""
         if batch not in self._table.batches:
-            self._table.merge(materialize(_summarise(events)), batch, _combine)
+            counts = {"batch_events": F.col("events"), "archive_months": F.array()}
+            self._table.merge(materialize(_summarise(events)).withColumns(counts).drop("events"), batch, _combine)
 
     def apply_by_month(self, events: DataFrame) -> None:
         """Apply an archive in one batch per month of arrival, oldest first, reading it once.
 
-        Each batch is named after its last arrival. A later call, after a stop or on an archive that has grown,
-        takes only the events that arrived after that.
+        Each batch is named after its month's content. A later call, after a stop or on an archive that has grown,
+        applies just the months that differ, whatever times their new rows carry. Nothing is ever taken back, so
+        whole months may be dropped from the archive once they are applied.
         """
-        applied = [int(name.removeprefix(_UNTIL)) for name in self._table.batches if name.startswith(_UNTIL)]
-        if applied:
-            events = events.where(F.col("logged_at") > F.timestamp_micros(F.lit(max(applied))))
         monthly = _summarise(events.withColumn("month", utc_month("logged_at")), "month")
         summaries = materialize(monthly, partition_by=["month"])
-        months = summaries.groupBy("month").agg(F.unix_micros(F.max("last_logged_at")))
-        for month, last_arrival in sorted(months.collect()):
-            batch = summaries.where(F.col("month") == month).drop("month")
-            self._table.merge(batch, f"{_UNTIL}{last_arrival}", _combine)
+        counts = {"batch_events": F.lit(0), "archive_months": F.array(F.struct("month", "events"))}
+        for month, content in sorted(summaries.groupBy("month").agg(content_digest(*summaries.columns)).collect()):
+            batch = summaries.where(F.col("month") == month).withColumns(counts).drop("month", "events")
+            self._table.merge(batch, f"{month:%Y-%m}-{content}", _combine)
 
 
 def _summarise(events: DataFrame, *also_by: str) -> DataFrame:
-    orders = events.groupBy("order_id", *also_by).agg(
-        *stage_times(), F.count("*").alias("event_count"), F.max("logged_at").alias("last_logged_at")
+    return events.groupBy("order_id", *also_by).agg(
+        *stage_times(), F.max("logged_at").alias("last_logged_at"), F.count("*").alias("events")
     )
-    return orders.withColumn("current_stage", current_stage())
 
 
 def _combine(states: DataFrame) -> DataFrame:
+    """Merge an order's stored row with its new one. Of two counts for one month, the larger stands."""
+
+    def is_current(entry: Column) -> Column:
+        return ~F.exists("archive_months", lambda other: (other.month == entry.month) & (other.events > entry.events))
+
     orders = states.groupBy("order_id").agg(
-        *(F.min(stage.time_column).alias(stage.time_column) for stage in STAGES),
-        F.sum("event_count").alias("event_count"),
+        *(F.min(name).alias(name) for name in _TIMES),
         F.max("last_logged_at").alias("last_logged_at"),
+        F.sum("batch_events").alias("batch_events"),
+        F.array_distinct(F.flatten(F.collect_list("archive_months"))).alias("archive_months"),
     )
-    return orders.withColumn("current_stage", current_stage())
+    return orders.withColumn("archive_months", F.filter("archive_months", is_current))

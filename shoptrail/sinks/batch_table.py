@@ -3,11 +3,12 @@
 A batch writes its rows to a new folder under ``data/`` and then creates one empty file under ``commits/``.
 Readers see only committed folders, so a job that stops midway leaves the last complete state, and a batch
 whose name is already committed is skipped, so it can be retried. A batch stores only the rows it changes, and
-nothing is ever overwritten.
+nothing is ever overwritten. A table that batches also read is partitioned by day or by a hash of the key, and a batch
+opens only the partitions that it touches.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -18,23 +19,26 @@ from pyspark.sql.types import StructType
 from shoptrail.operators.lookup import table_from_records
 from shoptrail.storage import Location
 
+MIN_BUCKETS = 16
+
 
 class _Commit(NamedTuple):
     """A data folder that holds the changes of all versions from ``since`` to ``version``."""
 
     version: int
     since: int
+    buckets: int
     data_name: str
     batch: str
 
     @classmethod
     def from_marker(cls, marker: str) -> "_Commit":
-        version, since, data_name, batch = marker.split("_", 3)
-        return cls(int(version), int(since), data_name, unquote(batch))
+        version, since, buckets, data_name, batch = marker.split("_", 4)
+        return cls(int(version), int(since), int(buckets), data_name, unquote(batch))
 
     @property
     def marker(self) -> str:
-        return f"{self.version:012d}_{self.since}_{self.data_name}_{quote(self.batch, safe='')}"
+        return f"{self.version:012d}_{self.since}_{self.buckets}_{self.data_name}_{quote(self.batch, safe='')}"
 
 
 class BatchTable:
@@ -45,10 +49,21 @@ class BatchTable:
         keys: The columns that identify a row, for :meth:`upsert`. They must not be null.
         fold_every: With 16, every 16th batch also takes in the 15 before it, every 256th the 255 before it, and
             so on. Reads then span few folders, and a row is rewritten only a few times. ``None`` never folds.
+        partition: A row's partition as a whole number that is never null and takes few values, such as the number of
+            its day. In a table with keys it may depend only on those.
+        bucketed: Partition by a hash of the keys instead, into as many buckets as the cluster has cores at the first
+            batch, and ``MIN_BUCKETS`` at least.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str] = (), fold_every: int | None = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        fold_every: int | None = 16,
+        partition: Column | None = None,
+        bucketed: bool = False,
     ):
         if fold_every is not None and fold_every < 2:
             raise ValueError("fold_every must be at least 2")
@@ -61,31 +76,36 @@ class BatchTable:
         self._commits = [_Commit.from_marker(name) for name in Location(spark, f"{self._folder}/commits").names()]
         if any(commit.version != version for version, commit in enumerate(self._commits)):
             raise RuntimeError(f"{folder} has lost a commit, or has had two writers at once")
+        cores = spark.sparkContext.defaultParallelism
+        self._buckets = self._commits[0].buckets if self._commits else max(MIN_BUCKETS, cores)
+        self._partition = F.pmod(F.xxhash64(*self._keys), F.lit(self._buckets)) if bucketed else partition
 
     @property
     def batches(self) -> list[str]:
         """The names of the applied batches, oldest first."""
         return [commit.batch for commit in self._commits]
 
-    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """The current rows. Both arguments narrow them at the scan, before a key's versions are compared.
+    def read(self, matching: DataFrame | None = None, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows. Either argument narrows the read to the files of the partitions concerned.
 
         Args:
-            matching: Keeps the rows that agree with one of its rows. Its columns must be among the keys.
-            where: A condition that, once a key meets it, all the key's later versions meet too.
+            matching: Keeps the rows with one of its keys. It must have the key columns and no others.
+            partitions: Keeps the rows of these partitions.
         """
         live = self._live_commits()
-        if not live:
-            return table_from_records(self._spark, [], self._schema)
-        rows = self._scan(live)
-        if where is not None:
-            rows = rows.where(where | F.col("_removed"))
+        if live and matching is not None and partitions is None and self._partition is not None:
+            partitions = self.partitions_of(matching)
+        rows = self._scan(live, partitions)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(live) > 1:
             rows = self._newest(rows)
         return rows.where(~F.col("_removed")).select(*self._columns)
 
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions in which these rows belong."""
+        return {number for (number,) in rows.select(self._partition).distinct().collect()}
+
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add rows to a table without keys."""
         self._commit(self._present(rows), batch)
@@ -104,8 +124,9 @@ class BatchTable:
 
     def merge(self, rows: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``combine`` of the new rows and the stored ones with their keys, which gives one row per key."""
-        known = self.read(matching=rows.select(*self._keys))
-        self.upsert(combine(known.unionByName(rows)), batch)
+        if batch not in self.batches:
+            known = self.read(matching=rows.select(*self._keys))
+            self.upsert(combine(known.unionByName(rows)), batch)
 
     def accumulate(self, rows: DataFrame, batch: str) -> None:
         """Add the numbers in ``rows`` to the stored ones with the same keys."""
@@ -133,9 +154,19 @@ class BatchTable:
     def _data_folder(self, commit: _Commit) -> str:
         return f"{self._folder}/data/{commit.data_name}"
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, _removed boolean, _version bigint")
-        return reader.parquet(*map(self._data_folder, commits))
+    def _scan(self, commits: Sequence[_Commit], partitions: Collection[int] | None = None) -> DataFrame:
+        folders = [self._data_folder(commit) for commit in commits]
+        if partitions is not None:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in Location(self._spark, folder).names()
+                if name.startswith("_part=") and int(name.removeprefix("_part=")) in partitions
+            ]
+        schema = f"{self._schema}, _removed boolean, _version bigint"
+        if not folders:
+            return table_from_records(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         """Each key's latest version. A key has at most one row per folder, so the windows are tiny."""
@@ -157,7 +188,12 @@ class BatchTable:
             since, rows = folded[-1].since, self._newest(self._scan(folded).unionByName(rows))
         if since == 0:
             rows = rows.where(~F.col("_removed"))
-        commit = _Commit(version, since, uuid.uuid4().hex, batch)
-        rows.write.parquet(self._data_folder(commit))
+        commit = _Commit(version, since, self._buckets, uuid.uuid4().hex, batch)
+        if self._partition is None:
+            rows.write.parquet(self._data_folder(commit))
+        else:
+            # Rebalancing gives a partition few files, and still shares a huge one among tasks.
+            placed = rows.withColumn("_part", self._partition).hint("rebalance", "_part")
+            placed.write.partitionBy("_part").parquet(self._data_folder(commit))
         Location(self._spark, f"{self._folder}/commits/{commit.marker}").create_marker()
         self._commits.append(commit)

@@ -27,6 +27,9 @@ def arriving_files(spark: SparkSession, path: str, schema: str, files_per_batch:
 
 
 def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the lines of the text files that appear in a folder. Such lines have no ``line_id``."""
+    """A stream of the lines of the text files that appear in a folder, each with its ``text_file``.
+
+    A stream can't number its rows, so ``line_id`` is null here; a ``StreamJob`` fills it in batch by batch.
+    """
     lines = _reader(spark, files_per_batch).text(str(folder))
-    return lines.select(F.lit(None).cast("bigint").alias("line_id"), F.col("value").alias("line"))
+    return lines.select(F.lit(None).cast("bigint"), "_metadata.file_path", "value").toDF("line_id", "text_file", "line")

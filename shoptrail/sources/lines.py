@@ -1,8 +1,11 @@
 """Text files as a table of lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptrail.operators.joins import attach
+from shoptrail.storage import materialize
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the files at ``path``, which may be a file, folder or glob on any file system.
@@ -15,3 +18,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("log_file"),
         F.col("value").alias("line"),
     )
+
+
+def number_lines(rows: DataFrame, file_column: str = "log_file", across_files: bool = False) -> DataFrame:
+    """Store rows that are still in the order of their files, and add ``line_no``: their place in the file, from 1.
+
+    Unlike ``line_id``, that doesn't depend on how the files were split among tasks. With ``across_files`` the count
+    runs on through the files in the order of their names. Only one row per file and task is sorted.
+    """
+    position = {"_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    stored, stretch = materialize(rows.withColumns(position)), [file_column, "_task"]
+    stretches = stored.groupBy(*stretch).agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
+    in_order = Window.orderBy(*stretch) if across_files else Window.partitionBy(file_column).orderBy("_task")
+    shifts = stretches.select(*stretch, (F.sum("size").over(in_order) - F.col("last_serial")).alias("_shift"))
+    return attach(stored, shifts, stretch).select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias("line_no"))

@@ -1,13 +1,13 @@
 """Streaming jobs on the visit and purchase logs.
 
 Spark's stream-to-stream outer joins and session windows need a watermark, which would drop late lines. These
-jobs keep their history in tables instead, and each batch recomputes only what its lines can affect.
+jobs keep their history in tables instead, stored by day, and each batch reads only the days that its lines can affect.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import DAY
+from shoptrail.functions.times import DAY, day_number, elapsed_seconds, plus_seconds
 from shoptrail.operators.joins import attach
 from shoptrail.operators.running import with_trailing_count
 from shoptrail.operators.sessions import merge_spans, slot_spans
@@ -19,6 +19,8 @@ from shoptrail.streaming.job import StreamJob
 _MOMENT = [*PAIR, "second"]
 _MOMENT_SCHEMA = "client_id string, product_id string, second bigint"
 _PERIOD = [*PAIR, "period"]
+# The partition of the few sessions that last longer than a day. No day has this number.
+_LONG_SESSIONS = 2**31 - 1
 
 
 def _shifted_periods(rows: DataFrame, *offsets: int) -> DataFrame:
@@ -32,7 +34,9 @@ class VisitsBeforePurchase(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, window_seconds: int = DAY):
         super().__init__(spark, folder)
         self.window_seconds = window_seconds
-        self.history = self._table("history", f"{_MOMENT_SCHEMA}, visits bigint, purchases bigint")
+        self._period = F.floor(F.col("second") / window_seconds)
+        schema = f"{_MOMENT_SCHEMA}, visits bigint, purchases bigint"
+        self.history = self._table("history", schema, partition=self._period)
         self.purchases = self._output_log("purchases", f"line_id bigint, {_MOMENT_SCHEMA}")
         self.counts = self._table("counts", f"{_MOMENT_SCHEMA}, trailing_count bigint, trailing_tick bigint", _MOMENT)
 
@@ -41,7 +45,7 @@ class VisitsBeforePurchase(StreamJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         second = F.unix_seconds("happened_at")
-        self.history.append(moments(rows).withColumn("second", second).sortWithinPartitions("second"), batch)
+        self.history.append(moments(rows).withColumn("second", second), batch)
         self.counts.upsert(self._recount(rows), batch)
         self.purchases.append(rows.where(is_purchase()).withColumn("second", second), batch)
 
@@ -51,12 +55,9 @@ class VisitsBeforePurchase(StreamJob):
         Time is cut into periods one window long. A click affects its own period and the next, and a period's
         counts need the history of the one before it.
         """
-        window = self.window_seconds
-        period = F.floor(F.col("second") / window)
-        new = clicks.withColumn("second", F.unix_seconds("happened_at")).withColumn("period", period)
-        # As literals, the bounds let the scan skip the parts of the history that are out of reach.
-        since, until = new.agg(F.min("second") - 2 * window, F.max("second") + 2 * window).first()
-        history = self.history.read().where(F.col("second").between(since, until)).withColumn("period", period)
+        new = clicks.withColumn("second", F.unix_seconds("happened_at")).withColumn("period", self._period)
+        in_reach = {period + offset for period in self.history.partitions_of(new) for offset in (-1, 0, 1)}
+        history = self.history.read(partitions=in_reach).withColumn("period", self._period)
 
         with_purchases = history.where(F.col("purchases") > 0).select(*_PERIOD).distinct()
         affected = with_purchases.join(_shifted_periods(new, 0, 1), _PERIOD, "left_semi")
@@ -65,7 +66,7 @@ class VisitsBeforePurchase(StreamJob):
             .groupBy(*_PERIOD, "second")
             .agg(F.sum("visits").alias("visits"), F.sum("purchases").alias("purchases"))
         )
-        counted = with_trailing_count(nearby, PAIR, "second", "visits", window)
+        counted = with_trailing_count(nearby, PAIR, "second", "visits", self.window_seconds)
         return counted.where(F.col("purchases") > 0).join(affected, _PERIOD, "left_semi")
 
     def result(self) -> DataFrame:
@@ -79,24 +80,31 @@ class VisitsBeforePurchase(StreamJob):
 
 
 class VisitSessions(StreamJob):
-    """Keeps each client's sessions, merging those that a late visit bridges."""
+    """Keeps each client's sessions, merging those that a late visit bridges.
 
-    _KEYS = ["client_id", "started_at"]
+    A session is stored under the day on which it starts, unless it lasts more than a day. So a visit can only
+    touch sessions of the days around it, and the long ones.
+    """
+
+    _KEYS = ["client_id", "started_at", "ended_at"]
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
         schema = "client_id string, started_at timestamp, ended_at timestamp, visit_count bigint"
-        self.sessions = self._table("sessions", schema, self._KEYS)
+        is_long = elapsed_seconds("started_at", "ended_at") > DAY
+        partition = F.when(is_long, _LONG_SESSIONS).otherwise(day_number("started_at"))
+        self.sessions = self._table("sessions", schema, self._KEYS, partition=partition)
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return parse_visits(lines).select("kind", "client_id", "happened_at")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         spans = slot_spans(rows, ["client_id"], "happened_at", self.gap_seconds, {"visit_count": is_visit()})
-        (reach,) = rows.agg(F.unix_seconds(F.min("happened_at")) - self.gap_seconds).first()
-        is_within_reach = F.col("ended_at") >= F.timestamp_seconds(F.lit(reach))
-        before = self.sessions.read(matching=rows.select("client_id").distinct(), where=is_within_reach)
+        reach = (day_number(plus_seconds("happened_at", by)) for by in (-self.gap_seconds - DAY, self.gap_seconds))
+        days = {day for first, last in rows.select(*reach).distinct().collect() for day in range(first, last + 1)}
+        nearby = self.sessions.read(partitions=days | {_LONG_SESSIONS})
+        before = nearby.join(rows.select("client_id").distinct(), "client_id", "left_semi")
         after = merge_spans(before.unionByName(spans.drop("slot")), "client_id", self.gap_seconds, ["visit_count"])
         changed = after.join(before, [*self._KEYS, "visit_count"], "left_anti")
         self.sessions.upsert(changed, batch, remove=before.join(after, self._KEYS, "left_anti"))

@@ -3,12 +3,14 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.sinks.batch_table import BatchTable
+from shoptrail.sources.lines import number_lines
 from shoptrail.storage import runs_locally
 
 # Used unless the session says otherwise. Without a watermark the state must be free to outgrow the heap.
@@ -19,6 +21,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_LINES_PER_BATCH = 10**12
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -45,6 +48,11 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    @cached_property
+    def text_files(self) -> BatchTable:
+        """The range of ``line_id`` that the rows of each text file were given."""
+        return self._output_log("text_files", "text_file string, first_line_id bigint, last_line_id bigint")
+
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -75,8 +83,8 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: str, keys: Sequence[str] = ()) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def _table(self, name: str, schema: str, keys: Sequence[str] = (), **layout) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, keys, **layout)
 
     def _output_log(self, name: str, schema: str) -> BatchTable:
         """A table that batches only append to and never read, so its rows need never be rewritten."""
@@ -87,10 +95,18 @@ class StreamJob(ABC):
         try:
             # Spark's state advances only when the batch is computed, even if every table goes on to skip it.
             rows.count()
-            self.apply(rows, str(batch_id))
+            self.apply(self._with_line_ids(rows, batch_id) if "text_file" in rows.columns else rows, str(batch_id))
         finally:
             rows.unpersist()
 
+    def _with_line_ids(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Give rows from text files an id made of the batch and their place in it, which a replay repeats."""
+        numbered = number_lines(rows, "text_file", across_files=True)
+        numbered = numbered.withColumn("line_id", F.col("line_no") + batch_id * _LINES_PER_BATCH).drop("line_no")
+        ends = F.min("line_id").alias("first_line_id"), F.max("line_id").alias("last_line_id")
+        self.text_files.append(numbered.groupBy("text_file").agg(*ends), str(batch_id))
+        return numbered.drop("text_file")
+
     @contextmanager
     def _session_defaults(self) -> Iterator[None]:
         """A query copies the session's settings as it starts, so they need only be in place for that moment."""

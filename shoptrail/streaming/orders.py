@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import DAY, HOUR, period_start, plus_seconds, whole_days
+from shoptrail.functions.times import DAY, HOUR, MICROS_PER_SECOND, day_number, period_start, plus_seconds, whole_days
 from shoptrail.operators.ranking import by_amount, top_k
 from shoptrail.order_model import APPROVED, ARCHIVE_SCHEMA, COMPLETED, CREATED, SHIPPED
 from shoptrail.plans.lifecycle import event_time, stage_times, times_of
@@ -39,7 +39,8 @@ class HourlyEventCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.counts = self._table("counts", "hour_start timestamp, event_name string, event_count bigint", self._KEYS)
+        schema = "hour_start timestamp, event_name string, event_count bigint"
+        self.counts = self._table("counts", schema, self._KEYS, partition=day_number("hour_start"))
 
     def transform(self, events: DataFrame) -> DataFrame:
         timed = events.where(event_time().isNotNull()).withColumn("hour_start", period_start(event_time(), HOUR))
@@ -76,8 +77,9 @@ class OrderCompletion(StreamJob):
 class OverdueShipments(StreamJob):
     """Keeps an alert for each approved order that was not shipped within ``allowed_seconds``.
 
-    The clock is the latest arrival over all orders. Orders that will be overdue unless a shipment turns up sit
-    on a watch list, which every batch checks against the clock, so an order needs no event to raise its alert.
+    The clock is the latest arrival over all orders. An order that will be overdue unless a shipment turns up is
+    kept as at risk, with a reminder filed under its due day. A batch reads only the reminders that its clock has
+    passed, so an order needs no event to raise its alert, and the others cost nothing.
     """
 
     output_mode = "update"
@@ -87,8 +89,9 @@ class OverdueShipments(StreamJob):
         self.allowed_seconds = allowed_seconds
         schema = "order_id string, approved_at timestamp, due_at timestamp, shipped_at timestamp"
         self.alerts = self._table("alerts", schema, ["order_id"])
-        self.watch_list = self._table("watch_list", schema)
-        self.clock = self._table("clock", "logged_at timestamp")
+        self.at_risk = self._table("at_risk", schema, ["order_id"], bucketed=True)
+        self.reminders = self._table("reminders", "order_id string, due_at timestamp", partition=day_number("due_at"))
+        self.clock = self._table("clock", "previous_micros bigint, micros bigint")
 
     def transform(self, events: DataFrame) -> DataFrame:
         last_arrival = F.max("logged_at").alias("logged_at")
@@ -96,18 +99,25 @@ class OverdueShipments(StreamJob):
         return orders.withColumn("due_at", plus_seconds("approved_at", self.allowed_seconds))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        arrivals = self.clock.read().union(rows.select("logged_at"))
-        self.clock.replace(arrivals.agg(F.max("logged_at").alias("logged_at")), batch)
-        is_due = F.col("due_at") < self.clock.read().scalar()
-
-        changed = rows.select("order_id")
-        misses = F.col("due_at").isNotNull() & (F.col("shipped_at").isNull() | (F.col("shipped_at") > F.col("due_at")))
-        unchanged = self.watch_list.read().join(changed, "order_id", "left_anti")
-        at_risk = unchanged.unionByName(rows.where(misses).drop("logged_at"))
-        cleared = rows.where(~(misses & is_due)).select("order_id")
-        # The alerts are derived from the old watch list, so they are stored first: a replay finds it intact.
-        self.alerts.upsert(at_risk.where(is_due), batch, remove=self.alerts.read(matching=cleared))
-        self.watch_list.replace(at_risk.where(~is_due), batch)
+        # The previous reading is stored too, so that a replayed batch covers the same stretch of time.
+        readings = self.clock.read().select(F.col("micros").alias("previous_micros"), "micros")
+        readings = readings.union(rows.select(F.lit(None), F.unix_micros("logged_at")))
+        self.clock.replace(readings.agg(*(F.max(name).alias(name) for name in readings.columns)), batch)
+        previous, now = self.clock.read().first()
+
+        is_due = F.coalesce(F.unix_micros("due_at") < now, F.lit(False))
+        misses = F.col("shipped_at").isNull() | (F.col("shipped_at") > F.col("due_at"))
+        approved = rows.where(F.col("due_at").isNotNull()).drop("logged_at")
+        self.at_risk.upsert(approved.where(misses & ~is_due), batch, remove=approved.where(~misses | is_due))
+        self.reminders.append(approved.where(misses & ~is_due), batch)
+
+        overdue = approved.where(misses & is_due)
+        if previous is not None:
+            first_day, last_day = (micros // (DAY * MICROS_PER_SECOND) for micros in (previous, now))
+            passed = self.reminders.read(partitions=range(first_day, last_day + 1))
+            passed = passed.where(is_due & (F.unix_micros("due_at") >= previous))
+            overdue = overdue.unionByName(self.at_risk.read(matching=passed.select("order_id")))
+        self.alerts.upsert(overdue, batch, remove=approved.where(~misses & is_due))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -121,7 +131,7 @@ class TopCustomers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, k: int = 10):
         super().__init__(spark, folder)
         self.k = k
-        self.counts = self._table("counts", "customer_id string, order_count bigint", ["customer_id"])
+        self.counts = self._table("counts", "customer_id string, order_count bigint", ["customer_id"], bucketed=True)
         self.top = self._table(f"top_{k}", "place int, customer_id string, order_count bigint")
 
     def transform(self, events: DataFrame) -> DataFrame:

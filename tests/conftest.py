@@ -1,10 +1,13 @@
 import os
+import re
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from shoptrail.sinks.batch_table import BatchTable
 from shoptrail.storage import Location
 from tests.awkward_data import write_awkward_tables, write_empty_tables
 
@@ -102,3 +105,26 @@ def stop_after_commits(monkeypatch):
         pytest.fail("the job makes no progress")
 
     return run
+
+
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """Runs a step, and gives the partitions whose files it read, by the name of the stored table."""
+    scan = BatchTable._scan
+
+    def run(step) -> dict[str, set[int]]:
+        found = defaultdict(set)
+
+        def noting_scan(*arguments):
+            rows = scan(*arguments)
+            for path in rows.inputFiles():
+                if match := re.search(r"([^/]+)/data/\w+/_part=(-?\d+)/", path):
+                    found[match[1]].add(int(match[2]))
+            return rows
+
+        with monkeypatch.context() as patch:
+            patch.setattr(BatchTable, "_scan", noting_scan)
+            step()
+        return dict(found)
+
+    return run

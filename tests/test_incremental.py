@@ -1,5 +1,6 @@
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.incremental.daily_counts import DailyCounts
@@ -7,6 +8,8 @@ from shoptrail.incremental.order_state import OrderState
 from shoptrail.operators.lookup import table_from_records
 from shoptrail.order_model import ARCHIVE_SCHEMA
 from shoptrail.queries import inputs, orders
+from shoptrail.queries.catalog import equivalent_sql
+from tests.awkward_data import write_table
 from tests.helpers import assert_same_rows, run_sql, tuples, utc
 
 
@@ -50,3 +53,32 @@ def test_a_load_rewrites_only_its_days_and_counts_a_redelivery_once(spark, tmp_p
         (date(2024, 3, 2), "A", 2, "second"),
         (date(2024, 3, 2), "B", 1, "second"),
     ]
+
+
+def creation(event_id: str, order_id: str, day: str) -> dict:
+    times = {"created_date": utc(day), "logged_at": utc(day)}
+    return {"event_id": event_id, "order_id": order_id, "event_name": "OrderCreated", **times}
+
+
+@pytest.mark.parametrize("query", [orders.order_state_upsert, orders.daily_stage_counts_refresh])
+def test_a_rerun_takes_up_rows_that_were_added_with_an_equal_or_earlier_arrival(spark, tmp_path, query):
+    data, folder = tmp_path / "data", tmp_path / "table"
+    first = [creation("1", "a", "2024-01-10"), creation("2", "a", "2024-03-20")]
+    added = [first[1], creation("3", "b", "2024-03-20"), creation("4", "c", "2024-03-19")]
+    for rows in (first, added, [creation("5", "a", "2024-01-10")]):
+        write_table(data, "order_events", rows, files=1)
+        assert_same_rows(query(spark, data, folder), run_sql(data, equivalent_sql(query)))
+    commits = sorted(folder.rglob("commits/*"))
+    query(spark, data, folder)
+    assert sorted(folder.rglob("commits/*")) == commits
+
+
+def test_a_one_row_load_reads_only_that_rows_partitions(spark, tmp_path, partitions_read):
+    history = [creation(f"e{number}", f"o{number}", f"1970-01-{number % 9 + 1:02d}") for number in range(200)]
+    history, one_row = (table_from_records(spark, rows, ARCHIVE_SCHEMA) for rows in (history, history[4:5]))
+    state, counts = OrderState(spark, tmp_path / "state"), DailyCounts(spark, tmp_path / "counts")
+    state.apply(history, "history")
+    counts.load(history, "history")
+    assert len(partitions_read(state.read)["state"]) >= 16
+    assert len(partitions_read(lambda: state.apply(one_row, "one row"))["state"]) == 1
+    assert partitions_read(lambda: counts.load(one_row, "one row")) == {"ledger": {4}}

@@ -91,15 +91,17 @@ def test_a_table_is_not_stored_over_other_files(spark, tmp_path):
 SCHEMA = "key string, n bigint"
 
 
-def test_a_batch_table_follows_upserts_and_removals_as_its_folders_are_folded(spark, tmp_path):
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_a_batch_table_follows_upserts_and_removals_as_its_folders_are_folded(spark, tmp_path, bucketed):
     steps = [("abc", ""), ("b", "a"), ("ad", "c"), ("e", "dz"), ("c", "b"), ("f", "a"), ("b", "")]
     expected = {}
     for number, (changed, removed) in enumerate(steps):
-        table = BatchTable(spark, tmp_path, SCHEMA, ["key"], fold_every=2)
+        table = BatchTable(spark, tmp_path, SCHEMA, ["key"], fold_every=2, bucketed=bucketed)
         rows, gone = (table_from_records(spark, [(key, number) for key in keys], SCHEMA) for keys in (changed, removed))
         table.upsert(rows, f"load_{number}: 100%/day", remove=gone)
         expected = {key: n for key, n in expected.items() if key not in removed} | dict.fromkeys(changed, number)
-        assert tuples(table.read()) == tuples(table.read(where=F.col("n") >= 0)) == sorted(expected.items())
+        assert tuples(table.read()) == sorted(expected.items())
+        assert tuples(table.read(matching=rows.union(gone).select("key"))) == tuples(rows)
     assert table.batches == [f"load_{number}: 100%/day" for number in range(7)]
     assert len(table.superseded_folders()) == 4
 

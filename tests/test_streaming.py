@@ -4,15 +4,16 @@ from datetime import timedelta
 
 import pytest
 
+from shoptrail.operators.lookup import table_from_records
 from shoptrail.queries import inputs, streams
 from shoptrail.queries.catalog import equivalent_sql
 from shoptrail.queries.event_logs import ORDER_LOG_QUARANTINE_SQL
 from shoptrail.sources.arrivals import arriving_lines
 from shoptrail.streaming.app_log import ErrorShareAlerts
-from shoptrail.streaming.clickstream import VisitSessions
-from shoptrail.streaming.orders import OrderCompletion, OrderLogIngest, OverdueShipments
+from shoptrail.streaming.clickstream import VisitsBeforePurchase, VisitSessions
+from shoptrail.streaming.orders import OrderCompletion, OrderLogIngest, OverdueShipments, TopCustomers
 from tests.awkward_data import awkward_tables, write_empty_tables, write_table
-from tests.helpers import assert_same_rows, run_sql, tuples, utc
+from tests.helpers import assert_same_rows, lines_table, run_sql, tuples, utc
 
 TABLES_READ = {
     streams.stream_order_log_ingest: ["order_log"],
@@ -109,3 +110,60 @@ def test_a_running_job_merges_the_sessions_that_a_late_visit_bridges(spark, tmp_
     finally:
         query.stop()
     assert spark.conf.getAll == settings
+
+
+def click_lines(spark, *days):
+    return lines_table(spark, [f"{number + 1:02d}.01.1970 12:00:00 c1 p1 x" for number in days])
+
+
+def test_a_late_click_reads_only_the_days_around_it(spark, tmp_path, partitions_read):
+    sessions, visits = VisitSessions(spark, tmp_path / "one"), VisitsBeforePurchase(spark, tmp_path / "other")
+
+    def arrive(batch, *days):
+        sessions.apply(sessions.transform(click_lines(spark, *days)), batch)
+        visits.apply(visits.transform(click_lines(spark, *days), click_lines(spark, *days)), batch)
+
+    arrive("month", *range(30))
+    assert partitions_read(lambda: arrive("late", 5, 29)) == {"sessions": {4, 5, 28, 29}, "history": {4, 5, 6, 28, 29}}
+
+
+def test_a_session_of_many_days_is_found_from_any_of_them(spark, tmp_path):
+    job = VisitSessions(spark, tmp_path, gap_seconds=86_400)
+    for batch, days in enumerate([[*range(10), 11], [8], [10]]):
+        job.apply(job.transform(click_lines(spark, *days)), str(batch))
+    assert tuples(job.result()) == [("c1", utc("1970-01-01 12:00"), utc("1970-01-12 12:00"), 13)]
+
+
+def test_one_order_event_reads_only_the_buckets_and_due_days_concerned(spark, tmp_path, partitions_read):
+    customers, shipments = TopCustomers(spark, tmp_path / "one", k=1), OverdueShipments(spark, tmp_path / "other")
+    schema = "customer_id string, order_id string, approved_date timestamp, shipped_date timestamp, logged_at timestamp"
+
+    def arrive(batch, numbers, today):
+        start = utc("1970-01-01 12:00")
+        rows = [(f"c{n}", f"o{n}", start + timedelta(days=n), None, start + timedelta(days=today)) for n in numbers]
+        events = table_from_records(spark, rows, schema)
+        customers.apply(events, batch)
+        shipments.apply(shipments.transform(events), batch)
+
+    arrive("many", range(25), today=9)
+    read = partitions_read(lambda: arrive("one", [7], today=11))
+    assert read["reminders"] == {10, 11} and len(read["at_risk"]) == 1 and len(read["counts"]) <= 2
+    assert [row[0] for row in tuples(shipments.result())] == ["o0"]
+
+
+def test_lines_of_text_files_get_ids_that_lead_back_to_their_file(spark, tmp_path, setting, stop_after_commits):
+    setting("spark.sql.files.maxPartitionBytes", "300")
+    (tmp_path / "inbox").mkdir()
+
+    def ingest():
+        job = OrderLogIngest(spark, tmp_path / "job")
+        job.catch_up(arriving_lines(spark, tmp_path / "inbox"))
+        return job
+
+    for names in ("ba", "c"):
+        for name in names:
+            (tmp_path / "inbox" / name).write_text("".join(f"{name} {number}\n" for number in range(150)))
+        job = stop_after_commits(ingest)
+    files = tuples(job.text_files.read())
+    expected = [(n, f"{path[-1]} {n - first}") for path, first, last in files for n in range(first, last + 1)]
+    assert len(expected) == 450 and tuples(job.quarantine.read().select("line_id", "line")) == tuples(expected)
