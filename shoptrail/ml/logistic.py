@@ -1,9 +1,10 @@
-"""Binary logistic regression on sparse examples, by Spark ML's distributed L-BFGS.
+"""Binary logistic regression on sparse examples, by Spark's distributed L-BFGS.
 
 The objective is the mean log-loss plus ``penalty / 2`` times the sum of the squared weights. The bias is an
 ordinary feature, so it is penalised too, and features are not rescaled.
 """
 
+import json
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -11,23 +12,23 @@ from itertools import product
 from statistics import fmean
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.ml.metrics import roc_auc
 from shoptrail.ml.split import DEFAULT_SPLIT, Split
-from shoptrail.ml.vectors import count_features, dot_product, stored_vectors, vector_size
+from shoptrail.ml.vectors import count_features, dot_product, largest_index, sparse_vector
 from shoptrail.operators.lookup import table_from_records
 from shoptrail.sinks.batch_table import BatchTable
+from shoptrail.sources.lines import number_lines
 from shoptrail.storage import materialize
 
 _EXAMPLE_COLUMNS = ("label", "indices", "values")
 _WEIGHT_SCHEMA = "feature_index int, is_bias boolean, weight double"
-_BALLAST_VALUE = 1e15
-# Weights are reported to this many decimals, which is coarser than anything the ballast can cause.
-_WEIGHT_DECIMALS = 12
+_RUN_SCHEMA = """
+    example_count bigint, feature_count int, train_count bigint, test_count bigint, iterations int, final_loss double
+"""
+_CORRECTIONS = 10
 
 
 @dataclass(frozen=True)
@@ -88,65 +89,57 @@ class Classifier:
 def train(examples: DataFrame, training: Training = DEFAULT_TRAINING) -> Classifier:
     """Fit a classifier to all examples, from zero weights. With no example it has no losses and stays zero."""
     examples = materialize(examples.select(*_EXAMPLE_COLUMNS))
-    return _fit(stored_vectors(examples, count_features(examples)), training)
-
-
-def _fit(vectors: DataFrame, training: Training) -> Classifier:
-    """Fit rows of ``label`` and ``features``, each standing for its number of ``copies`` if that is given."""
-    copies = F.col("copies") if "copies" in vectors.columns else F.lit(1)
-    data = vectors.select("label", "features", copies.cast("double").alias("copies"))
-    rows, total_weight = data.agg(F.count("*"), F.sum("copies")).first()
-    if rows == 0:
-        return Classifier([0.0] * (vector_size(vectors) - 1), 0.0)
-    if rows == 1:
-        # The solver needs two rows to estimate a variance; doubling leaves the mean loss as it is.
-        data = data.union(data)
-    solver = LogisticRegression(
-        family="binomial",
-        fitIntercept=False,
-        standardization=False,
-        weightCol="copies",
-        regParam=training.penalty,
-        maxIter=training.max_iterations,
-        tol=training.tolerance,
-    )
-    model = solver.fit(data.union(_ballast(vectors.sparkSession, vector_size(vectors), total_weight)))
-    bias, *weights = (model.coefficients.toArray().round(_WEIGHT_DECIMALS) + 0.0).tolist()
-    return Classifier(weights, bias, model.summary.objectiveHistory)
-
-
-def _ballast(spark: SparkSession, size: int, total_weight: float) -> DataFrame:
-    """A row that adds 1 to every feature's variance and next to nothing to the objective.
-
-    Even with ``standardization=False`` Spark searches in coordinates divided by each feature's standard
-    deviation. That pins the constant bias to zero, and blows up the penalty on rare features so much that 20
-    iterations end far from the minimum. With value ``M`` and a weight share of ``1 / M**2``, this row's part in
-    the variance is 1 while its part in the loss is about ``1 / M``.
+    return _fit(examples, count_features(examples), training)
+
+
+def _fit(examples: DataFrame, feature_count: int, training: Training) -> Classifier:
+    """Fit stored examples with MLlib's L-BFGS, which has no Python wrapper. The rows stay in the JVM.
+
+    ``pyspark.ml`` searches in coordinates divided by each feature's standard deviation, even with
+    ``standardization=False``. A rare feature or one huge value then leaves it far from this objective's minimum.
     """
-    features = array_to_vector(F.array_repeat(F.lit(_BALLAST_VALUE), size))
-    return spark.range(0, 1, 1, 1).select(F.lit(0.0), features, F.lit(total_weight / _BALLAST_VALUE**2))
+    if examples.isEmpty():
+        return Classifier([0.0] * feature_count, 0.0)
+    spark = examples.sparkSession._jvm.org.apache.spark
+    encoders, solver, linalg = spark.sql.Encoders, spark.mllib.optimization, spark.mllib.linalg
+    as_pairs = encoders.tuple(encoders.scalaDouble(), encoders.udt(linalg.VectorUDT()))
+    pairs = getattr(examples.select("label", sparse_vector(feature_count))._jdf, "as")(as_pairs).rdd().cache()
+    try:
+        fit = solver.LBFGS.runLBFGS(
+            pairs,
+            solver.LogisticGradient(),
+            solver.SquaredL2Updater(),
+            _CORRECTIONS,
+            float(training.tolerance),
+            training.max_iterations,
+            float(training.penalty),
+            linalg.Vectors.zeros(feature_count + 1),
+        )
+    finally:
+        pairs.unpersist(False)
+    bias, *weights = json.loads(fit._1().toDense().toJson())["values"]
+    return Classifier(weights, bias, list(fit._2()))
 
 
 def train_and_evaluate(
     examples: DataFrame, split: Split = DEFAULT_SPLIT, training: Training = DEFAULT_TRAINING
 ) -> tuple[Classifier, DataFrame]:
-    """Train on one side of a split. Returns the classifier and a row on the run, with the other side's AUC."""
-    sides = materialize(split.by_content(examples, _EXAMPLE_COLUMNS))
-    classifier = _fit(stored_vectors(sides.where("is_train"), count_features(sides)), training)
-    area = roc_auc(classifier.score(sides.where(~F.col("is_train"))), weight="copies")
+    """Train on one side of the examples in text files. Returns the classifier and a row with the other side's AUC."""
+    sides = split_lines(examples, split)
+    total, trained, feature_count = sides.agg(F.count("*"), F.count_if("is_train"), largest_index()).first()
+    classifier = _fit(sides.where("is_train"), feature_count, training)
+    losses = classifier.losses or [None]
+    run = total, feature_count, trained, total - trained, len(losses) - 1, losses[-1]
+    area = roc_auc(classifier.score(sides.where(~F.col("is_train")))).scalar()
+    return classifier, table_from_records(examples.sparkSession, [run], _RUN_SCHEMA).withColumn("test_auc", area)
+
 
-    def count_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
+def split_lines(examples: DataFrame, split: Split) -> DataFrame:
+    """Store the examples of text files, and draw ``is_train`` from each one's content and place in its file.
 
-    counts = sides.agg(
-        count_where(F.lit(True)).alias("example_count"),
-        F.lit(len(classifier.feature_weights)).alias("feature_count"),
-        count_where(F.col("is_train")).alias("train_count"),
-        count_where(~F.col("is_train")).alias("test_count"),
-        F.lit(len(classifier.losses[1:])).alias("iterations"),
-        F.lit(classifier.losses[-1] if classifier.losses else None).cast("double").alias("final_loss"),
-    )
-    return classifier, counts.withColumn("test_auc", area.scalar())
+    The examples are not shuffled, copies of a line are drawn independently, and a rerun gives the same sides.
+    """
+    return split.by_key(number_lines(examples.select("log_file", *_EXAMPLE_COLUMNS)), "line_no", *_EXAMPLE_COLUMNS)
 
 
 def score_held_out(
@@ -154,7 +147,7 @@ def score_held_out(
 ) -> DataFrame:
     """Every example with its side, ``is_train``, and for the test side the ``score`` of a model of the other."""
     sides = materialize(split.by_key(examples, key))
-    scored = _fit(stored_vectors(sides.where("is_train"), count_features(sides)), training).score(sides)
+    scored = _fit(sides.where("is_train"), count_features(sides), training).score(sides)
     return scored.withColumn("score", F.when(~F.col("is_train"), F.col("score")))
 
 
@@ -168,14 +161,14 @@ def search_penalty(
     """
     spark = examples.sparkSession
     folded = materialize(examples.select(F.pmod(key, F.lit(folds)).alias("fold"), *_EXAMPLE_COLUMNS))
-    vectors = stored_vectors(folded, count_features(folded))
-    sizes = dict(vectors.groupBy("fold").count().collect())
+    feature_count = count_features(folded)
+    sizes = dict(folded.groupBy("fold").count().collect())
     trials = list(product(penalties, sorted(sizes))) if len(sizes) > 1 else []
 
     def run(trial: tuple[float, int]) -> float:
         penalty, fold = trial
         to_convergence = Training(penalty, max_iterations=500, tolerance=1e-5)
-        classifier = _fit(vectors.where(F.col("fold") != fold), to_convergence)
+        classifier = _fit(folded.where(F.col("fold") != fold), feature_count, to_convergence)
         return classifier.mean_log_loss(folded.where(F.col("fold") == fold))
 
     with ThreadPoolExecutor(parallelism) as pool:

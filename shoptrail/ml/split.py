@@ -1,6 +1,5 @@
 """Splits into training and test rows that don't depend on row order or partitioning."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,24 +25,9 @@ class Split:
         """The chance that a row is trained on."""
         return self.train / (self.train + self.test)
 
-    def by_key(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``is_train``, drawn from a column that identifies the row."""
-        return rows.withColumn("is_train", Draws(self.seed, F.col(key)).fraction("side") < self.train_share)
-
-    def by_content(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Split rows that have no stable id. Returns ``columns``, ``is_train`` and the number of ``copies``.
-
-        Equal rows are counted and the count is divided, so that a row repeated very often can't tip the shares.
-        """
-        total = F.col("_total")
-        trained = F.floor(total * self.train_share + Draws(self.seed, *map(F.col, columns)).fraction("side"))
-        sides = F.create_map(F.lit(True), trained, F.lit(False), total - trained)
-        return (
-            rows.groupBy(*columns)
-            .agg(F.count("*").alias("_total"))
-            .select(*columns, F.explode(sides).alias("is_train", "copies"))
-            .where(F.col("copies") > 0)
-        )
+    def by_key(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Add ``is_train``, drawn from the columns that identify the row."""
+        return rows.withColumn("is_train", Draws(self.seed, *map(F.col, keys)).fraction("side") < self.train_share)
 
 
 DEFAULT_SPLIT = Split()

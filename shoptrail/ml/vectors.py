@@ -1,19 +1,22 @@
-"""From parsed examples, with their ``indices`` and ``values``, to the vectors that Spark ML takes."""
+"""From parsed examples, with their ``indices`` and ``values``, to the vectors that Spark's solver takes."""
 
 import json
 from collections.abc import Sequence
 
-from pyspark.ml.linalg import VectorUDT
+from pyspark.mllib.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shoptrail.storage import scratch_folder
+
+def largest_index() -> Column:
+    """An aggregate: the largest index written in any example; 0 if there is none."""
+    return F.coalesce(F.max(F.array_max("indices")), F.lit(0))
 
 
 def count_features(examples: DataFrame) -> int:
-    """The largest index written in any example; 0 if there is none."""
-    return examples.agg(F.max(F.array_max("indices"))).first()[0] or 0
+    """The number of features, which is the largest index written."""
+    return examples.agg(largest_index()).first()[0]
 
 
 def feature_value(index: int) -> Column:
@@ -38,28 +41,19 @@ def with_bias(examples: DataFrame, feature_count: int) -> DataFrame:
     )
 
 
-def stored_vectors(examples: DataFrame, feature_count: int) -> DataFrame:
-    """Store the examples with ``features``, a sparse vector of the bias and then the features in order.
+def sparse_vector(feature_count: int) -> Column:
+    """An example as an MLlib vector of the bias and then the features in order.
 
-    No built-in function makes a sparse vector. Writing the struct that Spark stores vectors as, and reading it
-    back as one, keeps the rows out of Python, and training has to read them several times anyway.
+    No built-in function makes a sparse vector, but the JSON reader can, which keeps the rows out of Python.
     """
     stored_form = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(0).alias("type"),
         F.lit(feature_count + 1).alias("size"),
         F.array_prepend("indices", 0).alias("indices"),
         F.array_prepend("values", 1.0).alias("values"),
     )
-    others = examples.drop("indices", "values").schema
-    features = StructField("features", VectorUDT(), metadata={"ml_attr": {"num_attrs": feature_count + 1}})
-    folder = scratch_folder(examples.sparkSession, "vectors")
-    examples.select(*others.names, stored_form.alias("features")).write.parquet(folder)
-    return examples.sparkSession.read.schema(StructType([*others.fields, features])).parquet(folder)
-
-
-def vector_size(vectors: DataFrame) -> int:
-    """The length of the ``features`` that :func:`stored_vectors` made."""
-    return vectors.schema["features"].metadata["ml_attr"]["num_attrs"]
+    as_json = F.to_json(F.struct(stored_form.alias("vector")))
+    return F.from_json(as_json, StructType([StructField("vector", VectorUDT())]))["vector"]
 
 
 def dot_product(weights: Sequence[float]) -> Column:

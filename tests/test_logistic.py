@@ -5,7 +5,6 @@ from statistics import fmean
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shoptrail.ml import logistic
 from shoptrail.ml.metrics import roc_auc
@@ -13,6 +12,7 @@ from shoptrail.ml.split import Split
 from shoptrail.operators.lookup import table_from_records
 from shoptrail.queries import models, streams
 from shoptrail.sources.libsvm import parse_examples
+from shoptrail.sources.lines import read_lines
 from tests.awkward_data import write_table
 from tests.helpers import area_under_curve, lines_table, records, run_sql, tuples
 
@@ -87,6 +87,16 @@ def test_degenerate_examples_are_fitted_too(spark, tmp_path, lines):
     assert np.abs(weights - Problem.read(tmp_path).minimiser()).max() < 0.002
 
 
+def test_one_huge_value_does_not_flatten_its_feature(spark, data_dir, tmp_path):
+    lines = tuples(run_sql(data_dir, "SELECT line_id, line FROM libsvm_lines"))
+    write_table(tmp_path, "libsvm_lines", [*lines, (-1, "1 1:1e6")])
+    problem = Problem.read(tmp_path)
+    weights = models.logistic_weights(spark, tmp_path).orderBy("feature_index").toPandas().weight.to_numpy()
+    best = problem[problem.ids >= 0].minimiser(penalty=0.1 * len(problem.ids) / (len(problem.ids) - 1))
+    assert best[0] > 0.4 and np.abs(weights - best).max() < 0.03
+    assert problem.objective(weights) < 1.001 * problem.objective(best)
+
+
 def test_no_example_gives_no_weights_and_no_history(spark, empty_dir):
     assert models.logistic_weights(spark, empty_dir).isEmpty()
     assert models.logistic_loss_history(spark, empty_dir).isEmpty()
@@ -162,11 +172,20 @@ def test_the_split_depends_on_seed_and_shares_but_not_on_partitioning(spark):
     assert near_share([is_train for _, is_train in tuples(Split(1, 9).by_key(rows, "id"))], 0.1)
 
 
-def test_a_split_by_content_divides_a_flood_of_copies(spark):
-    rows = spark.range(3000).select(F.least("id", F.lit(2000)).alias("value"))
-    sides = Split().by_content(rows, ["value"])
-    assert tuples(sides.where("value = 2000")) == [(2000, False, 400), (2000, True, 600)]
-    assert near_share([is_train for _, is_train, _ in tuples(sides.where("value < 2000"))])
+def test_text_lines_are_split_without_a_shuffle_however_they_are_read_and_repeated(spark, tmp_path, setting):
+    (tmp_path / "examples.txt").write_text("".join(f"1 1:{min(number, 2000)}\n#\n" for number in range(3000)))
+
+    def sides():
+        split = logistic.split_lines(parse_examples(read_lines(spark, tmp_path)), Split())
+        assert "- Exchange " not in split._jdf.queryExecution().executedPlan().toString()
+        return sorted(tuples(split.select("line_no", "is_train")))
+
+    whole = sides()
+    assert [line_no for line_no, _ in whole] == list(range(1, 3001))
+    assert near_share([is_train for _, is_train in whole[:2000]])
+    assert near_share([is_train for _, is_train in whole[2000:]])
+    setting("spark.sql.files.maxPartitionBytes", "5000")
+    assert sides() == whole
 
 
 @pytest.mark.usefixtures("many_partitions")
