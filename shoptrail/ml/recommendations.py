@@ -10,27 +10,30 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import DAY, plus_seconds
 from shoptrail.operators.cooccurrence import top_partners
 from shoptrail.operators.joins import attach
-from shoptrail.operators.ranking import by_amount, top_k, top_k_per_group
+from shoptrail.operators.ranking import by_amount, number_rows, top_k_per_group
 from shoptrail.plans.attribution import PAIR, is_purchase, is_visit
 from shoptrail.storage import materialize
 
+DEFAULT_NEIGHBOURS = 10
 _PURCHASE_WEIGHT = 2
-# How many of the most popular products are on hand to fill up a list, per place in it.
-_POPULAR_PER_PLACE = 5
+_RANKS_AT_ONCE = 10_000
 
 
-def recommend(clicks: DataFrame, k: int = 5, neighbours: int = 10) -> DataFrame:
-    """For each client, up to ``k`` products that they have neither visited nor bought.
+def recommend(clicks: DataFrame, k: int = 5, neighbours: int = DEFAULT_NEIGHBOURS) -> DataFrame:
+    """For each client, ``k`` products that they have neither visited nor bought; fewer only if no more exist.
 
-    A product's ``score`` adds up, over the client's products, their interest in each times the share of its
-    audience that also took to this one. ``basis`` is ``similar`` for those, and ``popular`` for the products,
-    with score 0, that fill up the list of a client about whom too little is known.
+    The model links each product to the ``neighbours`` with which it shares the most clients. A product's ``score``
+    adds up, over the client's products that link to it, their interest in each times the share of its audience that
+    also took to this one. ``basis`` is ``similar`` for those. Lists are filled up from the whole ranking by
+    popularity, with score 0 and the basis ``popular``.
     """
     interests = _interests(clicks)
     return _pick(_similar(interests, neighbours).unionByName(_popular(interests, k)), interests, k)
 
 
-def evaluate(clicks: DataFrame, k: int = 5, neighbours: int = 10, holdout_seconds: int = 7 * DAY) -> DataFrame:
+def evaluate(
+    clicks: DataFrame, k: int = 5, neighbours: int = DEFAULT_NEIGHBOURS, holdout_seconds: int = 7 * DAY
+) -> DataFrame:
     """Learn without the last ``holdout_seconds``, and count the suggestions that clients then took up.
 
     Gives one row for :func:`recommend` and one for suggesting only popular products. Clients count if they
@@ -75,10 +78,14 @@ def _similar(interests: DataFrame, neighbours: int) -> DataFrame:
 
 
 def _popular(interests: DataFrame, k: int) -> DataFrame:
-    best = top_k(_audiences(interests), by_amount("audience", "product_id"), _POPULAR_PER_PLACE * k)
-    shelf = best.agg(F.collect_list(F.struct("product_id", "audience"))).scalar()
-    clients = interests.select("client_id").distinct().withColumn("shelf", shelf)
-    return clients.select("client_id", F.inline("shelf"), F.lit(0.0).alias("score"))
+    """For a client with s products, the s + k most popular ones, among which are their k most popular unseen ones."""
+    ranking = number_rows(_audiences(interests), by_amount("audience", "product_id"))
+    clients = interests.groupBy("client_id").agg((F.count("*") + k).alias("last_place"))
+    # Counting in two steps keeps the list of places short even for a client who has seen everything.
+    stretches = clients.withColumn("start", F.explode(F.sequence(F.lit(1), "last_place", F.lit(_RANKS_AT_ONCE))))
+    places = F.sequence("start", F.least("last_place", F.col("start") + _RANKS_AT_ONCE - 1))
+    wanted = stretches.select("client_id", F.explode(places).alias("place"))
+    return attach(wanted, ranking, ["place"]).select(*PAIR, "audience", F.lit(0.0).alias("score"))
 
 
 def _pick(candidates: DataFrame, interests: DataFrame, k: int) -> DataFrame:

@@ -125,14 +125,18 @@ def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_visits(inputs.clicks(spark, data_dir))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, k: int = 5, neighbours: int = recommendations.DEFAULT_NEIGHBOURS
+) -> DataFrame:
     """New products to suggest to each client, learnt from visits and purchases."""
-    return recommendations.recommend(inputs.clicks(spark, data_dir), k)
+    return recommendations.recommend(inputs.clicks(spark, data_dir), k, neighbours)
 
 
-def recommendation_hit_rate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def recommendation_hit_rate(
+    spark: SparkSession, data_dir: str, k: int = 5, neighbours: int = recommendations.DEFAULT_NEIGHBOURS
+) -> DataFrame:
     """How many suggestions clients took up in a held-out last week, beside suggesting only popular products."""
-    return recommendations.evaluate(inputs.clicks(spark, data_dir), k)
+    return recommendations.evaluate(inputs.clicks(spark, data_dir), k, neighbours)
 
 
 def log_template_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

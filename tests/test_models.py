@@ -93,6 +93,16 @@ def test_recommendations_follow_taste_and_fall_back_on_popular_products(spark):
     assert not any(row["product_id"] in baskets[row["client_id"]] for row in suggestions)
 
 
+def test_a_client_who_has_seen_all_the_popular_products_still_gets_a_full_list(spark):
+    popular, rare = [f"top{number}" for number in range(25)], [f"rare{number}" for number in range(10)]
+    baskets = {**dict.fromkeys("abc", popular), "collector": [popular[0], *rare], "all but two": popular + rare[2:]}
+    rows = [("visit", client, product) for client, basket in baskets.items() for product in basket]
+    clicks = table_from_records(spark, rows, "kind string, client_id string, product_id string")
+    suggestions = records(recommend(clicks))
+    assert Counter(row["client_id"] for row in suggestions) == dict.fromkeys(baskets, 5) | {"all but two": 2}
+    assert not any(row["product_id"] in baskets[row["client_id"]] for row in suggestions)
+
+
 def test_recommendations_are_taken_up_more_often_than_popular_products(spark, data_root):
     rates = dict(tuples(models.recommendation_hit_rate(spark, data_root / "sf0.1").select("method", "hit_rate")))
     assert rates["collaborative"] > 1.2 * rates["popularity"]
