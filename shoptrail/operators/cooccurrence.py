@@ -11,21 +11,27 @@ that two items share are the bits that their masks share. An item's best partner
 Any other item shares only wide owners with it and loses to all of the second kind.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import attach, spread_join
-from shoptrail.operators.ranking import by_amount, top_k, top_k_per_group
+from shoptrail.operators.ranking import by_amount, number_rows, top_k, top_k_per_group
 from shoptrail.storage import materialize
 
 # Wide owners beyond this many hold under 1/64 of the rows each and are paired out in bands like the others.
 MASK_BITS = 64
+_MASKS_AT_ONCE = 64
 
 
-def top_partners(rows: DataFrame, owner: str, item: str, k: int, wide_from: int = 200) -> DataFrame:
+def top_partners(
+    rows: DataFrame, owner: str, item: str, k: int, wide_from: int = 200, tile_rows: int = 4096
+) -> DataFrame:
     """Up to ``k`` rows of ``item``, ``place``, ``partner`` and ``shared_owners`` per item; ties go by id.
 
-    Every owner counts. ``wide_from``, the number of items that makes an owner wide, affects only the speed.
+    Every owner counts. ``wide_from``, the number of items that makes an owner wide, and ``tile_rows``, the number of
+    masks that a task compares with as many others, affect only the speed.
     """
     links = materialize(rows.select(F.col(owner).alias("owner"), F.col(item).alias("item")).dropna().distinct())
     widths = links.groupBy("owner").agg(F.count("*").alias("width")).where(F.col("width") >= wide_from)
@@ -35,16 +41,12 @@ def top_partners(rows: DataFrame, owner: str, item: str, k: int, wide_from: int
     masks = materialize(links.join(wide, "owner").groupBy("item").agg(F.bit_or("bit").alias("mask")))
 
     narrow_links = links.join(wide, "owner", "left_anti").join(masks, "item", "left").fillna({"mask": 0})
-    candidates = _best_met(narrow_links, k, wide_from).unionByName(_best_by_mask(masks, k, wide_from))
+    candidates = _best_met(narrow_links, k, wide_from).unionByName(_best_by_mask(masks, k, tile_rows))
     # A pair found both ways has its full count on the first side and a part of it on the second.
     counts = candidates.groupBy("item", "partner").agg(F.max("shared_owners").alias("shared_owners"))
     return _best(counts, "item", k)
 
 
-def _shared_mask() -> Column:
-    return F.col("mask").bitwiseAND(F.col("partner_mask"))
-
-
 def _best(pairs: DataFrame, per: str, k: int) -> DataFrame:
     return top_k_per_group(pairs, [per], by_amount("shared_owners", "partner"), k)
 
@@ -53,32 +55,61 @@ def _best_met(links: DataFrame, k: int, band_rows: int) -> DataFrame:
     """Each item's best partners among those that it shares an owner of ``links`` with."""
     links = materialize(links)
     partners = links.withColumnsRenamed({"item": "partner", "mask": "partner_mask"})
+    shared_wide_owners = F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
     counts = (
         spread_join(links, partners, ["owner"], band_rows=band_rows)
         .where(F.col("item") < F.col("partner"))
         .groupBy("item", "partner")
-        .agg((F.count("*") + F.max(F.bit_count(_shared_mask()))).alias("shared_owners"))
+        .agg((F.count("*") + F.max(shared_wide_owners)).alias("shared_owners"))
     )
     mirrored = F.struct(F.col("partner").alias("item"), F.col("item").alias("partner"))
     both_ways = counts.select(F.inline(F.array(F.struct("item", "partner"), mirrored)), "shared_owners")
     return _best(both_ways, "item", k).drop("place")
 
 
-def _best_by_mask(masks: DataFrame, k: int, band_rows: int) -> DataFrame:
-    """Each item's best partners by shared wide owners alone. One spare stands in for the item itself."""
-    firsts = top_k_per_group(masks, ["mask"], [F.asc("item")], k + 1)
-    groups = firsts.groupBy("mask").agg(F.collect_list("item").alias("first_items"))
-    set_bits = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda bit_no: F.bit_get("mask", bit_no) == 1)
-    by_bit = materialize(groups.withColumn("bit_no", F.explode(set_bits)))
-    others = by_bit.withColumnRenamed("mask", "partner_mask")
-    # Two masks meet at every bit they share; only the meeting at the highest one is kept.
-    at_highest_bit = F.call_function("shiftrightunsigned", _shared_mask(), F.col("bit_no")) == 1
-    overlaps = (
-        spread_join(by_bit.select("bit_no", "mask"), others, ["bit_no"], band_rows=band_rows)
-        .where(at_highest_bit)
-        .select("mask", "first_items", F.bit_count(_shared_mask()).alias("shared_owners"))
-    )
-    best_masks = _best(overlaps.withColumn("partner", F.array_min("first_items")), "mask", k + 1)
-    best_items = _best(best_masks.withColumn("partner", F.explode("first_items")).drop("place"), "mask", k + 1)
-    pairs = attach(masks, best_items.select("mask", "partner", "shared_owners"), ["mask"])
+def _best_by_mask(masks: DataFrame, k: int, tile_rows: int) -> DataFrame:
+    """Each item's best partners by shared wide owners alone. One spare stands in for the item itself.
+
+    The possible partners are put on shelves by falling number of bits, and every mask meets the first shelf. A
+    partner can't share more bits than it has, so a mask goes on only to the shelves that could match its results.
+    """
+    wanted, bits = k + 1, F.bit_count("mask")
+    firsts = top_k_per_group(masks, ["mask"], [F.asc("item")], wanted)
+    firsts = firsts.select("mask", F.col("item").alias("partner"), (F.col("place") == 1).alias("leads"))
+    shelves = number_rows(firsts, [F.desc(bits), F.asc("partner")])
+    shelves = shelves.withColumn("shelf", F.floor((F.col("place") - 1) / tile_rows))
+    ends = dict(shelves.groupBy(bits).max("shelf").collect())
+    last_shelf = [max((shelf for has, shelf in ends.items() if has >= n), default=0) for n in range(MASK_BITS + 1)]
+
+    visits = shelves.where("leads").select("mask", F.col("shelf").alias("lane"), F.lit(0).cast("bigint").alias("shelf"))
+    found = materialize(_compare_in_tiles(visits, shelves, wanted))
+    if last_shelf[0] > 0:
+        to_match = F.when(F.count("*") == wanted, F.min("shared_owners")).otherwise(0).cast("int")
+        reach = found.groupBy("mask", "lane").agg(F.get(F.lit(last_shelf), to_match).cast("bigint").alias("last"))
+        visits = reach.where("last > 0").select("mask", "lane", F.explode(F.sequence(F.lit(1), "last")).alias("shelf"))
+        found = _best(found.union(_compare_in_tiles(visits, shelves, wanted)), "mask", wanted)
+    pairs = attach(masks, found.where("shared_owners > 0").select("mask", "partner", "shared_owners"), ["mask"])
     return pairs.where(F.col("item") != F.col("partner")).select("item", "partner", "shared_owners")
+
+
+def _compare_in_tiles(visits: DataFrame, shelves: DataFrame, wanted: int) -> DataFrame:
+    """The ``wanted`` best partners on each shelf that a mask visits. Each lane of masks gets a copy of the shelf."""
+
+    def compare(masks: pa.Table, shelf: pa.Table) -> pa.Table:
+        shelf = shelf.sort_by("partner")
+        own, others = masks["mask"].to_numpy().view(np.uint64), shelf["mask"].to_numpy().view(np.uint64)
+        chunks = np.split(own[:, None], range(_MASKS_AT_ONCE, len(own), _MASKS_AT_ONCE))
+        orders = (np.argsort(~np.bitwise_count(chunk & others), kind="stable") for chunk in chunks)
+        best = np.vstack([order[:, :wanted].copy() for order in orders])
+        shared = np.bitwise_count(own[:, None] & others[best]).astype(np.int64)
+        pairs = masks.select(["mask", "lane"]).take(np.arange(len(own)).repeat(best.shape[1]))
+        pairs = pairs.append_column("partner", shelf["partner"].take(best.ravel()))
+        return pairs.append_column("shared_owners", pa.array(shared.ravel()))
+
+    tile, visits = ["shelf", "lane"], materialize(visits)
+    stock = shelves.select("shelf", "mask", "partner").join(materialize(visits.select(*tile).distinct()), "shelf")
+    schema = stock.select("mask", "lane", "partner", F.col("lane").alias("shared_owners")).schema
+    # With an explicit count, Spark won't merge partitions that are small in bytes but not in work.
+    tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    masks, stock = (side.repartition(tasks, *tile).groupBy(*tile) for side in (visits, stock))
+    return masks.cogroup(stock).applyInArrow(compare, schema)

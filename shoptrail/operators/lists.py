@@ -5,14 +5,27 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import attach
 from shoptrail.operators.ranking import number_rows
+from shoptrail.storage import materialize
 
 
-def collect_sorted(rows: DataFrame, key: str, value: str) -> DataFrame:
+def collect_sorted(rows: DataFrame, key: str, value: str, page_size: int = 100_000) -> DataFrame:
     """Per key, ``values``, the sorted list of its non-null values with repeats, and ``row_count``.
 
-    Repeats cross the shuffle as one counted row. The list itself is a single value, and Spark's rows end at
-    2 GB; :func:`collect_pages` serves keys beyond that.
+    A key with more than ``page_size`` values is sorted across tasks, and its pages are only put end to end. The
+    list is still a single value, and Spark's rows end at 2 GB; :func:`collect_pages` serves keys beyond that.
     """
+    sizes = rows.groupBy(key).agg(F.count("*").alias("row_count"), (F.count(value) > page_size).alias("_is_large"))
+    large = materialize(sizes.where("_is_large").drop("_is_large"))
+    if large.isEmpty():
+        return _sort_in_one_piece(rows, key, value)
+    pages = collect_pages(attach(rows, large, [key], "left_semi"), key, value, page_size)
+    in_order = F.sort_array(F.collect_list(F.struct("page_no", "values")))
+    long_lists = attach(pages.groupBy(key).agg(F.flatten(in_order["values"]).alias("values")), large, [key])
+    return _sort_in_one_piece(attach(rows, large, [key], "left_anti"), key, value).unionByName(long_lists)
+
+
+def _sort_in_one_piece(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Repeats cross the shuffle as one counted row."""
     counted = rows.groupBy(key, F.col(value).alias("_value")).agg(F.count("*").alias("_copies"))
     runs = F.sort_array(F.collect_list(F.when(F.col("_value").isNotNull(), F.struct("_value", "_copies"))))
     values = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["_value"], run["_copies"].cast("int"))))

@@ -47,3 +47,15 @@ def number_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     shifts = F.broadcast(sizes.select("_range", (last_place - F.col("last_serial")).alias("_shift")))
     place = F.col("_serial") + F.col("_shift")
     return ranges.join(shifts, "_range").select(place.alias("place"), *rows.columns)
+
+
+def number_few_rows(rows: DataFrame, order: Sequence[Column], expected_at_most: int = 10_000) -> DataFrame:
+    """Like :func:`number_rows`, in a single job, for rows that are few however large the input is.
+
+    Should there be more than ``expected_at_most`` after all, they are computed again and numbered in ranges.
+    """
+    best = top_k(rows, order, expected_at_most + 1).withColumn("place", F.col("place").cast("bigint"))
+    found = best.toArrow()
+    if len(found) > expected_at_most:
+        return number_rows(rows, order)
+    return rows.sparkSession.createDataFrame(found, best.schema)

@@ -13,10 +13,10 @@ from shoptrail.operators import running
 from shoptrail.operators.cooccurrence import top_partners
 from shoptrail.operators.frequent import frequent_values
 from shoptrail.operators.joins import attach, spread_join
-from shoptrail.operators.lists import collect_pages
+from shoptrail.operators.lists import collect_pages, collect_sorted
 from shoptrail.operators.lookup import enrich, table_from_records
 from shoptrail.operators.quantiles import exact_percentiles
-from shoptrail.operators.ranking import by_amount, number_rows
+from shoptrail.operators.ranking import by_amount, number_few_rows, number_rows
 from shoptrail.operators.sessions import merge_spans, sessionize
 from tests.helpers import assert_same_rows, records, tuples, utc
 
@@ -76,6 +76,8 @@ def test_all_rows_are_numbered_without_gaps(spark, descending):
     in_order = sorted(rows, key=lambda row: (-row[1] if descending else row[1], row[0]))
     expected = [(place, *row) for place, row in enumerate(in_order, start=1)]
     assert_same_rows(number_rows(table, by_amount("amount", "id", descending)), expected)
+    for expected_at_most in (499, 500):
+        assert_same_rows(number_few_rows(table, by_amount("amount", "id", descending), expected_at_most), expected)
 
 
 def test_exact_percentiles_take_the_nearest_rank(spark):
@@ -155,8 +157,12 @@ def test_enrichment_is_the_same_within_and_beyond_the_broadcast_limit(spark, max
     assert_same_rows(actual, [*[("a", {"city": "Gdynia"})] * 2, ("z", None), (None, None)])
 
 
-@pytest.mark.parametrize("wide_from", [2, 12, 1000], ids=["more wide owners than bits", "a few wide", "none wide"])
-def test_top_partners_are_exact_however_many_owners_are_wide(spark, wide_from):
+@pytest.mark.parametrize(
+    ("wide_from", "tile_rows"),
+    [(2, 4096), (2, 16), (12, 4096), (12, 3), (1000, 4096)],
+    ids=["more wide owners than bits", "the same in tiles", "a few wide", "tiles smaller than a list", "none wide"],
+)
+def test_top_partners_are_exact_however_many_owners_are_wide(spark, wide_from, tile_rows):
     rng = random.Random(5)
     sizes = [120, 60, 30, 15, *(rng.randint(1, 5) for _ in range(100))]
     baskets = [[f"i{item}" for item in rng.sample(range(150), size)] for size in sizes]
@@ -165,7 +171,8 @@ def test_top_partners_are_exact_however_many_owners_are_wide(spark, wide_from):
     for (item, partner), count in sorted(shared.items(), key=lambda entry: (-entry[1], entry[0])):
         ranked[item].append((item, len(ranked[item]) + 1, partner, count))
     rows = [(owner, item) for owner, basket in enumerate(baskets) for item in basket * 2]
-    actual = top_partners(table_from_records(spark, rows, "who int, what string"), "who", "what", 3, wide_from)
+    table = table_from_records(spark, rows, "who int, what string")
+    actual = top_partners(table, "who", "what", 3, wide_from, tile_rows)
     assert_same_rows(actual, [row for best in ranked.values() for row in best[:3]])
 
 
@@ -186,3 +193,11 @@ def test_pages_continue_across_partitions_and_serve_null_keys(spark):
     rows = [("a", value) for value in (5, 1, 1, 1, 4, None)] + [(None, 2), ("b", None)]
     pages = collect_pages(table_from_records(spark, rows, "key string, value int"), "key", "value", 2)
     assert tuples(pages) == tuples([("a", 1, [1, 1]), ("a", 2, [1, 4]), ("a", 3, [5]), (None, 1, [2])])
+
+
+def test_lists_longer_than_a_page_are_joined_from_sorted_pages(spark):
+    rng = random.Random(7)
+    rows = [(rng.choice([None, skewed_key(rng)]), rng.choice([None, 3, rng.randrange(99)])) for _ in range(400)]
+    table = table_from_records(spark, [*rows, ("empty", None)], "key string, value int")
+    expected = table.groupBy("key").agg(F.sort_array(F.collect_list("value")), F.count("*"))
+    assert_same_rows(collect_sorted(table, "key", "value", page_size=10), expected)
