@@ -1,11 +1,11 @@
-"""Reshaping nested records: flattening, unnesting and binding to a declared schema."""
+"""Reshaping nested records: flattening and unnesting."""
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from shoptrail.functions.records import quoted
 
@@ -34,40 +34,3 @@ def unnest(rows: DataFrame, list_column: str, names: Sequence[str]) -> DataFrame
     if len(names) != len(leaves.columns):
         raise ValueError(f"{list_column} has {len(leaves.columns)} fields, but {len(names)} names were given")
     return leaves.toDF(*names)
-
-
-def conform(rows: DataFrame, schema: str, required: Sequence[str] = ()) -> DataFrame:
-    """Bind a table to a declared DDL ``schema`` by exact field name, at any depth.
-
-    Undeclared fields are dropped, values are cast, and fields that the table lacks are null unless they are
-    among the ``required`` columns. Unlike ``DataFrame.to``, this keeps ``Age`` and ``age`` apart.
-    """
-    absent = [name for name in required if name not in rows.columns]
-    if absent:
-        raise ValueError(f"the table lacks the columns {absent}")
-    numbered = _numbered(rows.schema).names
-    columns = _bind_fields([F.col(name) for name in numbered], rows.schema, StructType.fromDDL(schema))
-    return rows.toDF(*numbered).select(*columns)
-
-
-def _numbered(record: StructType) -> StructType:
-    """The record with positional names, since Spark would confuse names that differ only in case."""
-    return StructType([StructField(f"_{index}", field.dataType) for index, field in enumerate(record.fields)])
-
-
-def _bind_fields(values: Sequence[Column], found: StructType, declared: StructType) -> list[Column]:
-    present = {field.name: (value, field.dataType) for field, value in zip(found.fields, values)}
-    return [
-        _bind(*present.get(field.name, (F.lit(None), None)), field.dataType).alias(field.name)
-        for field in declared.fields
-    ]
-
-
-def _bind(value: Column, found: DataType | None, declared: DataType) -> Column:
-    if isinstance(found, StructType) and isinstance(declared, StructType):
-        numbered = _numbered(found)
-        fields = [value.cast(numbered)[name] for name in numbered.names]
-        return F.when(value.isNotNull(), F.struct(*_bind_fields(fields, found, declared)))
-    if isinstance(found, ArrayType) and isinstance(declared, ArrayType):
-        return F.transform(value, lambda element: _bind(element, found.elementType, declared.elementType))
-    return value.cast(declared)

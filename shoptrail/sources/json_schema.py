@@ -1,44 +1,25 @@
 """Finding the schema of JSON lines from the data. Every line is looked at; nothing is sampled."""
 
 import json
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shoptrail.functions.strict_json import parse_any_object
 from shoptrail.storage import materialize
 
-# How the type of a variant is spelled -> how DDL spells the type to read it as.
-_DDL_WORDS = {"OBJECT": "STRUCT", "VOID": "STRING"}
-_QUOTED_NAME_OR_TYPE_WORD = re.compile(r"`[^`]*`|\b(?:OBJECT|VOID)\b(?!:)")
-
 _KINDS = {dict: "struct", list: "array", bool: "boolean", str: "string", int: "bigint", float: "double"}
 _SIGHTING = pa.struct({"field_path": pa.string(), "kind": pa.string(), "ancestors": pa.list_(pa.string())})
 
 
-def infer_schema(lines: DataFrame) -> StructType:
-    """The schema that holds every line that is a JSON object. A field of mixed kinds becomes a variant."""
-    merged = lines.agg(F.schema_of_variant_agg(parse_any_object(F.col("line")))).first()[0]
-    if not merged.startswith("OBJECT"):
-        return StructType()
-    return StructType.fromDDL(_QUOTED_NAME_OR_TYPE_WORD.sub(lambda word: _DDL_WORDS.get(word[0], word[0]), merged))
-
-
-def parse_with_inferred_schema(lines: DataFrame) -> DataFrame:
-    """One row per line, with a column for every top-level field found in any line."""
-    return lines.select(F.from_json("line", infer_schema(lines)).alias("record")).select("record.*")
-
-
 def field_types(lines: DataFrame) -> DataFrame:
     """Every ``field_path`` of the JSON objects, such as ``items[].price``, with its ``data_type``.
 
     A path that holds only nulls, or values of different kinds, is a ``string`` and hides the paths below it.
-    Unlike :func:`infer_schema` this gives a table, so the number of paths has no bound. Lines are grouped by
-    their shape in the JVM, and Python walks one line per shape.
+    The result is a table, so the number of paths has no bound. Lines are grouped by their shape in the JVM, and
+    Python walks one line per shape.
     """
     line = F.col("line")
     shape = F.coalesce(F.schema_of_variant(parse_any_object(line)), line)

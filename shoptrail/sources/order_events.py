@@ -1,5 +1,7 @@
 """Order events as JSON lines, and as a text log whose lines read ``<header> <event name>:<JSON>``."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from shoptrail.functions.logic import all_of, let
 from shoptrail.functions.strict_json import parse_object
 from shoptrail.functions.times import reread_in_zone
 from shoptrail.operators.evaluation import with_columns_once
-from shoptrail.operators.nested import conform
 from shoptrail.order_model import (
     CREATED,
     DATE_COLUMNS,
@@ -18,9 +19,8 @@ from shoptrail.order_model import (
     STAGES,
 )
 from shoptrail.sources.bad_lines import DROP, BadLines
-from shoptrail.sources.json_schema import parse_with_inferred_schema
+from shoptrail.sources.json_records import bind_written, with_written_fields
 from shoptrail.sources.log_header import split_log_line
-from shoptrail.storage import materialize
 
 _NAME_PATTERN = r"([\w$]++):"
 _DATE_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
@@ -52,14 +52,16 @@ def parse_order_json(lines: DataFrame, bad_lines: BadLines = DROP, source_zone:
     return events.withColumns({name: reread_in_zone(F.col(name), source_zone) for name in DATE_COLUMNS})
 
 
-def bind_order_json(lines: DataFrame, record: str, bad_lines: BadLines = DROP) -> DataFrame:
+def bind_order_json(
+    lines: DataFrame, record: str, optional: Collection[str] = (), bad_lines: BadLines = DROP
+) -> DataFrame:
     """Well-formed JSON events under the caller's own DDL ``record``, whose fields are named as in the payload.
 
-    The schema is found from the data and then bound by name, so the record may ask for fields beyond the
-    standard ones, and for other types than were written.
+    The types are found from the data and then bound by name, so the record may ask for fields beyond the standard
+    ones, and for wider types than were written. ``bind_written`` says what is refused.
     """
-    good = bad_lines.apply(classify_order_json(lines), keep_text=True)
-    return conform(parse_with_inferred_schema(materialize(good.select("line"))), record)
+    classified = classify_order_json(lines).select(*lines.columns, "reason")
+    return bind_written(with_written_fields(classified, record), record, optional, bad_lines)
 
 
 def classify_order_log(lines: DataFrame) -> DataFrame:

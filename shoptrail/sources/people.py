@@ -10,9 +10,8 @@ from shoptrail.functions.logic import let
 from shoptrail.functions.strict_json import parse_any_object, parse_object
 from shoptrail.functions.text import non_empty, small_integer, split_at, trim_blanks
 from shoptrail.operators.evaluation import with_columns_once
-from shoptrail.operators.nested import conform
 from shoptrail.sources.bad_lines import DROP, BadLines
-from shoptrail.sources.json_schema import parse_with_inferred_schema
+from shoptrail.sources.json_records import INT, NULL, STRING, bind_written, kind_of, with_written_fields
 
 PERSON_SCHEMA = "name string, age bigint"
 _LARGEST_INTEGER = 999_999_999
@@ -81,10 +80,14 @@ def parse_people_feeds(lines: DataFrame, bad_lines: BadLines = DROP) -> DataFram
 def parse_people_inferring_schema(lines: DataFrame, bad_lines: BadLines = DROP) -> DataFrame:
     """People from JSON lines, read under the schema found in them and then bound to ``PERSON_SCHEMA``.
 
-    Bad lines go first, or a single age in quotes would change the type of the whole column.
+    Each line is parsed once. Bad lines go first, or a single fractional age would change the type of the column.
     """
-    good = bad_lines.apply(classify_people(lines, "people_json"), keep_text=True)
-    return conform(parse_with_inferred_schema(good), PERSON_SCHEMA)
+    name, age = F.col("written.name"), F.col("written.age")
+    in_range = F.coalesce(age.try_cast("bigint").between(-_LARGEST_INTEGER, _LARGEST_INTEGER), F.lit(True))
+    is_person = kind_of(name).isin(0, NULL, STRING) & kind_of(age).isin(0, NULL, INT) & in_range
+    parsed = with_written_fields(lines, PERSON_SCHEMA)
+    checked = parsed.withColumn("reason", F.coalesce("reason", F.when(~is_person, "bad_value")))
+    return bind_written(checked, PERSON_SCHEMA, optional=("name", "age"), bad_lines=bad_lines)
 
 
 def parse_employees(lines: DataFrame, bad_lines: BadLines = DROP) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 
 from shoptrail.operators.lookup import table_from_records
-from shoptrail.operators.nested import conform, flatten_structs, unnest
+from shoptrail.operators.nested import flatten_structs, unnest
 from tests.helpers import records
 
 
@@ -27,14 +27,3 @@ def test_unnesting_names_the_leaves_by_position(spark):
     assert records(unnest(rows, "l", ["one", "two"])) == [{"one": 1, "two": "x"}, {"one": None, "two": None}]
     with pytest.raises(ValueError, match="2 fields"):
         unnest(rows, "l", ["one"])
-
-
-def test_binding_goes_by_exact_name_at_any_depth(spark):
-    schema = "items array<struct<price: bigint, Quantity: int, quantity: int>>, Age string, age int"
-    rows = table_from_records(spark, [([(3, 9, 2), None], "other", 30)], schema)
-    declared = "age bigint, name string, items array<struct<quantity: string, price: double, id: string>>"
-    assert records(conform(rows, declared)) == [
-        {"age": 30, "name": None, "items": [{"quantity": "2", "price": 3.0, "id": None}, None]}
-    ]
-    with pytest.raises(ValueError, match="name"):
-        conform(rows, declared, required=["name"])
