@@ -1,7 +1,8 @@
 """User-defined aggregates that combine before the shuffle.
 
 PySpark's own user-defined aggregates move all rows of a group to one task. An :class:`Aggregator` is instead
-folded into a small buffer within each input partition, and only buffers are shuffled and merged.
+folded into a small buffer within each input partition, and only buffers are shuffled and merged. Its steps are
+Python, called once per key and batch; for very many keys, or beside built-in aggregates, use ``SqlAggregator``.
 """
 
 import pickle
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from shoptrail.operators.lookup import table_from_records
@@ -96,10 +97,11 @@ def combine_by_key(
 def register_aggregate(spark: SparkSession, name: str, aggregator: Aggregator, keys: str | None = None) -> None:
     """Make an aggregate with one result column callable from SQL.
 
-    ``name(x)`` aggregates a column in any query, but Spark hands it each group in one piece. For groups of any
-    size, the table function ``name_parts`` first folds each partition into buffers, which ``name`` also takes::
+    ``name(x)`` aggregates a column, within the limits of PySpark: it gets each group in one piece, can't stand beside
+    a built-in aggregate, and gives no row for no input. The two-level form has none of those limits. The table
+    function ``name_parts`` folds each partition into buffers, and ``name_finish`` merges a list of them::
 
-        SELECT name(part) FROM name_parts(TABLE(SELECT x FROM t))
+        SELECT name_finish(collect_list(part)) FROM name_parts(TABLE(SELECT x FROM t))
 
     ``keys`` declares, as DDL, the grouping columns that the table function is to expect first and pass on.
     """
@@ -129,6 +131,12 @@ def register_aggregate(spark: SparkSession, name: str, aggregator: Aggregator, k
             buffer = aggregator.add(aggregator.start(), *columns)
         return aggregator.finish(buffer)[0]
 
+    def finish(lists: pa.Array) -> pa.Array:
+        groups = ((part[_BUFFER.name] for part in parts or ()) for parts in lists.to_pylist())
+        results = [aggregator.finish(aggregator.merge_pickled(buffers))[0] for buffers in groups]
+        return pa.array(results, to_arrow_type(result.dataType))
+
+    spark.udf.register(f"{name}_finish", F.arrow_udf(finish, result.dataType))
     spark.udtf.register(f"{name}_parts", F.arrow_udtf(Parts, returnType=parts_schema))
     spark.udf.register(name, F.arrow_udf(whole, result.dataType))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.records import quoted
 from shoptrail.operators.aggregator import Aggregator, aggregate, combine_by_key, register_aggregate
+from shoptrail.operators.sql_aggregator import BufferField, SqlAggregator
 
 
 def add_elementwise(one: tuple, other: tuple) -> tuple:
@@ -30,6 +31,15 @@ MEAN = Aggregator(
     result="mean double",
 )
 
+SQL_MEAN = SqlAggregator(
+    inputs="value bigint",
+    buffer=[
+        BufferField("total", "bigint", start="0", add="total + coalesce(value, 0)", merge="sum"),
+        BufferField("known", "bigint", start="0", add="known + if(value IS NULL, 0, 1)", merge="sum"),
+    ],
+    finish="try_divide(total, known)",
+)
+
 
 def rate_totals(rates: DataFrame) -> DataFrame:
     """The sum and number of each airline's rates, which can be added across periods before dividing."""
@@ -59,10 +69,7 @@ def average_salary_by_sql(
     spark = employees.sparkSession
     register_aggregate(spark, function, mean)
     employees.select("name", "salary").createOrReplaceTempView(view)
-    # On its own, a Python aggregate of no rows gives no row; as a subquery it gives null.
     return spark.sql(f"""
-        SELECT (
-            SELECT {quoted(function)}(part)
-            FROM {quoted(f"{function}_parts")}(TABLE(SELECT salary FROM {quoted(view)}))
-        ) AS average_salary
+        SELECT {quoted(f"{function}_finish")}(collect_list(part)) AS average_salary
+        FROM {quoted(f"{function}_parts")}(TABLE(SELECT salary FROM {quoted(view)}))
     """)

@@ -7,15 +7,14 @@ task before the shuffle, however many the order has.
 
 from collections.abc import Sequence
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.logic import any_of
 from shoptrail.functions.times import elapsed_millis, utc_date, utc_month, whole_days
-from shoptrail.operators.aggregator import Aggregator, aggregate
 from shoptrail.operators.quantiles import exact_percentiles
-from shoptrail.operators.ranking import by_amount, number_rows, top_k
+from shoptrail.operators.ranking import by_amount, number_few_rows, number_rows, top_k
+from shoptrail.operators.sql_aggregator import BufferField, SqlAggregator
 from shoptrail.order_model import COMPLETED, CREATED, DATE_COLUMNS, LEGS, SHIPPING, STAGES, TOTAL, Leg, Stage
 
 
@@ -56,26 +55,23 @@ def slowest(events: DataFrame, leg: Leg, k: int = 10) -> DataFrame:
     return top_k(leg_days(times_of(events, leg.start, leg.end), leg), by_amount("whole_days", "order_id"), k)
 
 
-def _earliest(one: tuple, other: tuple) -> tuple:
-    return tuple(min((time for time in pair if time is not None), default=None) for pair in zip(one, other))
-
-
-EARLIEST_ENDS = Aggregator(
-    start=lambda: (None, None),
-    add=lambda known, starts, ends: _earliest(known, (pc.min(starts).value, pc.min(ends).value)),
-    merge=_earliest,
-    finish=tuple,
-    result="started_at timestamp, ended_at timestamp",
+EARLIEST_ENDS = SqlAggregator(
+    inputs="start_date timestamp, end_date timestamp",
+    buffer=[
+        BufferField("started_at", "timestamp", start="NULL", add="least(started_at, start_date)", merge="min"),
+        BufferField("ended_at", "timestamp", start="NULL", add="least(ended_at, end_date)", merge="min"),
+    ],
+    finish="struct(started_at, ended_at)",
 )
 
 
-def slowest_by_aggregator(events: DataFrame, leg: Leg, k: int = 10, ends: Aggregator = EARLIEST_ENDS) -> DataFrame:
+def slowest_by_aggregator(events: DataFrame, leg: Leg, k: int = 10, ends: SqlAggregator = EARLIEST_ENDS) -> DataFrame:
     """Like :func:`slowest`, with a user-defined aggregate picking each order's two times from its dates.
 
-    This is the place for a rule that no built-in aggregate states; the default one gives the same result.
+    This is the place for another rule, such as the latest dates; the default one gives the same result.
     """
     dates = [leg.start.date_column, leg.end.date_column]
-    picked = aggregate(events.dropna(how="all", subset=dates), ends, dates, ["order_id"])
+    picked = ends.apply(events.dropna(how="all", subset=dates), dates, ["order_id"]).select("order_id", "result.*")
     orders = picked.toDF("order_id", leg.start.time_column, leg.end.time_column)
     return top_k(leg_days(orders, leg), by_amount("whole_days", "order_id"), k)
 
@@ -89,7 +85,7 @@ def duration_ranking(events: DataFrame, leg: Leg = TOTAL, descending: bool = Tru
 def event_counts(events: DataFrame, descending: bool = True) -> DataFrame:
     """The number of events of each name, known or not, with its ``place``."""
     counts = events.groupBy("event_name").agg(F.count("*").alias("event_count"))
-    ranked = number_rows(counts, by_amount("event_count", "event_name", descending))
+    ranked = number_few_rows(counts, by_amount("event_count", "event_name", descending))
     return ranked.withColumn("place", F.col("place").cast("int"))
 
 

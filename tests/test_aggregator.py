@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators import aggregator
 from shoptrail.operators.aggregator import Aggregator, aggregate, register_aggregate
-from shoptrail.plans.averages import MEAN
+from shoptrail.plans.averages import MEAN, SQL_MEAN
 from tests.helpers import assert_same_rows, tuples
 
 
@@ -58,3 +58,35 @@ def test_any_sql_text_can_call_a_registered_aggregate_directly_or_in_two_levels(
     assert_same_rows(spark.sql("SELECT key, own_mean(value) FROM numbers GROUP BY key"), expected)
     parts = "own_mean_parts(TABLE(SELECT key, value FROM numbers))"
     assert_same_rows(spark.sql(f"SELECT key, own_mean(part) FROM {parts} GROUP BY key"), expected)
+
+
+def test_finished_parts_stand_beside_built_ins_and_give_null_for_no_rows(spark, numbers):
+    register_aggregate(spark, "own_mean", MEAN)
+    numbers.createOrReplaceTempView("numbers")
+    statement = "SELECT own_mean_finish(collect_list(part)), count(*) > 0 FROM own_mean_parts(TABLE({}))"
+    assert_same_rows(spark.sql(statement.format("SELECT value FROM numbers")), numbers.agg(F.avg("value"), F.lit(True)))
+    assert tuples(spark.sql(statement.format("SELECT value FROM numbers WHERE key < 0"))) == [(None, False)]
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT {mean}, count(*) FROM numbers",
+        "SELECT {mean}, count(*) FROM numbers WHERE key < 0",
+        "SELECT key, side, {mean}, max(value) FROM numbers GROUP BY ROLLUP (key, side) HAVING count(*) > 51",
+        "SELECT key, {mean} AS mean FROM numbers GROUP BY key HAVING mean > 2147485148",
+    ],
+)
+def test_a_mean_of_sql_steps_acts_like_the_built_in_one(spark, numbers, statement):
+    mean_of = SQL_MEAN.register(spark, "step_mean")
+    numbers.createOrReplaceTempView("numbers")
+    actual = spark.sql(statement.format(mean=mean_of("value")))
+    plan = actual._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan and "Python" not in plan
+    assert_same_rows(actual, spark.sql(statement.format(mean="avg(value)")))
+
+
+def test_sql_steps_apply_to_a_table_whose_keys_are_named_like_the_buffer(numbers):
+    renamed = numbers.withColumnRenamed("key", "total")
+    assert_same_rows(SQL_MEAN.apply(renamed, ["value"], ["total"]), renamed.groupBy("total").avg("value"))
+    assert tuples(SQL_MEAN.apply(numbers.limit(0), ["value"])) == [(None,)]
