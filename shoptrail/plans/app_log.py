@@ -9,6 +9,7 @@ from shoptrail.operators.running import with_preceding
 from shoptrail.operators.sessions import sessionize
 from shoptrail.sources.app_log import parse_app_log
 from shoptrail.sources.log_header import TIME_PATTERN
+from shoptrail.storage import materialize
 
 _TABULATED_LEVELS = ("ERROR", "WARN", "INFO")
 _CAUSE_PREFIX = "Caused by: "
@@ -117,5 +118,5 @@ def _with_opening_line(lines: DataFrame) -> DataFrame:
         F.when(~opens, F.col("line")).alias("continuation"),
     )
     position = ["section", "block", "line_id"]
-    carried = with_preceding(marked, ["log_file"], position, maxima={"opening_id": "own_opening"})
+    carried = with_preceding(materialize(marked), ["log_file"], position, maxima={"opening_id": "own_opening"})
     return carried.where(F.col("continuation").isNotNull() & F.col("opening_id").isNotNull())

@@ -47,22 +47,47 @@ def leading_to_purchases(clicks: DataFrame) -> DataFrame:
 
 def visits_before_purchase(clicks: DataFrame) -> DataFrame:
     """Per client and product, the number of pairs of a purchase and an earlier visit, where there is any."""
-    pairs = count_ordered_pairs(moments(leading_to_purchases(clicks)), PAIR, BY_DAY, "visits", "purchases")
+    pairs = count_ordered_pairs(moments(clicks), PAIR, BY_DAY, "visits", "purchases")
     return pairs.where(F.col("pair_count") > 0).select(*PAIR, "pair_count")
 
 
-def purchase_visit_pairs(clicks: DataFrame) -> DataFrame:
+def purchase_visit_pairs(clicks: DataFrame, band_rows: int = 2000) -> DataFrame:
     """Every purchase with every earlier visit of the same client to the same product."""
-    clicks = materialize(leading_to_purchases(clicks).select("kind", "line_id", *PAIR, "happened_at"))
-    purchases = clicks.where(is_purchase()).drop("kind").toDF("purchase_line_id", *PAIR, "purchased_at")
-    visits = clicks.where(is_visit()).drop("kind").toDF("visit_line_id", *PAIR, "visited_at")
+    purchases, visits = in_time_bands(clicks, band_rows)
     return (
-        spread_join(purchases, visits, PAIR)
+        spread_join(purchases, visits, [*PAIR, "band"], band_rows=band_rows)
         .where(F.col("visited_at") < F.col("purchased_at"))
         .select("purchase_line_id", "visit_line_id", *PAIR, "purchased_at", "visited_at")
     )
 
 
+def in_time_bands(clicks: DataFrame, band_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The purchases and the visits up to them, each with a ``band``, such that every pair shares exactly one.
+
+    Where a client and product have more than ``band_rows`` visits, those are cut into bands of that many in time
+    order, and a purchase is listed for each band that holds an earlier visit. Joining on the band then compares it
+    with at most one band's worth of later visits.
+    """
+    clicks = materialize(leading_to_purchases(clicks).select("kind", "line_id", *PAIR, "happened_at"))
+    busy = materialize(clicks.where(is_visit()).groupBy(*PAIR).count().where(F.col("count") > band_rows))
+    bands = F.array(F.lit(0))
+    if not busy.isEmpty():
+        timeline = materialize(moments(clicks.join(busy, PAIR, "left_semi")))
+        timeline = with_preceding(timeline, PAIR, BY_DAY, sums={"earlier": "visits"})
+        clicks = attach(clicks, timeline, [*PAIR, "happened_at"], "left")
+        earlier = F.col("earlier")
+        bands = (
+            F.when(earlier.isNull(), bands)
+            .when(is_visit(), F.array(F.floor((earlier + F.pmod(F.xxhash64("line_id"), "visits")) / band_rows)))
+            .when(earlier > 0, F.sequence(F.lit(0), F.floor((earlier - 1) / band_rows)))
+        )
+    banded = clicks.select("kind", "line_id", *PAIR, "happened_at", F.explode(bands))
+    return (
+        banded.where(is_purchase()).drop("kind").toDF("purchase_line_id", *PAIR, "purchased_at", "band"),
+        banded.where(is_visit()).drop("kind").toDF("visit_line_id", *PAIR, "visited_at", "band"),
+    )
+
+
 def last_visit_attribution(clicks: DataFrame) -> DataFrame:
     """Every purchase with the latest earlier visit, if any; among visits at one time, the last line."""
     last_line = F.max(F.when(is_visit(), F.col("line_id"))).alias("line_id")

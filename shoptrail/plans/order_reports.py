@@ -1,18 +1,24 @@
 """The four standard reports on order events, as one table of ``report, place, subject, amount``."""
 
-from dataclasses import astuple, dataclass
-from functools import reduce
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.times import whole_days
 from shoptrail.operators.lookup import table_from_records
-from shoptrail.operators.ranking import by_amount, top_k
+from shoptrail.operators.ranking import by_amount, number_few_rows, top_k_per_group
 from shoptrail.order_model import DATE_COLUMNS, SHIPPING, STAGES, TOTAL, Leg
-from shoptrail.plans import lifecycle, sales
-from shoptrail.storage import materialize
+from shoptrail.plans.lifecycle import stage_times
 
 REPORT_SCHEMA = "report string, place int, subject string, amount bigint"
+# The column that holds each report's subjects.
+_SUBJECTS = {
+    "event_counts": "event_name",
+    "slowest_orders": "order_id",
+    "slowest_shipments": "order_id",
+    "top_customers": "customer_id",
+}
 
 
 @dataclass(frozen=True)
@@ -40,22 +46,37 @@ def order_reports(
             unless its days come out negative.
         rarest_first: List the event counts in ascending order.
     """
-    events = events.select("event_name", "order_id", "customer_id", *DATE_COLUMNS)
-    if sum(astuple(reports)) > 1:
-        events = materialize(events)
-
-    def slowest(leg: Leg) -> DataFrame:
-        orders = lifecycle.milestones(events)
-        if by_event_count:
-            orders = orders.where(F.col("event_count").between(STAGES.index(leg.end) + 1, len(STAGES)))
-        days = lifecycle.leg_days(orders, leg, keep_negative=by_event_count)
-        return top_k(days, by_amount("whole_days", "order_id"), k)
-
-    builders = {
-        "event_counts": lambda: lifecycle.event_counts(events, descending=not rarest_first),
-        "slowest_orders": lambda: slowest(TOTAL),
-        "slowest_shipments": lambda: slowest(SHIPPING),
-        "top_customers": lambda: sales.top_customers(events, k),
-    }
-    sections = [build().select(F.lit(name), "*") for name, build in builders.items() if getattr(reports, name)]
-    return reduce(DataFrame.union, sections, table_from_records(events.sparkSession, [], REPORT_SCHEMA))
+    if reports == NO_REPORTS:
+        return table_from_records(events.sparkSession, [], REPORT_SCHEMA)
+    # Every event name is a group of its own, so that none is cut. They then go first in one numbering.
+    is_count = F.col("report") == "event_counts"
+    amounts = report_amounts(events, reports, by_event_count).withColumn("group", F.when(is_count, F.col("subject")))
+    best = top_k_per_group(amounts, ["report", "group"], by_amount("amount", "subject"), max(k, 1))
+    best = best.where(is_count | (F.col("place") <= k)).withColumnRenamed("place", "place_in_group")
+    numbered = number_few_rows(best, [F.desc(is_count), *by_amount("amount", "subject", not rarest_first)])
+    place = F.when(is_count, F.col("place").cast("int")).otherwise(F.col("place_in_group"))
+    return numbered.select("report", place.alias("place"), "subject", "amount")
+
+
+def report_amounts(events: DataFrame, reports: Reports, by_event_count: bool = False) -> DataFrame:
+    """Every ``subject`` of the chosen reports with its ``amount``, from one pass over the events and one shuffle."""
+    chosen = {report: column for report, column in _SUBJECTS.items() if getattr(reports, report)}
+    subjects = [F.struct(F.lit(name).alias("of"), F.col(name).alias("subject")) for name in sorted({*chosen.values()})]
+    totals = (
+        events.select(F.inline(F.array(*subjects)), *DATE_COLUMNS)
+        .where(F.col("subject").isNotNull())
+        .groupBy("of", "subject")
+        .agg(*stage_times(), F.count("*").alias("event_count"))
+    )
+
+    def days(leg: Leg) -> Column:
+        elapsed = whole_days(leg.start.time_column, leg.end.time_column)
+        is_whole = F.col("event_count").between(STAGES.index(leg.end) + 1, len(STAGES))
+        return F.when(is_whole if by_event_count else elapsed >= 0, elapsed)
+
+    def entry(report: str, column: str) -> Column:
+        leg = {"slowest_orders": TOTAL, "slowest_shipments": SHIPPING}.get(report)
+        amount = F.when(F.col("of") == column, days(leg) if leg else F.col("event_count"))
+        return F.struct(F.lit(report).alias("report"), "subject", amount.alias("amount"))
+
+    return totals.select(F.inline(F.array(*(entry(*item) for item in chosen.items())))).dropna(subset="amount")
