@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.records import quoted
 from shoptrail.operators.nested import unnest
+from shoptrail.operators.sql_aggregator import SqlAggregator
+from shoptrail.plans.averages import SQL_MEAN
 
 EMPLOYEE_COLUMNS = ("first_name", "last_name", "email", "salary")
 
@@ -20,3 +23,31 @@ def mailing_lists(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.union(second).select(
         F.col("department.name").alias("department_name"), F.col("employees.email").alias("emails")
     )
+
+
+def payroll(
+    departments: DataFrame, function: str = "pay_mean", view: str = "posts", mean: SqlAggregator = SQL_MEAN
+) -> DataFrame:
+    """Posts and pay per department, per city and in total, by SQL with a user-defined mean among its aggregates.
+
+    Departments and cities with fewer than two known salaries are left out, as their row would disclose one
+    person's pay; they still count in the wider scopes. The ``function`` and the ``view`` stay registered.
+    """
+    spark = departments.sparkSession
+    staff = departments.select("department", F.explode("employees").alias("employee")).where("employee IS NOT NULL")
+    posts = staff.select("department.site.city", F.col("department.id").alias("department_id"), "employee.salary")
+    posts.createOrReplaceTempView(view)
+    mean_of = mean.register(spark, function)
+    figures = f"""
+        count(*) AS post_count, count(salary) AS salary_count, sum(salary) AS salary_sum,
+        {mean_of("salary")} AS average_salary
+    """
+    # The total has a branch of its own, because a grouping set gives no row for an empty table.
+    return spark.sql(f"""
+        SELECT if(grouping(department_id) = 1, 'city', 'department') AS scope, city, department_id, {figures}
+        FROM {quoted(view)}
+        GROUP BY GROUPING SETS ((city, department_id), (city))
+        HAVING salary_count >= 2
+        UNION ALL
+        SELECT 'total', NULL, NULL, {figures} FROM {quoted(view)}
+    """)

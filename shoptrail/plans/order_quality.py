@@ -10,7 +10,7 @@ from shoptrail.functions.logic import any_of
 from shoptrail.functions.times import elapsed_seconds
 from shoptrail.operators.lookup import enrich
 from shoptrail.operators.quantiles import exact_percentiles
-from shoptrail.order_model import EVENT_NAMES, STAGES, Stage
+from shoptrail.order_model import EVENT_NAMES, JSON_FIELDS, STAGES, Stage
 from shoptrail.plans.lifecycle import event_time, stage_times
 
 STAGE_RECORDS = [(stage.event_name, number, stage.status) for number, stage in enumerate(STAGES, start=1)]
@@ -92,3 +92,24 @@ def reconcile(text_events: DataFrame, json_events: DataFrame) -> DataFrame:
         .where(text_count != json_count)
         .withColumn("finding", finding)
     )
+
+
+def consolidate(text_events: DataFrame, json_events: DataFrame) -> DataFrame:
+    """One row per event id that either copy of the log holds, with ``found_in``: ``both``, ``text`` or ``json``.
+
+    The values are those of its first JSON line, which has all fields, or else of its first text line. ``logged_at``
+    is its earliest arrival in the text log. Repeats of a line fold before the one shuffle.
+    """
+    details = F.struct(*(name for name in JSON_FIELDS if name != "event_id"))
+    found_in = F.when(F.bool_and("in_text"), "text").when(F.bool_or("in_text"), "both").otherwise("json")
+    return (
+        text_events.withColumn("in_text", F.lit(True))
+        .unionByName(json_events.withColumn("in_text", F.lit(False)), allowMissingColumns=True)
+        .groupBy("event_id")
+        .agg(
+            F.min_by(details, F.struct("in_text", "line_id")).alias("first"),
+            F.min("logged_at").alias("logged_at"),
+            found_in.alias("found_in"),
+        )
+        .select("event_id", "first.*", "logged_at", "found_in")
+    )

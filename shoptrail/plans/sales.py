@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.logic import any_of, is_finite
@@ -70,6 +70,36 @@ def customer_summary(events: DataFrame) -> DataFrame:
     )
 
 
+def retention_cohorts(events: DataFrame) -> DataFrame:
+    """For the customers who first ordered in each month, how many ordered in that and in every later month."""
+    # Blanking the items keeps them out of the scan and the shuffle.
+    orders = creations(events.withColumn("order_items", F.lit(None))).where(F.col("customer_id").isNotNull())
+    # A customer has at most one row per month by the time of the window, however many orders they placed.
+    activity = (
+        orders.groupBy("customer_id", utc_month("created_at").alias("month"))
+        .count()
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort_month", "month")
+        .agg(F.struct(F.count("*").alias("customers"), F.sum("count").alias("orders")).alias("figures"))
+    )
+    # One row per month is left after this, so a window over them all stays small.
+    cohorts = activity.groupBy("cohort_month").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "figures"))).alias("by_month"),
+        F.max(F.max("month")).over(Window.partitionBy()).alias("last_month"),
+    )
+    span = 12 * (F.year("last_month") - F.year("cohort_month")) + F.month("last_month") - F.month("cohort_month")
+    figures = F.try_element_at("by_month", F.add_months("cohort_month", "months_since"))
+    size, active = F.element_at("by_month", F.col("cohort_month")).customers, F.coalesce(figures.customers, F.lit(0))
+    return cohorts.withColumn("months_since", F.explode(F.sequence(F.lit(0), span))).select(
+        "cohort_month",
+        "months_since",
+        size.alias("cohort_size"),
+        active.alias("active_customers"),
+        F.coalesce(figures.orders, F.lit(0)).alias("order_count"),
+        (active / size).alias("retention_rate"),
+    )
+
+
 def monthly_category_revenue(events: DataFrame) -> DataFrame:
     """Orders, units and revenue per month and item category, counting every order once."""
     items = creations(events, COMPLETED).select(

@@ -1,10 +1,12 @@
 """Reading, checking and writing order events as text logs and JSON lines."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import jobs
-from shoptrail.plans.order_quality import reconcile
+from shoptrail.plans.order_quality import consolidate, reconcile
 from shoptrail.plans.order_reports import ALL_REPORTS
 from shoptrail.queries import inputs
 from shoptrail.queries.shared_sql import ENVELOPES, JSON_EVENTS, LOG_EVENTS, days_between
@@ -28,6 +30,7 @@ _CHANNEL_RECORD = """
     orderId string, eventName string, channel string,
     items array<struct<quantity: string, price: double, giftWrap: boolean>>
 """
+_NOT_ALWAYS_SENT = ("channel", "items[].quantity", "items[].price", "items[].giftWrap")
 
 
 def order_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,16 +126,20 @@ def infer_order_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_types(read_spread_table(spark, data_dir, "order_json"))
 
 
-def order_json_as_custom_record(spark: SparkSession, data_dir: str, record: str = _CHANNEL_RECORD) -> DataFrame:
+def order_json_as_custom_record(
+    spark: SparkSession, data_dir: str, record: str = _CHANNEL_RECORD, optional: Collection[str] = _NOT_ALWAYS_SENT
+) -> DataFrame:
     """The JSON events, read under their inferred nested schema and bound to a record that the caller declares."""
-    return bind_order_json(read_spread_table(spark, data_dir, "order_json"), record)
+    return bind_order_json(read_spread_table(spark, data_dir, "order_json"), record, optional)
 
 
 ORDER_JSON_AS_CUSTOM_RECORD_SQL = f"""
     WITH {JSON_EVENTS}
     SELECT order_id AS orderId, event_name AS eventName, j->>'channel' AS channel,
         from_json(j->'items', '[{{"quantity": "VARCHAR", "price": "DOUBLE", "giftWrap": "BOOLEAN"}}]') AS items
-    FROM json_payloads WHERE fault IS NULL
+    FROM json_payloads
+    WHERE fault IS NULL AND list_has_all(['BOOLEAN', 'NULL'], json_type(j, '$.items[*].giftWrap'))
+        AND coalesce(json_type(j, '$.channel'), 'NULL') NOT IN ('OBJECT', 'ARRAY')
 """
 
 
@@ -153,6 +160,23 @@ RECONCILE_ORDER_LOGS_SQL = f"""
 """
 
 
+def consolidate_order_logs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One stored event table from both damaged copies of the log, with what either of them lost recovered."""
+    text_events = parse_order_log(read_spread_table(spark, data_dir, "order_log"))
+    events = consolidate(text_events, parse_order_json(read_spread_table(spark, data_dir, "order_json")))
+    return store_table(events, folder or scratch_folder(spark, "consolidated-events"))
+
+
+CONSOLIDATE_ORDER_LOGS_SQL = f"""
+    WITH {LOG_EVENTS}, {JSON_EVENTS}
+    SELECT * EXCLUDE (line_id, copy, envelope_name, logged_at), min(logged_at) OVER event AS logged_at,
+        if(count(DISTINCT copy) OVER event = 2, 'both', copy) AS found_in
+    FROM (SELECT *, 'json' AS copy FROM json_events UNION ALL BY NAME SELECT *, 'text' AS copy FROM log_events)
+    WINDOW event AS (PARTITION BY event_id)
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY copy, line_id) = 1
+"""
+
+
 def _payload_ids(payload: str) -> Column:
     return F.json_tuple(payload, "id", "orderId").alias("event_id", "order_id")
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.generators import order_events as generator
 from shoptrail.incremental.daily_counts import DailyCounts
 from shoptrail.incremental.order_state import OrderState
+from shoptrail.operators.binding import fit_report
 from shoptrail.order_model import DATE_COLUMNS, SHIPPING, TOTAL
 from shoptrail.plans import lifecycle, order_quality, sales
 from shoptrail.queries.inputs import events
@@ -13,6 +14,12 @@ from shoptrail.sinks.tables import store_table
 from shoptrail.sources.tables import read_table
 from shoptrail.storage import scratch_folder
 
+# What a billing export would like to read the archive as. Some of its fields don't fit.
+_BILLING_RECORD = """
+    order_id string, created_date date, cancelled_date timestamp,
+    order_items array<struct<category: string, price: int, quantity: string, sku: string>>
+"""
+
 
 def _ranking_sql(start: str, end: str, place_type: str) -> str:
     return f"""
@@ -297,6 +304,50 @@ SLOWEST_SHIPMENTS_BY_CATEGORY_SQL = f"""
 """
 
 
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by the month of their first order, and how many of them order again in each later month."""
+    return sales.retention_cohorts(events(spark, data_dir))
+
+
+CUSTOMER_RETENTION_COHORTS_SQL = f"""
+    WITH {CREATIONS},
+    placed AS (
+        SELECT customer_id, date_trunc('month', created_at)::DATE AS month,
+            min(month) OVER (PARTITION BY customer_id) AS cohort_month, max(month) OVER () AS last_month
+        FROM creations WHERE customer_id IS NOT NULL
+    ),
+    grid AS (
+        SELECT cohort_month, unnest(range(date_diff('month', cohort_month, last_month) + 1))::INT AS months_since,
+            count(DISTINCT customer_id) AS cohort_size
+        FROM placed GROUP BY cohort_month, last_month
+    )
+    SELECT g.*, count(DISTINCT customer_id) AS active_customers, count(customer_id) AS order_count,
+        active_customers / cohort_size AS retention_rate
+    FROM grid g LEFT JOIN placed p
+        ON p.cohort_month = g.cohort_month AND date_diff('month', p.cohort_month, p.month) = g.months_since
+    GROUP BY g.cohort_month, months_since, cohort_size
+"""
+
+
+def record_fit_report(spark: SparkSession, data_dir: str, record: str = _BILLING_RECORD) -> DataFrame:
+    """Which fields of a declared record the archive fits, and how many values binding to it would damage."""
+    return fit_report(events(spark, data_dir), record)
+
+
+RECORD_FIT_REPORT_SQL = f"""
+    WITH {EVENTS}, items AS (SELECT item.* FROM (SELECT unnest(order_items) AS item FROM events))
+    SELECT 'order_id' AS field_path, 'same' AS verdict, count(order_id) AS value_count, 0 AS lossy_count FROM events
+    UNION ALL SELECT 'created_date', 'narrowing', count(created_date),
+        count(*) FILTER (created_date <> date_trunc('day', created_date)) FROM events
+    UNION ALL SELECT 'cancelled_date', 'missing', 0, 0
+    UNION ALL SELECT 'order_items[].category', 'same', count(category), 0 FROM items
+    UNION ALL SELECT 'order_items[].price', 'narrowing', count(price),
+        count(*) FILTER (price <> floor(price) OR price NOT BETWEEN -2147483648 AND 2147483647) FROM items
+    UNION ALL SELECT 'order_items[].quantity', 'up_cast', count(quantity), 0 FROM items
+    UNION ALL SELECT 'order_items[].sku', 'missing', 0, 0
+"""
+
+
 def order_state_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each order's current state, in a stored table into which the archive is merged month by month."""
     state = OrderState(spark, folder or scratch_folder(spark, "order-state"))

@@ -32,6 +32,25 @@ DEPARTMENT_EMAILS_SQL = """
 """
 
 
+def department_payroll_sql(
+    spark: SparkSession, data_dir: str, function: str = "pay_mean", view: str = "posts"
+) -> DataFrame:
+    """Pay by department, by city and overall, through SQL with a registered mean beside built-in aggregates."""
+    return departments.payroll(read_table(spark, data_dir, "departments"), function, view)
+
+
+DEPARTMENT_PAYROLL_SQL_SQL = """
+    WITH posts AS (
+        SELECT department.site.city AS city, department.id AS department_id, employee.salary AS salary
+        FROM (SELECT department, unnest(employees) AS employee FROM departments) WHERE employee IS NOT NULL
+    )
+    SELECT ['department', 'city', 'total'][1 + grouping(city) + grouping(department_id)] AS scope, city, department_id,
+        count(*) AS post_count, count(salary) AS salary_count, sum(salary)::BIGINT AS salary_sum,
+        avg(salary) AS average_salary
+    FROM posts GROUP BY ROLLUP (city, department_id) HAVING count(salary) >= 2 OR grouping(city) = 1
+"""
+
+
 def flatten_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The departments with their struct fields lifted into plain columns."""
     return flatten_structs(read_table(spark, data_dir, "departments"), separator="_")

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import attach
-from shoptrail.queries import app_log, clickstream, event_logs, models, orders, records, words
+from shoptrail.plans.order_reports import ALL_REPORTS, report_amounts
+from shoptrail.queries import app_log, clickstream, event_logs, inputs, models, orders, records, words
+from shoptrail.sources.tables import SPREAD_SETTING
 
 
 def plan_of(rows) -> str:
@@ -30,6 +32,8 @@ def unabridged_plans(setting):
         (models.train_test_split, 0),
         (records.department_employees, 0),
         (orders.slowest_orders, 1),
+        (orders.slowest_orders_by_aggregator, 1),
+        (orders.record_fit_report, 1),
         (orders.top_customers, 1),
         (orders.order_lifecycle_audit, 1),
         (event_logs.reconcile_order_logs, 1),
@@ -38,6 +42,7 @@ def unabridged_plans(setting):
         (orders.category_monthly_revenue, 2),
         (orders.customer_order_summary, 2),
         (clickstream.product_conversion, 2),
+        (records.department_payroll_sql, 2),
     ],
     ids=lambda value: getattr(value, "__name__", value),
 )
@@ -54,6 +59,22 @@ def test_the_slowest_orders_read_three_columns_and_sort_only_the_top(spark, awkw
     assert "TakeOrderedAndProject" in plan
 
 
+def test_all_four_order_reports_share_one_scan_and_one_shuffle(spark, awkward_dir):
+    plan = plan_of(report_amounts(inputs.events(spark, awkward_dir), ALL_REPORTS))
+    assert shuffles_in(plan) == plan.count("FileScan") == 1
+
+
+def test_visits_before_purchases_are_counted_from_one_scan_of_each_log_and_no_join(spark, awkward_dir):
+    plan = plan_of(clickstream.visits_before_purchase(spark, awkward_dir))
+    assert plan.count("FileScan") == 2 and "Join" not in plan
+
+
+def test_input_is_spread_only_on_request_whatever_its_size(spark, data_root, setting):
+    assert shuffles_in(plan_of(app_log.parse_app_log(spark, data_root / "sf0.1"))) == 0
+    setting(SPREAD_SETTING, "5")
+    assert "RoundRobinPartitioning(5)" in plan_of(app_log.parse_app_log(spark, data_root / "sf0.001"))
+
+
 def test_a_category_is_cut_to_its_top_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(orders.slowest_shipments_by_category(spark, awkward_dir)))
 

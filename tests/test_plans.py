@@ -1,14 +1,17 @@
 """The rules of the analyses on a few hand-written rows, and their parameters."""
 
+import json
 from datetime import date, timedelta
 
 import pytest
 
 from shoptrail.operators.lookup import table_from_records
 from shoptrail.order_model import ARCHIVE_SCHEMA, TOTAL
-from shoptrail.plans import app_log, averages, lifecycle, order_quality, people, sales, stores
+from shoptrail.plans import app_log, attribution, averages, departments, lifecycle, order_quality, people, sales, stores
+from shoptrail.sources.app_log import parse_app_log
+from shoptrail.sources.order_events import parse_order_json, parse_order_log
 from shoptrail.sources.tables import SCHEMAS
-from tests.helpers import assert_same_rows, tuples, utc
+from tests.helpers import assert_same_rows, lines_table, tuples, utc
 
 
 def hour(number):
@@ -120,3 +123,126 @@ def test_a_label_by_position_equals_one_by_name_and_the_view_stays_usable(spark)
     by_position, by_name = (tuples(people.age_group_labels(everyone, label_field=f, view="folk")) for f in (0, "name"))
     assert by_position == by_name == [("Ola", 13, "Name: Ola", [("name", "Ola"), ("age", "13")])]
     assert tuples(spark.sql("SELECT max(age) FROM folk")) == [(20,)]
+
+
+def test_each_way_of_breaking_the_lifecycle_is_reported_once(archive):
+    def created(order_id, event_id="1", status="CREATED", **dates):
+        return event(order_id, "OrderCreated", event_id=event_id, status=status, **dates)
+
+    events = archive(
+        *[created("delivered twice", created_date=0)] * 2,
+        *(created("sent again", event_id, created_date=0) for event_id in "12"),
+        created("mislabelled", status="SHIPPED", created_date=0),
+        created("undated"),
+        event("odd name", "ordercreated", event_id="1", status="CREATED", created_date=0),
+        event("never created", "OrderValidated", event_id="2", status="VALIDATED", validated_date=1),
+        created("backward", created_date=2),
+        event("backward", "OrderValidated", event_id="2", status="VALIDATED", validated_date=1),
+    )
+    assert tuples(order_quality.lifecycle_issues(events)) == [
+        ("backward", "out_of_order"),
+        ("mislabelled", "wrong_status"),
+        ("never created", "missing_stage"),
+        ("odd name", "unknown_event"),
+        ("sent again", "repeated_stage"),
+        ("undated", "missing_date"),
+    ]
+
+
+def test_open_orders_wait_in_their_furthest_stage_until_the_last_arrival(archive):
+    events = archive(
+        event("stuck", created_date=50, approved_date=25, logged_at=50),
+        event("done", created_date=0, completed_date=90, logged_at=96),
+        event("undated", logged_at=3),
+    )
+    assert tuples(lifecycle.open_orders(events)) == [("stuck", "approved", hour(25), 2)]
+
+
+def test_errors_are_linked_to_known_orders_once_per_line_in_any_case(spark, archive):
+    done, stuck, unknown = (f"{letter * 8}-0000-4000-8000-000000000000" for letter in "abc")
+    messages = [("ERROR", f"{done} {done}"), ("ERROR", f"{done.upper()} {stuck} {unknown}"), ("WARN", stuck)]
+    lines = [f"2024-03-01 0{n}:00:00.000 {level} 1 --- [main] a.B : {text}" for n, (level, text) in enumerate(messages)]
+    events = archive(event(done, completed_date=9), event(stuck, created_date=0))
+    found = app_log.orders_with_errors(parse_app_log(lines_table(spark, lines)), events)
+    assert tuples(found) == [(done, 2, hour(0), hour(1), True), (stuck, 1, hour(1), hour(1), False)]
+
+
+def clicks_table(spark, clicks):
+    rows = [(number, kind, client, product, hour(time)) for number, (kind, client, product, time) in enumerate(clicks)]
+    schema = "line_id bigint, kind string, client_id string, product_id string, happened_at timestamp"
+    return table_from_records(spark, rows, schema)
+
+
+def test_only_a_strictly_later_purchase_converts_a_visit(spark):
+    visits = [("buyer", "p", 1), ("buyer", "p", 2), ("buyer", "p", 3), ("hasty", "p", 5), ("browser", "p", 1)]
+    purchases = [("buyer", "p", 2), ("hasty", "p", 5), ("browser", "unseen", 2)]
+    clicks = clicks_table(spark, [*(("visit", *row) for row in visits), *(("purchase", *row) for row in purchases)])
+    assert tuples(attribution.product_conversion(clicks)) == [("p", 5, 2, 3, 1, 1 / 3), ("unseen", 0, 1, 0, 0, None)]
+    assert tuples(attribution.unconverted_interest(clicks)) == [
+        ("browser", "p", 1, hour(1), hour(1), False),
+        ("buyer", "p", 2, hour(2), hour(3), True),
+        ("hasty", "p", 1, hour(5), hour(5), True),
+    ]
+
+
+def test_a_busy_keys_purchases_meet_only_the_bands_of_earlier_visits(spark):
+    rows = [("purchase", "hot", "p", time) for time in [*[0] * 200, 1, 4, 99]]
+    rows += [("visit", "hot", "p", 1 + number // 7) for number in range(200)]
+    rows += [("visit", "calm", "p", 1), ("purchase", "calm", "p", 2), ("purchase", "calm", "p", 1)]
+    clicks = clicks_table(spark, rows)
+    expected = [
+        (bought, seen)
+        for bought, purchase in enumerate(rows)
+        for seen, visit in enumerate(rows)
+        if (purchase[0], visit[0]) == ("purchase", "visit") and purchase[1] == visit[1] and visit[3] < purchase[3]
+    ]
+    pairs = attribution.purchase_visit_pairs(clicks, band_rows=10)
+    assert tuples(pairs.select("purchase_line_id", "visit_line_id")) == tuples(expected)
+    purchases, visits = attribution.in_time_bands(clicks, band_rows=10)
+    assert purchases.join(visits, [*attribution.PAIR, "band"]).count() < len(expected) + 20
+
+
+def test_each_copy_of_the_log_fills_in_what_the_other_lost(spark):
+    def payload(event_id, status):
+        return json.dumps({"id": event_id, "orderId": "o", "eventName": "Any", "status": status, "customerId": "c"})
+
+    text = [(5, "both", "text"), (3, "both", "text"), (7, "text", "first"), (6, "text", "second")]
+    text = [f"2024-03-01 0{time}:00:00.000 INFO 1 --- [t] OrderShipped:{payload(*fields)}" for time, *fields in text]
+    as_json = ["cut {", "", payload("both", "first"), payload("both", "second"), payload("json", "first")]
+    copies = parse_order_log(lines_table(spark, text)), parse_order_json(lines_table(spark, as_json))
+    assert tuples(order_quality.consolidate(*copies).select("found_in", "status", "customer_id", "logged_at")) == [
+        ("both", "first", "c", hour(3)),
+        ("json", "first", "c", None),
+        ("text", "first", None, hour(6)),
+    ]
+
+
+def test_cohorts_run_through_quiet_months_to_the_last_order(archive):
+    orders = [("ann", -1), ("ann", -2), ("bob", -1), ("ann", 24 * 31), ("cy", 24 * 40), (None, 24 * 99)]
+    events = archive(*(event(str(n), created_date=time, customer_id=who) for n, (who, time) in enumerate(orders)))
+    assert tuples(sales.retention_cohorts(events.union(events))) == [
+        (date(2024, 2, 1), 0, 2, 2, 3, 1.0),
+        (date(2024, 2, 1), 1, 2, 0, 0, 0.0),
+        (date(2024, 2, 1), 2, 2, 1, 1, 0.5),
+        (date(2024, 4, 1), 0, 1, 1, 1, 1.0),
+    ]
+
+
+def test_the_payroll_hides_single_salaries_but_counts_them_in_wider_scopes(spark):
+    def department(record, *salaries):
+        return "a", record, [None, *({"salary": salary} for salary in salaries)]
+
+    top, site = 2**31 - 1, {"city": "Gdynia"}
+    rows = [department({"id": "d1", "site": site}, top, top, None), department({"id": "d2", "site": site}, 1)]
+    table = table_from_records(spark, [*rows, department(None, 2, 3)], SCHEMAS["departments"])
+    assert_same_rows(
+        departments.payroll(table, function="own_pay", view="staff"),
+        [
+            ("department", "Gdynia", "d1", 3, 2, 2 * top, float(top)),
+            ("department", None, None, 2, 2, 5, 2.5),
+            ("city", "Gdynia", None, 4, 3, 2 * top + 1, (2 * top + 1) / 3),
+            ("city", None, None, 2, 2, 5, 2.5),
+            ("total", None, None, 6, 5, 2 * top + 6, (2 * top + 6) / 5),
+        ],
+    )
+    assert tuples(spark.sql("SELECT own_pay(min(salary), count(city)) FROM staff")) == [(0.25,)]

@@ -27,9 +27,16 @@ def test_query_matches_its_sql(spark, name, any_dir):
         "adult_count",
         "average_salary_custom",
         "average_salary_sql",
+        "consolidate_order_logs",
+        "customer_retention_cohorts",
         "daily_order_backlog",
+        "daily_stage_counts_refresh",
+        "department_payroll_sql",
+        "order_log_reports",
         "order_state_upsert",
         "people_age_profile",
+        "products_viewed_together",
+        "record_fit_report",
         "roc_curve",
         "stream_overdue_shipments",
         "stream_purchase_visits",
