@@ -63,7 +63,10 @@ class Furniture:
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An open element, with what it has from its ancestors. ``box`` and ``section`` may be the element itself."""
+    """An element, with what it has from its ancestors, and the stretch of the page's blocks that it holds.
+
+    ``box`` is the nearest block element and ``section`` the nearest division; either may be the element itself.
+    """
 
     tag: str
     attributes: str = ""
@@ -74,6 +77,8 @@ class Element:
     is_link: bool = False
     box: "Element | None" = None
     section: "Element | None" = None
+    first_block: int = 0
+    end_block: int | None = None
 
 
 @dataclass(slots=True)
@@ -143,6 +148,7 @@ class _Cutter:
             self._after_break = True
         if tag not in _VOID_TAGS and not (tag in _UNSEEN_TAGS and attributes.endswith("/")):
             self._current = _child(self._current, tag, attributes)
+            self._current.first_block = len(self.blocks)
             self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -150,6 +156,7 @@ class _Cutter:
             closed = self._current
             if closed.box is closed:
                 self.end_block()
+            closed.end_block = len(self.blocks)
             self._current = closed.parent
             self._open_tags[closed.tag] -= 1
             if closed.tag == tag:
@@ -160,6 +167,8 @@ def _child(parent: Element, tag: str, attributes: str) -> Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     words = set() if tag in ("html", "body") else _naming_words(values)
     marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
+    if tag == "article" and parent.zone == ARTICLE:
+        marks.add("comment")
     is_block = tag in _BLOCK_TAGS
     element = Element(tag, attributes, parent, parent.zone, parent.furniture)
     element.box = element if is_block else parent.box

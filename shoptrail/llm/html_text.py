@@ -1,6 +1,6 @@
 """The main text of web pages, by two passes of rules over their blocks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -57,7 +57,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), *, htm
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks, is_marked = _candidates([block for block in page_blocks(page) if not block.is_furniture], rules)
+    blocks, is_marked = _candidates(_under_headline(page_blocks(page), rules), rules)
     labels = [_first_label(block, rules, is_marked) for block in blocks]
     if not any(labels) and None in labels:
         # Without any clear prose, as in a language that has none of the stop words, the longest block stands in.
@@ -66,15 +66,29 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     return "\n".join(block.text for block, stays in zip(blocks, _inherit(blocks, labels, is_marked)) if stays)
 
 
+def _under_headline(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The blocks that aren't furniture; only those in the one headline's division, if that has most of the text."""
+    everything = [block for block in blocks if not block.is_furniture]
+    headed = [block.box.section for block in everything if block.box.tag == "h1"]
+    if len(headed) == 1:
+        inside = [block for block in blocks[headed[0].first_block : headed[0].end_block] if not block.is_furniture]
+        if 2 * _readable_length(inside, rules) > _readable_length(everything, rules):
+            return inside
+    return everything
+
+
+def _readable_length(blocks: Iterable[Block], rules: BlockRules) -> int:
+    return sum(len(b.text) for b in blocks if b.link_density <= rules.max_link_density and b.box.tag not in HEADINGS)
+
+
 def _candidates(blocks: list[Block], rules: BlockRules) -> tuple[list[Block], bool]:
     """The blocks in which to look for the main text, and whether an article or main element vouches for them."""
-    readable = [block for block in blocks if block.link_density <= rules.max_link_density]
-    zone = max((block.box.zone for block in readable), default=HINTED)
+    zone = max((block.box.zone for block in blocks if block.link_density <= rules.max_link_density), default=HINTED)
     if zone in (MAIN, ARTICLE):
         return [b for b in blocks if b.box.zone == zone or (b.box.zone == MAIN and b.box.tag == "h1")], True
     # A class name such as "post" is a weak hint, believed only if a fair part of the text stands under it.
-    hinted = sum(len(b.text) for b in readable if b.box.zone == HINTED and b.box.tag not in HEADINGS)
-    if 3 * hinted > sum(len(block.text) for block in readable):
+    hinted = (block for block in blocks if block.box.zone == HINTED)
+    if 3 * _readable_length(hinted, rules) > _readable_length(blocks, rules):
         return [block for block in blocks if block.box.zone == HINTED or block.box.tag == "h1"], False
     return blocks, False
 

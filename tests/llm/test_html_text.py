@@ -28,6 +28,9 @@ LAYOUTS = {
         <div class="cookie-bar">{OTHER}</div><div class="post">{BODY}</div>
         <div class="comment-list"><p>{OTHER}</div><div role=complementary>{OTHER}""",
     "bare divisions": f"<div>Gazette</div><div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div><p>© Gazette</div>",
+    "unnamed notice and comments": f"<div><p>{OTHER}</div><div>{BODY}</div><div><article>Well said.</article></div>",
+    "nested comments": f"<article>{BODY}<section><article><p>{OTHER}</article></section></article>",
+    "headline apart": "<div>" + BODY.replace("</h1>", "</h1></div><div>") + "</div><div>© Gazette</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>Weather: wet<tr><td>All rights reserved</table>",
     "flat": f"{MENU}{BODY}<h3>More</h3>{MENU}<div>© Gazette</div>",
     "wrapped in a form": f"<form><div>{MENU}</div><div>{BODY}</div><div class=footer>{OTHER}</div></form>",
