@@ -6,13 +6,14 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import named, packed, text_of, with_computed
 from shoptrail.llm.components import connected_components
 from shoptrail.operators.joins import attach
 from shoptrail.operators.lookup import table_from_records
+from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.storage import materialize
 
 BITS = 64
@@ -55,18 +56,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each component of ``simhash_groups``: one with the smallest id.
 
-    Among rows that share that id, a hash of the text and then of the whole row decides.
+    Among rows that share that id, a hash of the text and then of the whole row decides. The texts are shuffled only
+    if the list of rows to drop is too large to broadcast.
     """
     members = _members(docs, shingle_words, max_distance, bucket_rows, id_column, text_column)
-    leaders = members.where(F.col("id").eqNullSafe(F.col("component_id")))
-    leaders = leaders.groupBy("root", "id").agg(F.min("text_hash").alias("text_hash"))
-    identity = F.struct(named(id_column).alias("id"), F.xxhash64(text_of(text_column)).alias("text_hash"))
-    # Spark thins repeated rows in each task before the one shuffle of the texts, which the join then reuses.
-    place = F.row_number().over(Window.partitionBy("identity").orderBy("tie_break"))
-    rows = packed(docs, identity=identity).withColumn("tie_break", F.xxhash64(F.col("row").cast("string")))
-    firsts = rows.withColumn("place", place).where(F.col("place") == 1)
-    chosen = leaders.select(F.struct("id", "text_hash").alias("identity"))
-    return firsts.join(chosen, "identity", "left_semi").select("row.*")
+    identity = ["id", "text_hash"]
+    rivals = materialize(members.dropna(subset="root").groupBy("root", "component_id", *identity).count())
+    winners = rivals.where(F.col("id").eqNullSafe(F.col("component_id")))
+    winners = winners.groupBy("root", "id").agg(F.min("text_hash").alias("text_hash"), F.lit(True).alias("wins"))
+    judged = attach(rivals, winners.drop("root"), identity, "left")
+    contested = materialize(judged.where(F.col("wins").isNull() | (F.col("count") > 1)).select(*identity, "wins"))
+
+    rows = packed(docs, id=named(id_column), text_hash=F.xxhash64(text_of(text_column)))
+    kept = attach(rows, contested, identity, "left_anti").select("row")
+    if not contested.where("wins").isEmpty():
+        repeated = attach(rows, contested.where("wins"), identity, "left_semi")
+        tie_break = F.xxhash64(F.col("row").cast("string"))
+        kept = kept.union(top_k_per_group(repeated, identity, [tie_break], 1).select("row"))
+    return kept.select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -128,7 +135,10 @@ def _blocks(mask: int, count: int) -> list[int]:
 def _members(
     docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows: int, id_column: str, text_column: str
 ) -> DataFrame:
-    """Per document: ``id``, ``text_hash``, ``fingerprint``, its component's least one as ``root``, ``component_id``."""
+    """Per document: ``id``, ``text_hash``, ``fingerprint``, ``component_id`` and ``root``.
+
+    The root is the component's least fingerprint, or null for a document that is alone in its component.
+    """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
 
@@ -143,8 +153,7 @@ def _members(
     roots = connected_components(close_pairs(classes, max_distance, bucket_rows))
     shared = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     shared = shared.where(F.col("root").isNotNull() | (F.col("copies") > 1))
-    root = F.coalesce("root", "fingerprint")
-    shared = materialize(shared.withColumn("root", root))
+    shared = materialize(shared.withColumn("root", F.coalesce("root", "fingerprint")))
     shared = attach(shared, shared.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
     members = attach(marks, shared.select("fingerprint", "root", "component_id"), ["fingerprint"], "left")
-    return members.withColumns({"root": root, "component_id": F.coalesce("component_id", "id")})
+    return members.withColumn("component_id", F.coalesce("component_id", "id"))
