@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.draws import Draws
 from shoptrail.llm.arrays import list_offsets, offsets_of, owners, slices
 from shoptrail.llm.columns import SLICE_BYTES, named, per_group, with_computed
 from shoptrail.llm.components import STARS_SCHEMA, connected_components, stars
@@ -154,7 +155,9 @@ def _search(min_cosine: float, beam: int, shard: pa.Table) -> pa.Table:
 def _audit_recall(nodes: DataFrame, linked: DataFrame, min_cosine: float, audit_vectors: int) -> float:
     """The mean share of true links found, over the drawn nodes that have any; 1 if none has."""
     rows = nodes.select("node", "shard", "copies", "vector", "draw")
-    probes = rows.orderBy("draw").limit(audit_vectors).toArrow()
+    # Thinning first keeps each partition from sending its own full list to the task that picks the probes.
+    is_drawn = Draws(0, F.col("draw")).fraction("audit") * nodes.count() < 2 * audit_vectors
+    probes = rows.where(is_drawn).orderBy("draw").limit(audit_vectors).toArrow()
     truth = rows.mapInArrow(partial(_true_links, probes, min_cosine), "node bigint, links bigint")
     truth = truth.groupBy("node").agg(F.sum("links").alias("links"))
     found = F.coalesce("others", F.lit(0)) / F.col("links")
