@@ -6,6 +6,7 @@ own characters. So a guess can be checked pair by pair, for all words at once.
 
 import heapq
 import json
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,12 +18,14 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from shoptrail.llm.arrays import concatenate_lists, list_offsets, offsets_of, owners, split_words, utf8_bytes
+from shoptrail.llm.arrays import concatenate_lists, list_offsets, offsets_of, owners, slices, split_words, utf8_bytes
 from shoptrail.llm.columns import named, text_of, with_computed
 from shoptrail.llm.vocabulary import PieceTrie
 
-# Words are encoded once per slice, so a large slice saves work.
+# Words are encoded once per slice of texts, so a large slice saves work. Steps that need much memory per byte go
+# through it in blocks.
 _SLICE_BYTES = 8 * 2**20
+_BLOCK_BYTES = 2**18
 _NEVER = np.iinfo(np.int32).max
 # Up to here, the end of the Latin letters, all versions of Unicode agree and nothing combines.
 _LAST_PLAIN_CHARACTER = "ɏ"
@@ -33,20 +36,28 @@ _NORMALIZERS = [
 ]
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, *, text_column: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer_path: str, *, packed: bool = False, with_decoded: bool = False, text_column: str = "text"
+) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, as the ``tokenizers`` library encodes without adding special tokens.
 
-    The file must describe a lower-casing byte-level BPE with word ends; others are refused. Nothing is shuffled.
+    With ``packed`` the ids are binary, as little-endian unsigned 32-bit numbers. ``with_decoded`` also adds what
+    :func:`decode_tokens` would, without a second Python worker. The file must describe a lower-casing byte-level
+    BPE with word ends; others are refused. Nothing is shuffled.
+
     A null, empty or blank text has no tokens. Texts and words of any length are encoded whole, and of two equal
     merges the left one goes first. Repeated rows each get their tokens, and an empty table gives an empty one.
     """
     encoder = Encoder(tokenizer_path)
+    decoder = Decoder(tokenizer_path) if with_decoded else None
 
-    def compute(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    def compute(texts: pa.Array) -> list[pa.Array]:
         token_ids = encoder.encode(texts)
-        return token_ids, pc.list_value_length(token_ids)
+        columns = [_packed(token_ids) if packed else token_ids, pc.list_value_length(token_ids)]
+        return [*columns, decoder.spellings(token_ids)] if decoder else columns
 
-    return with_computed(docs, [text_of(text_column)], compute, "token_ids array<int>, n_tokens bigint", _SLICE_BYTES)
+    schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint" + ", decoded string" * with_decoded
+    return with_computed(docs, [text_of(text_column)], compute, schema, _SLICE_BYTES)
 
 
 def decode_tokens(
@@ -63,6 +74,15 @@ def decode_tokens(
     return with_computed(rows, [token_ids], lambda lists: [decode(lists)], "decoded string")
 
 
+def _in_blocks(step: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    return pa.concat_arrays([step(block) for block in slices(values, _BLOCK_BYTES)] or [step(values)])
+
+
+def _packed(lists: pa.Array) -> list[bytes]:
+    ids = lists.flatten().to_numpy().astype("<u4")
+    return [ids[start:end].tobytes() for start, end in pairwise(list_offsets(lists).tolist())]
+
+
 class Vocabulary:
     """The contents of a tokenizer file, checked to be of the kind that this module reproduces."""
 
@@ -189,7 +209,8 @@ class Encoder:
         stretches = split_words(texts)
         word_lists = pa.array([self._words(text) for text in stretches.distinct.to_pylist()], pa.list_(pa.string()))
         words = word_lists.flatten().dictionary_encode()
-        by_stretch = concatenate_lists(self._encode_words(words.dictionary), words.indices, list_offsets(word_lists))
+        by_word = _in_blocks(self._encode_words, words.dictionary)
+        by_stretch = concatenate_lists(by_word, words.indices, list_offsets(word_lists))
         return concatenate_lists(by_stretch, stretches.codes, stretches.offsets)
 
     def speculate(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
@@ -267,7 +288,7 @@ class Decoder:
 
     def spellings(self, lists: pa.Array) -> pa.Array:
         """Each list's tokens as the vocabulary spells them, parted by spaces."""
-        return pc.binary_join(self._look_up(lists, self._spellings), " ")
+        return _in_blocks(lambda block: pc.binary_join(self._look_up(block, self._spellings), " "), lists)
 
     def words(self, lists: pa.Array) -> list[str]:
         """Each list's words, parted by spaces. Bytes that aren't UTF-8 become U+FFFD."""

@@ -3,17 +3,11 @@
 Where SQL can state a result, or its exact part, a DuckDB statement stands beside the query.
 """
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import list_offsets
-from shoptrail.llm.bpe import decode_tokens, encode_texts
+from shoptrail.llm.bpe import encode_texts
 from shoptrail.llm.chat import rotate_perspectives
-from shoptrail.llm.columns import with_computed
 from shoptrail.llm.embedding_dedup import embedding_duplicates
 from shoptrail.llm.html_text import extract_main_text
 from shoptrail.llm.language_id import fit_language_model, identify_languages
@@ -125,17 +119,10 @@ URL_RULE_MATCHES_SQL = """
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as checksums of the ids and of the decoded text."""
-    path = tokenizer_file(ENCODING_TOKENIZER)
-    encoded = encode_texts(spread(corpus_table(spark, data_dir, "documents")), path)
-    encoded = with_computed(encoded, [F.col("token_ids")], _id_checksums, "ids_sha256 string")
-    decoded_sha256 = F.sha2("decoded", 256).alias("decoded_sha256")
-    return decode_tokens(encoded, path).select("doc_id", "n_tokens", "ids_sha256", decoded_sha256)
-
-
-def _id_checksums(lists: pa.Array) -> list[list[str]]:
-    """The SHA-256 of each list of ids, written as little-endian 32-bit numbers."""
-    ids = lists.flatten().to_numpy().astype("<u4")
-    return [[hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(list_offsets(lists).tolist())]]
+    docs = spread(corpus_table(spark, data_dir, "documents"))
+    encoded = encode_texts(docs, tokenizer_file(ENCODING_TOKENIZER), packed=True, with_decoded=True)
+    checksums = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *checksums)
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
