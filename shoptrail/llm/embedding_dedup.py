@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from statistics import fmean
 
 import numpy as np
 import pandas as pd
@@ -44,6 +45,7 @@ def embedding_duplicates(
     settings: IndexSettings = IndexSettings(),
     audit_vectors: int = 1024,
     min_recall: float = 0.9,
+    with_link_counts: bool = True,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str | None = "label",
@@ -57,10 +59,12 @@ def embedding_duplicates(
     1. Vectors of one direction are folded into one node, and nodes are dealt into overlapping cluster shards.
     2. Each shard gets a robust-pruned graph, and a node's neighbour lists from all its shards are united.
     3. Every node is searched for in each of its shards, from the medoid, with the range expanding as needed.
-    4. The verified links are joined into components, and within those the links are counted exactly.
+    4. The verified links are joined into components.
     5. ``audit_vectors`` nodes, drawn by hash, are compared with all rows. Recall is the mean share of their true
-       links that were found. Below ``min_recall`` the index is built again with more overlap and a wider search;
-       after three attempts the run fails.
+       links that lie within their component. Below ``min_recall`` the index is built again with more overlap and a
+       wider search; after three attempts the run fails.
+    6. The links within each component are counted exactly. This step alone grows with the square of a group of
+       distinct near copies; without ``with_link_counts`` it is skipped, and ``n_links`` is left out.
 
     A vector links with nothing if it is null, empty, zero or has a null or non-finite component, or if its label is
     null; nor do vectors of different lengths link. Repeated rows are copies that link with each other. A null id
@@ -91,15 +95,20 @@ def embedding_duplicates(
     else:
         raise RuntimeError(f"the index finds only {recall:.3f} of the audited links")
 
-    by_direction = nodes.join(linked, "node", "left").select(
-        "direction",
-        (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-        F.coalesce("component_id", "first_id").alias("component_id"),
-    )
+    names = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    shared = nodes.join(attach(linked.select("node", "root"), names, ["root"]), "node", "left")
+    shared = shared.where(F.col("root").isNotNull() | (F.col("copies") > 1))
+    figures = {"component_id": F.coalesce("component_id", "first_id")}
+    if with_link_counts:
+        shared = shared.join(count_links(linked, min_cosine, settings.shard_rows), "node", "left")
+        figures["n_links"] = F.col("copies") - 1 + F.coalesce("others", F.lit(0))
+    shared = shared.withColumns(figures).select("direction", *figures)
+
     component_id = F.coalesce("component_id", "id")
-    return attach(rows.select("id", "direction"), by_direction.where("n_links > 0"), ["direction"], "left").select(
+    n_links = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if with_link_counts else []
+    return attach(rows.select("id", "direction"), shared, ["direction"], "left").select(
         F.col("id").alias(id_column),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *n_links,
         component_id.alias("component_id"),
         F.coalesce(F.col("id") == component_id, F.lit(False)).alias("kept"),
         F.lit(recall).alias("audited_recall"),
@@ -107,19 +116,14 @@ def embedding_duplicates(
 
 
 def _link(nodes: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:
-    """For each ``node`` with a link to another: its ``component_id``, and how many ``others`` it is linked with."""
+    """The nodes that have a link to another, each with its component's ``root`` and one of its shards as ``home``."""
     members = overlapping_shards(nodes.select("node", "draw", "shard", "vector"), settings.shard_rows, settings.overlap)
     lists = per_group(members, ["shard"], partial(_build, settings), _LISTS_SCHEMA)
     united = F.array_distinct(F.flatten(F.collect_list("neighbours")))
     graph = materialize(lists.groupBy("node").agg(united.alias("neighbours"), F.min("shard").alias("home")))
     search = partial(_search, min_cosine, settings.beam)
     roots = connected_components(per_group(members.join(graph.drop("home"), "node"), ["shard"], search, STARS_SCHEMA))
-
-    linked = nodes.select("node", "first_id", "copies", "vector").join(roots, "node")
-    linked = materialize(linked.join(graph.select("node", "home"), "node"))
-    counted = linked.select("node", "root").join(count_links(linked, min_cosine, settings.shard_rows), "node")
-    names = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return materialize(attach(counted, names, ["root"]).drop("root"))
+    return materialize(nodes.join(roots.join(graph.select("node", "home"), "node"), "node"))
 
 
 def _direction_keys(vectors: pa.Array, shards: pa.Array) -> list[list[bytes | None]]:
@@ -154,25 +158,30 @@ def _search(min_cosine: float, beam: int, shard: pa.Table) -> pa.Table:
 
 def _audit_recall(nodes: DataFrame, linked: DataFrame, min_cosine: float, audit_vectors: int) -> float:
     """The mean share of true links found, over the drawn nodes that have any; 1 if none has."""
-    rows = nodes.select("node", "shard", "copies", "vector", "draw")
     # Thinning first keeps each partition from sending its own full list to the task that picks the probes.
     is_drawn = Draws(0, F.col("draw")).fraction("audit") * nodes.count() < 2 * audit_vectors
-    probes = rows.where(is_drawn).orderBy("draw").limit(audit_vectors).toArrow()
-    truth = rows.mapInArrow(partial(_true_links, probes, min_cosine), "node bigint, links bigint")
-    truth = truth.groupBy("node").agg(F.sum("links").alias("links"))
-    found = F.coalesce("others", F.lit(0)) / F.col("links")
-    return truth.join(linked, "node", "left").agg(F.coalesce(F.avg(found), F.lit(1.0))).first()[0]
+    drawn = F.broadcast(materialize(nodes.where(is_drawn).orderBy("draw").limit(audit_vectors).select("node")))
+
+    def links_within(rows: DataFrame, group: str) -> dict[int, int]:
+        rows = rows.select("node", F.col(group).alias("group"), "copies", "vector")
+        count = partial(_count_by_brute_force, rows.join(drawn, "node").toArrow(), min_cosine)
+        return dict(rows.mapInArrow(count, "node bigint, links bigint").groupBy("node").sum("links").collect())
+
+    truth, found = links_within(nodes, "shard"), links_within(linked, "root")
+    return fmean([found.get(node, 0) / links for node, links in truth.items()] or [1.0])
 
 
-def _true_links(probes: pa.Table, min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a task's vectors each probe is linked with, by brute force."""
-    nodes, shards = probes["node"].to_numpy(), probes["shard"].to_numpy()
+def _count_by_brute_force(
+    probes: pa.Table, min_cosine: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """How many of a task's vectors in the same group each probe is linked with."""
+    nodes, groups = probes["node"].to_numpy(), probes["group"].to_numpy()
     links = np.zeros(len(probes), np.int64)
     for batch in batches:
-        for shard in np.intersect1d(batch["shard"].to_numpy(), shards):
-            asking = np.flatnonzero(shards == shard)
+        for group in np.intersect1d(batch["group"].to_numpy(), groups):
+            asking = np.flatnonzero(groups == group)
             queries = unit_vectors(probes["vector"].take(asking))
-            for part in slices(batch.filter(pc.equal(batch["shard"], shard)), SLICE_BYTES // 4):
+            for part in slices(batch.filter(pc.equal(batch["group"], group)), SLICE_BYTES // 4):
                 is_link = queries @ unit_vectors(part["vector"]).T >= min_cosine
                 is_link &= nodes[asking, None] != part["node"].to_numpy()
                 links[asking] += is_link @ part["copies"].to_numpy()
