@@ -2,7 +2,8 @@
 
 Each language gives every piece of the vocabulary a probability. A text's likelihood in a language is the sum, over
 every way of cutting it into pieces, of the product of their probabilities. The text is taken as its lower-cased runs
-of letters, each after one space. No piece reaches across a space, so the sum is a product over those words.
+of letters, each after one space. No piece reaches across a space, so the sum is a product over those words. A
+run of more than ``MAX_WORD_LETTERS`` is read as several words, which keeps every lattice small.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.draws import Draws
-from shoptrail.llm.arrays import list_sums, matches, owners, slices, split_words, utf8_bytes
+from shoptrail.llm.arrays import Words, list_sums, matches, owners, slices, split_words, utf8_bytes
 from shoptrail.llm.columns import named, text_of, with_computed
 from shoptrail.llm.vocabulary import PieceTrie, read_ranks
 from shoptrail.storage import materialize
@@ -25,6 +26,7 @@ from shoptrail.storage import materialize
 UNDETERMINED = "und"
 # The model has a number per language and piece and travels with every task, so languages are limited.
 MAX_LANGUAGES = 256
+MAX_WORD_LETTERS = 256
 
 # Memory per task grows with the number of languages, so these sizes are divided by it.
 _SLICE_BYTES = 64 * 2**20
@@ -91,7 +93,7 @@ class LanguageModel(NamedTuple):
         has_letter = list_sums(matches(stretches.distinct, r"\pL")[stretches.codes], stretches.offsets) > 0
         if not (self.languages and has_letter.any()):
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
-        words = split_words(pc.replace_substring_regex(pc.utf8_lower(stretches.distinct), r"[^\pL\pM]+", " "))
+        words = _letter_runs(stretches.distinct)
         blocks = slices(words.distinct, _LATTICE_BYTES // len(self.languages))
         by_word = np.vstack([Lattice(self.trie, block).log_likelihoods(self.log_probabilities) for block in blocks])
         by_stretch = (list_sums(language[words.codes], words.offsets) for language in by_word.T)
@@ -153,7 +155,7 @@ def fit_language_model(
 
     number = (F.array_position(F.lit(languages), F.col("language")) - 1).cast("int")
     sample = labelled.where(F.col("draw") < F.get(F.lit((sample_documents / documents).tolist()), number))
-    word = F.explode(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), 0))
+    word = F.explode(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]" + f"{{1,{MAX_WORD_LETTERS}}}"), 0))
     words = materialize(sample.select(number.alias("language"), word.alias("word")).groupBy("language", "word").count())
     for _ in range(iterations):
         expect = partial(_expected_uses, trie, log_probabilities)
@@ -165,6 +167,11 @@ def fit_language_model(
     return LanguageModel(languages, np.log(documents / documents.sum()), log_probabilities, trie)
 
 
+def _letter_runs(texts: pa.Array) -> Words:
+    runs = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM]+", " ")
+    return split_words(pc.replace_substring_regex(runs, f"[^ ]{{{MAX_WORD_LETTERS}}}", r"\0 "))
+
+
 def _expected_uses(
     trie: PieceTrie, log_probabilities: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -74,6 +74,12 @@ def test_odd_rows_rare_languages_and_the_end_of_a_long_text(spark):
     assert identify_languages(texts_table(spark, []), model).isEmpty()
 
 
+def test_a_text_without_spaces_is_read_to_its_end(spark):
+    model = fit(table_from_records(spark, [(1, "water" * 200_000, "en"), (2, "вода" * 200_000, "ru")], SCHEMA))
+    found = identify_languages(texts_table(spark, ["water" * 20_000 + "вода" * 1_000_000]), model)
+    assert tuples(found.select("lang_pred", "score")) == [("ru", 1.0)]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     model = fit(table_from_records(spark, [(1, None, "b"), (2, "", "a")], SCHEMA))
     assert tuples(identify_languages(texts_table(spark, ["word"]), model)) == [(0, "word", "a", 0.5)]
