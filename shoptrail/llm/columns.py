@@ -23,8 +23,8 @@ def named(name: str) -> Column:
 
 
 def text_of(name: str) -> Column:
-    """The named column as text, with null as the empty text."""
-    return F.coalesce(named(name).cast("string"), F.lit(""))
+    """The named column as text, with null as the empty text and bytes that aren't UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(named(name).cast("string")), F.lit(""))
 
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.toDF("node", "root")
     while True:
         links = links.where(node != root).select(F.greatest(node, root), F.least(node, root)).toDF("node", "root")
-        links = materialize(links.hint("rebalance", "root").mapInArrow(_contract, STARS_SCHEMA))
+        links = materialize(links.hint("rebalance", "root").mapInArrow(_to_stars, STARS_SCHEMA))
         choices = links.union(links.select(root, root)).groupBy("node")
         parents = materialize(choices.agg(F.min(root).alias("parent"), (F.min(root) < F.max(root)).alias("is_torn")))
         if parents.where("is_torn").isEmpty():
@@ -55,7 +55,7 @@ def stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[is_leaf], "root": nodes[roots[is_leaf]]})
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links by stars, a bounded number of links at a time."""
     held, count = [], 0
     for batch in batches:

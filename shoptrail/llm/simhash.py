@@ -83,7 +83,7 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     """
     words = text.lower().split()
     width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(words[start:] for start in range(width))))
+    shingles = map(b" ".join, zip(*(islice(words, start, None) for start in range(width))))
     hashes = map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED))
     votes = np.zeros(BITS, np.int64)
     while digests := b"".join(islice(hashes, _SHINGLES_AT_ONCE)):

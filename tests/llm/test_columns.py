@@ -29,6 +29,13 @@ def test_slices_are_bounded_in_bytes_unless_they_are_one_row(spark):
     assert measured.count() == 51 and measured.where("rows > 1 AND bytes > 1000").isEmpty()
 
 
+def test_broken_utf8_reaches_python_as_replacement_characters(spark):
+    # The bytes are corrupted on purpose for the test.
+    rows = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
+    copied = with_computed(rows, [text_of("text")], lambda texts: [texts.to_pylist()], "text string")
+    assert tuples(copied) == [("a\ufffdb",)]
+
+
 def test_packing_keeps_columns_that_have_working_names(spark):
     rows = spark.sql("SELECT 1 AS row, 2 AS draw, 3 AS size")
     result = unpacked(packed(rows, draw=F.lit(20), size=F.lit(30)), "size")
