@@ -5,17 +5,21 @@ rows of their input, unchanged and with all their columns. Every stage reads who
 into an empty one. The operators' docstrings say more on nulls and ties.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.bpe import encode_texts
-from shoptrail.llm.columns import packed
+from shoptrail.llm.columns import packed, unpacked
 from shoptrail.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
 from shoptrail.llm.mixing import mix_sources
 from shoptrail.llm.quality import assess_quality, fit_line_labeller
 from shoptrail.llm.queries import ENCODING_TOKENIZER, LANGUAGE_VOCABULARY, SOURCE_WEIGHTS, corpus_table
 from shoptrail.llm.simhash import drop_near_duplicates
 from shoptrail.llm.vocabulary import tokenizer_file
+from shoptrail.session import get_session
+from shoptrail.sinks.tables import store_table
 from shoptrail.sources.tables import spread
 from shoptrail.storage import materialize
 
@@ -23,12 +27,14 @@ MIN_LANGUAGE_SCORE = 0.65
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages which ``lang`` names in this corpus.
+    """Drop the documents that are not clearly in one of the languages learnt from the folder's ``documents``.
 
     Null texts and texts without a letter go. A document with a null ``lang`` is judged by its text like any other,
-    and repeated rows share their fate. If no document has a ``lang``, no language is known and none stays.
+    and repeated rows share their fate. If there is no ``lang`` to learn from, every text with a letter stays.
     """
-    model = fit_language_model(docs, tokenizer_file(LANGUAGE_VOCABULARY))
+    model = fit_language_model(corpus_table(spark, sf_dir, "documents"), tokenizer_file(LANGUAGE_VOCABULARY))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(packed(spread(docs), text=F.col("text")), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
 
@@ -36,9 +42,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, too short, repetitive or mostly boilerplate. Repeated rows share their fate.
 
-    The line labeller is trained on those of the documents that the folder's ``labels`` cover.
+    The line labeller is trained on the folder's ``documents`` and their ``labels``.
     """
-    model = fit_line_labeller(docs, corpus_table(spark, sf_dir, "labels"))
+    model = fit_line_labeller(corpus_table(spark, sf_dir, "documents"), corpus_table(spark, sf_dir, "labels"))
     return assess_quality(packed(docs, text=F.col("text")), model).where("kept").select("row.*")
 
 
@@ -57,8 +63,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by ``token_ids`` and ``n_tokens``. A null text has no tokens."""
-    return encode_texts(docs, tokenizer_file(ENCODING_TOKENIZER)).drop("text")
+    """Replace each text by ``token_ids``, ``n_tokens`` and ``decoded_sha256``. A null text has no tokens.
+
+    The checksum is that of the ids decoded again, so a consumer can tell whether it has the same vocabulary.
+    """
+    encoded = encode_texts(packed(docs, text=F.col("text")), tokenizer_file(ENCODING_TOKENIZER), with_decoded=True)
+    checked = encoded.withColumn("decoded_sha256", F.sha2("decoded", 256))
+    return unpacked(checked, "token_ids", "n_tokens", "decoded_sha256").drop("text")
 
 
 STAGES = [
@@ -70,9 +81,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the last one's result.
+
+    Each result is stored as Parquet and read back: in a new folder of the stage's name under ``output``, or else in
+    the cluster's shared folder.
+    """
     docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = stage(spark, docs, sf_dir)
+        docs = store_table(result, f"{output}/{name}") if output else materialize(result)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, mix and tokenise a corpus.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder under which each stage's result is stored")
+    arguments = parser.parse_args()
+    run(get_session("corpus pipeline"), arguments.data_dir, arguments.output)
