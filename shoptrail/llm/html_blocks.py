@@ -17,6 +17,7 @@ _SECTION_TAGS = frozenset(
 )
 _BLOCK_TAGS = _TEXT_TAGS | _SECTION_TAGS | {"hr"}
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_SELF_CLOSING_ENDS = ("/", " /", '"/', "'/")
 _UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 # Elements whose end tag may be left out before the next of these.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}, "p": _BLOCK_TAGS}
@@ -138,7 +139,7 @@ class _Cutter:
     def open(self, tag: str, attributes: str) -> None:
         while tag in _ENDED_BY.get(self._current.box.tag, ()):
             self.close(self._current.box.tag)
-        if tag == "a":
+        if tag == self._current.tag == "a":
             self.close(tag)
         # One line break is white space; two in a row part paragraphs.
         if tag in _BLOCK_TAGS or (tag == "br" and self._after_break):
@@ -146,7 +147,7 @@ class _Cutter:
         elif tag == "br":
             self._texts.append(" ")
             self._after_break = True
-        if tag not in _VOID_TAGS and not (tag in _UNSEEN_TAGS and attributes.endswith("/")):
+        if tag not in _VOID_TAGS and attributes[-2:] not in _SELF_CLOSING_ENDS:
             self._current = _child(self._current, tag, attributes)
             self._current.first_block = len(self.blocks)
             self._open_tags[tag] += 1

@@ -61,10 +61,11 @@ def test_the_article_is_found_in_each_layout(layout):
         (f"<nav>{MENU}</nav><footer>{OTHER}</footer>", ""),
         ("<p>cut off <a hre", "cut off"),
         ("<p>kept<script>never closed", "kept"),
+        ("<a name=top><article><div class='ad'/><p>One <a href=/x/>link</a> in it.<p>Two", "One link in it.\nTwo"),
         ("plain text", "plain text"),
         (f"<p>&#{'9' * 5000};", "\ufffd"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_markup_references_and_white_space(page, text):
     assert main_text(page) == text
