@@ -17,7 +17,9 @@ from shoptrail.llm.simhash import simhash_groups
 from shoptrail.llm.token_counts import SENTENCES, attribute_tokens
 from shoptrail.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, url_path
 from shoptrail.llm.vocabulary import tokenizer_file
+from shoptrail.operators.lookup import table_from_records
 from shoptrail.sources.tables import spread, table_path
+from shoptrail.storage import Location
 
 SOURCE_WEIGHTS = cyclic_weights(1, 2, 3)
 URL_RULES = (
@@ -37,6 +39,13 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def document_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``labels``; an empty one for a corpus that nobody has labelled yet."""
+    if Location(spark, table_path(data_dir, "labels")).names():
+        return corpus_table(spark, data_dir, "labels")
+    return table_from_records(spark, [], "doc_id bigint, quality int, toxic int")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document when the sources weigh 1, 2, 3 in turn."""
     mix = mix_sources(corpus_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, keep_unused=True)
@@ -95,7 +104,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
     doc_id = F.regexp_extract(url_path(F.col("url")), r"/([0-9]+)(?:\.html?|/)?$", 1).try_cast("bigint")
     is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
-    labels = corpus_table(spark, data_dir, "labels").select("doc_id", is_bad.alias("is_bad"))
+    labels = document_labels(spark, data_dir).select("doc_id", is_bad.alias("is_bad"))
     judged = judge_urls(pages, pages.withColumn("doc_id", doc_id).join(labels, "doc_id"), URL_RULES)
     return judged.drop("url")
 
@@ -133,7 +142,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures of quality and whether it is kept, with the line labeller trained on ``labels``."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = fit_line_labeller(docs, corpus_table(spark, data_dir, "labels"))
+    model = fit_line_labeller(docs, document_labels(spark, data_dir))
     return assess_quality(spread(docs), model).drop("text")
 
 
