@@ -15,7 +15,7 @@ from shoptrail.llm.columns import packed, unpacked
 from shoptrail.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
 from shoptrail.llm.mixing import mix_sources
 from shoptrail.llm.quality import assess_quality, fit_line_labeller
-from shoptrail.llm.queries import ENCODING_TOKENIZER, LANGUAGE_VOCABULARY, SOURCE_WEIGHTS, corpus_table
+from shoptrail.llm.queries import ENCODING_TOKENIZER, LANGUAGE_VOCABULARY, SOURCE_WEIGHTS, corpus_table, document_labels
 from shoptrail.llm.simhash import drop_near_duplicates
 from shoptrail.llm.vocabulary import tokenizer_file
 from shoptrail.session import get_session
@@ -42,9 +42,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, too short, repetitive or mostly boilerplate. Repeated rows share their fate.
 
-    The line labeller is trained on the folder's ``documents`` and their ``labels``.
+    The line labeller is trained on the folder's ``documents`` and their ``labels``, if it has any.
     """
-    model = fit_line_labeller(corpus_table(spark, sf_dir, "documents"), corpus_table(spark, sf_dir, "labels"))
+    model = fit_line_labeller(corpus_table(spark, sf_dir, "documents"), document_labels(spark, sf_dir))
     return assess_quality(packed(docs, text=F.col("text")), model).where("kept").select("row.*")
 
 
