@@ -68,6 +68,5 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_an_empty_table(spark, data_
 def test_a_corpus_without_any_labels_still_goes_through(spark, documents, tmp_path):
     rows = [(row["doc_id"], row["text"], None, None, None) for row in documents[:30]] + [(-1, "1 2 3", None, None, 5)]
     table_from_records(spark, rows, DOCUMENTS_SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
-    table_from_records(spark, [], "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).count() >= 20
     assert spark.read.parquet(str(tmp_path / "out" / "language_id")).count() == 30
