@@ -97,6 +97,7 @@ def _fit(examples: DataFrame, feature_count: int, training: Training) -> Classif
 
     ``pyspark.ml`` searches in coordinates divided by each feature's standard deviation, even with
     ``standardization=False``. A rare feature or one huge value then leaves it far from this objective's minimum.
+    This solver has a limit too: its line search can give up on values that are millions of times the usual ones.
     """
     if examples.isEmpty():
         return Classifier([0.0] * feature_count, 0.0)

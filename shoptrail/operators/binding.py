@@ -41,6 +41,10 @@ class Leaf(NamedTuple):
             return SAME
         return UP_CAST if holds_all(self.declared, self.found) else NARROWING
 
+    def is_among(self, paths: Collection[str]) -> bool:
+        """Whether this field, or one that it is nested in, has one of the paths."""
+        return any(self.path == path or self.path.startswith((f"{path}.", f"{path}[]")) for path in paths)
+
 
 def conform(rows: DataFrame, record: str, optional: Collection[str] = (), allow_narrowing: bool = False) -> DataFrame:
     """Every row with just the fields and types of the DDL ``record``.
@@ -50,10 +54,9 @@ def conform(rows: DataFrame, record: str, optional: Collection[str] = (), allow_
     ``allow_narrowing``, values are cast regardless.
     """
     declared = T.StructType.fromDDL(record)
-    below_optional = tuple(path + mark for path in optional for mark in (".", "[]"))
     complaints = []
     for leaf in leaves(F.struct("*"), rows.schema, declared):
-        if leaf.verdict == MISSING and leaf.path not in optional and not leaf.path.startswith(below_optional):
+        if leaf.verdict == MISSING and not leaf.is_among(optional):
             complaints.append(f"{leaf.path} is missing")
         elif leaf.verdict == NARROWING and not allow_narrowing:
             complaints.append(f"{leaf.path} would narrow {leaf.found.simpleString()} to {leaf.declared.simpleString()}")

@@ -53,14 +53,11 @@ def bind_written(
     fields = list(leaves(written, shape, declared))
     kinds_in_row = [field.fold(kind_of, lambda one, other: one.bitwiseOR(other)) for field in fields]
     seen = stored.where(F.col("reason").isNull()).agg(*map(F.bit_or, kinds_in_row)).first()
-    # Without any good line nothing is known to be missing, so every field counts as null.
-    choices = {field.path: _choose(field, NULL if kinds is None else kinds) for field, kinds in zip(fields, seen)}
+    choices = {field.path: _choose(field, kinds, optional) for field, kinds in zip(fields, seen)}
 
     misfits = any_of(kinds.bitwiseAND(~choices[field.path][1]) != 0 for field, kinds in zip(fields, kinds_in_row))
     good = bad_lines.apply(stored.withColumn("reason", F.coalesce("reason", F.when(misfits, "bad_value"))))
-    inferred = _with_leaf_types(declared, lambda path: choices[path][0])
-    if inferred is None:
-        return conform(good.select(), record, optional)
+    inferred = _with_leaf_types(declared, lambda path: choices[path][0]) or T.StructType()
     typed = map_leaves(written, shape, inferred, lambda path, value, _, data_type: value.try_cast(data_type))
     return conform(good.select(F.inline(F.array(typed))), record, optional)
 
@@ -82,10 +79,13 @@ def kind_of(value: Column) -> Column:
     return let(F.schema_of_variant(value), by_name).cast("bigint")
 
 
-def _choose(field: Leaf, kinds: int) -> tuple[T.DataType | None, int]:
-    """The type to read a field as, none if it never occurs, and the kinds of value that are accepted for it."""
-    if kinds in (0, NULL):
-        return field.declared if kinds else None, kinds
+def _choose(field: Leaf, kinds: int | None, optional: Collection[str]) -> tuple[T.DataType | None, int]:
+    """The type to read a field as, none if it is missing, and the kinds of value that are accepted for it.
+
+    ``kinds`` is ``None`` if there is no good line, and then nothing is known to be missing.
+    """
+    if kinds in (None, 0, NULL):
+        return None if kinds == 0 and not field.is_among(optional) else field.declared, NULL
     families = [kinds & family for family in (_NUMBERS, BOOLEAN, STRING, NESTED) if kinds & family]
     types = {family: _TYPES[1 << family.bit_length() - 1] for family in families}
     fitting = [family for family in families if holds_all(field.declared, types[family])] or families[:1]

@@ -108,3 +108,8 @@ def test_types_are_inferred_from_every_line_and_only_for_the_declared_paths(spar
     assert "extra" not in bound._jdf.queryExecution().toString() and bound.count() == 5003
     expected = [(3_000_000_000, None, None, None), (None, None, {"OBJECT": [True]}, "1"), (None, None, None, "x")]
     assert tuples(bound.dropna(how="all")) == tuples(expected)
+
+
+def test_an_optional_field_that_no_line_has_is_null_within_its_list(spark):
+    bound = bind_order_json(order_lines(spark, {"price": 3}), "items array<struct<sku: string>>", optional=["items"])
+    assert tuples(bound) == [([{"sku": None}],)]
