@@ -56,8 +56,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each component of ``simhash_groups``: one with the smallest id.
 
-    Among rows that share that id, a hash of the text and then of the whole row decides. The texts are shuffled only
-    if the list of rows to drop is too large to broadcast.
+    Among rows that share that id, a hash of the text and then of the whole row decides. The list of rows to drop
+    grows with the corpus, so it is never broadcast: at every size, the texts are shuffled once to meet it.
     """
     members = _members(docs, shingle_words, max_distance, bucket_rows, id_column, text_column)
     identity = ["id", "text_hash"]
@@ -65,13 +65,15 @@ def drop_near_duplicates(
     winners = rivals.where(F.col("id").eqNullSafe(F.col("component_id")))
     winners = winners.groupBy("root", "id").agg(F.min("text_hash").alias("text_hash"), F.lit(True).alias("wins"))
     judged = attach(rivals, winners.drop("root"), identity, "left")
-    contested = materialize(judged.where(F.col("wins").isNull() | (F.col("count") > 1)).select(*identity, "wins"))
+    contested = judged.where(F.col("wins").isNull() | (F.col("count") > 1))
+    contested = materialize(contested.select(F.struct(*identity).alias("identity"), "wins"))
 
-    rows = packed(docs, id=named(id_column), text_hash=F.xxhash64(text_of(text_column)))
-    kept = attach(rows, contested, identity, "left_anti").select("row")
+    text_hash = F.xxhash64(text_of(text_column)).alias("text_hash")
+    rows = packed(docs, identity=F.struct(named(id_column).alias("id"), text_hash))
+    kept = rows.join(contested.hint("merge"), "identity", "left_anti").select("row")
     if not contested.where("wins").isEmpty():
-        repeated = attach(rows, contested.where("wins"), identity, "left_semi")
         tie_break = F.xxhash64(F.col("row").cast("string"))
+        repeated = rows.join(contested.where("wins"), "identity", "left_semi").select("row", "identity.*")
         kept = kept.union(top_k_per_group(repeated, identity, [tie_break], 1).select("row"))
     return kept.select("row.*")
 
