@@ -24,7 +24,7 @@ from shoptrail.llm.vocabulary import PieceTrie
 
 # Words are encoded once per slice of texts, so a large slice saves work. Steps that need much memory per byte go
 # through it in blocks.
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 10 * 2**20
 _BLOCK_BYTES = 2**18
 _NEVER = np.iinfo(np.int32).max
 # Up to here, the end of the Latin letters, all versions of Unicode agree and nothing combines.

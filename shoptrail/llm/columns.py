@@ -15,6 +15,8 @@ from shoptrail.llm.arrays import slices
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 4 * 2**20
+# A batch is held several times over on its way to Python, outside the heap, and Spark's default is eight times this.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def named(name: str) -> Column:
@@ -49,7 +51,10 @@ def with_computed(
 
     ``compute`` gets one Arrow array per input, and returns one array or list per new column. It is handed at most
     ``slice_bytes`` at a time, or a single larger row, so its memory doesn't depend on the session's batch size.
+    A session that hasn't limited the bytes in an Arrow batch is given a limit that suits long texts.
     """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result))
 

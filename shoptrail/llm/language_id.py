@@ -29,7 +29,7 @@ MAX_LANGUAGES = 256
 MAX_WORD_LETTERS = 256
 
 # Memory per task grows with the number of languages, so these sizes are divided by it.
-_SLICE_BYTES = 64 * 2**20
+_SLICE_BYTES = 40 * 2**20
 _LATTICE_BYTES = 2**19
 # Each language's counts are topped up by this share from the pool of all, so that no piece is impossible.
 _POOLED_SHARE = 0.01
