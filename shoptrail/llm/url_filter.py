@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import named, packed, text_of, unpacked
 from shoptrail.operators.joins import attach
+from shoptrail.operators.lookup import table_from_records
 from shoptrail.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -46,7 +47,7 @@ def url_path(url: Column) -> Column:
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     *,
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
@@ -62,21 +63,24 @@ def judge_urls(
     ``host_reputation``. Also adds ``host``, ``path``, ``rule`` (null if none fits), ``bad_rate`` and
     ``bad_rate_bound``. The pages are not shuffled unless the hosts are too many to broadcast.
 
+    A long list of rules, such as a public blocklist, can be given as a table of ``verdict``, ``host`` and ``path``.
+
     A URL that is null or has no ``://`` has an empty host and path, and is judged under that host. URLs may be of
     any length. Null outcomes are ignored, and repeated ones count each time; a repeated page is judged each time.
     Without outcomes only rules block. An empty table gives an empty one.
     """
-    if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
-        raise ValueError(f"a rule's verdict must be {ALLOW!r} or {BLOCK!r}")
     url = text_of(url_column)
-    urls = packed(pages, host=url_host(url), path=url_path(url)).withColumn("site", _site(F.col("host")))
+    urls = packed(pages, host=url_host(url), path=url_path(url))
+    hosts = materialize(urls.select("host").distinct())
     labelled = outcomes.select(url_host(url).alias("host"), named(bad_column).cast("boolean").alias("is_bad"))
-    sites = host_reputation(labelled.unionByName(urls.select("host"), allowMissingColumns=True), compound_suffixes)
+    sites = host_reputation(labelled.unionByName(hosts, allowMissingColumns=True), compound_suffixes)
     bound = F.greatest(F.col("bad_rate") - NormalDist().inv_cdf(confidence) * F.sqrt("variance"), F.lit(0.0))
-    judged = attach(urls, sites.select("site", "bad_rate", bound.alias("bad_rate_bound")), ["site"])
+    sites = sites.select("site", "bad_rate", bound.alias("bad_rate_bound"))
+    details = attach(hosts.withColumn("site", _site(F.col("host"))), sites, ["site"])
+    judged = attach(urls, details.join(_rules_by_host(hosts, rules), "host", "left"), ["host"])
 
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, BLOCK).otherwise(ALLOW)
-    judged = judged.withColumn("fit", _fitting_rule(rules))
+    judged = judged.withColumn("fit", F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule.path))))
     judged = judged.withColumns({"rule": F.col("fit.name"), "verdict": F.coalesce("fit.verdict", by_reputation)})
     return unpacked(judged, "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
 
@@ -163,14 +167,20 @@ def _ancestors(site: Column, compound_suffixes: Collection[str]) -> dict[str, Co
     }
 
 
-def _fitting_rule(rules: Sequence[UrlRule]) -> Column:
-    """The ``name`` and ``verdict`` of the rule that decides on the columns ``host`` and ``path``, or null."""
-    dotted_host = F.concat(F.lit("."), "host")
-    fits = [
-        F.when(
-            dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
-    ]
-    return F.coalesce(*fits, F.lit(None).cast("struct<name: string, verdict: string>"))
+def _rules_by_host(hosts: DataFrame, rules: Sequence[UrlRule] | DataFrame) -> DataFrame:
+    """The ``rules`` for each host or a domain above it, as structs of which the greatest takes precedence."""
+    if not isinstance(rules, DataFrame):
+        rules = table_from_records(hosts.sparkSession, rules, "verdict string, host string, path string")
+    is_sound = F.col("verdict").isin(ALLOW, BLOCK) & F.col("host").isNotNull() & F.col("path").isNotNull()
+    depth, unsound = rules.agg(F.max(F.size(F.split("host", r"\."))), F.count("*") - F.count_if(is_sound)).first()
+    if unsound:
+        raise ValueError(f"each rule needs a host, a path and the verdict {ALLOW!r} or {BLOCK!r}")
+    endings = F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, (depth or 1) + 1)))
+    name = F.concat("host", "path")
+    rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"), "path")
+    return (
+        hosts.withColumn("ending", F.explode(F.array_distinct(endings)))
+        .join(rules.select(F.col("host").alias("ending"), rule.alias("rule")), "ending")
+        .groupBy("host")
+        .agg(F.collect_set("rule").alias("rules"))
+    )

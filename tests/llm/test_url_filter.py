@@ -91,3 +91,12 @@ def test_the_estimated_prior_comes_close_to_the_true_one(spark):
 
 def test_an_empty_table(spark):
     assert judge_urls(pages_table(spark, []), outcomes_table(spark, {})).isEmpty()
+
+
+def test_a_long_blocklist_is_given_as_a_table(spark):
+    blocklist = spark.range(100_000).selectExpr("'block' AS verdict", "'spam' || id || '.test' AS host", "'' AS path")
+    pages, outcomes = pages_table(spark, ["http://www.spam777.test", "http://ham.test/"]), outcomes_table(spark, {})
+    judged = judge_urls(pages, outcomes, blocklist)
+    assert tuples(judged.select("rule", "verdict")) == [("spam777.test", "block"), (None, "allow")]
+    with pytest.raises(ValueError, match="verdict"):
+        judge_urls(pages, outcomes, [UrlRule("deny", "spam.test")])
