@@ -1,6 +1,5 @@
 """Adding an operator's columns to the caller's rows, whatever other columns those have."""
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -36,7 +35,7 @@ def packed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def unpacked(rows: DataFrame, *names: str) -> DataFrame:
     """The caller's columns of a ``packed`` table, with the named working columns added."""
-    holder = _unused_name()
+    holder = _unused_name(rows.schema["row"].dataType.names)
     return _lift(rows.select("row.*", F.struct(*names).alias(holder)), holder)
 
 
@@ -66,7 +65,7 @@ def with_computed(
                 yield pa.StructArray.from_arrays([pa.array(data, field.type) for data, field in columns], fields=fields)
 
     arguments = F.struct(*(column.alias(f"input_{place}") for place, column in enumerate(inputs)))
-    holder = _unused_name()
+    holder = _unused_name(rows.columns)
     # No filter is pushed below a generator, so a filter on the new columns doesn't compute them a second time.
     return _lift(rows.withColumn(holder, F.explode(F.array(computed(arguments)))), holder)
 
@@ -82,8 +81,8 @@ def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table]
     return rows.repartition(tasks, *keys).groupBy(*keys).applyInArrow(applied, schema)
 
 
-def _unused_name() -> str:
-    return f"_{uuid.uuid4().hex}"
+def _unused_name(taken: Sequence[str]) -> str:
+    return "_added".ljust(1 + max(map(len, taken), default=0), "_")
 
 
 def _lift(rows: DataFrame, holder: str) -> DataFrame:
