@@ -207,7 +207,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Each distinct stretch between spaces, and each distinct word, is done once."""
         stretches = split_words(texts)
-        word_lists = pa.array([self._words(text) for text in stretches.distinct.to_pylist()], pa.list_(pa.string()))
+        word_lists = _in_blocks(self._word_lists, stretches.distinct)
         words = word_lists.flatten().dictionary_encode()
         by_word = _in_blocks(self._encode_words, words.dictionary)
         by_stretch = concatenate_lists(by_word, words.indices, list_offsets(word_lists))
@@ -254,6 +254,9 @@ class Encoder:
         symbols[offsets[1:] - 1] = self._final_ids[data[offsets[1:] - 1]]
         return symbols, offsets
 
+    def _word_lists(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array([self._words(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+
     def _words(self, text: str) -> list[str]:
         """The normalised words and special tokens of a text. Beyond Latin, the library's Unicode tables decide."""
         if not self._unusual_pattern.search(text):

@@ -63,6 +63,7 @@ def with_computed(
             for part in slices(batch, slice_bytes):
                 columns = zip(compute(*part.flatten()), fields, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(data, field.type) for data, field in columns], fields=fields)
+                pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(column.alias(f"input_{place}") for place, column in enumerate(inputs)))
     holder = _unused_name(rows.columns)
