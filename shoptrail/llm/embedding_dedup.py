@@ -63,7 +63,7 @@ def embedding_duplicates(
     5. ``audit_vectors`` nodes, drawn by hash, are compared with all rows. Recall is the mean share of their true
        links that lie within their component. Below ``min_recall`` the index is built again with more overlap and a
        wider search; after three attempts the run fails.
-    6. The links within each component are counted exactly. This step alone grows with the square of a group of
+    6. The links within each component are counted exactly. This step alone can grow with the square of a group of
        distinct near copies; without ``with_link_counts`` it is skipped, and ``n_links`` is left out.
 
     A vector links with nothing if it is null, empty, zero or has a null or non-finite component, or if its label is

@@ -38,10 +38,11 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), *, htm
     """Add each page's main ``text`` and its length in code points, ``n_chars``. Nothing is shuffled.
 
     The page is cut into blocks. Scripts, hidden elements and what the markup calls a menu, header, footer, sidebar,
-    notice, advert, form or comment are left out, and so is everything outside the article if one is marked. The
-    first pass decides the blocks that their link density, length and stop-word density make clear. In the second,
-    the others inherit from their nearest decided neighbours. Character references are decoded, white space in a
-    block becomes one space, and the blocks that stay are joined by one line break, whole and in page order.
+    notice, advert, form or comment are left out, and so is everything outside the article, where an element or
+    the headline marks one. The first pass decides the blocks that their link density, length and stop-word density
+    make clear. In the second, the others inherit from their nearest decided neighbours. Character references are
+    decoded, white space in a block becomes one space, and the blocks that stay are joined by one line break, whole
+    and in page order.
 
     A null or empty page, or one without main text, gives the empty text. Pages are read whole, however long or
     broken; of equally long blocks the first counts as the longest. Repeated rows each get their text, and an

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import per_group
 from shoptrail.llm.vectors import unit_vectors
+from shoptrail.operators.evaluation import with_columns_once
 from shoptrail.operators.joins import spread_join
 from shoptrail.storage import materialize
 
@@ -22,39 +23,54 @@ def count_links(linked: DataFrame, min_cosine: float, patch_rows: int) -> DataFr
     """For each ``node``, ``others``: the summed ``copies`` of the nodes of its component with at least ``min_cosine``.
 
     ``linked`` also has each node's ``vector``, its component's ``root``, and a ``home`` that it shares with at most
-    ``patch_rows`` nodes close to it. A component of more than ``patch_rows`` is cut into patches by home. Two
-    patches meet in a task only if the balls around them come within the range, so the work follows the number of
-    links: linear for a long chain, and quadratic, in tiles of bounded size, where everything links to everything.
+    ``patch_rows`` nodes close to it. A component of more than ``patch_rows`` is cut into patches by home. The
+    balls around two patches show whether all of their pairs are links, as among close copies, or none, as along a
+    chain. Only the undecided patches meet in a task; in a cloud about as wide as the range, that is all of them.
     """
     large = materialize(linked.groupBy("root").count().where(F.col("count") > patch_rows))
     patch = F.when(F.col("count").isNull(), 0).otherwise(F.col("home"))
     members = linked.join(large, "root", "left").select("root", patch.alias("patch"), "node", "copies", "vector")
     tiles = members.withColumn("partner", F.col("patch"))
-    if not large.isEmpty():
-        patched = members.join(large, "root", "left_semi")
-        tiles = tiles.unionByName(patched.join(_patches_in_reach(patched, min_cosine), ["root", "patch"]))
+    if large.isEmpty():
+        return _count_in_tiles(tiles, min_cosine)
+    patched, keys = members.join(large, "root", "left_semi"), ["root", "patch"]
+    reach = _patches_in_reach(patched, min_cosine)
+    tiles = tiles.unionByName(patched.join(reach.dropna(subset="partner").drop("others"), keys))
+    certain = patched.join(reach.where(F.col("partner").isNull()), keys).select("node", "others")
+    return _count_in_tiles(tiles, min_cosine).union(certain).groupBy("node").agg(F.sum("others").alias("others"))
+
+
+def _count_in_tiles(tiles: DataFrame, min_cosine: float) -> DataFrame:
     tiles = tiles.withColumns({"low": F.least("patch", "partner"), "high": F.greatest("patch", "partner")})
-    counts = per_group(tiles, ["root", "low", "high"], partial(_count, min_cosine), "node bigint, others bigint")
-    return counts.groupBy("node").agg(F.sum("others").alias("others"))
+    return per_group(tiles, ["root", "low", "high"], partial(_count, min_cosine), "node bigint, others bigint")
 
 
 def _patches_in_reach(members: DataFrame, min_cosine: float) -> DataFrame:
-    """Each ``patch`` with each ``partner`` in its component that may hold links to it, by the triangle inequality."""
-    schema = "root bigint, patch bigint, centre array<double>, radius double"
+    """Each ``patch`` with each ``partner`` that may hold links to it, by the triangle inequality.
+
+    The partners that link to all of it are summed up in one row with a null partner, as the count ``others``.
+    """
+    schema = "root bigint, patch bigint, centre array<double>, radius double, copies bigint"
     balls = materialize(per_group(members, ["root", "patch"], _ball, schema))
-    pairs = spread_join(balls, balls.toDF("root", "partner", "partner_centre", "partner_radius"), ["root"])
+    partners = balls.toDF("root", "partner", "partner_centre", "partner_radius", "others")
     products = F.zip_with("centre", "partner_centre", lambda one, other: one * other)
     cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    reach = F.col("radius") + F.col("partner_radius") + math.acos(min_cosine) + _ANGLE_MARGIN
-    in_reach = (reach >= math.pi) | (cosine >= F.cos(reach))
-    return materialize(pairs.where((F.col("patch") != F.col("partner")) & in_reach).select("root", "patch", "partner"))
+    pairs = spread_join(balls, partners, ["root"]).where(F.col("patch") != F.col("partner"))
+    pairs = with_columns_once(pairs, angle=F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0))))
+
+    radii = F.col("radius") + F.col("partner_radius") + _ANGLE_MARGIN
+    undecided = F.when(F.col("angle") + radii > math.acos(min_cosine), F.col("partner")).alias("partner")
+    in_reach = pairs.where(F.col("angle") - radii <= math.acos(min_cosine))
+    return materialize(in_reach.groupBy("root", "patch", undecided).agg(F.sum("others").alias("others")))
 
 
 def _ball(patch: pa.Table) -> pa.Table:
     vectors = unit_vectors(patch["vector"])
-    centre = vectors[(vectors @ vectors.mean(axis=0)).argmax()]
+    mean = vectors.mean(axis=0)
+    centre = mean / np.linalg.norm(mean) if mean.any() else vectors[0]
     radius = np.arccos((vectors @ centre).min().clip(-1, 1))
-    return pa.table({"root": patch["root"][:1], "patch": patch["patch"][:1], "centre": [centre], "radius": [radius]})
+    keys = {name: patch[name][:1] for name in ("root", "patch")}
+    return pa.table({**keys, "centre": [centre], "radius": [radius], "copies": [pc.sum(patch["copies"]).as_py()]})
 
 
 def _count(min_cosine: float, tile: pa.Table) -> pa.Table:
