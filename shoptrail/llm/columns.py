@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,9 +77,14 @@ def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table]
     def applied(group: pa.Table) -> pa.Table:
         return compute(group)
 
+    return spread_groups(rows, keys).applyInArrow(applied, schema)
+
+
+def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """The rows grouped for costly work on each group, over as many tasks as the session has shuffle partitions."""
     # With an explicit count, Spark won't merge partitions that are small in bytes but not in work.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *keys).groupBy(*keys).applyInArrow(applied, schema)
+    return rows.repartition(tasks, *keys).groupBy(*keys)
 
 
 def _unused_name(taken: Sequence[str]) -> str:

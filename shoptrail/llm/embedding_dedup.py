@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.draws import Draws
 from shoptrail.llm.arrays import list_offsets, offsets_of, owners, slices
-from shoptrail.llm.columns import SLICE_BYTES, named, per_group, with_computed
+from shoptrail.llm.columns import SLICE_BYTES, named, spread_groups, with_computed
 from shoptrail.llm.components import STARS_SCHEMA, connected_components, stars
 from shoptrail.llm.link_counts import count_links
 from shoptrail.llm.proximity_graph import build_graph, range_search
@@ -118,12 +118,24 @@ def embedding_duplicates(
 def _link(nodes: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:
     """The nodes that have a link to another, each with its component's ``root`` and one of its shards as ``home``."""
     members = overlapping_shards(nodes.select("node", "draw", "shard", "vector"), settings.shard_rows, settings.overlap)
-    lists = per_group(members, ["shard"], partial(_build, settings), _LISTS_SCHEMA)
+    found = materialize(_search_shards(members, min_cosine, settings))
+    homes = found.groupBy("node").agg(F.min("shard").alias("home"))
+    return materialize(nodes.join(connected_components(found.select("node", "root")).join(homes, "node"), "node"))
+
+
+def _search_shards(members: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:
+    """Each ``node`` that has a link within a ``shard``, with ``root``, the smallest node that it reaches there.
+
+    Building and searching are one query, so they read the same shuffle of the vectors. Only lists move in between.
+    """
+    shards = spread_groups(members, ["shard"])
+    lists = shards.applyInArrow(lambda shard: _build(settings, shard), _LISTS_SCHEMA)
     united = F.array_distinct(F.flatten(F.collect_list("neighbours")))
-    graph = materialize(lists.groupBy("node").agg(united.alias("neighbours"), F.min("shard").alias("home")))
-    search = partial(_search, min_cosine, settings.beam)
-    roots = connected_components(per_group(members.join(graph.drop("home"), "node"), ["shard"], search, STARS_SCHEMA))
-    return materialize(nodes.join(roots.join(graph.select("node", "home"), "node"), "node"))
+    graph = lists.groupBy("node").agg(united.alias("neighbours"), F.collect_list("shard").alias("shards"))
+    graph = spread_groups(graph.select("node", "neighbours", F.explode("shards").alias("shard")), ["shard"])
+    return shards.cogroup(graph).applyInArrow(
+        lambda shard, edges: _search(min_cosine, settings.beam, shard, edges), f"{STARS_SCHEMA}, shard bigint"
+    )
 
 
 def _direction_keys(vectors: pa.Array, shards: pa.Array) -> list[list[bytes | None]]:
@@ -144,16 +156,20 @@ def _build(settings: IndexSettings, shard: pa.Table) -> pa.Table:
     return shard.select(["node", "shard"]).append_column("neighbours", neighbours)
 
 
-def _search(min_cosine: float, beam: int, shard: pa.Table) -> pa.Table:
+def _search(min_cosine: float, beam: int, shard: pa.Table, edges: pa.Table) -> pa.Table:
     """Search the united graph within one shard. An edge that leaves it is followed in the shard that it came from."""
     shard = shard.sort_by("draw")
-    nodes, lists = shard["node"].to_numpy(), shard["neighbours"].combine_chunks()
+    nodes = shard["node"].to_numpy()
+    lists = edges["neighbours"].take(pc.index_in(shard["node"], edges["node"])).combine_chunks()
     heads = pd.Index(nodes).get_indexer(lists.flatten().to_numpy())
     offsets = offsets_of(heads >= 0)[list_offsets(lists)]
     tails = owners(offsets)
     graph = np.repeat(np.arange(len(nodes))[:, None], max(np.diff(offsets).max(), 1), axis=1)
     graph[tails, np.arange(len(tails)) - offsets[tails]] = heads[heads >= 0]
-    return pa.table(stars(*nodes[range_search(unit_vectors(shard["vector"]), graph, min_cosine, beam)]))
+    leaves, roots = stars(*nodes[range_search(unit_vectors(shard["vector"]), graph, min_cosine, beam)]).columns
+    centres = roots.unique()
+    found = pa.table({"node": pa.concat_arrays([leaves, centres]), "root": pa.concat_arrays([roots, centres])})
+    return found.append_column("shard", shard["shard"][: len(found)])
 
 
 def _audit_recall(nodes: DataFrame, linked: DataFrame, min_cosine: float, audit_vectors: int) -> float:
