@@ -6,7 +6,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import per_group
@@ -23,9 +23,10 @@ def count_links(linked: DataFrame, min_cosine: float, patch_rows: int) -> DataFr
     """For each ``node``, ``others``: the summed ``copies`` of the nodes of its component with at least ``min_cosine``.
 
     ``linked`` also has each node's ``vector``, its component's ``root``, and a ``home`` that it shares with at most
-    ``patch_rows`` nodes close to it. A component of more than ``patch_rows`` is cut into patches by home. The
-    balls around two patches show whether all of their pairs are links, as among close copies, or none, as along a
-    chain. Only the undecided patches meet in a task; in a cloud about as wide as the range, that is all of them.
+    ``patch_rows`` nodes close to it. A component of more than ``patch_rows`` is cut into patches by home. Its core,
+    the patches within half the range of its middle, is linked throughout and counted by one sum, so a group of close
+    copies takes linear time. For the rest, the balls around two patches show whether all of their pairs are links or
+    none. Only the undecided patches meet in a task; in a cloud about as wide as the range, that is all of them.
     """
     large = materialize(linked.groupBy("root").count().where(F.col("count") > patch_rows))
     patch = F.when(F.col("count").isNull(), 0).otherwise(F.col("home"))
@@ -50,18 +51,44 @@ def _patches_in_reach(members: DataFrame, min_cosine: float) -> DataFrame:
 
     The partners that link to all of it are summed up in one row with a null partner, as the count ``others``.
     """
-    schema = "root bigint, patch bigint, centre array<double>, radius double, copies bigint"
-    balls = materialize(per_group(members, ["root", "patch"], _ball, schema))
-    partners = balls.toDF("root", "partner", "partner_centre", "partner_radius", "others")
-    products = F.zip_with("centre", "partner_centre", lambda one, other: one * other)
-    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    pairs = spread_join(balls, partners, ["root"]).where(F.col("patch") != F.col("partner"))
-    pairs = with_columns_once(pairs, angle=F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0))))
+    max_angle = math.acos(min_cosine)
+    balls = _balls(members, max_angle)
+    core = balls.where("is_core")
+    core_sizes = core.groupBy("root").agg(F.sum("copies").alias("total"))
+    within_core = core.join(core_sizes, "root").selectExpr("root", "patch", "total - copies AS others")
+
+    # A patch of the core is offered as a partner only to those outside it.
+    offered_to = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("is_core"))))
+    partners = balls.select("root", offered_to, "patch", "centre", "radius", "copies")
+    partners = partners.toDF("root", "is_core", "partner", "partner_centre", "partner_radius", "others")
+    pairs = spread_join(balls, partners, ["root", "is_core"]).where(F.col("patch") != F.col("partner"))
+    pairs = with_columns_once(pairs, angle=_angle("centre", "partner_centre"))
 
     radii = F.col("radius") + F.col("partner_radius") + _ANGLE_MARGIN
-    undecided = F.when(F.col("angle") + radii > math.acos(min_cosine), F.col("partner")).alias("partner")
-    in_reach = pairs.where(F.col("angle") - radii <= math.acos(min_cosine))
-    return materialize(in_reach.groupBy("root", "patch", undecided).agg(F.sum("others").alias("others")))
+    undecided = F.when(F.col("angle") + radii > max_angle, F.col("partner")).alias("partner")
+    in_reach = pairs.where(F.col("angle") - radii <= max_angle).select("root", "patch", undecided, "others")
+    in_reach = in_reach.unionByName(within_core, allowMissingColumns=True)
+    return materialize(in_reach.groupBy("root", "patch", "partner").agg(F.sum("others").alias("others")))
+
+
+def _balls(members: DataFrame, max_angle: float) -> DataFrame:
+    """Each patch's ``centre``, ``radius`` and ``copies``, and whether it ``is_core``."""
+    schema = "root bigint, patch bigint, centre array<double>, radius double, copies bigint"
+    balls = materialize(per_group(members, ["root", "patch"], _ball, schema))
+    sums = balls.select("root", F.posexplode("centre")).groupBy("root", "pos").agg(F.sum("col").alias("total"))
+    middles = sums.groupBy("root").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("totals"),
+        F.sqrt(F.sum(F.col("total") ** 2)).alias("length"),
+    )
+    middles = middles.select("root", F.transform("totals", lambda total: F.try_divide(total, "length")).alias("middle"))
+    is_core = _angle("centre", "middle") + F.col("radius") + _ANGLE_MARGIN <= max_angle / 2
+    return materialize(balls.join(middles, "root").withColumn("is_core", is_core).drop("middle"))
+
+
+def _angle(one: str, other: str) -> Column:
+    """The angle between two unit vectors; the widest possible if one has null components."""
+    cosine = F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+    return F.acos(F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0)))
 
 
 def _ball(patch: pa.Table) -> pa.Table:
