@@ -1,13 +1,16 @@
 """Filtering URLs by explicit rules and by the reputation that labelled pages give their hosts."""
 
 from collections.abc import Collection, Sequence
-from statistics import NormalDist
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.columns import named, packed, text_of, unpacked
+from shoptrail.llm.beta import beta_quantiles
+from shoptrail.llm.columns import named, packed, text_of, unpacked, with_computed
 from shoptrail.operators.joins import attach
 from shoptrail.operators.lookup import table_from_records
 from shoptrail.storage import materialize
@@ -23,6 +26,8 @@ COMPOUND_SUFFIXES = frozenset(
 # A prior is worth this many pages: at least, at most, and where the labels can't tell.
 MIN_STRENGTH, MAX_STRENGTH, DEFAULT_STRENGTH = 2.0, 100.0, 10.0
 _LEVELS = ("everything", "suffix", "domain", "site")
+# About a thousand sites, each of which takes a grid of several kilobytes.
+_SLICE_BYTES = 2**14
 _ASCII_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -58,8 +63,8 @@ def judge_urls(
     """Give each page the ``verdict`` ``allow`` or ``block``.
 
     The longest rule that fits decides; of equally long ones, a blocking one. Without a rule, a page is blocked if
-    its host's share of bad pages exceeds ``max_bad_rate`` with the given ``confidence``, by the lower bound of the
-    posterior in its normal approximation. ``outcomes`` holds labelled pages, as a URL and a boolean; see
+    its host's share of bad pages exceeds ``max_bad_rate`` with the given ``confidence``, by the lower quantile of the
+    beta distribution with the posterior's moments. ``outcomes`` holds labelled pages, as a URL and a boolean; see
     ``host_reputation``. Also adds ``host``, ``path``, ``rule`` (null if none fits), ``bad_rate`` and
     ``bad_rate_bound``. The pages are not shuffled unless the hosts are too many to broadcast.
 
@@ -69,13 +74,16 @@ def judge_urls(
     any length. Null outcomes are ignored, and repeated ones count each time; a repeated page is judged each time.
     Without outcomes only rules block. An empty table gives an empty one.
     """
+    if not 0 < confidence < 1:
+        raise ValueError("confidence must be between 0 and 1")
     url = text_of(url_column)
     urls = packed(pages, host=url_host(url), path=url_path(url))
     hosts = materialize(urls.select("host").distinct())
     labelled = outcomes.select(url_host(url).alias("host"), named(bad_column).cast("boolean").alias("is_bad"))
     sites = host_reputation(labelled.unionByName(hosts, allowMissingColumns=True), compound_suffixes)
-    bound = F.greatest(F.col("bad_rate") - NormalDist().inv_cdf(confidence) * F.sqrt("variance"), F.lit(0.0))
-    sites = sites.select("site", "bad_rate", bound.alias("bad_rate_bound"))
+    moments, bounds = [F.col("bad_rate"), F.col("variance")], partial(_lower_bounds, confidence)
+    sites = with_computed(sites, moments, bounds, "bad_rate_bound double", _SLICE_BYTES)
+    sites = sites.select("site", "bad_rate", "bad_rate_bound")
     details = attach(hosts.withColumn("site", _site(F.col("host"))), sites, ["site"])
     judged = attach(urls, details.join(_rules_by_host(hosts, rules), "host", "left"), ["host"])
 
@@ -114,11 +122,17 @@ def host_reputation(pages: DataFrame, compound_suffixes: Collection[str] = COMPO
     return posterior
 
 
+def _lower_bounds(confidence: float, rates: pa.Array, variances: pa.Array) -> list[np.ndarray]:
+    rates = rates.to_numpy()
+    pages = rates * (1 - rates) / variances.to_numpy() - 1
+    return [beta_quantiles(*np.maximum([rates * pages, (1 - rates) * pages], 1e-9), 1 - confidence)]
+
+
 def _updated(priors: DataFrame, keys: Sequence[str], strength: float) -> DataFrame:
     """The beta posterior of each row; its variance includes what is uncertain about the prior's mean."""
     pages = F.col("labelled") + strength
     rate = (F.col("bad") + strength * F.col("bad_rate")) / pages
-    variance = rate * (1 - rate) / (pages + 1) + (strength / pages) ** 2 * F.col("variance")
+    variance = (rate * (1 - rate) + strength**2 / pages * F.col("variance")) / (pages + 1)
     return priors.select(*keys, rate.alias("bad_rate"), variance.alias("variance"))
 
 

@@ -1,10 +1,14 @@
 """All addresses here are made up for the tests."""
 
+import math
+from statistics import NormalDist
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.llm import queries
+from shoptrail.llm.beta import beta_quantiles
 from shoptrail.llm.url_filter import UrlRule, host_reputation, judge_urls
 from shoptrail.operators.lookup import table_from_records
 from tests.helpers import assert_same_rows, records, run_sql, tuples
@@ -89,6 +93,18 @@ def test_the_estimated_prior_comes_close_to_the_true_one(spark):
     assert [rates[f"h{host}.one.test"] for host in range(1500)] == pytest.approx((bad + 2) / (pages + 8), abs=0.02)
 
 
+@pytest.mark.parametrize("share", [0.001, 0.05, 0.5])
+def test_beta_quantiles_match_closed_forms(share):
+    shapes, ones = np.array([1e-9, 0.01, 0.3, 1, 7, 1e4, 1e10]), np.ones(7)
+    assert beta_quantiles(shapes, ones, share) == pytest.approx(share ** (1 / shapes), abs=1e-3)
+    assert beta_quantiles(ones, shapes, share) == pytest.approx(1 - (1 - share) ** (1 / shapes), abs=1e-3)
+    (rate,) = beta_quantiles(np.array([9.0]), np.array([3.0]), share)
+    nine_of_eleven = sum(math.comb(11, bad) * rate**bad * (1 - rate) ** (11 - bad) for bad in (9, 10, 11))
+    assert nine_of_eleven == pytest.approx(share, rel=0.01)
+    nearly_normal = NormalDist(0.25, math.sqrt(0.25 * 0.75 / 4e8)).inv_cdf(share)
+    assert beta_quantiles(np.array([1e8]), np.array([3e8]), share) == pytest.approx([nearly_normal], abs=1e-7)
+
+
 def test_an_empty_table(spark):
     assert judge_urls(pages_table(spark, []), outcomes_table(spark, {})).isEmpty()
 
