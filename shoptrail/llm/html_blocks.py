@@ -33,6 +33,8 @@ _FURNITURE_WORDS = frozenset(
     subscribe toolbar topbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Furniture after which a whole layout may be named, as in ``content-sidebar-wrap`` or ``page nav-open``.
+_LAYOUT_WORDS = frozenset("ad ads aside menu nav navbar side sidebar widget".split())
 # Class names such as ``has-sidebar`` or ``tag-social`` describe the page, not the element.
 _DESCRIPTION = re.compile(r"(?:^|[-_])(?:has|no|with|without)[-_]|^(?:tag|category)-", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -59,6 +61,7 @@ class Furniture:
     outer: "Furniture | None"
     spares_headings: bool
     is_form: bool
+    may_be_layout: bool
     is_wrapper: bool = False
 
 
@@ -76,6 +79,7 @@ class Element:
     furniture: Furniture | None = None
     is_unseen: bool = False
     is_link: bool = False
+    is_code: bool = False
     box: "Element | None" = None
     section: "Element | None" = None
     first_block: int = 0
@@ -94,7 +98,9 @@ class Block:
     def is_furniture(self) -> bool:
         """Whether the markup rules the block out."""
         mark = self.box.furniture
-        return mark is not None and not mark.is_wrapper and not (mark.spares_headings and self.box.tag in HEADINGS)
+        if mark and mark.spares_headings and self.box.tag in HEADINGS:
+            mark = mark.outer
+        return mark is not None and not mark.is_wrapper
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -166,7 +172,8 @@ class _Cutter:
 
 def _child(parent: Element, tag: str, attributes: str) -> Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    words = set() if tag in ("html", "body") else _naming_words(values)
+    # In a listing, a class such as ``comment`` colours the code.
+    words = set() if tag in ("html", "body") or (parent.is_code and tag == "span") else _naming_words(values)
     marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
     if tag == "article" and parent.zone == ARTICLE:
         marks.add("comment")
@@ -175,6 +182,7 @@ def _child(parent: Element, tag: str, attributes: str) -> Element:
     element.box = element if is_block else parent.box
     element.section = element if tag in _SECTION_TAGS else parent.section
     element.is_link = parent.is_link or (tag == "a" and "href" in values)
+    element.is_code = parent.is_code or tag in ("code", "pre")
     element.is_unseen = parent.is_unseen or tag in _UNSEEN_TAGS or _is_hidden(values) or bool(marks and not is_block)
 
     is_main = tag == "main" or values.get("role") == "main" or values.get("itemprop") == "articleBody"
@@ -183,14 +191,16 @@ def _child(parent: Element, tag: str, attributes: str) -> Element:
 
     outer = parent.furniture
     if is_main or (tag == "h1" and outer and (outer.is_form or parent.section.tag == "article")):
-        _mark_wrappers(outer)
+        mark_wrappers(outer)
     if marks and not is_main:
-        heads_the_text = marks == {"header"} and element.zone > UNMARKED and (outer is None or outer.is_wrapper)
-        element.furniture = Furniture(outer, spares_headings=heads_the_text, is_form=marks == {"form"})
+        heads_the_text = marks == {"header"} and element.zone > UNMARKED
+        may_be_layout = marks <= _LAYOUT_WORDS and tag not in _FURNITURE_TAGS
+        element.furniture = Furniture(outer, heads_the_text, is_form=marks == {"form"}, may_be_layout=may_be_layout)
     return element
 
 
-def _mark_wrappers(furniture: Furniture | None) -> None:
+def mark_wrappers(furniture: Furniture | None) -> None:
+    """Note that this furniture holds the main text, and so does all furniture around it."""
     while furniture and not furniture.is_wrapper:
         furniture.is_wrapper = True
         furniture = furniture.outer

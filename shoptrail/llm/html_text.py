@@ -1,5 +1,6 @@
 """The main text of web pages, by two passes of rules over their blocks."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoptrail.llm.columns import text_of, with_computed
-from shoptrail.llm.html_blocks import ARTICLE, HEADINGS, HINTED, MAIN, Block, page_blocks
+from shoptrail.llm.html_blocks import ARTICLE, HEADINGS, HINTED, MAIN, Block, mark_wrappers, page_blocks
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -58,7 +59,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), *, htm
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks, is_marked = _candidates(_under_headline(page_blocks(page), rules), rules)
+    blocks = page_blocks(page)
+    _clear_layout(blocks, rules)
+    blocks, is_marked = _candidates(_under_headline(blocks, rules), rules)
     labels = [_first_label(block, rules, is_marked) for block in blocks]
     if not any(labels) and None in labels:
         # Without any clear prose, as in a language that has none of the stop words, the longest block stands in.
@@ -67,6 +70,20 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     return "\n".join(block.text for block, stays in zip(blocks, _inherit(blocks, labels, is_marked)) if stays)
 
 
+def _clear_layout(blocks: list[Block], rules: BlockRules) -> None:
+    """Take an element named after furniture for the layout, if a headline and most of the text are its own."""
+    headed = [block.box.furniture for block in blocks if block.box.tag == "h1" and block.is_furniture]
+    layouts = [mark for own in headed for mark in (own, own.outer) if mark and mark.may_be_layout]
+    if not layouts:
+        return
+    lengths = Counter()
+    for block in blocks:
+        lengths[block.box.furniture if block.is_furniture else None] += _readable_length([block], rules)
+    layout = max(layouts, key=lengths.__getitem__)
+    if lengths[layout] > max(lengths[None], rules.long_length):
+        mark_wrappers(layout)
+
+
 def _under_headline(blocks: list[Block], rules: BlockRules) -> list[Block]:
     """The blocks that aren't furniture; only those in the one headline's division, if that has most of the text."""
     everything = [block for block in blocks if not block.is_furniture]

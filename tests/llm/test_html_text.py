@@ -115,3 +115,18 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     expected = [("", 0), ("", 0), ("🙂", 1), ("🙂", 1), (long_text, len(long_text))]
     assert tuples(extract_main_text(rows).drop("html")) == tuples(expected)
     assert extract_main_text(rows.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("names", ["content-sidebar-wrap", "page nav-open", "widget Blog", "post ad-free"])
+@pytest.mark.parametrize("layout", ["<h1>Tides</h1>{}", "<article><header><h1>Tides</h1>By nobody</header>{}</article>"])
+def test_a_layout_named_after_its_furniture_keeps_its_article(names, layout):
+    prose = " ".join(["The tide is at its highest when the moon and the sun are in a line."] * 4)
+    article, sidebar = layout.format(f"<p>{prose}</p>"), f'<div class="sidebar"><p>{prose} Or not.</p></div>'
+    assert main_text(f'<div class="{names}">{article}{sidebar}</div>') == f"Tides\n{prose}"
+    assert main_text(f'<div class="{names}">{article}</div><p>{prose} {prose}</p>') == f"{prose} {prose}"
+
+
+def test_comments_in_a_listing_are_not_reader_comments():
+    listing = '<pre><code>x = 1 <span class="token comment"># a start</span></code></pre>'
+    page = f'<article>{listing}<p>Done.<span class="comment-count">3 comments</span></p></article>'
+    assert main_text(page) == "x = 1 # a start\nDone."
