@@ -5,9 +5,10 @@ ordinary feature, so it is penalised too, and features are not rescaled.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import product
 from statistics import fmean
 
@@ -15,9 +16,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.ml.extreme_values import fit_extreme_values
 from shoptrail.ml.metrics import roc_auc
 from shoptrail.ml.split import DEFAULT_SPLIT, Split
-from shoptrail.ml.vectors import count_features, dot_product, largest_index, sparse_vector
+from shoptrail.ml.vectors import count_features, dot_product, largest_index, log_loss, sparse_vector
 from shoptrail.operators.lookup import table_from_records
 from shoptrail.sinks.batch_table import BatchTable
 from shoptrail.sources.lines import number_lines
@@ -73,7 +75,7 @@ class Classifier:
     def mean_log_loss(self, examples: DataFrame) -> float:
         """The loss without the penalty, from the margin, since a probability can come out as exactly 0 or 1."""
         errors = examples.select((self.margin() * (1 - 2 * F.col("label"))).alias("error"))
-        return errors.agg(F.avg(F.greatest("error", F.lit(0.0)) + F.log1p(F.exp(-F.abs("error"))))).first()[0]
+        return errors.agg(F.avg(log_loss(F.col("error")))).first()[0]
 
     def weights(self, spark: SparkSession) -> DataFrame:
         """One row per feature, the bias last."""
@@ -93,33 +95,40 @@ def train(examples: DataFrame, training: Training = DEFAULT_TRAINING) -> Classif
 
 
 def _fit(examples: DataFrame, feature_count: int, training: Training) -> Classifier:
-    """Fit stored examples with MLlib's L-BFGS, which has no Python wrapper. The rows stay in the JVM.
+    """Fit stored examples, and check by the gradient that the solver has not stopped short of the minimum.
 
-    ``pyspark.ml`` searches in coordinates divided by each feature's standard deviation, even with
-    ``standardization=False``. A rare feature or one huge value then leaves it far from this objective's minimum.
-    This solver has a limit too: its line search can give up on values that are millions of times the usual ones.
+    MLlib's line search gives up, without saying so, on values that are millions of times the usual ones. The fit is
+    then made again from zero by a slower search that copes with them, and the better of the two is returned.
     """
     if examples.isEmpty():
         return Classifier([0.0] * feature_count, 0.0)
+    classifier, gradient_length = _fit_by_mllib(examples, feature_count, training)
+    if gradient_length**2 <= training.tolerance:
+        return classifier
+    (bias, *weights), losses = fit_extreme_values(examples, feature_count, **asdict(training), memory=_CORRECTIONS)
+    return classifier if classifier.losses[-1] <= losses[-1] else Classifier(weights, bias, losses)
+
+
+def _fit_by_mllib(examples: DataFrame, feature_count: int, training: Training) -> tuple[Classifier, float]:
+    """The fit of MLlib's L-BFGS, which has no Python wrapper, and the length of its gradient. Rows stay in the JVM.
+
+    ``pyspark.ml`` searches in coordinates divided by each feature's standard deviation, even with
+    ``standardization=False``. A rare feature or one huge value then leaves it far from this objective's minimum.
+    """
     spark = examples.sparkSession._jvm.org.apache.spark
     encoders, solver, linalg = spark.sql.Encoders, spark.mllib.optimization, spark.mllib.linalg
     as_pairs = encoders.tuple(encoders.scalaDouble(), encoders.udt(linalg.VectorUDT()))
     pairs = getattr(examples.select("label", sparse_vector(feature_count))._jdf, "as")(as_pairs).rdd().cache()
+    objective, penalty = (pairs, solver.LogisticGradient(), solver.SquaredL2Updater()), float(training.penalty)
+    limits = float(training.tolerance), training.max_iterations
     try:
-        fit = solver.LBFGS.runLBFGS(
-            pairs,
-            solver.LogisticGradient(),
-            solver.SquaredL2Updater(),
-            _CORRECTIONS,
-            float(training.tolerance),
-            training.max_iterations,
-            float(training.penalty),
-            linalg.Vectors.zeros(feature_count + 1),
-        )
+        fit = solver.LBFGS.runLBFGS(*objective, _CORRECTIONS, *limits, penalty, linalg.Vectors.zeros(feature_count + 1))
+        # One step of size 1 over all examples moves the weights by exactly the gradient.
+        probe = solver.GradientDescent.runMiniBatchSGD(*objective, 1.0, 1, penalty, 1.0, fit._1())
     finally:
         pairs.unpersist(False)
-    bias, *weights = json.loads(fit._1().toDense().toJson())["values"]
-    return Classifier(weights, bias, list(fit._2()))
+    fitted, moved = (json.loads(result._1().toDense().toJson())["values"] for result in (fit, probe))
+    return Classifier(fitted[1:], fitted[0], list(fit._2())), math.dist(fitted, moved)
 
 
 def train_and_evaluate(

@@ -62,3 +62,8 @@ def dot_product(weights: Sequence[float]) -> Column:
     table = F.from_json(F.lit(json.dumps(list(weights))), "array<double>")
     terms = F.zip_with("indices", "values", lambda index, value: F.get(table, index - 1) * value)
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.coalesce(term, F.lit(0.0)))
+
+
+def log_loss(error: Column) -> Column:
+    """An example's loss from the log-odds of its wrong label, without overflow however large those are."""
+    return F.greatest(error, F.lit(0.0)) + F.log1p(F.exp(-F.abs(error)))

@@ -10,7 +10,7 @@ from shoptrail.ml import logistic
 from shoptrail.ml.metrics import roc_auc
 from shoptrail.ml.split import Split
 from shoptrail.operators.lookup import table_from_records
-from shoptrail.queries import models, streams
+from shoptrail.queries import inputs, models, streams
 from shoptrail.sources.libsvm import parse_examples
 from shoptrail.sources.lines import read_lines
 from tests.awkward_data import write_table
@@ -97,6 +97,22 @@ def test_one_huge_value_does_not_flatten_its_feature(spark, data_dir, tmp_path):
     assert problem.objective(weights) < 1.001 * problem.objective(best)
 
 
+@pytest.mark.parametrize("line, is_pinned", [("0 1:1e6", True), ("1 1:1e9", False)])
+def test_values_that_defeat_an_ordinary_line_search_are_fitted(spark, data_dir, tmp_path, line, is_pinned):
+    lines = tuples(run_sql(data_dir, "SELECT line_id, line FROM libsvm_lines"))
+    write_table(tmp_path, "libsvm_lines", [*lines, (-1, line)])
+    problem, classifier = Problem.read(tmp_path), logistic.train(inputs.examples(spark, tmp_path))
+    # A huge value against the feature's trend pins its weight just below zero; one along the trend costs nothing.
+    others = problem[problem.ids >= 0]
+    others.features[:, 0] *= not is_pinned
+    best = others.minimiser(penalty=0.1 * len(problem.ids) / len(others.ids))
+    best[0] -= 2e-5 * is_pinned
+    weights, losses = np.array([*classifier.feature_weights, classifier.bias]), classifier.losses
+    assert np.abs(weights - best).max() < 0.002 and problem.objective(weights) < 1.0001 * problem.objective(best)
+    assert len(losses) <= 21 and losses == sorted(losses, reverse=True)
+    assert (losses[0], losses[-1]) == pytest.approx((math.log(2), problem.objective(weights)))
+
+
 def test_no_example_gives_no_weights_and_no_history(spark, empty_dir):
     assert models.logistic_weights(spark, empty_dir).isEmpty()
     assert models.logistic_loss_history(spark, empty_dir).isEmpty()
