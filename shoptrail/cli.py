@@ -20,6 +20,7 @@ from shoptrail.sinks.tables import store_table
 from shoptrail.sources.arrivals import arriving_files, arriving_lines
 from shoptrail.sources.bad_lines import ACTIONS, BadLines
 from shoptrail.sources.tables import SCHEMAS
+from shoptrail.storage import temporary_steps
 from shoptrail.streaming import app_log, clickstream, orders, scoring
 
 # Streaming job -> its class and the kinds of table that it reads.
@@ -238,6 +239,7 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+@temporary_steps()
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and store or print its result."""
     parser = build_parser()

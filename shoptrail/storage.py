@@ -5,12 +5,16 @@ Intermediate results go to the folder named by ``spark.checkpoint.dir``, where t
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_steps: ContextVar[list["Location"] | None] = ContextVar("own_steps", default=None)
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
@@ -42,9 +46,27 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "step")
     rows.write.partitionBy(*partition_by).parquet(folder)
+    if (steps := _own_steps.get()) is not None:
+        steps.append(Location(rows.sparkSession, folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """At the end of this block, remove the folders that :func:`materialize` created in it, and nothing else.
+
+    The block must store its result elsewhere: a DataFrame that still reads such a step is of no use afterwards.
+    """
+    steps = []
+    token = _own_steps.set(steps)
+    try:
+        yield
+    finally:
+        _own_steps.reset(token)
+        for step in steps:
+            step._files.delete(step._path, True)
+
+
 class Location:
     """A path on any file system that Spark can reach: local, HDFS or an object store."""
 

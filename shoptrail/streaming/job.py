@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.sinks.batch_table import BatchTable
 from shoptrail.sources.lines import number_lines
-from shoptrail.storage import runs_locally
+from shoptrail.storage import runs_locally, temporary_steps
 
 # Used unless the session says otherwise. Without a watermark the state must be free to outgrow the heap.
 _STATE_DEFAULTS = {
@@ -90,6 +90,7 @@ class StreamJob(ABC):
         """A table that batches only append to and never read, so its rows need never be rewritten."""
         return BatchTable(self.spark, f"{self.folder}/{name}", schema, fold_every=None)
 
+    @temporary_steps()
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         rows.persist()
         try:

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from shoptrail.storage import CHECKPOINT_SETTING, materialize, shared_folder
+from shoptrail.storage import CHECKPOINT_SETTING, Location, materialize, shared_folder, temporary_steps
 
 
 def session_on(master: str, settings: dict) -> SimpleNamespace:
@@ -30,3 +30,17 @@ def test_an_intermediate_result_is_read_from_the_shared_folder(spark):
     stored = materialize(spark.range(5))
     assert stored.count() == 5
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
+
+
+def test_a_block_removes_only_the_steps_made_in_it_even_if_it_fails(spark):
+    def step() -> Location:
+        return Location(spark, materialize(spark.range(1)).inputFiles()[0])
+
+    before = step()
+    with temporary_steps():
+        outer = step()
+        with pytest.raises(InterruptedError), temporary_steps():
+            inner = step()
+            raise InterruptedError
+        assert outer.is_file() and not inner.is_file()
+    assert before.is_file() and not outer.is_file()

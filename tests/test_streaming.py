@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from shoptrail import storage
 from shoptrail.operators.lookup import table_from_records
 from shoptrail.queries import inputs, streams
 from shoptrail.queries.catalog import equivalent_sql
@@ -167,3 +168,11 @@ def test_lines_of_text_files_get_ids_that_lead_back_to_their_file(spark, tmp_pat
     files = tuples(job.text_files.read())
     expected = [(n, f"{path[-1]} {n - first}") for path, first, last in files for n in range(first, last + 1)]
     assert len(expected) == 450 and tuples(job.quarantine.read().select("line_id", "line")) == tuples(expected)
+
+
+def test_a_text_stream_keeps_no_copy_of_its_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path / "shared"))
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "visits.log").write_text("01.03.2024 10:00:00 c1 p1\n")
+    assert VisitSessions(spark, tmp_path / "job").catch_up(arriving_lines(spark, tmp_path / "inbox")).count() == 1
+    assert (tmp_path / "shared").is_dir() and not list(tmp_path.glob("shared/*/step-*"))
