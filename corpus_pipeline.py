@@ -21,7 +21,7 @@ from shoptrail.llm.vocabulary import tokenizer_file
 from shoptrail.session import get_session
 from shoptrail.sinks.tables import store_table
 from shoptrail.sources.tables import spread
-from shoptrail.storage import materialize
+from shoptrail.storage import scratch_folder, temporary_steps
 
 MIN_LANGUAGE_SCORE = 0.65
 
@@ -85,12 +85,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to ``documents``, and return the last one's result.
 
     Each result is stored as Parquet and read back: in a new folder of the stage's name under ``output``, or else in
-    the cluster's shared folder.
+    the cluster's shared folder. What a stage stored on the way to its result is removed before the next one starts.
     """
+    output = output or scratch_folder(spark, "corpus")
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        docs = store_table(result, f"{output}/{name}") if output else materialize(result)
+        with temporary_steps():
+            docs = store_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
 
 

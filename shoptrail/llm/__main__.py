@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from shoptrail.llm import queries
 from shoptrail.session import get_session
 from shoptrail.sinks.tables import store_table
+from shoptrail.storage import temporary_steps
 
 QUERIES = (
     queries.page_texts,
@@ -22,6 +23,7 @@ QUERIES = (
 )
 
 
+@temporary_steps()
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one query and store its result."""
     parser = ArgumentParser(prog="python -m shoptrail.llm", description="Spark jobs that prepare training data.")
