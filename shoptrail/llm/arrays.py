@@ -30,6 +30,17 @@ def split_words(texts: pa.Array) -> Words:
     return Words(words.dictionary, words.indices.to_numpy(), offsets)
 
 
+def split_before_spaces(texts: pa.Array) -> Words:
+    """Like ``split_words``, but nothing is lost: texts are cut before each space after a visible ASCII character."""
+    data, offsets = utf8_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+    return Words(parts.dictionary, parts.indices.to_numpy(), np.searchsorted(cuts, offsets))
+
+
 def slices(rows: Sliceable, max_bytes: int) -> Iterator[Sliceable]:
     """Consecutive slices, none empty, of at most ``max_bytes`` or one row each."""
     if len(rows) > 1 and rows.nbytes > max_bytes:

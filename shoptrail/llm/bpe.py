@@ -18,9 +18,18 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from shoptrail.llm.arrays import concatenate_lists, list_offsets, offsets_of, owners, slices, split_words, utf8_bytes
+from shoptrail.llm.arrays import (
+    concatenate_lists,
+    list_offsets,
+    offsets_of,
+    owners,
+    slices,
+    split_before_spaces,
+    split_words,
+    utf8_bytes,
+)
 from shoptrail.llm.columns import named, text_of, with_computed
-from shoptrail.llm.vocabulary import PieceTrie
+from shoptrail.llm.vocabulary import SPACED_WORD_PATTERN, PieceTrie
 
 # Words are encoded once per slice of texts, so a large slice saves work. Steps that need much memory per byte go
 # through it in blocks.
@@ -42,11 +51,12 @@ def encode_texts(
     """Add ``token_ids`` and ``n_tokens``, as the ``tokenizers`` library encodes without adding special tokens.
 
     With ``packed`` the ids are binary, as little-endian unsigned 32-bit numbers. ``with_decoded`` also adds what
-    :func:`decode_tokens` would, without a second Python worker. The file must describe a lower-casing byte-level
-    BPE with word ends; others are refused. Nothing is shuffled.
+    :func:`decode_tokens` would, without a second Python worker. The file must describe a byte-level BPE, either
+    lossless or lower-casing with word ends; others are refused. Nothing is shuffled.
 
-    A null, empty or blank text has no tokens. Texts and words of any length are encoded whole, and of two equal
-    merges the left one goes first. Repeated rows each get their tokens, and an empty table gives an empty one.
+    A null or empty text has no tokens, nor has a blank one under a vocabulary with word ends. Texts and words of any
+    length are encoded whole, and of two equal merges the left one goes first. Repeated rows each get their tokens,
+    and an empty table gives an empty one.
     """
     encoder = Encoder(tokenizer_path)
     decoder = Decoder(tokenizer_path) if with_decoded else None
@@ -54,7 +64,7 @@ def encode_texts(
     def compute(texts: pa.Array) -> list[pa.Array]:
         token_ids = encoder.encode(texts)
         columns = [_packed(token_ids) if packed else token_ids, pc.list_value_length(token_ids)]
-        return [*columns, decoder.spellings(token_ids)] if decoder else columns
+        return [*columns, decoder.decode(token_ids)] if decoder else columns
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint" + ", decoded string" * with_decoded
     return with_computed(docs, [text_of(text_column)], compute, schema, _SLICE_BYTES)
@@ -63,13 +73,14 @@ def encode_texts(
 def decode_tokens(
     rows: DataFrame, tokenizer_path: str, *, readable: bool = False, ids_column: str = "token_ids"
 ) -> DataFrame:
-    """Add ``decoded``: the tokens as the vocabulary spells them, parted by spaces, as ``tokenizers`` decodes them.
+    """Add ``decoded``, as ``tokenizers`` decodes. Under a lossless vocabulary that is the text that was encoded.
 
-    With ``readable`` it is the words that the tokens make up, parted by spaces. Special tokens are kept; null and
-    unknown ids are skipped, and a null or empty list gives the empty text. Nothing is shuffled.
+    Under one with word ends it is the tokens as they are spelt or, with ``readable``, the words that they make up,
+    parted by spaces. Special tokens are kept; null and unknown ids are skipped, and a null or empty list gives the
+    empty text. Nothing is shuffled.
     """
     decoder = Decoder(tokenizer_path)
-    decode = decoder.words if readable else decoder.spellings
+    decode = decoder.words if readable else decoder.decode
     token_ids = named(ids_column).cast("array<int>")
     return with_computed(rows, [token_ids], lambda lists: [decode(lists)], "decoded string")
 
@@ -84,26 +95,22 @@ def _packed(lists: pa.Array) -> list[bytes]:
 
 
 class Vocabulary:
-    """The contents of a tokenizer file, checked to be of the kind that this module reproduces."""
+    """The contents of a tokenizer file, checked to be of a kind that this module reproduces."""
 
     def __init__(self, path: str):
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         model = spec["model"]
-        steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
         options = ("dropout", "continuing_subword_prefix", "ignore_merges")
         special_options = ("single_word", "lstrip", "rstrip", "normalized")
-        if not (
-            model["type"] == "BPE"
-            and model["end_of_word_suffix"]
-            and not any(model.get(option) for option in options)
-            and (spec["normalizer"] or {}).get("normalizers") == _NORMALIZERS
-            and [step["type"] for step in steps] == ["Split", "ByteLevel"]
-            and not (steps[1]["add_prefix_space"] or steps[1]["use_regex"] or spec["decoder"])
-            and not any(token[option] for token in spec["added_tokens"] for option in special_options)
+        self.word_end: str = model.get("end_of_word_suffix") or ""
+        self.word_pattern = _pattern_with_word_ends(spec) if self.word_end else _lossless_pattern(spec)
+        if (
+            model["type"] != "BPE"
+            or self.word_pattern is None
+            or any(model.get(option) for option in options)
+            or any(token[option] for token in spec["added_tokens"] for option in special_options)
         ):
-            raise ValueError(f"{path} is not a lower-casing byte-level BPE with word ends")
-        self.word_pattern: str = steps[0]["pattern"]["Regex"]
-        self.word_end: str = model["end_of_word_suffix"]
+            raise ValueError(f"{path} is not a byte-level BPE that is lossless, or lower-casing with word ends")
         self.ids: dict[str, int] = model["vocab"]
         self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
@@ -113,6 +120,28 @@ class Vocabulary:
         self.byte_characters = [chr(byte) if chr(byte) in alphabet else next(stand_ins) for byte in range(256)]
 
 
+def _pattern_with_word_ends(spec: dict) -> str | None:
+    """The words of a tokenizer that lower-cases and drops white space; ``None`` if it does anything else."""
+    steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    is_known = (
+        (spec["normalizer"] or {}).get("normalizers") == _NORMALIZERS
+        and [step["type"] for step in steps] == ["Split", "ByteLevel"]
+        and not (steps[1]["add_prefix_space"] or steps[1]["use_regex"] or spec["decoder"])
+    )
+    return steps[0]["pattern"]["Regex"] if is_known else None
+
+
+def _lossless_pattern(spec: dict) -> str | None:
+    """The words of a tokenizer that leaves the text as it is; ``None`` if it does anything else."""
+    step, decoder = spec["pre_tokenizer"] or {}, spec["decoder"] or {}
+    is_known = (
+        step.get("type") == decoder.get("type") == "ByteLevel"
+        and step.get("use_regex", True)
+        and not (step["add_prefix_space"] or spec["normalizer"])
+    )
+    return SPACED_WORD_PATTERN + r"|\s+(?!\S)|\s+" if is_known else None
+
+
 class MergeTable:
     """The merges of a vocabulary, as ids: exact merging, and the check whether merging would keep a pair apart."""
 
@@ -201,12 +230,13 @@ class Encoder:
         self._special_pattern = regex.compile(f"({specials or '(?!)'})")
         self._unusual_pattern = regex.compile(f"[^\0-{_LAST_PLAIN_CHARACTER}]|{self._special_pattern.pattern}")
         self._word_pattern = regex.compile(vocabulary.word_pattern)
+        self._is_lossless = not vocabulary.word_end
         self._normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self._splitter = pre_tokenizers.Split(Regex(vocabulary.word_pattern), "removed", invert=True)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Each distinct stretch between spaces, and each distinct word, is done once."""
-        stretches = split_words(texts)
+        stretches = split_before_spaces(texts) if self._is_lossless else split_words(texts)
         word_lists = _in_blocks(self._word_lists, stretches.distinct)
         words = word_lists.flatten().dictionary_encode()
         by_word = _in_blocks(self._encode_words, words.dictionary)
@@ -260,14 +290,15 @@ class Encoder:
     def _words(self, text: str) -> list[str]:
         """The normalised words and special tokens of a text. Beyond Latin, the library's Unicode tables decide."""
         if not self._unusual_pattern.search(text):
-            lower = text.lower()
-            return [lower] if lower.isalpha() else self._word_pattern.findall(lower)
+            normal = text if self._is_lossless else text.lower()
+            return [normal] if normal.isalpha() else self._word_pattern.findall(normal)
         words = []
         for part in self._special_pattern.split(text):
             if part in self._special_ids:
                 words.append(part)
             else:
-                words += [word for word, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))]
+                normal = part if self._is_lossless else self._normalizer.normalize_str(part)
+                words += [word for word, _ in self._splitter.pre_tokenize_str(normal)]
         return words
 
 
@@ -278,10 +309,11 @@ class Decoder:
         vocabulary = Vocabulary(tokenizer_path)
         spelling_of = {token: spelling for spelling, token in (vocabulary.ids | vocabulary.special_ids).items()}
         as_latin_1 = {ord(character): byte for byte, character in enumerate(vocabulary.byte_characters)}
+        self._word_gap = " " if vocabulary.word_end else ""
 
         def content(spelling: str) -> bytes:
             if spelling in vocabulary.special_ids:
-                return spelling.encode() + b" "
+                return (spelling + self._word_gap).encode()
             stem = spelling.removesuffix(vocabulary.word_end)
             return stem.translate(as_latin_1).encode("latin-1") + b" " * (stem != spelling)
 
@@ -289,14 +321,16 @@ class Decoder:
         self._spellings = pa.array(spelling_of.values(), pa.string())
         self._contents = pa.array(map(content, spelling_of.values()), pa.binary())
 
-    def spellings(self, lists: pa.Array) -> pa.Array:
-        """Each list's tokens as the vocabulary spells them, parted by spaces."""
+    def decode(self, lists: pa.Array) -> pa.Array | list[str]:
+        """Each list's text; under a vocabulary with word ends, its tokens as they are spelt, parted by spaces."""
+        if not self._word_gap:
+            return self.words(lists)
         return _in_blocks(lambda block: pc.binary_join(self._look_up(block, self._spellings), " "), lists)
 
     def words(self, lists: pa.Array) -> list[str]:
-        """Each list's words, parted by spaces. Bytes that aren't UTF-8 become U+FFFD."""
+        """Each list's text, with a space for each word end. Bytes that aren't UTF-8 become U+FFFD."""
         joined = pc.binary_join(self._look_up(lists, self._contents), b"")
-        return [data.decode(errors="replace").removesuffix(" ") for data in joined.to_pylist()]
+        return [data.decode(errors="replace").removesuffix(self._word_gap) for data in joined.to_pylist()]
 
     def _look_up(self, lists: pa.Array, table: pa.Array) -> pa.ListArray:
         places = self._ids.get_indexer(lists.flatten().fill_null(-1).to_numpy().astype(np.int64))

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import list_sums, offsets_of, owners, utf8_bytes
 from shoptrail.llm.columns import text_of, with_computed
-from shoptrail.llm.vocabulary import read_ranks
+from shoptrail.llm.vocabulary import SPACED_WORD_PATTERN, read_ranks
 
 # How the byte-level vocabularies of the GPT-2 family split text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = SPACED_WORD_PATTERN + r"|\s++$|\s+(?!\S)|\s+"
 # Patterns after whose every match a new section starts.
 LINES = r"\n+"
 SENTENCES = r"[.!?]\s+|\n\s*"

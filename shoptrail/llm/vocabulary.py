@@ -9,6 +9,8 @@ import numpy as np
 import pandas as pd
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
+# What the byte-level vocabularies of the GPT-2 family take as one word before merging, apart from white space.
+SPACED_WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
 _SYMBOL_BITS = 20
 
 

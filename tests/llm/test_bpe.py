@@ -1,6 +1,8 @@
 import hashlib
+import json
 import random
 from itertools import pairwise, product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,8 @@ from shoptrail.operators.lookup import table_from_records
 from tests.helpers import tuples
 from tests.llm.support import ODD_TEXTS, in_order, texts_table
 
+LOSSLESS_TOKENIZER = "byte_bpe_50k.json"
+
 
 @pytest.fixture(scope="module")
 def path():
@@ -65,7 +69,18 @@ def test_null_and_unknown_ids_are_skipped(spark, path):
     assert tuples(decode_tokens(rows, path).select("decoded")) == [("",), ("the</w> in",)]
 
 
-def test_every_latin_character_and_a_spread_of_others(encoder, library):
+def test_a_lossless_vocabulary_gives_the_librarys_ids_and_the_text_back(spark, documents):
+    path = tokenizer_file(LOSSLESS_TOKENIZER)
+    texts = [*ODD_TEXTS, "a  b \n c\xa0 d <|endoftext|> It's ", *(row["text"] for row in documents)]
+    rows = in_order(encode_texts(texts_table(spark, texts), path, with_decoded=True))
+    assert [row["token_ids"] for row in rows] == library_ids(Tokenizer.from_file(path), texts)
+    assert [row["decoded"] for row in rows] == [text or "" for text in texts]
+    assert Encoder(path).encode(pa.array(["", ""])).to_pylist() == [[], []]
+
+
+@pytest.mark.parametrize("name", [queries.ENCODING_TOKENIZER, LOSSLESS_TOKENIZER])
+def test_every_latin_character_and_a_spread_of_others(name):
+    encoder, library = Encoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
     points = [*range(0x400), *range(0x400, 0xD800, 7), *range(0xE000, 0x20000, 7)]
     texts = [f"{c} A{c}b {c}{c}'S 1{c}." for c in map(chr, points)]
     assert encoder.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
@@ -115,6 +130,10 @@ def test_pair_checks_agree_with_merging_on_random_vocabularies(seed):
     assert table.stay_apart(*np.array(pairs).T).tolist() == [ids == list(pair) for ids, pair in zip(encodings, pairs)]
 
 
-def test_another_kind_of_tokenizer_is_refused():
+@pytest.mark.parametrize("name", [queries.ENCODING_TOKENIZER, LOSSLESS_TOKENIZER])
+@pytest.mark.parametrize("part, kind", [("normalizer", "NFKC"), ("pre_tokenizer", "Whitespace"), ("decoder", "Fuse")])
+def test_another_kind_of_tokenizer_is_refused(tmp_path, name, part, kind):
+    spec = json.loads(Path(tokenizer_file(name)).read_bytes()) | {part: {"type": kind}}
+    (tmp_path / name).write_text(json.dumps(spec))
     with pytest.raises(ValueError, match="word ends"):
-        Encoder(tokenizer_file("byte_bpe_50k.json"))
+        Encoder(tmp_path / name)
