@@ -113,6 +113,12 @@ def test_values_that_defeat_an_ordinary_line_search_are_fitted(spark, data_dir,
     assert (losses[0], losses[-1]) == pytest.approx((math.log(2), problem.objective(weights)))
 
 
+@pytest.mark.parametrize("query", [models.logistic_weights, models.logistic_penalty_search])
+def test_ordinary_examples_are_fitted_only_once(spark, data_dir, monkeypatch, query):
+    monkeypatch.delattr(logistic, "fit_extreme_values")
+    assert not query(spark, data_dir).isEmpty()
+
+
 def test_no_example_gives_no_weights_and_no_history(spark, empty_dir):
     assert models.logistic_weights(spark, empty_dir).isEmpty()
     assert models.logistic_loss_history(spark, empty_dir).isEmpty()

@@ -173,6 +173,8 @@ def test_lines_of_text_files_get_ids_that_lead_back_to_their_file(spark, tmp_pat
 def test_a_text_stream_keeps_no_copy_of_its_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path / "shared"))
     (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / "visits.log").write_text("01.03.2024 10:00:00 c1 p1\n")
-    assert VisitSessions(spark, tmp_path / "job").catch_up(arriving_lines(spark, tmp_path / "inbox")).count() == 1
+    (tmp_path / "inbox" / "orders.log").write_text("no event\n")
+    job = OrderLogIngest(spark, tmp_path / "job")
+    job.catch_up(arriving_lines(spark, tmp_path / "inbox"))
+    assert tuples(job.quarantine.read().select("line_id", "line")) == [(1, "no event")]
     assert (tmp_path / "shared").is_dir() and not list(tmp_path.glob("shared/*/step-*"))
