@@ -118,7 +118,7 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark):
 
 
 @pytest.mark.parametrize("names", ["content-sidebar-wrap", "page nav-open", "widget Blog", "post ad-free"])
-@pytest.mark.parametrize("layout", ["<h1>Tides</h1>{}", "<article><header><h1>Tides</h1>By nobody</header>{}</article>"])
+@pytest.mark.parametrize("layout", ["<h1>Tides</h1>{}", "<article><header><h1>Tides</h1>By me</header>{}</article>"])
 def test_a_layout_named_after_its_furniture_keeps_its_article(names, layout):
     prose = " ".join(["The tide is at its highest when the moon and the sun are in a line."] * 4)
     article, sidebar = layout.format(f"<p>{prose}</p>"), f'<div class="sidebar"><p>{prose} Or not.</p></div>'
