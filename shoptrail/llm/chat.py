@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import named, text_of
@@ -11,7 +11,6 @@ from shoptrail.operators.ranking import number_rows
 from shoptrail.storage import materialize
 
 UNKNOWN_SPEAKER = "unknown"
-_PROGRESS_TYPE = "struct<position: int, spans: array<struct<start: int, end: int>>>"
 
 
 @dataclass(frozen=True)
@@ -29,7 +28,7 @@ def rotate_perspectives(
     turns: DataFrame,
     *,
     template: ChatTemplate = ChatTemplate(),
-    part_messages: int = 512,
+    part_messages: int | None = None,
     system_speaker: str = "system",
     conversation_column: str = "conv_id",
     turn_column: str = "turn",
@@ -41,8 +40,7 @@ def rotate_perspectives(
     ``turns`` has a row per message. Messages of ``system_speaker`` stay system messages, and it is no participant.
     The result has the conversation's id and:
 
-    - ``part``: 0, unless the conversation has more than ``part_messages`` messages. It is then sorted across tasks
-      and cut into consecutive parts of that many, each rendered for those who speak in it.
+    - ``part``: 0, unless the caller asks for parts with ``part_messages``.
     - ``perspective``: the speaker who is the assistant; null, in a single row, if there are only system messages.
     - ``text``: the rendered dialogue.
     - ``message_mask``: for each message, whether it is the assistant's.
@@ -50,12 +48,16 @@ def rotate_perspectives(
       with its end marker and without its header. They are counted, not searched for, so a marker inside a message,
       which is left as it is, can't move them.
 
+    A conversation is rendered whole however many messages it has, so it has to fit in one row. For a dialogue too
+    large for that, pass ``part_messages``: it is then sorted across tasks and cut into consecutive parts of that many
+    messages, each rendered for those who speak in it and without the earlier ones as context.
+
     A null text is empty, and long texts are whole. A null speaker is ``unknown``; white space and ``<|>`` in a
     user's name become ``_``. Messages without a turn come last, and equal turns go by speaker, then text. A
     repeated row is rendered each time. Null is a conversation id like any other. An empty table gives an empty
     one, and other columns are ignored.
     """
-    if part_messages < 1:
+    if part_messages is not None and part_messages < 1:
         raise ValueError("a part needs at least one message")
     messages = turns.select(
         named(conversation_column).alias("conversation"),
@@ -64,37 +66,49 @@ def rotate_perspectives(
         F.coalesce(named(speaker_column).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         text_of(text_column).alias("text"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct(*messages.columns[1:])))
-    parts = _with_part(messages, part_messages).groupBy("conversation", "part").agg(in_order.alias("messages"))
+    turn_order = Window.partitionBy("conversation", "part").orderBy(*messages.columns[1:])
+    earlier = turn_order.rowsBetween(Window.unboundedPreceding, -1)
+    ending = template.end + template.separator
+
+    def header_for_others(speaker: Column) -> Column:
+        as_user = F.replace(F.lit(template.user), F.lit("{name}"), F.regexp_replace(speaker, r"[\s<|>]", "_"))
+        return F.when(speaker == system_speaker, template.system).otherwise(as_user)
+
+    def is_own(message: Column) -> Column:
+        return message.speaker.eqNullSafe(F.col("perspective"))
+
+    def written(message: Column) -> Column:
+        header = F.when(is_own(message), template.assistant).otherwise(header_for_others(message.speaker))
+        return F.concat(header, message.text, F.lit(ending))
+
+    def loss_span(message: Column, earlier_own: Column) -> Column:
+        # ``offset`` is where a message starts if nobody is the assistant. Each assistant's header before it moves it.
+        shift = len(template.assistant) - F.length(header_for_others(message.speaker))
+        start = (message.offset + earlier_own * shift + len(template.assistant)).cast("int")
+        return F.struct(start.alias("start"), (start + F.length(message.text) + len(template.end)).alias("end"))
+
+    width = F.length(header_for_others(F.col("speaker"))) + F.length("text") + len(ending)
+    placed = _with_part(messages, part_messages).withColumns(
+        {"place": F.row_number().over(turn_order), "offset": F.coalesce(F.sum(width).over(earlier), F.lit(0))}
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "offset", "speaker", "text")))
+    dialogues = placed.groupBy("conversation", "part").agg(in_order.alias("messages"))
     participants = F.array_distinct(F.array_remove(F.col("messages.speaker"), system_speaker))
-
-    def as_seen(message: Column) -> Column:
-        is_own = message.speaker.eqNullSafe(F.col("perspective"))
-        name = F.regexp_replace(message.speaker, r"[\s<|>]", "_")
-        header = (
-            F.when(is_own, template.assistant)
-            .when(message.speaker == system_speaker, template.system)
-            .otherwise(F.replace(F.lit(template.user), F.lit("{name}"), name))
-        )
-        body = F.concat(message.text, F.lit(template.end))
-        return F.struct(is_own.alias("is_own"), header.alias("header"), body.alias("body"))
-
-    views = parts.withColumn("perspective", F.explode_outer(participants))
-    views = views.withColumn("seen", F.transform("messages", as_seen))
-    written = F.transform("seen", lambda message: F.concat(message.header, message.body, F.lit(template.separator)))
-    return views.select(
+    return dialogues.withColumn("perspective", F.explode_outer(participants)).select(
         F.col("conversation").alias(conversation_column),
         "part",
         "perspective",
-        F.array_join(written, "").alias("text"),
-        F.col("seen.is_own").alias("message_mask"),
-        _loss_spans(F.col("seen"), len(template.separator)).alias("loss_spans"),
+        F.array_join(F.transform("messages", written), "").alias("text"),
+        F.transform("messages", is_own).alias("message_mask"),
+        F.transform(F.filter("messages", is_own), loss_span).alias("loss_spans"),
     )
 
 
-def _with_part(messages: DataFrame, part_messages: int) -> DataFrame:
+def _with_part(messages: DataFrame, part_messages: int | None) -> DataFrame:
     """Number the parts of long conversations. Only those are sorted here; the others are all in part 0."""
     keys, first_part = ["conversation"], F.lit(0).cast("bigint")
+    if part_messages is None:
+        return messages.withColumn("part", first_part)
     long_ones = materialize(messages.groupBy(*keys).count().where(F.col("count") > part_messages).select(*keys))
     if long_ones.isEmpty():
         return messages.withColumn("part", first_part)
@@ -105,15 +119,3 @@ def _with_part(messages: DataFrame, part_messages: int) -> DataFrame:
     numbered = attach(numbered, numbered.groupBy(*keys).agg(F.min("place").alias("first_place")), keys)
     part = F.expr(f"(place - first_place) div {part_messages}")
     return whole.unionByName(numbered.select(*messages.columns, part.alias("part")))
-
-
-def _loss_spans(seen: Column, separator_length: int) -> Column:
-    def advance(state: Column, message: Column) -> Column:
-        start = state.position + F.length(message.header)
-        end = start + F.length(message.body)
-        span = F.struct(start.alias("start"), end.alias("end"))
-        spans = F.when(message.is_own, F.concat(state.spans, F.array(span))).otherwise(state.spans)
-        return F.struct((end + separator_length).alias("position"), spans.alias("spans"))
-
-    nothing_yet = F.struct(F.lit(0), F.array()).cast(_PROGRESS_TYPE)
-    return F.aggregate(seen, nothing_yet, advance).spans

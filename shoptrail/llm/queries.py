@@ -82,15 +82,15 @@ RENDERED_DIALOGUES_SQL = r"""
                row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, speaker, body) - 1 AS place
         FROM conversations
     ),
-    parts AS (SELECT DISTINCT conv_id, place // 512 AS part FROM messages),
-    speakers AS (SELECT DISTINCT conv_id, place // 512 AS part, speaker FROM messages WHERE speaker <> 'system')
-    SELECT p.conv_id, p.part, s.speaker AS perspective, string_agg(
+    dialogues AS (SELECT DISTINCT conv_id FROM messages),
+    speakers AS (SELECT DISTINCT conv_id, speaker FROM messages WHERE speaker <> 'system')
+    SELECT d.conv_id, 0::BIGINT AS part, s.speaker AS perspective, string_agg(
         '<|im_start|>' || CASE m.speaker WHEN s.speaker THEN 'assistant' WHEN 'system' THEN 'system'
             ELSE 'user name=' || regexp_replace(m.speaker, '[\s\v<|>]', '_', 'g') END
         || chr(10) || m.body || '<|im_end|>' || chr(10), '' ORDER BY m.place) AS text
-    FROM parts p
-    LEFT JOIN speakers s ON s.conv_id IS NOT DISTINCT FROM p.conv_id AND s.part = p.part
-    JOIN messages m ON m.conv_id IS NOT DISTINCT FROM p.conv_id AND m.place // 512 = p.part
+    FROM dialogues d
+    LEFT JOIN speakers s ON s.conv_id IS NOT DISTINCT FROM d.conv_id
+    JOIN messages m ON m.conv_id IS NOT DISTINCT FROM d.conv_id
     GROUP BY 1, 2, 3
 """
 
