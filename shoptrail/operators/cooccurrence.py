Shuffle lighter pairs in products_viewed_together

Symptom: products_viewed_together wrote and read 88 MB of shuffle for 8 MB of visits.
Evidence: Pairs of text ids took 48 MB to be counted and 11 MB to be ranked; the self-join and its search for busy clients took 17 MB.
Fix: Split the pairs by popularity. Popular products travel as integer ranks from a broadcast list of at most 50,000; a rare product's pairs go to one task that counts and ranks them. One count per client sizes the joins' bands and the tasks.
Effect: at 1 GB of input CPU 590 -> 441 s, shuffle 0.77 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.27 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 1708 -> 1243 s, shuffle 6.17 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.85 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 503 -> 612 MB; with hot keys, at 1 GB of input CPU 542 -> 482 s, shuffle 0.77 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.28 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -9,11 +9,14 @@ that two items share are the bits that their masks share. An item's best partner
   mask, among the first few ids of each other mask.
 
 Any other item shares only wide owners with it and loses to all of the second kind.
+
+The other owners' pairs still far outnumber their rows, so they are shuffled as lightly as can be: a popular item
+travels as its rank, and the pairs of a rare item, which is any other, travel together.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import attach, spread_join
@@ -23,25 +26,35 @@ from shoptrail.storage import materialize
 # Wide owners beyond this many hold under 1/64 of the rows each and are paired out in bands like the others.
 MASK_BITS = 64
 _MASKS_AT_ONCE = 64
+# This bounds the broadcast list of popular items. Any item beyond it holds under 1/50,000 of the rows.
+MAX_POPULAR_ITEMS = 50_000
+_PAIRS_WORTH_A_TASK = 100_000
 
 
 def top_partners(
-    rows: DataFrame, owner: str, item: str, k: int, wide_from: int = 200, tile_rows: int = 4096
+    rows: DataFrame, owner: str, item: str, k: int, wide_from: int = 200, tile_rows: int = 4096, popular_from: int = 20
 ) -> DataFrame:
     """Up to ``k`` rows of ``item``, ``place``, ``partner`` and ``shared_owners`` per item; ties go by id.
 
-    Every owner counts. ``wide_from``, the number of items that makes an owner wide, and ``tile_rows``, the number of
-    masks that a task compares with as many others, affect only the speed.
+    Every owner counts. ``wide_from``, the number of items that makes an owner wide, ``tile_rows``, the number of
+    masks that a task compares with as many others, and ``popular_from``, the number of owners that makes an item
+    popular, affect only the speed.
     """
     links = materialize(rows.select(F.col(owner).alias("owner"), F.col(item).alias("item")).dropna().distinct())
-    widths = links.groupBy("owner").agg(F.count("*").alias("width")).where(F.col("width") >= wide_from)
-    widest = top_k(widths, by_amount("width", "owner"), MASK_BITS)
+    audiences = links.groupBy("item").count().where(F.col("count") >= popular_from)
+    popular = materialize(top_k(audiences, by_amount("count", "item"), MAX_POPULAR_ITEMS).drop("count"))
+    by_owner = links.join(F.broadcast(popular), "item", "left").groupBy("owner")
+    widths = materialize(by_owner.agg(F.count("*").alias("width"), F.count("place").alias("n_popular")))
+    widest = top_k(widths.where(F.col("width") >= wide_from), by_amount("width", "owner"), MASK_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place") - 1)
     wide = F.broadcast(materialize(widest.select("owner", bit.alias("bit"))))
     masks = materialize(links.join(wide, "owner").groupBy("item").agg(F.bit_or("bit").alias("mask")))
 
-    narrow_links = links.join(wide, "owner", "left_anti").join(masks, "item", "left").fillna({"mask": 0})
-    candidates = _best_met(narrow_links, k, wide_from).unionByName(_best_by_mask(masks, k, tile_rows))
+    items = materialize(popular.join(masks, "item", "full").fillna({"mask": 0}))
+    narrow_links = links.join(wide, "owner", "left_anti").join(items, "item", "left").fillna({"mask": 0})
+    narrow_widths = widths.join(wide, "owner", "left_anti")
+    pairs = _count_pairs(narrow_links, items.where("place IS NOT NULL"), narrow_widths, wide_from)
+    candidates = _best_met(pairs, k).unionByName(_best_by_mask(masks, k, tile_rows))
     # A pair found both ways has its full count on the first side and a part of it on the second.
     counts = candidates.groupBy("item", "partner").agg(F.max("shared_owners").alias("shared_owners"))
     return _best(counts, "item", k)
@@ -51,17 +64,60 @@ def _best(pairs: DataFrame, per: str, k: int) -> DataFrame:
     return top_k_per_group(pairs, [per], by_amount("shared_owners", "partner"), k)
 
 
-def _best_met(links: DataFrame, k: int, band_rows: int) -> DataFrame:
-    """Each item's best partners among those that it shares an owner of ``links`` with."""
-    links = materialize(links)
-    partners = links.withColumnsRenamed({"item": "partner", "mask": "partner_mask"})
-    shared_wide_owners = F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
-    counts = (
-        spread_join(links, partners, ["owner"], band_rows=band_rows)
-        .where(F.col("item") < F.col("partner"))
-        .groupBy("item", "partner")
-        .agg((F.count("*") + F.max(shared_wide_owners)).alias("shared_owners"))
+def _count_pairs(links: DataFrame, popular: DataFrame, widths: DataFrame, band_rows: int) -> DataFrame:
+    """One row for every two items that share an owner of ``links``, with their masks and the ``count`` of such owners.
+
+    Two popular items meet often, so each task adds up its own meetings before the shuffle. Ranks are turned back
+    into ids and masks only once the pairs are counted.
+    """
+    links, widths, popular = materialize(links), materialize(widths), F.broadcast(popular)
+    as_item, as_partner = {"place": "rank"}, {"place": "partner_rank", "item": "partner", "mask": "partner_mask"}
+    places = links.where("place IS NOT NULL").select("owner", "place")
+    ranks, partner_ranks = places.withColumnsRenamed(as_item), places.withColumnsRenamed(as_partner)
+    # Spark adds the second condition to one join only. Spelt out, it lets both joins read the same shuffle.
+    rare = links.where("place IS NULL AND item IS NOT NULL").select("owner", "item", "mask")
+    rare_partners = rare.withColumnsRenamed(as_partner)
+
+    n_popular, n_rare = F.col("n_popular"), F.col("width") - F.col("n_popular")
+    n_mixed, n_both_rare = widths.agg(F.sum(n_rare * n_popular), F.sum(n_rare * (n_rare - 1) / 2)).first()
+
+    def pair_up(left: DataFrame, right: DataFrame, left_rows: Column, right_rows: Column) -> DataFrame:
+        sizes = widths.select("owner", left_rows.alias("left_rows"), right_rows.alias("right_rows"))
+        return spread_join(left, right, ["owner"], band_rows=band_rows, sizes=sizes).drop("owner", "is_matched")
+
+    both_popular = pair_up(ranks, partner_ranks, n_popular, n_popular).where("rank < partner_rank")
+    mixed = pair_up(rare, partner_ranks, n_rare, n_popular)
+    both_rare = pair_up(rare, rare_partners, n_rare, n_rare).where("item < partner")
+    return (
+        both_popular.groupBy("rank", "partner_rank")
+        .count()
+        .join(popular.withColumnsRenamed(as_item), "rank")
+        .drop("rank")
+        .unionByName(_count_by_item(mixed, n_mixed or 0))
+        .join(popular.withColumnsRenamed(as_partner), "partner_rank")
+        .drop("partner_rank")
+        .unionByName(_count_by_item(both_rare, n_both_rare or 0))
     )
+
+
+def _count_by_item(pairs: DataFrame, size: float) -> DataFrame:
+    """Count ``size`` pairs of rare items, which seldom repeat within a task, after a shuffle by item alone.
+
+    An item's pairs then stay together: they compress well, and one task can cut them down to the best few.
+    """
+    # A task sorts its pairs to count them and again to rank them, so large input gets twice the usual tasks.
+    most_tasks = 2 * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.repartition(min(int(size / _PAIRS_WORTH_A_TASK) + 1, most_tasks), "item")
+    # A grouping would keep its partial and its final table in the same task, which takes more memory than one sort.
+    copies = Window.partitionBy(*pairs.columns).orderBy("item")
+    count = F.count("*").over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return pairs.withColumns({"count": count, "copy": F.row_number().over(copies)}).where("copy = 1").drop("copy")
+
+
+def _best_met(pairs: DataFrame, k: int) -> DataFrame:
+    """Each item's best partners among the counted ``pairs``, whichever side of them it stands on."""
+    shared_wide_owners = F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
+    counts = pairs.withColumn("shared_owners", F.col("count") + shared_wide_owners)
     mirrored = F.struct(F.col("partner").alias("item"), F.col("item").alias("partner"))
     both_ways = counts.select(F.inline(F.array(F.struct("item", "partner"), mirrored)), "shared_owners")
     return _best(both_ways, "item", k).drop("place")

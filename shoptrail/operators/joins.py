@@ -30,7 +30,12 @@ def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", band_rows: int = 2000
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    band_rows: int = 2000,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``left.join(right, keys, how)``, plus ``is_matched``, with hot keys spread over tasks.
 
@@ -38,10 +43,14 @@ def spread_join(
     of a hot key is cut into bands of about ``band_rows`` rows, and each pair of bands is joined on its own.
     Adaptive execution does something similar, but not for full joins, and it judges a key by the size of its
     input when the trouble is the size of its output.
+
+    A caller that has counted the keys already can save a shuffle by passing ``sizes``: one row per key, with its
+    ``left_rows`` and ``right_rows``. Keys that aren't listed are joined in one piece.
     """
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"unknown kind of join: {how!r}")
-    hot_keys = materialize(_hot_keys(left, right, keys, band_rows))
+    sizes = _sizes(left, right, keys) if sizes is None else sizes.withColumn("_hot_key", F.struct(*keys))
+    hot_keys = materialize(_hot_keys(sizes, keys, band_rows))
     if hot_keys.isEmpty():
         on = list(keys)
         sides = left.withColumn("_left_copied", F.lit(False)), right.withColumn("_right_copied", F.lit(False))
@@ -61,13 +70,16 @@ def spread_join(
     return joined.where(is_matched | is_unmatched).select(*keys, *values, is_matched.alias("is_matched"))
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], band_rows: int) -> DataFrame:
-    """The keys to split, null ones included, with their number of bands on each side."""
+def _sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     key = F.struct(*keys).alias("_hot_key")
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    sizes = sides.groupBy("_hot_key").agg(
+    return sides.groupBy("_hot_key").agg(
         F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows")
     )
+
+
+def _hot_keys(sizes: DataFrame, keys: Sequence[str], band_rows: int) -> DataFrame:
+    """The keys to split, null ones included, with their number of bands on each side."""
     left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
     can_match = all_of(F.col("_hot_key")[name].isNotNull() for name in keys)
     bands = [

@@ -9,7 +9,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators import running
+from shoptrail.operators import cooccurrence, running
 from shoptrail.operators.cooccurrence import top_partners
 from shoptrail.operators.frequent import frequent_values
 from shoptrail.operators.joins import attach, spread_join
@@ -149,6 +149,15 @@ def test_spread_join_shares_a_hot_key_among_tasks(spark, setting):
     assert max(sizes.values()) < 400 * 400 / 4
 
 
+def test_spread_join_splits_the_keys_that_the_given_sizes_name(spark):
+    keys = spark.range(0, 400, 1, 1).select("id", F.when(F.col("id") < 200, "listed").otherwise("other").alias("key"))
+    left, right = (keys.withColumnRenamed("id", name) for name in "lr")
+    sizes = table_from_records(spark, [("listed", 200, 200)], "key string, left_rows bigint, right_rows bigint")
+    joined = spread_join(left, right, ["key"], band_rows=25, sizes=sizes).withColumn("task", F.spark_partition_id())
+    found = joined.groupBy("key").agg(F.count("*"), F.count_distinct("l", "r"), F.count_distinct("task") > 1)
+    assert_same_rows(found, [("listed", 200 * 200, 200 * 200, True), ("other", 200 * 200, 200 * 200, False)])
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20])
 def test_enrichment_is_the_same_within_and_beyond_the_broadcast_limit(spark, max_broadcast_bytes):
     rows = table_from_records(spark, [("a",), ("a",), ("z",), (None,)], "key string")
@@ -176,6 +185,38 @@ def test_top_partners_are_exact_however_many_owners_are_wide(spark, wide_from, t
     assert_same_rows(actual, [row for best in ranked.values() for row in best[:3]])
 
 
+@pytest.mark.parametrize(
+    ("wide_from", "popular_from", "most_popular"),
+    [(30, 1, 1000), (30, 8, 1000), (3, 8, 1000), (30, 1, 4), (30, 1000, 1000)],
+    ids=["all popular", "some popular", "the same in bands", "more popular than the list holds", "none popular"],
+)
+def test_top_partners_are_exact_however_many_items_are_popular(
+    spark, monkeypatch, wide_from, popular_from, most_popular
+):
+    monkeypatch.setattr(cooccurrence, "MAX_POPULAR_ITEMS", most_popular)
+    monkeypatch.setattr(cooccurrence, "_PAIRS_WORTH_A_TASK", 50)
+    rng = random.Random(8)
+    rows = [(f"o{rng.randrange(120)}", rng.choice([skewed_key(rng), f"i{rng.randrange(90)}"])) for _ in range(800)]
+    rows += [(owner, item) for owner in ("wide", "") for item in ["hot", "", *(f"i{n}" for n in range(40))]]
+    rows += [("wide", "seen by one wide owner"), ("alone", "seen alone"), ("o1", ""), ("o1", "HOT")]
+    baskets = defaultdict(set)
+    for owner, item in rows:
+        baskets[owner].add(item)
+    shared = Counter(pair for basket in baskets.values() for pair in permutations(basket, 2))
+    ranked = defaultdict(list)
+    for (item, partner), count in sorted(shared.items(), key=lambda entry: (-entry[1], entry[0])):
+        ranked[item].append((item, len(ranked[item]) + 1, partner, count))
+    ignored = [(None, "hot"), (None, "i1"), ("o1", None), ("wide", None), (None, None)]
+    table = table_from_records(spark, (rows + ignored) * 2, "who string, what string")
+    actual = top_partners(table, "who", "what", 3, wide_from, popular_from=popular_from)
+    assert_same_rows(actual, [row for best in ranked.values() for row in best[:3]])
+
+
+@pytest.mark.parametrize("rows", [[], [(None, "a"), (None, "b"), (1, None), (1, "a"), (1, "a"), (2, "b")]])
+def test_items_that_share_no_owner_have_no_partners(spark, rows):
+    assert_same_rows(top_partners(table_from_records(spark, rows, "who int, what string"), "who", "what", 3), [])
+
+
 def test_frequent_values_keep_their_guarantee_when_counters_run_out(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     rng = random.Random(6)

@@ -79,6 +79,16 @@ def test_a_category_is_cut_to_its_top_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(orders.slowest_shipments_by_category(spark, awkward_dir)))
 
 
+def test_product_pairs_are_shuffled_as_ranks_or_with_their_rare_product(spark, data_dir, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = clickstream.products_viewed_together(spark, data_dir)
+    result.collect()
+    plan = re.sub(r"#\d+L?", "", plan_of(result).partition("== Initial Plan ==")[0])
+    assert re.findall(r"keys=\[(.*?)\], functions=\[partial_count", plan) == ["rank, partner_rank"]
+    # Three joins read six sides: the popular links are written once, the rare ones twice.
+    assert plan.count("- Exchange hashpartitioning(owner,") == 3
+
+
 def test_a_log_line_is_matched_once_however_many_fields_are_filtered(spark, awkward_dir):
     errors = app_log.parse_app_log(spark, awkward_dir).where("log_level = 'ERROR' AND thread = 'main'")
     assert plan_of(errors).count("regexp_replace(") == 1
